@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
@@ -73,10 +73,12 @@ class HourlyEtl:
         if run_id > 1:
             consumed = self.consumed.read().where(F.col("run_id") < run_id)
             staged = staged.join(consumed, "ingested_at", "left_anti")
-        self.staging.replace(staged.select("*", of_run), _partition(run_id))
-        extracted = self.staging.read(_partition(run_id))
-        records = extracted.count()
+        written = Observation()
+        counted = staged.select("*", of_run).observe(written, F.count("*").alias("records"))
+        self.staging.replace(counted, _partition(run_id))
+        records = written.get["records"]
         logger.info("Run %d staged %d records", run_id, records)
+        extracted = self.staging.read(_partition(run_id))
         sizes = extracted.groupBy("ingested_at").agg(F.count("*").alias("records_extracted"))
         self.consumed.replace(sizes.select("*", of_run), _partition(run_id))
         return self.runs.start({"as_of": as_of.isoformat(), "records_extracted": records})
@@ -144,5 +146,7 @@ def _run_time(run: Run) -> Column:
 
 def _earlier_in_same_months(table: Table, run: Run) -> DataFrame:
     """What earlier runs wrote for the months in which this run has rows."""
+    if run.run_id == 1:
+        return table.read([])
     months = [int(name.rpartition("=")[2]) for name in table.partitions(f"run_id={run.run_id}")]
     return table.scan().where((F.col("run_id") < run.run_id) & F.col(MONTH).isin(months)).drop(MONTH)

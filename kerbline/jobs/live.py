@@ -1,6 +1,6 @@
 """Streaming queries over the live feeds, each filling one table under `root`.
 
-All take a stream from `kerbline.sources.streams` and return the started query.
+The `start_` functions take streams from `kerbline.sources.streams` and return the running query.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from kerbline.operators.keys import first_per_key
 from kerbline.operators.quality import log_entries, with_route, with_verdicts
 from kerbline.operators.repeats import ARRIVAL, BOX_KEY
 from kerbline.sources import layouts
-from kerbline.sources.streams import without_end_marker
+from kerbline.sources.feeds import DETECTIONS, WEATHER
+from kerbline.sources.streams import follow, repeat_end_marker, without_end_marker
 from kerbline.streaming import windows
 from kerbline.streaming.repeats import RecentBoxes
-from kerbline.streaming.runtime import append_to, checkpoint_of, for_each_batch
+from kerbline.streaming.runtime import append_to, checkpoint_of, finish, for_each_batch
 from kerbline.streaming.weather import fill_in_weather
 
 
@@ -149,3 +150,20 @@ def start_weather_join(
     """Append station weather for the detections of cameras that have no sensor."""
     table = layouts.DETECTION_WEATHER.create(detections.sparkSession, root)
     return append_to(fill_in_weather(detections, readings, camera_versions, rules), table, every)
+
+
+def run_weather_join(
+    detections_folder: str,
+    readings_folder: str,
+    camera_versions: DataFrame,
+    root: str,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Run that query over two landing folders, either of which may have been closed."""
+    spark = camera_versions.sparkSession
+    streams = []
+    for feed, folder in ((DETECTIONS, detections_folder), (WEATHER, readings_folder)):
+        repeat_end_marker(spark, feed, folder)
+        streams.append(follow(spark, feed, folder, files_per_batch))
+    finish(start_weather_join(*streams, camera_versions, root, every))

@@ -16,7 +16,7 @@ from kerbline.functions.traffic import (
     class_name,
     is_tracked,
 )
-from kerbline.functions.values import any_of, finite, nan_to_null
+from kerbline.functions.values import all_of, any_of, finite, nan_to_null
 from kerbline.operators.keys import top_rows
 
 # What a camera with a sensor adds to its detections.
@@ -83,7 +83,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def unpack_payloads(staged: DataFrame) -> DataFrame:
     """The confidence and bounding box in the payload of each staged detection."""
     bbox = F.col("bbox")
-    is_box = (F.size(bbox) == 4) & F.forall(bbox, lambda edge: edge.between(0, _MAX_PIXEL))
+    edges_fit = all_of(F.get(bbox, index).between(0, _MAX_PIXEL) for index in range(4))
+    is_box = (F.size(bbox) == 4) & edges_fit
     corners = [
         F.when(is_box, bbox[index].cast("int")).alias(name)
         for index, name in enumerate(("x1", "y1", "x2", "y2"))

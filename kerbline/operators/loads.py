@@ -79,25 +79,6 @@ def duplicate_groups(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def new_findings(cleaned: DataFrame, step: str) -> DataFrame:
-    """What each step of history, a load or a run, adds to the audit's two counts.
-
-    A key becomes a duplicate group in the step that brings its second row.
-    """
-    per_step = cleaned.groupBy(*RECORD_KEY, step).agg(
-        F.count("*").alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid")
-    )
-    so_far = F.sum("rows").over(Window.partitionBy(*RECORD_KEY).orderBy(step))
-    return (
-        per_step.withColumn("becomes_duplicate", (so_far > 1) & (so_far - F.col("rows") <= 1))
-        .groupBy(step)
-        .agg(
-            F.count_if("becomes_duplicate").alias("duplicate_groups"),
-            F.sum("invalid").alias("invalid_speed_count"),
-        )
-    )
-
-
 def audit_rows(counts: DataFrame, checked_at: Column) -> DataFrame:
     """Two audit rows, one per check, for each row of `duplicate_groups`, `invalid_speed_count`."""
     checks = (
@@ -113,9 +94,17 @@ def audit_rows(counts: DataFrame, checked_at: Column) -> DataFrame:
 
 
 def audit_after_each_load(cleaned: DataFrame) -> DataFrame:
-    """The audit of all history as it stood after each load."""
+    """The audit of all history as it stood after each load.
+
+    A key becomes a duplicate group with the load that brings its second row.
+    """
+    per_key = cleaned.groupBy(*RECORD_KEY, "ingested_at").agg(
+        F.count("*").alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    so_far = F.sum("rows").over(Window.partitionBy(*RECORD_KEY).orderBy("ingested_at"))
+    added = per_key.withColumn("earlier", so_far - F.col("rows")).groupBy("ingested_at")
     totals = with_running_totals(
-        new_findings(cleaned, "ingested_at"),
+        added.agg(*_new_findings()),
         keys=[],
         order=["ingested_at"],
         amounts={count: F.col(count) for count in AUDIT_CHECKS.values()},
@@ -132,18 +121,33 @@ def audit_after_run(
     Of the earlier rows, only those that share a key with the run are counted again.
     """
     related = matching(earlier_rows, run_rows, RECORD_KEY).withColumn("in_run", F.lit(False))
-    history = related.unionByName(run_rows.withColumn("in_run", F.lit(True)))
-    added = new_findings(history, "in_run").where("in_run").drop("in_run")
-    before = last_audit.select(
-        [
-            F.when(F.col("check_name") == check, F.col("issue_count")).alias(count)
-            for check, count in AUDIT_CHECKS.items()
-        ]
-    )
-    totals = added.unionByName(before).agg(
-        *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in AUDIT_CHECKS.values())
+    in_run = F.col("in_run")
+    added = (
+        related.unionByName(run_rows.withColumn("in_run", F.lit(True)))
+        .groupBy(*RECORD_KEY)
+        .agg(
+            F.count_if(~in_run).alias("earlier"),
+            F.count_if(in_run).alias("rows"),
+            F.count_if(in_run & ~F.col("is_valid")).alias("invalid"),
+        )
+        .agg(*_new_findings())
     )
-    return audit_rows(totals, checked_at)
+
+    def total(check: str, count: str) -> Column:
+        before = last_audit.where(F.col("check_name") == check).select("issue_count").scalar()
+        return F.col(count) + F.coalesce(before, F.lit(0))
+
+    totals = {count: total(check, count) for check, count in AUDIT_CHECKS.items()}
+    return audit_rows(added.withColumns(totals), checked_at)
+
+
+def _new_findings() -> list[Column]:
+    """Aggregates over keys that had `earlier` rows and get `rows` more, `invalid` of them bad."""
+    becomes_duplicate = (F.col("earlier") < 2) & (F.col("earlier") + F.col("rows") >= 2)
+    return [
+        F.count_if(becomes_duplicate).alias("duplicate_groups"),
+        F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid_speed_count"),
+    ]
 
 
 def enrich(cleaned: DataFrame) -> DataFrame:

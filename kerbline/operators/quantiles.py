@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import any_of
+from kerbline.sources.scratch import materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each `value` occurs in each group, as the columns `value` and `count`."""
-    return rows.groupBy(*keys, F.col(value).alias("value")).count()
+    """How often each value occurs in each group: `value` and `count`, stored for repeated use."""
+    return materialize(rows.groupBy(*keys, F.col(value).alias("value")).count(), "value-counts")
 
 
 def exact_quantiles(

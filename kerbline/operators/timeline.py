@@ -21,6 +21,8 @@ from kerbline.sources.scratch import materialize
 # A fact is compared with about this many pieces of its key's timeline, however long that is.
 PIECES_PER_CELL = 16
 
+_GRID = ("grid_origin", "grid_width", "grid_cells")
+
 
 def versions_at(versions: DataFrame, key: str, time: datetime) -> DataFrame:
     """Each key's version in force at one time. A key without one has no row."""
@@ -38,34 +40,31 @@ def with_version(
     The timeline is stored first, so Spark broadcasts it only if its measured size allows, and
     otherwise shuffles both sides and splits hot keys.
     """
-    wanted = versions.select(
-        key,
-        "valid_from",
-        "valid_to",
-        "version_id",
-        F.struct(*(F.col(source).alias(name) for name, source in attributes.items())).alias("held"),
-    )
-    pieces = materialize(_with_grid(disjoint_timeline(wanted, key), key), "timeline")
-    grids = pieces.where(F.col("start") == F.col("grid.origin")).select(key, "grid")
+    held = F.struct(*(F.col(source).alias(name) for name, source in attributes.items()))
+    timeline = _with_grid(disjoint_timeline(versions.withColumn("held", held), key), key)
+    pieces = materialize(timeline, "timeline")
+    grids = pieces.where(F.col("start") == F.col("grid_origin")).select(key, *_GRID)
     cells = pieces.select(
         F.col(key).alias("piece_key"),
-        F.struct("start", "end", "held").alias("piece"),
         F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))).alias("piece_cell"),
+        F.col("start").alias("piece_start"),
+        F.col("end").alias("piece_end"),
+        "held",
     )
     time = F.col("fact_time")
     covers = (
         (F.col(key) == F.col("piece_key"))
         & (_cell(time) == F.col("piece_cell"))
-        & (F.col("piece.start") <= time)
-        & (time < F.col("piece.end"))
+        & (F.col("piece_start") <= time)
+        & (time < F.col("piece_end"))
     )
     return (
         facts.withColumn("fact_time", epoch_micros("ts"))
         .join(grids, key, "left")
         .join(cells, covers, "left")
-        .select(*facts.columns, "piece")
-        .withColumns({name: F.col("piece.held")[name] for name in attributes})
-        .drop("piece")
+        .select(*facts.columns, "held")
+        .withColumns({name: F.col("held")[name] for name in attributes})
+        .drop("held")
     )
 
 
@@ -75,9 +74,11 @@ def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
     Times are in microseconds. The stretches between a key's distinct interval ends are numbered as
     slots, so a version covers a range of slots. Rather than pair it with each, it is entered in
     the aligned blocks of 1, 2, 4, ... slots at both ends of its range, as in a segment tree. A slot
-    then takes the best version in the blocks that contain it: n log n rows for n versions.
+    then takes the best version in the blocks that contain it. That is n log n rows for n versions,
+    and a single shuffle.
     """
-    by_key = Window.partitionBy(key)
+    in_time = Window.partitionBy(key).orderBy("start")
+    of_version = Window.partitionBy(key, "version.version_id")
     ends = (
         versions.where(F.col("valid_from") < F.col("valid_to"))
         .select(
@@ -85,54 +86,56 @@ def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
             F.struct("valid_from", "version_id", "held").alias("version"),
             F.explode(F.array(epoch_micros("valid_from"), epoch_micros("valid_to"))).alias("start"),
         )
-        .withColumn("slot", F.dense_rank().over(by_key.orderBy("start")) - 1)
-    )
-    ranges = ends.groupBy(key, "version.version_id").agg(
-        F.first("version").alias("version"), F.min("slot").alias("low"), F.max("slot").alias("high")
+        .withColumns({"slot": F.dense_rank().over(in_time) - 1, "end": F.lead("start").over(in_time)})
+        .withColumns(
+            {
+                "slots": F.max("slot").over(Window.partitionBy(key)),
+                "low": F.min("slot").over(of_version),
+                "high": F.max("slot").over(of_version),
+            }
+        )
     )
-    first_block, last_block = _block(F.col("low") - 1) + 1, _block(F.col("high")) - 1
-    blocks = (
-        ranges.withColumn("level", _levels(F.col("high") - F.col("low")))
-        .where(first_block <= last_block)
-        .withColumn("block", F.explode(F.array(first_block, last_block)))
-        .groupBy(key, "level", "block")
-        .agg(F.max("version").alias("version"))
+    # At each level, an end enters its version in the outermost whole block on its side of the
+    # range, and asks for the best version in the block of the slot that starts there.
+    first, last = _block(F.col("low") - 1) + 1, _block(F.col("high")) - 1
+    entry = F.struct(
+        F.when(F.col("slot") == F.col("low"), first).otherwise(last).alias("block"),
+        F.when(first <= last, F.col("version")).alias("entered"),
+        F.lit(False).alias("asks"),
     )
-    slots = (
-        ends.select(key, "slot", "start")
-        .distinct()
-        .withColumn("end", F.lead("start").over(by_key.orderBy("slot")))
-        .withColumn("slots", F.max("slot").over(by_key))
-        .withColumn("level", _levels(F.col("slots")))
-        .withColumn("block", _block(F.col("slot")))
+    question = F.struct(
+        _block(F.col("slot")).alias("block"),
+        F.lit(None).alias("entered"),
+        (F.col("start") < F.col("end")).alias("asks"),
     )
+    top_level = F.length(F.bin("slots")) - 1
     return (
-        slots.join(blocks, [key, "level", "block"])
+        ends.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
+        .select(key, "start", "end", "level", F.inline(F.array(entry, question)))
+        .withColumn("best", F.max("entered").over(Window.partitionBy(key, "level", "block")))
+        .where(F.col("asks") & F.col("best").isNotNull())
         .groupBy(key, "start", "end")
-        .agg(F.max("version")["held"].alias("held"))
+        .agg(F.max("best")["held"].alias("held"))
     )
 
 
-def _levels(slots: Column) -> Column:
-    """One row for each block size, as a power of two, that fits into a number of slots."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(slots)) - 1))
-
-
 def _block(slot: Column) -> Column:
     return F.call_function("shiftright", slot, F.col("level"))
 
 
 def _with_grid(pieces: DataFrame, key: str) -> DataFrame:
-    """Add `grid`, which divides a long timeline into cells of equal width; null for short ones."""
+    """Add the grid that divides a long timeline into cells of equal width. Short ones have none."""
     by_key = Window.partitionBy(key)
     origin = F.min("start").over(by_key)
     cells = F.ceil(F.count("*").over(by_key) / PIECES_PER_CELL)
     width = F.call_function("div", F.max("start").over(by_key) - origin, cells) + 1
-    grid = F.struct(origin.alias("origin"), width.alias("width"), cells.alias("cells"))
-    return pieces.withColumn("grid", F.when(cells > 1, grid))
+    return pieces.withColumns(dict(zip(_GRID, [F.when(cells > 1, origin), width, cells])))
 
 
 def _cell(time: Column) -> Column:
     """The grid cell of a time. The outer cells have no outer limit, and no grid means cell 0."""
-    cell = F.call_function("div", time - F.col("grid.origin"), F.col("grid.width"))
-    return F.greatest(F.least(cell, F.col("grid.cells") - 1), F.lit(0))
+    origin, width, cells = map(F.col, _GRID)
+    return F.coalesce(
+        F.when(time > origin, F.least(F.call_function("div", time - origin, width), cells - 1)),
+        F.lit(0),
+    )

@@ -24,6 +24,7 @@ END_OF_INPUT = datetime(2200, 1, 1)
 # What one task of a replayed micro-batch reads.
 ROWS_PER_FILE = 500_000
 
+_CLOSED = "_closed.json"
 _REPLAY_READY = "_replay.json"
 
 
@@ -50,6 +51,17 @@ def close_feed(spark: SparkSession, feed: Feed, folder: str) -> None:
         for f in StructType.fromDDL(feed.columns)
     ]
     spark.range(1, numPartitions=1).select(marker).write.mode("append").parquet(folder)
+    Folder(spark, folder).write_json(_CLOSED, True)
+
+
+def repeat_end_marker(spark: SparkSession, feed: Feed, folder: str) -> None:
+    """Send a closed feed's marker again, before restarting a query that has another feed too.
+
+    A checkpoint keeps only the lowest of a query's watermarks. Without a new row, the feed that
+    ended first would hold it back for ever.
+    """
+    if Folder(spark, folder).has(_CLOSED):
+        close_feed(spark, feed, folder)
 
 
 def without_end_marker(rows: DataFrame, time_column: str = "ingested_at") -> DataFrame:
@@ -88,15 +100,15 @@ def replay(
         if in_order:
             rows.repartitionByRange(files, *feed.arrival).write.parquet((work / attempt).path)
             _date_in_name_order(work / attempt)
-        if close:
-            close_feed(spark, feed, (work / attempt).path)
-        work.write_json(_REPLAY_READY, {"folder": attempt, "sorted": in_order, "closed": close})
+        work.write_json(_REPLAY_READY, {"folder": attempt, "sorted": in_order})
     ready = work.read_json(_REPLAY_READY)
     prepared = (work / ready["folder"]).path
+    if close:
+        close_feed(spark, feed, prepared)
     if ready["sorted"]:
         return follow(spark, feed, prepared, files_per_batch)
     whole = follow(spark, feed, path)
-    return whole.unionByName(follow(spark, feed, prepared)) if ready["closed"] else whole
+    return whole.unionByName(follow(spark, feed, prepared)) if close else whole
 
 
 def _date_in_name_order(folder: Folder) -> None:

@@ -102,6 +102,7 @@ def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """The result has the columns and rows of the SQL statement."""
     columns, expected = run_sql(sql, folder)
+    assert expected, "a comparison of no rows proves nothing"
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
 
