@@ -10,10 +10,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.jobs import forecast, live, maintenance, series
-from kerbline.jobs.camera import run_camera_job
+from kerbline.jobs.camera import backfill_camera_job, run_camera_job
+from kerbline.jobs.congestion import start_congestion
 from kerbline.jobs.history import CAMERAS, SEGMENTS, merge_history
 from kerbline.jobs.hourly_etl import StationWeather, run_hourly_etl
 from kerbline.jobs.messages import run_message_ingest, start_message_ingest
+from kerbline.jobs.safety import refresh_safety_marts
 from kerbline.jobs.vault import load_vault
 from kerbline.jobs.warehouse import load_silver, refresh_warehouse
 from kerbline.plans.lookup import all_queries
@@ -33,7 +35,7 @@ _LIVE_FEEDS = {
 
 # The streaming queries that need a single feed.
 _LIVE_QUERIES = {
-    "congestion": (live.start_congestion, feeds.DETECTIONS),
+    "congestion": (start_congestion, feeds.DETECTIONS),
     "quality-log": (live.start_quality_log, feeds.DETECTIONS),
     "duplicate-flags": (live.start_duplicate_flags, feeds.DETECTIONS),
     "routing": (live.start_routing, feeds.DETECTIONS),
@@ -69,6 +71,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
     "data_dir": {"help": "a folder that holds each feed as NAME.parquet"},
     "train_before": {"type": wall_clock, "help": "later slots are used for testing"},
+    "since": {"type": wall_clock, "help": "the first minute to repair"},
     "--as-of": {"type": wall_clock, "help": "the time of the run (default: now)"},
     "--before": {"type": wall_clock, "help": "leave rows that arrived from this time on"},
     "--every": {"type": seconds, "help": "keep running, with a micro-batch every so many seconds"},
@@ -97,6 +100,12 @@ def camera_stream(spark: SparkSession, args: Arguments) -> None:
     run_camera_job(spark, args.source, args.root, args.every, args.recorded, args.files_per_batch)
 
 
+@_command("root", "since")
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Add the frames that came too late for camera-stream to its congestion mart."""
+    backfill_camera_job(spark, args.root, args.since)
+
+
 @_command("source", "root", "--every", "--recorded", "--files-per-batch")
 def message_ingest(spark: SparkSession, args: Arguments) -> None:
     """Take JSON detection events into bronze, from files or from kafka://SERVERS/TOPIC."""
@@ -152,6 +161,12 @@ def warehouse(spark: SparkSession, args: Arguments) -> None:
     refresh_warehouse(spark, args.source, args.cameras, args.root, args.as_of, args.before)
 
 
+@_command("root", "--as-of")
+def safety_marts(spark: SparkSession, args: Arguments) -> None:
+    """Refresh close following and the recommended measures from the last hour of silver."""
+    refresh_safety_marts(spark, args.root, args.as_of)
+
+
 @_command("source", "cameras", "segments", "root", "--as-of")
 def vault(spark: SparkSession, args: Arguments) -> None:
     """Load detections and both registries into the hubs, links and satellites."""

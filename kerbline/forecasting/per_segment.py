@@ -13,14 +13,14 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.forecasting.features import TARGET
 from kerbline.forecasting.model import error_measures
-from kerbline.functions.time import HOUR, floor_time
 from kerbline.functions.traffic import WEATHER_TYPES
-from kerbline.operators.ordered import has_hot_key, with_running_totals
+from kerbline.operators.ordered import with_running_totals
+from kerbline.operators.series import SLOT_KEY
 from kerbline.sources.scratch import materialize
 
 MIN_ROWS = 50
@@ -99,20 +99,36 @@ def predict_with_segment_models(rows: DataFrame, models: DataFrame) -> DataFrame
     return rows.join(models, "segment_id").withColumn("predicted_speed", bounded)
 
 
-def evaluate_segment_models(complete: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Train on the first four fifths of each long enough series, and score on the last fifth."""
-    block = floor_time("ts", HOUR) if has_hot_key(complete, ["segment_id"]) else None
-    sizes = complete.groupBy("segment_id").count().where(F.col("count") >= min_rows)
+def last_training_rows(complete: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """For each long enough series, `cut`: the ts and fact_id that end its first four fifths.
+
+    Counts per slot locate the slot of the cut, so only the copies of that one slot are numbered.
+    """
+    series = Window.partitionBy("segment_id")
+    rows = F.sum("count").over(series)
+    rows_before = F.sum("count").over(series.orderBy("ts")) - F.col("count")
+    cut_slots = (
+        complete.groupBy(*SLOT_KEY)
+        .count()
+        .withColumns({"rows": rows, "wanted": rows - F.floor(rows / _TEST_DIVISOR) - rows_before})
+        .where((F.col("rows") >= min_rows) & F.col("wanted").between(1, F.col("count")))
+    )
+    copies = complete.join(cut_slots, list(SLOT_KEY)).select(*SLOT_KEY, "fact_id", "wanted")
     numbered = with_running_totals(
-        complete, ["segment_id"], ["ts", "fact_id"], {"position": F.lit(1)}, block
+        materialize(copies, "cut-slots"),
+        keys=["segment_id"],
+        order=["fact_id"],
+        amounts={"position": F.lit(1)},
+        block=F.shiftright("fact_id", 16),
     )
-    last_training_rows = materialize(
-        numbered.join(sizes, "segment_id")
-        .where(F.col("position") == F.col("count") - F.floor(F.col("count") / _TEST_DIVISOR))
-        .select("segment_id", F.struct("ts", "fact_id").alias("cut")),
-        "segment-cuts",
+    return numbered.where(F.col("position") == F.col("wanted")).select(
+        "segment_id", F.struct("ts", "fact_id").alias("cut")
     )
-    split = complete.join(last_training_rows, "segment_id")
+
+
+def evaluate_segment_models(complete: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Train on the first four fifths of each long enough series, and score on the last fifth."""
+    split = complete.join(materialize(last_training_rows(complete, min_rows), "cuts"), "segment_id")
     is_test = F.struct("ts", "fact_id") > F.col("cut")
     models = materialize(fit_segment_models(split.where(~is_test)), "segment-models")
     return (

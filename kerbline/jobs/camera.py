@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from contextlib import nullcontext, suppress
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import MINUTE
-from kerbline.jobs.live import start_congestion, start_quality_log
-from kerbline.operators.congestion import checked_congestion
+from kerbline.functions.time import MINUTE, floor_time, moment
+from kerbline.jobs.congestion import (
+    backfill_congestion,
+    last_final_minute,
+    start_congestion,
+    store_open_minutes,
+)
+from kerbline.jobs.live import start_quality_log
 from kerbline.operators.detections import flatten_frames
+from kerbline.operators.repeats import first_copies
 from kerbline.sources import layouts
 from kerbline.sources.feeds import FRAMES
 from kerbline.sources.streams import follow, replay, with_lineage
@@ -47,7 +54,8 @@ def run_camera_job(
         frames = follow(spark, FRAMES, source, files_per_batch)
     detections = flatten_frames(with_lineage(frames))
 
-    archive = append_to(detections, bronze, every)
+    filed = detections.withColumn("filed_at", F.greatest("ts", "ingested_at"))
+    archive = append_to(filed, bronze, every)
     if every is None:
         finish(archive)
     with suppress(KeyboardInterrupt) if every else nullcontext():
@@ -56,16 +64,19 @@ def run_camera_job(
             start_quality_log(detections, root, every, rules, BOX_ARRIVAL),
             start_congestion(detections, root, every, rules, BOX_ARRIVAL),
         )
-    store_open_minutes(bronze, mart, rules)
+    store_open_minutes(bronze, mart, rules, BOX_ARRIVAL)
     return mart
 
 
-def store_open_minutes(bronze: Table, mart: Table, rules: Rules = DEFAULT_RULES) -> None:
-    """Compute from bronze the minutes that the stream has not closed, and store them as provisional.
-
-    The stream keeps its own state for them, and replaces these rows when it does close them.
-    """
-    (last_closed,) = mart.read().where("is_final").agg(F.max("ts")).first()
-    still_open = bronze.read_between(last_closed and last_closed + MINUTE, None)
-    minutes = checked_congestion(still_open, rules, BOX_ARRIVAL)
-    mart.upsert(minutes.withColumn("is_final", F.lit(False)))
+def backfill_camera_job(
+    spark: SparkSession, root: str, since: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Between runs of the job, add the late frames in bronze to the closed minutes from `since`."""
+    mart = layouts.LIVE_CONGESTION.create(spark, root)
+    first = since.replace(second=0, microsecond=0)
+    last = last_final_minute(mart) or first - MINUTE
+    closed = floor_time("ts", MINUTE).between(moment(first), moment(last))
+    boxes = layouts.RAW_DETECTIONS.at(spark, root).read_between(first, None).where(closed)
+    however_late = replace(rules, max_lag=timedelta(days=36500))
+    passing = first_copies(boxes, BOX_ARRIVAL).where(however_late.faultless())
+    return backfill_congestion(passing, mart, rules)

@@ -15,7 +15,7 @@ from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import loads
 from kerbline.session import run_together
 from kerbline.sources import layouts
-from kerbline.sources.feeds import STAGED
+from kerbline.sources.feeds import STAGED, skip_old_files
 from kerbline.sources.tables import MONTH, Table
 
 logger = logging.getLogger(__name__)
@@ -61,6 +61,13 @@ class HourlyEtl:
             self._complete(interrupted)
         return self._complete(self.extract(staged, as_of, before))
 
+    def unconsumed(self, staged: DataFrame) -> DataFrame:
+        """The rows of the loads that no run has claimed."""
+        if last := self.runs.latest():
+            claimed = self.consumed.read().where(F.col("run_id") <= last.run_id)
+            return staged.join(claimed, "ingested_at", "left_anti")
+        return staged
+
     def extract(self, staged: DataFrame, as_of: datetime, before: datetime | None = None) -> Run:
         """Start a run by copying the loads that no run has consumed into staging.
 
@@ -70,12 +77,9 @@ class HourlyEtl:
         of_run = F.lit(run_id).alias("run_id")
         if before is not None:
             staged = staged.where(F.col("ingested_at") < moment(before))
-        if run_id > 1:
-            consumed = self.consumed.read().where(F.col("run_id") < run_id)
-            staged = staged.join(consumed, "ingested_at", "left_anti")
         written = Observation()
-        counted = staged.select("*", of_run).observe(written, F.count("*").alias("records"))
-        self.staging.replace(counted, _partition(run_id))
+        counted = self.unconsumed(staged).observe(written, F.count("*").alias("records"))
+        self.staging.replace(counted.select("*", of_run), _partition(run_id))
         records = written.get["records"]
         logger.info("Run %d staged %d records", run_id, records)
         extracted = self.staging.read(_partition(run_id))
@@ -132,7 +136,8 @@ def run_hourly_etl(
 ) -> Table:
     """Take the new loads in `source` into the warehouse under `root`; returns the hourly mart."""
     etl = HourlyEtl(spark, root, weather=weather)
-    etl.run(STAGED.read(spark, source), as_of, before)
+    staged = STAGED.read(spark, source)
+    etl.run(skip_old_files(staged, etl.unconsumed) if etl.runs.latest() else staged, as_of, before)
     return etl.mart
 
 

@@ -27,28 +27,6 @@ from kerbline.streaming.runtime import append_to, checkpoint_of, finish, for_eac
 from kerbline.streaming.weather import fill_in_weather
 
 
-def start_congestion(
-    detections: DataFrame,
-    root: str,
-    every: timedelta | None = None,
-    rules: Rules = DEFAULT_RULES,
-    arrival: Sequence[str] = ARRIVAL,
-) -> StreamingQuery:
-    """Add each finished minute to the live congestion mart.
-
-    The sink upserts: that appends a new minute, and replaces one that was stored provisionally or
-    just before a stop.
-    """
-    mart = layouts.LIVE_CONGESTION.create(detections.sparkSession, root)
-    minutes = windows.congestion_minutes(detections, rules, arrival)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if batch.count():
-            mart.upsert(batch.withColumn("is_final", F.lit(True)))
-
-    return for_each_batch(minutes, store, mart, every)
-
-
 def start_quality_log(
     detections: DataFrame,
     root: str,

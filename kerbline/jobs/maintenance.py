@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: late corrections, retention and monitoring figures."""
+"""Upkeep of stored tables: retention and monitoring figures."""
 
 from __future__ import annotations
 
@@ -6,18 +6,15 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.operators.congestion import minutes_with_late_rows
+from kerbline.functions.time import HOUR
 from kerbline.operators.quality import recent_fail_rate
 from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CHECK_RESULTS
 from kerbline.sources.files import Folder
-from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import Layout, Table
+from kerbline.sources.tables import Layout, in_period
 
 RETENTION = timedelta(days=180)
 
@@ -32,20 +29,6 @@ EXPIRING = {
 METRICS_DOCUMENT = "quality_metrics.json"
 
 
-def backfill_congestion(detections: DataFrame, mart: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Recompute the mart's minutes that got late detections; returns them with their old figures."""
-    stored = mart.read().select(
-        "segment_id",
-        "ts",
-        F.col("intensity").alias("old_intensity"),
-        F.col("congestion_level").alias("old_level"),
-    )
-    repaired = minutes_with_late_rows(detections, rules).join(stored, ["segment_id", "ts"], "left")
-    changes = materialize(repaired.fillna(0, ["old_intensity"]), "backfill")
-    mart.upsert(changes.withColumn("is_final", F.lit(True)))
-    return changes
-
-
 def apply_retention(
     spark: SparkSession,
     root: str,
@@ -68,7 +51,8 @@ def apply_retention(
 
 def publish_quality_metrics(spark: SparkSession, log: str, root: str, as_of: datetime) -> str:
     """Write the last hour's check count and failure rate as one JSON document; returns its path."""
-    figures = recent_fail_rate(CHECK_RESULTS.read(spark, log), as_of).first().asDict()
+    recent = in_period(CHECK_RESULTS.scan(spark, log), "logged_at", as_of - HOUR, None)
+    figures = recent_fail_rate(recent, as_of).first().asDict()
     monitoring = Folder(spark, root) / "monitoring"
     monitoring.write_json(METRICS_DOCUMENT, figures)
     return f"{monitoring.path}/{METRICS_DOCUMENT}"

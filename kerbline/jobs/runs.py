@@ -38,10 +38,13 @@ class RunLog:
         latest = self.latest()
         return latest if latest and not latest.finished else None
 
+    def require_finished(self) -> None:
+        if run := self.unfinished():
+            raise RuntimeError(f"run {run.run_id} must be completed before another starts")
+
     def next_id(self) -> int:
+        self.require_finished()
         latest = self.latest()
-        if latest and not latest.finished:
-            raise RuntimeError(f"run {latest.run_id} must be completed before another starts")
         return latest.run_id + 1 if latest else 1
 
     def start(self, claim: dict[str, Any]) -> Run:

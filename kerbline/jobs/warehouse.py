@@ -17,7 +17,7 @@ from kerbline.operators.congestion import congestion, merge_partials
 from kerbline.operators.silver import silver_changes, silver_detections
 from kerbline.session import run_together
 from kerbline.sources import layouts
-from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS
+from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS, skip_old_files
 from kerbline.sources.scratch import materialized
 from kerbline.sources.tables import Table
 
@@ -56,6 +56,13 @@ class Warehouse:
             completed.append(self.complete(fresh))
         return completed
 
+    def not_loaded(self, bronze: DataFrame) -> DataFrame:
+        """The rows that arrived after those of the last run."""
+        if last := self.runs.latest():
+            loaded_through = datetime.fromisoformat(last.claim["through"])
+            return bronze.where(F.col("ingested_at") > moment(loaded_through))
+        return bronze
+
     def stage(
         self,
         bronze: DataFrame,
@@ -64,13 +71,11 @@ class Warehouse:
         before: datetime | None = None,
     ) -> Run | None:
         """Work out what the bronze rows not yet loaded change, and start a run if there are any."""
-        self.runs.next_id()
-        arrived = F.col("ingested_at")
-        if last := self.runs.latest():
-            bronze = bronze.where(arrived > moment(datetime.fromisoformat(last.claim["through"])))
+        self.runs.require_finished()
+        bronze = self.not_loaded(bronze)
         if before is not None:
-            bronze = bronze.where(arrived < moment(before))
-        (through,) = bronze.agg(F.max(arrived)).first()
+            bronze = bronze.where(F.col("ingested_at") < moment(before))
+        (through,) = bronze.agg(F.max("ingested_at")).first()
         if through is None:
             return None
         fresh = silver_detections(bronze, camera_versions, as_of, self._rules)
@@ -168,6 +173,8 @@ def refresh_warehouse(
     """Load the bronze rows in `source` that the warehouse under `root` does not have yet."""
     warehouse = Warehouse(spark, root)
     bronze, camera_versions = DETECTIONS.read(spark, source), CAMERA_VERSIONS.read(spark, cameras)
+    if warehouse.runs.latest():
+        bronze = skip_old_files(bronze, warehouse.not_loaded)
     warehouse.refresh(bronze, camera_versions, as_of, before)
     return warehouse
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import HOUR, moment
+from kerbline.functions.time import moment
 from kerbline.functions.traffic import congestion_level, is_tracked
 from kerbline.operators.congestion import JAM_LEVEL
 from kerbline.operators.marts import TRUCK_THRESHOLD, count_vehicles, is_truck
@@ -17,6 +17,9 @@ from kerbline.operators.proximity import SAFE_HEADWAY, SITE, close_followers
 # How far back "current" reaches, and how long a recommendation stands.
 ACTION_PERIOD = timedelta(minutes=10)
 
+# How far back trucks are counted.
+TRUCK_PERIOD = timedelta(hours=1)
+
 # Each measure with its priority and expected effect.
 ACTIONS = {
     "lower_speed_limit": (1, "Longer gaps between vehicles and fewer rear-end collisions"),
@@ -68,7 +71,7 @@ def recommend_actions(
         .where(F.col("level") >= JAM_LEVEL)
     )
     truck_laden = (
-        last(HOUR)
+        last(TRUCK_PERIOD)
         .where(is_truck())
         .groupBy("segment_id")
         .agg(count_vehicles().alias("trucks"))

@@ -6,6 +6,7 @@ not towards the mean. Rows carry `speed_sum` and `speed_count`, so merging them
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,7 @@ def congestion(detections: DataFrame, period: timedelta = MINUTE) -> DataFrame:
 
 
 def checked_congestion(
-    detections: DataFrame, rules: Rules = DEFAULT_RULES, arrival: tuple[str, ...] = ARRIVAL
+    detections: DataFrame, rules: Rules = DEFAULT_RULES, arrival: Sequence[str] = ARRIVAL
 ) -> DataFrame:
     """Congestion per minute over the detections that pass every live check."""
     # All later copies of a stale box are stale too, so stale rows can go before the shuffle.
@@ -78,10 +79,15 @@ def merge_partials(partials: DataFrame, period: timedelta = MINUTE) -> DataFrame
     )
 
 
-def minutes_with_late_rows(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The whole figures of each minute that got a detection too late for live processing."""
+def first_speeds(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Of each box, the first copy that has a segment and a plausible speed and is not early."""
+    return first_copies(_placed(detections).where(rules.speed_in_range() & ~rules.future()))
+
+
+def minutes_with_late_rows(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The whole figures of each minute in which a row to be counted came too late for the stream."""
     return (
-        _arrived_speeds(detections, rules)
+        _placed(counted)
         .groupBy(*_segment_period())
         .agg(*congestion_measures(), F.bool_or(rules.stale()).alias("has_late_rows"))
         .where("has_late_rows")
@@ -89,15 +95,6 @@ def minutes_with_late_rows(detections: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def minutes_without_late_rows(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every minute as live processing saw it: from the timely speeds alone."""
-    return congestion(_arrived_speeds(detections.where(rules.timely()), rules))
-
-
-def _arrived_speeds(detections: DataFrame, rules: Rules) -> DataFrame:
-    return first_copies(_placed(detections).where(rules.speed_in_range() & ~rules.future()))
-
-
 def newest_minutes(minutes: DataFrame, count: int = 10) -> DataFrame:
     """The latest rows of a congestion mart."""
     shown = minutes.select("ts", "segment_id", "avg_speed", "intensity", "congestion_level")

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.time import MINUTE, floor_time, in_seconds, interval_text
+from kerbline.functions.time import floor_time, in_seconds, interval_text
 from kerbline.functions.traffic import is_tracked
 from kerbline.functions.values import holds
 
@@ -18,6 +18,9 @@ SAFE_HEADWAY = timedelta(seconds=2)
 # Track numbers are used again. One that was unseen for longer than this is another vehicle.
 TRACK_GAP = timedelta(seconds=60)
 
+# How far back each minute's count of close followers reaches.
+COUNTING_SPAN = timedelta(minutes=5)
+
 # Where vehicles can follow each other.
 SITE = ("segment_id", "camera_id", "direction")
 
@@ -66,7 +69,7 @@ def close_followers(
 
 
 def dangerous_proximity(
-    detections: DataFrame, headway: timedelta = SAFE_HEADWAY, span: timedelta = 5 * MINUTE
+    detections: DataFrame, headway: timedelta = SAFE_HEADWAY, span: timedelta = COUNTING_SPAN
 ) -> DataFrame:
     """Per segment, direction and whole minute `ts`, the close followers in the `span` before it."""
     sightings = detections.where(is_tracked()).dropna(subset=[*SITE, "ts"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.jobs import live
 from kerbline.jobs.camera import run_camera_job
+from kerbline.jobs.congestion import start_congestion
 from kerbline.operators.congestion import CONGESTION_COLUMNS
 from kerbline.operators.quality import route_report
 from kerbline.operators.registry import with_registered_segment
@@ -28,7 +29,7 @@ def congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "congestion")
     detections = _replayed(spark, DETECTIONS, data_dir)
     placed = with_registered_segment(detections, CAMERA_VERSIONS.load(spark, data_dir))
-    finish(live.start_congestion(placed, root))
+    finish(start_congestion(placed, root))
     return layouts.LIVE_CONGESTION.at(spark, root).read().select(*CONGESTION_COLUMNS)
 
 

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.rules import DEFAULT_RULES
 from kerbline.functions.traffic import is_tracked
-from kerbline.jobs.maintenance import backfill_congestion
+from kerbline.jobs.congestion import backfill_congestion
 from kerbline.operators import congestion, marts
 from kerbline.operators.actions import recommend_actions
 from kerbline.operators.proximity import dangerous_proximity
@@ -37,10 +38,11 @@ def congestion_partials_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of the live mart that change when the late detections are added."""
     detections = DETECTIONS.load(spark, data_dir)
-    mart = _stored(layouts.CONGESTION, congestion.minutes_without_late_rows(detections))
-    return backfill_congestion(detections, mart).select(
-        "segment_id", "ts", "old_intensity", "old_level", "intensity", "avg_speed", "congestion_level"
-    )
+    seen_live = congestion.first_speeds(detections.where(DEFAULT_RULES.timely()))
+    mart = _stored(layouts.CONGESTION, congestion.congestion(seen_live))
+    figures = ("old_intensity", "old_level", "intensity", "avg_speed", "congestion_level")
+    changes = backfill_congestion(congestion.first_speeds(detections), mart)
+    return changes.select("segment_id", "ts", *figures)
 
 
 def latest_congestion(spark: SparkSession, data_dir: str) -> DataFrame:

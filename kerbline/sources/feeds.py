@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -18,10 +21,14 @@ class Feed:
     columns: str
     arrival: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def scan(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file, folder or glob. A column that some files lack is null in their rows."""
         return spark.read.schema(self.columns).parquet(path)
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The same, without any other columns by which the folder is partitioned."""
+        return self.scan(spark, path).select(*StructType.fromDDL(self.columns).names)
+
     def path(self, data_dir: str) -> str:
         """Where the feed lies in a folder that holds each feed under its name."""
         return f"{data_dir}/{self.name}.parquet"
@@ -31,6 +38,17 @@ class Feed:
         return self.read(spark, self.path(data_dir))
 
 
+def skip_old_files(rows: DataFrame, select_new: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A feed without the files that are older than every file in which `select_new` finds a row.
+
+    Finding those reads just the columns that `select_new` looks at, so an incremental job does not
+    decode the feed's whole history on every run.
+    """
+    written = F.unix_micros("_metadata.file_modification_time")
+    (oldest,) = select_new(rows.withColumn("written", written)).agg(F.min("written")).first()
+    return rows.limit(0) if oldest is None else rows.where(written >= oldest)
+
+
 DETECTIONS = Feed(
     "camera_detections",
     """detection_id bigint, camera_id bigint, segment_id bigint, object_id bigint,

@@ -72,16 +72,25 @@ class Folder:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(draft, self._at(name), options)
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, or fail where the file system does not keep it."""
-        self._fs.setTimes(self._at(name), epoch_millis, -1)
-        if self._fs.getFileStatus(self._at(name)).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+    def set_modified(self, name: str, epoch_seconds: int) -> bool:
+        """Set a file's modification time, and tell whether the file system kept it."""
+        self._fs.setTimes(self._at(name), epoch_seconds * 1000, -1)
+        return self._fs.getFileStatus(self._at(name)).getModificationTime() == epoch_seconds * 1000
 
     @contextmanager
     def temporary(self, label: str) -> Iterator[Folder]:
         """Make a new subfolder, and remove it when the block ends. After an error it stays."""
-        made = self / f"{label}-{uuid.uuid4().hex}"
-        made.make()
+        made = self._new_subfolder(label)
         yield made
         self._fs.delete(made._at(""), True)
+
+    def until_exit(self, label: str) -> Folder:
+        """Make a new subfolder that is removed when this application ends."""
+        made = self._new_subfolder(label)
+        self._fs.deleteOnExit(made._at(""))
+        return made
+
+    def _new_subfolder(self, label: str) -> Folder:
+        made = self / f"{label}-{uuid.uuid4().hex}"
+        made.make()
+        return made

@@ -7,13 +7,16 @@ from kerbline.sources.tables import DAY, MONTH, Layout
 
 # Bronze: what arrived, unjudged.
 
+# A box is filed under the later of its two times. Late boxes then do not scatter small files over
+# old days, and all boxes of a given time are still found in the days from that time on.
 RAW_DETECTIONS = Layout(
     "bronze.raw_detections",
     """frame_id bigint, box_index int, camera_id bigint, segment_id bigint, object_id bigint,
     ts timestamp_ntz, ingested_at timestamp_ntz, vehicle_type string, speed double,
-    confidence double, frame_path string, source_file string, source_row bigint""",
-    time_column="ts",
-    partition_by=(MONTH,),
+    confidence double, frame_path string, source_file string, source_row bigint,
+    filed_at timestamp_ntz""",
+    time_column="filed_at",
+    partition_by=(MONTH, DAY),
 )
 
 DETECTION_EVENTS = Layout(
@@ -24,8 +27,6 @@ DETECTION_EVENTS = Layout(
     partition_by=(MONTH, "batch_id"),
 )
 
-SENSOR_DETECTIONS = Layout("bronze.sensor_detections", DETECTIONS.columns)
-
 DETECTION_ARCHIVE = Layout(
     "bronze.detection_archive",
     DETECTIONS.columns,
@@ -232,8 +233,13 @@ _CONGESTION = """segment_id bigint, ts timestamp_ntz, avg_speed double, intensit
 
 CONGESTION = _mart("mart_current_congestion", _CONGESTION, ("segment_id", "ts"))
 
-LIVE_CONGESTION = _mart(
-    "mart_live_congestion", f"{_CONGESTION}, is_final boolean", ("segment_id", "ts")
+LIVE_CONGESTION = Layout(
+    "gold.mart_live_congestion",
+    f"{_CONGESTION}, is_final boolean",
+    key=("segment_id", "ts"),
+    time_column="ts",
+    partition_by=(MONTH, "is_final"),
+    sort_by=("segment_id", "ts"),
 )
 
 CONGESTION_PARTIALS = _mart(

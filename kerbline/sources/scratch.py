@@ -36,17 +36,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder and return them from there.
+    """Compute rows once into the shared folder, where they stay until the application ends.
 
     Besides cutting the lineage, this shows Spark their true size when it chooses a join.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    return _written(rows, Folder(spark, shared_folder(spark)).until_exit(label))
 
 
 @contextmanager
@@ -54,4 +50,9 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside the block."""
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary(label) as folder:
-        yield _written(rows, f"{folder.path}/rows")
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

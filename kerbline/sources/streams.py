@@ -39,7 +39,7 @@ def follow(
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, name = posixpath.split(folder)
         folder = posixpath.join(parent, f"{{{name}}}")
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*StructType.fromDDL(feed.columns).names)
 
 
 def close_feed(spark: SparkSession, feed: Feed, folder: str) -> None:
@@ -95,28 +95,35 @@ def replay(
     if not work.has(_REPLAY_READY):
         rows = feed.read(spark, path)
         files = math.ceil(rows.count() / rows_per_file)
-        attempt = f"attempt-{len(work.names())}"
-        in_order = files > files_per_batch
-        if in_order:
-            rows.repartitionByRange(files, *feed.arrival).write.parquet((work / attempt).path)
-            _date_in_name_order(work / attempt)
-        work.write_json(_REPLAY_READY, {"folder": attempt, "sorted": in_order})
+        folder = f"{work.path}/attempt-{len(work.names())}"
+        if files > files_per_batch:
+            rows.repartitionByRange(files, *feed.arrival).write.parquet(folder)
+            folder = _dated_in_order(Folder(spark, folder), files_per_batch)
+        work.write_json(_REPLAY_READY, {"folder": folder, "sorted": files > files_per_batch})
     ready = work.read_json(_REPLAY_READY)
-    prepared = (work / ready["folder"]).path
     if close:
-        close_feed(spark, feed, prepared)
+        close_feed(spark, feed, ready["folder"])
     if ready["sorted"]:
-        return follow(spark, feed, prepared, files_per_batch)
+        return follow(spark, feed, ready["folder"], files_per_batch)
     whole = follow(spark, feed, path)
-    return whole.unionByName(follow(spark, feed, prepared)) if close else whole
+    return whole.unionByName(follow(spark, feed, ready["folder"])) if close else whole
 
 
-def _date_in_name_order(folder: Folder) -> None:
+def _dated_in_order(ranges: Folder, files_per_batch: int) -> str:
     """Range partitions are named in order, but a file stream goes by modification time."""
-    names = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
+    names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
     first = int(time.time()) - len(names) - 1
-    for offset, name in enumerate(names):
-        folder.set_modified(name, (first + offset) * 1000)
+    if all(ranges.set_modified(name, first + offset) for offset, name in enumerate(names)):
+        return ranges.path
+    # Object stores date files themselves, to the second, so there the batches are copied in turn.
+    # Each gets exactly one trigger's number of files, which keeps the cuts between them.
+    copies = f"{ranges.path}-in-turn"
+    for start in range(0, len(names), files_per_batch):
+        paths = [f"{ranges.path}/{name}" for name in names[start : start + files_per_batch]]
+        batch = ranges.spark.read.parquet(*paths).repartition(files_per_batch)
+        batch.write.mode("append").parquet(copies)
+        time.sleep(1)
+    return copies
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

@@ -31,6 +31,24 @@ _DEFINITION = "definition.json"
 _PENDING = "pending.json"
 
 
+def in_period(
+    rows: DataFrame, time_column: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """The rows from `start` up to `end`, excluded, filtered on any period columns as well.
+
+    Spark skips no Parquet row groups for a filter on `timestamp_ntz`, only partitions.
+    """
+    periods = {name: period for name, period in _PERIODS.items() if name in rows.columns}
+    scales = {time_column: lambda time: time, **periods}
+    limits = []
+    for name, scale in scales.items():
+        if start is not None:
+            limits.append(F.col(name) >= scale(moment(start)))
+        if end is not None:
+            limits.append(F.col(name) <= scale(moment(end - MICROSECOND)))
+    return rows.where(all_of(limits))
+
+
 @dataclass(frozen=True)
 class Layout:
     """The definition of a table.
@@ -111,15 +129,7 @@ class Table:
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows from `start` up to `end`, excluded. Only the periods in between are opened."""
-        time = F.col(self.layout.time_column)
-        limits = []
-        if start is not None:
-            first = moment(start)
-            limits += [time >= first, *(F.col(p) >= _PERIODS[p](first) for p in self._periods)]
-        if end is not None:
-            last = moment(end - MICROSECOND)
-            limits += [time <= last, *(F.col(p) <= _PERIODS[p](last) for p in self._periods)]
-        return self.scan().where(all_of(limits)).select(*self._declared.names)
+        return in_period(self.scan(), self.layout.time_column, start, end).drop(*self._periods)
 
     def partitions(self, within: str = "") -> list[str]:
         """The stored partitions, or those within an outer one such as `run_id=7`."""
@@ -152,14 +162,17 @@ class Table:
         old_files = {name: self._folder.any_name(name) for name in partitions if name}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        for name, old_file in old_files.items():
-            if old_file and self._folder.has(f"{name}/{old_file}"):
-                nothing = self._no_rows().drop(*self.layout.partition_by)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        self.clear(
+            [name for name, old in old_files.items() if old and self._folder.has(f"{name}/{old}")]
+        )
 
-    def rewrite(
-        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def clear(self, partitions: Sequence[str]) -> None:
+        """Overwrite some partitions with no rows."""
+        for name in partitions:
+            nothing = self._no_rows().drop(*self.layout.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+
+    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by a function of their rows, without risking a stored row.
 
         The new content is first written to a journal beside the table. If the job stops while the

@@ -10,7 +10,7 @@ import pytest
 from kerbline import cli
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CHECK_RESULTS
-from tests.support import at, data_dir, land, rows_of
+from tests.support import at, data_dir, files_in, land, rows_of
 
 
 @pytest.fixture
@@ -31,7 +31,6 @@ FILLS = {
     "hourly-etl @staged_detections ROOT --weather @camera_versions @weather_readings": (
         "mart/hourly_traffic"
     ),
-    "warehouse @camera_detections @camera_versions ROOT": "gold/mart_flow_structure",
     "vault @camera_detections @camera_versions @segment_versions ROOT": "vault/hub_camera",
     "history @camera_versions @segment_versions ROOT": "silver/road_segments",
     "weather-ingest @weather_readings ROOT": "silver/weather",
@@ -50,6 +49,20 @@ def test_a_job_fills_its_table(spark, run, root, line):
     assert spark.read.parquet(f"{root}/{FILLS[line]}").count() > 0
 
 
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("hourly-etl @staged_detections ROOT", "mart"),
+        ("warehouse @camera_detections @camera_versions ROOT", "gold"),
+    ],
+)
+def test_a_scheduled_job_without_new_input_writes_no_mart(run, root, line, table):
+    run(line)
+    written = files_in(f"{root}/{table}")
+    run(line)
+    assert files_in(f"{root}/{table}") == written != set()
+
+
 def test_silver_rows_expire_by_the_time_they_were_loaded(spark, run, root):
     silver = layouts.SILVER_DETECTIONS.at(spark, root)
     run("silver @camera_detections @camera_versions ROOT --as-of 2026-03-05")

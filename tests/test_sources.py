@@ -10,11 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from kerbline.jobs.series import load_csv_series
 from kerbline.sources import layouts, scratch
-from kerbline.sources.feeds import DETECTIONS, STAGED
+from kerbline.sources.feeds import DETECTIONS, STAGED, skip_old_files
+from kerbline.sources.files import Folder
 from kerbline.sources.jdbc import embedded_database
 from kerbline.sources.series_csv import read_lines, write_series
 from kerbline.sources.streams import END_OF_INPUT, broker_messages, replay
-from tests.support import at, files_in, frame, rows_of
+from tests.support import at, detection, files_in, frame, land, rows_of
 
 HEADER = (
     "timestamp,date,time,avg_speed,weather_type,weather_code,temperature,precipitation,"
@@ -99,7 +100,21 @@ def test_broker_records_become_messages(spark):
     assert rows_of(broker_messages(records)) == [(5, at(0), "{}"), (2**48 + 5, at(1), None)]
 
 
-def test_a_replay_delivers_every_row_in_order_and_then_ends(spark, tmp_path, awkward):
+def test_files_older_than_any_new_row_are_skipped(spark, tmp_path):
+    for numbers in ([1, 2], [3, 9], [4], [10]):
+        land(tmp_path, DETECTIONS, map(detection, numbers))
+    feed = DETECTIONS.read(spark, str(tmp_path))
+    recent = skip_old_files(feed, lambda rows: rows.where("detection_id > 8"))
+    assert rows_of(recent, "detection_id") == [(3,), (4,), (9,), (10,)]
+    assert skip_old_files(feed, lambda rows: rows.where("detection_id > 10")).isEmpty()
+
+
+@pytest.mark.parametrize("object_store", [False, True])
+def test_a_replay_delivers_every_row_in_order_and_then_ends(
+    spark, tmp_path, awkward, monkeypatch, object_store
+):
+    if object_store:
+        monkeypatch.setattr(Folder, "set_modified", lambda *arguments: False)
     batches: list[list[tuple[datetime, int]]] = []
     stream = replay(
         spark, DETECTIONS, DETECTIONS.path(awkward), str(tmp_path), rows_per_file=100, files_per_batch=4
@@ -109,7 +124,7 @@ def test_a_replay_delivers_every_row_in_order_and_then_ends(spark, tmp_path, awk
     )
     query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "_checkpoint"))
     query.awaitTermination()
-    assert len(batches) == 4
+    assert sum(batch[0][0] < END_OF_INPUT for batch in batches) == 4
     assert [row for batch in batches for row in batch] == [
         *rows_of(DETECTIONS.load(spark, awkward), *DETECTIONS.arrival),
         (END_OF_INPUT, -1),

@@ -9,7 +9,8 @@ import pytest
 
 from kerbline.functions.rules import Rules
 from kerbline.jobs import live
-from kerbline.jobs.camera import run_camera_job
+from kerbline.jobs.camera import backfill_camera_job, run_camera_job
+from kerbline.jobs.congestion import start_congestion
 from kerbline.jobs.messages import run_message_ingest, stored_messages
 from kerbline.operators.congestion import CONGESTION_COLUMNS, checked_congestion
 from kerbline.operators.quality import route_report
@@ -69,7 +70,7 @@ def two_state_partitions(spark):
 
 
 SINGLE_FEED_STREAMS = [
-    (live.start_congestion, DETECTIONS, layouts.LIVE_CONGESTION, minutes_of(PASSING_DETECTIONS)),
+    (start_congestion, DETECTIONS, layouts.LIVE_CONGESTION, minutes_of(PASSING_DETECTIONS)),
     (live.start_quality_log, DETECTIONS, layouts.QUALITY_LOG, live_sql.FAILURE_LOG),
     (live.start_duplicate_flags, DETECTIONS, layouts.FLAGGED_DETECTIONS, live_sql.DUPLICATE_FLAGS),
     (live.start_segment_status, DETECTIONS, layouts.SEGMENT_STATUS, live_sql.SEGMENT_STATUS),
@@ -123,7 +124,7 @@ def test_a_future_dated_event_closes_no_minute_and_still_shadows_its_copy(spark,
 
     def mart_after(*rows):
         land(inbox, DETECTIONS, rows)
-        finish(live.start_congestion(follow(spark, DETECTIONS, str(inbox)), root))
+        finish(start_congestion(follow(spark, DETECTIONS, str(inbox)), root))
         return rows_of(layouts.LIVE_CONGESTION.at(spark, root).read(), "ts", "intensity")
 
     assert mart_after(detection(1, 10), detection(2, 3600, lag=-3580)) == []
@@ -137,7 +138,7 @@ def test_a_future_dated_event_closes_no_minute_and_still_shadows_its_copy(spark,
 def test_other_limits_give_the_same_minutes_as_in_batch(spark, root, tmp_path, awkward):
     rules = Rules(max_lag=timedelta(seconds=45), max_speed=60)
     stream = replay(spark, DETECTIONS, DETECTIONS.path(awkward), str(tmp_path / "replay"))
-    finish(live.start_congestion(stream, root, rules=rules))
+    finish(start_congestion(stream, root, rules=rules))
     expected = checked_congestion(DETECTIONS.load(spark, awkward), rules)
     stored = layouts.LIVE_CONGESTION.at(spark, root).read()
     assert_same_rows(rows_of(stored, *expected.columns), rows_of(expected))
@@ -194,8 +195,9 @@ def test_the_camera_job_stores_open_minutes_and_corrects_them_later(spark, root,
         mart = run_camera_job(spark, str(inbox), root).read()
         assert mart.count() == mart.select("segment_id", "ts").distinct().count()
     assert_matches_sql(mart.select(*CONGESTION_COLUMNS), live_sql.CONGESTION_FROM_FRAMES, awkward)
-    bronze = layouts.RAW_DETECTIONS.at(spark, root).read().drop("source_file", "source_row")
-    assert_matches_sql(bronze, ingest_sql.FLATTENED_FRAMES, awkward)
+    bronze = layouts.RAW_DETECTIONS.at(spark, root).read()
+    boxes = bronze.drop("source_file", "source_row", "filed_at")
+    assert_matches_sql(boxes, ingest_sql.FLATTENED_FRAMES, awkward)
 
 
 def test_the_camera_job_logs_all_but_one_copy_of_a_frame(spark, root, tmp_path):
@@ -218,6 +220,22 @@ def test_the_camera_job_logs_all_but_one_copy_of_a_frame(spark, root, tmp_path):
     ]
 
 
+def test_late_frames_are_backfilled_into_closed_minutes_only(spark, root, tmp_path):
+    def shot(number, seconds, lag, speed, class_id=0):
+        box = {"class_id": class_id, "track_id": number, "speed": speed}
+        where = {"frame_id": number, "camera_id": 1, "segment_id": 2, "frame_no": 0}
+        return where | {"ts": at(seconds), "ingested_at": at(seconds + lag), "boxes": [box]}
+
+    closed = [shot(1, 0, 1, 30.0), shot(2, 5, 500, 10.0), shot(3, 6, 500, 1.0, class_id=8)]
+    land(tmp_path / "inbox", FRAMES, [*closed, shot(4, 900, 1, 50.0), shot(5, 901, 61, 70.0)])
+    mart = run_camera_job(spark, str(tmp_path / "inbox"), root)
+    assert rows_of(backfill_camera_job(spark, root, at(30)), "ts", "old_intensity") == [(at(0), 1)]
+    assert rows_of(mart.read(), "ts", "avg_speed", "is_final") == [
+        (at(0), 20.0, True),
+        (at(900), 50.0, False),
+    ]
+
+
 def test_messages_are_stored_once_and_unreadable_ones_keep_their_payload(
     spark, root, tmp_path, awkward
 ):
