@@ -79,7 +79,7 @@ _ARGUMENTS = {
     "--recorded": {"action": "store_true", "help": "the source is a finished table in any order"},
     "--line-table": {"action": "store_true", "help": "the source is a Parquet table of CSV lines"},
     "--weather": {"nargs": 2, "metavar": ("CAMERAS", "READINGS"), "help": "use measured weather"},
-    "--days": {"type": int, "default": maintenance.RETENTION.days, "help": "how long rows are kept"},
+    "--days": {"type": int, "default": maintenance.RETENTION.days, "help": "days to keep rows"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -111,7 +111,8 @@ def message_ingest(spark: SparkSession, args: Arguments) -> None:
     """Take JSON detection events into bronze, from files or from kafka://SERVERS/TOPIC."""
     if args.source.startswith("kafka://"):
         servers, _, topic = args.source.removeprefix("kafka://").partition("/")
-        finish(start_message_ingest(streams.subscribe(spark, servers, topic), args.root, args.every))
+        messages = streams.subscribe(spark, servers, topic)
+        finish(start_message_ingest(messages, args.root, args.every))
     else:
         run_message_ingest(
             spark, args.source, args.root, args.every, args.recorded, args.files_per_batch
@@ -122,7 +123,8 @@ def message_ingest(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run one streaming query over a landing folder of detections or check results."""
     start, feed = _LIVE_QUERIES[args.output]
-    finish(start(streams.follow(spark, feed, args.source, args.files_per_batch), args.root, args.every))
+    rows = streams.follow(spark, feed, args.source, args.files_per_batch)
+    finish(start(rows, args.root, args.every))
 
 
 @_command("source", "readings", "cameras", "root", "--every", "--files-per-batch")
@@ -144,7 +146,8 @@ def close_feed(spark: SparkSession, args: Arguments) -> None:
 def hourly_etl(spark: SparkSession, args: Arguments) -> None:
     """Clean, audit and enrich the new staged loads, and update the hourly mart."""
     weather = args.weather and StationWeather(
-        feeds.CAMERA_VERSIONS.read(spark, args.weather[0]), feeds.WEATHER.read(spark, args.weather[1])
+        feeds.CAMERA_VERSIONS.read(spark, args.weather[0]),
+        feeds.WEATHER.read(spark, args.weather[1]),
     )
     run_hourly_etl(spark, args.source, args.root, args.as_of, args.before, weather)
 

@@ -33,7 +33,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -
 
     With fewer distinct profiles than `clusters`, each of them is a cluster.
     """
-    points = materialize(profiles, "day-profiles").withColumn("features", array_to_vector("profile"))
+    points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
     wanted = points.select("profile").distinct().limit(clusters).count()
     if wanted > 1:
         k_means = KMeans(k=wanted, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="label")

@@ -46,7 +46,7 @@ def _terms() -> list[Column]:
         F.col("trucks").cast("double"),
         F.col("temperature"),
         F.col("precipitation"),
-        *((F.col("weather_encoded") == code).cast("double") for code in range(1, len(WEATHER_TYPES))),
+        *((F.col("weather_type") == kind).cast("double") for kind in WEATHER_TYPES[1:]),
         F.sin(time_of_day),
         F.cos(time_of_day),
     ]

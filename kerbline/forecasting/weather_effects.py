@@ -66,7 +66,8 @@ def _sums_over_segment_means(cells: DataFrame) -> np.ndarray:
     )
     share = F.col("count") / F.col("slots")
     rows = (
-        segments.select("*", F.posexplode(F.slice("totals", 1, _UNKNOWNS)).alias("unknown", "count"))
+        segments.withColumn("counts", F.slice("totals", 1, _UNKNOWNS))
+        .select("*", F.posexplode("counts").alias("unknown", "count"))
         .groupBy("unknown")
         .agg(F.array(*(F.sum(share * F.col("totals")[other]) for other in range(_UNKNOWNS + 1))))
     )

@@ -1,7 +1,8 @@
 """Strictly typed fields of JSON objects.
 
-`from_json` converts between types (the number 5 becomes the text "5") and overlooks whatever follows
-the first value. Here a field is read as a variant and used only if it has the wanted JSON type.
+`from_json` converts between types (the number 5 becomes the text "5") and overlooks whatever
+follows the first value. Here a field is read as a variant and used only if it has the wanted JSON
+type.
 """
 
 from __future__ import annotations

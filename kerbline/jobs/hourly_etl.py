@@ -154,4 +154,5 @@ def _earlier_in_same_months(table: Table, run: Run) -> DataFrame:
     if run.run_id == 1:
         return table.read([])
     months = [int(name.rpartition("=")[2]) for name in table.partitions(f"run_id={run.run_id}")]
-    return table.scan().where((F.col("run_id") < run.run_id) & F.col(MONTH).isin(months)).drop(MONTH)
+    earlier = table.scan().where(F.col("run_id") < run.run_id)
+    return earlier.where(F.col(MONTH).isin(months)).drop(MONTH)

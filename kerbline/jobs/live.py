@@ -56,7 +56,8 @@ def start_duplicate_flags(
     recent = RecentBoxes(checkpoint_of(flagged))
 
     def flag(batch: DataFrame, batch_id: int) -> None:
-        flagged.replace(recent.link(batch, batch_id, memory).withColumn("batch_id", F.lit(batch_id)))
+        linked = recent.link(batch, batch_id, memory)
+        flagged.replace(linked.withColumn("batch_id", F.lit(batch_id)))
 
     boxes = without_end_marker(detections).select(*BOX_KEY, *ARRIVAL)
     return for_each_batch(boxes, flag, flagged, every)
@@ -114,7 +115,8 @@ def start_proximity_alerts(
 
 def start_fail_rates(log: DataFrame, root: str, every: timedelta | None = None) -> StreamingQuery:
     """Append the failure rate of the trailing hour for every five-minute mark."""
-    return append_to(windows.fail_rates(log), layouts.FAIL_RATES.create(log.sparkSession, root), every)
+    table = layouts.FAIL_RATES.create(log.sparkSession, root)
+    return append_to(windows.fail_rates(log), table, every)
 
 
 def start_weather_join(

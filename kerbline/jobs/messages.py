@@ -1,4 +1,4 @@
-"""Taking JSON detection events from the broker into bronze, with a quarantine for the unreadable."""
+"""Taking JSON detection events from the broker into bronze, setting unreadable ones aside."""
 
 from __future__ import annotations
 
@@ -49,7 +49,9 @@ def run_message_ingest(
     """Ingest a folder where messages land in order or, if `recorded`, a finished table of them."""
     if recorded:
         work = f"{root}/_replay/{MESSAGES.name}"
-        messages = replay(spark, MESSAGES, source, work, close=False, files_per_batch=files_per_batch)
+        messages = replay(
+            spark, MESSAGES, source, work, close=False, files_per_batch=files_per_batch
+        )
     else:
         messages = follow(spark, MESSAGES, source, files_per_batch)
     finish(start_message_ingest(messages, root, every))

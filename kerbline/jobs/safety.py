@@ -21,7 +21,7 @@ from kerbline.sources import layouts
 def refresh_safety_marts(
     spark: SparkSession, root: str, as_of: datetime, span: timedelta = HOUR
 ) -> None:
-    """From the newest silver rows, recount the last `span` of close following and renew the advice."""
+    """From silver, recount the last `span` of close following and renew the advice."""
     silver = layouts.SILVER_DETECTIONS.at(spark, root)
     proximity = layouts.DANGEROUS_PROXIMITY.create(spark, root)
     actions = layouts.PRESCRIPTIVE_ACTIONS.create(spark, root)

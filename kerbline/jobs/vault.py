@@ -43,7 +43,8 @@ def hash_key(*business_keys: str) -> Column:
 def hub(entity: str, *sources: DataFrame) -> DataFrame:
     """Every id of an entity that any of the sources mentions."""
     business_key = f"{entity}_id"
-    mentions = reduce(DataFrame.union, (rows.select(business_key, "record_source") for rows in sources))
+    ids = (rows.select(business_key, "record_source") for rows in sources)
+    mentions = reduce(DataFrame.union, ids)
     return (
         mentions.dropna(subset=[business_key])
         .groupBy(business_key)

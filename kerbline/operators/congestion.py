@@ -1,7 +1,7 @@
 """Speed, intensity and congestion level per segment and period.
 
-Intensity counts boxes, not distinct vehicles. A box without a speed counts towards the intensity but
-not towards the mean. Rows carry `speed_sum` and `speed_count`, so merging them loses nothing.
+Intensity counts boxes, not distinct vehicles. A box without a speed counts towards the intensity
+but not towards the mean. Rows carry `speed_sum` and `speed_count`, so merging them loses nothing.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def first_speeds(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def minutes_with_late_rows(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The whole figures of each minute in which a row to be counted came too late for the stream."""
+    """The whole figures of each minute in which a counted row came too late for the stream."""
     return (
         _placed(counted)
         .groupBy(*_segment_period())

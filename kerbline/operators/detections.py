@@ -35,7 +35,7 @@ def flatten_frames(frames: DataFrame, class_names: Sequence[str] = CLASS_NAMES)
 
     Columns other than those of a tracker frame are passed through.
     """
-    frame_columns = ("frame_id", "camera_id", "segment_id", "frame_no", "ts", "ingested_at", "boxes")
+    frame_columns = "frame_id camera_id segment_id frame_no ts ingested_at boxes".split()
     track = F.col("box.track_id")
     track_text = F.coalesce(track.cast("string"), F.lit("None"))
     image = F.concat_ws("_", F.lit("frame"), F.col("frame_no").cast("string"), track_text)

@@ -1,7 +1,7 @@
 """The batch feed: cleaning, auditing, enriching and summing staged loads.
 
-A load is the staged rows that share one `ingested_at`. Cleaning looks at one load at a time; repeats
-across loads are reported by the audit, not removed.
+A load is the staged rows that share one `ingested_at`. Cleaning looks at one load at a time;
+repeats across loads are reported by the audit, not removed.
 """
 
 from __future__ import annotations
@@ -184,7 +184,8 @@ def hourly_totals(enriched: DataFrame) -> DataFrame:
     """Counts and speed sums per run, hour, camera and type: all that the hourly mart needs."""
     return (
         enriched.where(F.col("camera_id").isNotNull() & F.col("detected_at").isNotNull())
-        .groupBy("run_id", floor_time("detected_at", HOUR).alias("hour"), "camera_id", "vehicle_type")
+        .withColumn("hour", floor_time("detected_at", HOUR))
+        .groupBy("run_id", "hour", "camera_id", "vehicle_type")
         .agg(F.count("*").alias("vehicles"), F.sum("speed_kmh").alias("speed_sum"))
     )
 

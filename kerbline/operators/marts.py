@@ -161,7 +161,7 @@ def estimated_vehicles(detections: DataFrame, precision: int = 14) -> DataFrame:
 def speed_percentiles(
     detections: DataFrame, rules: Rules = DEFAULT_RULES, accuracy: int = 1_000
 ) -> DataFrame:
-    """Speed percentiles per segment and hour of day. Ranks are off by about n / accuracy at most."""
+    """Speed percentiles per segment and hour of day. Ranks are off by up to n / accuracy."""
     estimates = F.percentile_approx("speed", [0.15, 0.5, 0.85], accuracy)
     placed = F.col("segment_id").isNotNull() & F.col("ts").isNotNull()
     return (

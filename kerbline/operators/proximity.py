@@ -64,7 +64,8 @@ def close_followers(
         passages.withColumn("block", F.explode(F.array_distinct(F.array(own_block, reached_block))))
         .withColumns({"leader_object_id": F.lag("object_id").over(queue), "gap": gap})
         .where((F.col("gap") < F.lit(headway)) & (F.col("block") == own_block))
-        .select(*site, "object_id", "ts", "leader_object_id", in_seconds(F.col("gap")).alias("gap_s"))
+        .withColumn("gap_s", in_seconds(F.col("gap")))
+        .select(*site, "object_id", "ts", "leader_object_id", "gap_s")
     )
 
 

@@ -155,7 +155,8 @@ def recent_fail_rate(log: DataFrame, as_of: datetime, span: timedelta = HOUR) ->
 
 def failure_reasons(log: DataFrame) -> DataFrame:
     """Per day and reason, the failed checks that name it and their share of the day's failures."""
-    named = F.transform(F.split("details", SEPARATOR), lambda entry: F.substring_index(entry, ":", 1))
+    entries = F.split("details", SEPARATOR)
+    named = F.transform(entries, lambda entry: F.substring_index(entry, ":", 1))
     reasons = F.array_remove(F.array_distinct(named), "")
     counts = (
         log.where(check_failed() & F.col("logged_at").isNotNull())
@@ -169,7 +170,8 @@ def failure_reasons(log: DataFrame) -> DataFrame:
     # Every failed check has exactly one first reason.
     days = counts.groupBy("day").agg(F.sum("named_first").alias("failed_checks"))
     share = 100 * F.col("failures") / F.col("failed_checks")
-    return counts.join(days, "day").select("day", "reason", "failures", share.alias("share_percent"))
+    shared = counts.join(days, "day").withColumn("share_percent", share)
+    return shared.select("day", "reason", "failures", "share_percent")
 
 
 def newest_log_entries(log: DataFrame, count: int = 50) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds every distinct value of a group in the memory of one task. Here values are
-first counted in bands one unit wide. That locates the bands that hold a wanted rank, and only those
-are sorted.
+Spark's `percentile` holds every distinct value of a group in the memory of one task. Here values
+are first counted in bands one unit wide. That locates the bands that hold a wanted rank, and only
+those are sorted.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 A registry's validity intervals may overlap. At any time the covering version with the latest
 `valid_from` is in force, ties to the highest `version_id`. Joining facts with the raw intervals
-would multiply them and take a second shuffle to undo, so the overlaps are resolved on the registry's
-side first. The lookup is then a stateless join, which streams can use as well.
+would multiply them and take a second shuffle to undo, so the overlaps are resolved on the
+registry's side first. The lookup is then a stateless join, which streams can use as well.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
             F.struct("valid_from", "version_id", "held").alias("version"),
             F.explode(F.array(epoch_micros("valid_from"), epoch_micros("valid_to"))).alias("start"),
         )
-        .withColumns({"slot": F.dense_rank().over(in_time) - 1, "end": F.lead("start").over(in_time)})
+        .withColumn("slot", F.dense_rank().over(in_time) - 1)
+        .withColumn("end", F.lead("start").over(in_time))
         .withColumns(
             {
                 "slots": F.max("slot").over(Window.partitionBy(key)),

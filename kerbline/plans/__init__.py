@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and a folder that holds the feeds, and returns rows.
 
 A query that runs a job gives it a fresh warehouse in the shared checkpoint folder and returns what
-the job stored. Beside each module, one ending in `_sql` states the same results in plain DuckDB SQL,
-which the tests compare them with.
+the job stored. Beside each module, one ending in `_sql` states the same results in plain DuckDB
+SQL, which the tests compare them with.
 """
 
 from datetime import datetime

@@ -79,7 +79,8 @@ ENRICHED_WITH_STATION_WEATHER = f"""
         w.temp_c AS temperature_c, coalesce(w.condition, d.weather_condition) AS weather_condition,
         d.is_weekend, d.hour_of_day
     FROM (
-        SELECT *, try_cast(regexp_extract(camera_id, '^CAM_([0-9]{{1,18}})$', 1) AS BIGINT) AS number
+        SELECT *,
+            try_cast(regexp_extract(camera_id, '^CAM_([0-9]{{1,18}})$', 1) AS BIGINT) AS number
         FROM ({ENRICHED_DETECTIONS})) d
     LEFT JOIN {in_force("camera_versions", "camera_id", "d.number", "d.detected_at")} c ON true
     LEFT JOIN {latest_reading("c.station_id", "d.detected_at")} w ON true"""

@@ -34,7 +34,8 @@ def message_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-hour series read from CSV lines, one row per segment and time."""
-    return load_csv_series(CSV_LINES.load(spark, data_dir), scratch_folder(spark, "csv-load")).read()
+    root = scratch_folder(spark, "csv-load")
+    return load_csv_series(CSV_LINES.load(spark, data_dir), root).read()
 
 
 def weather_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,9 @@ def database_round_trip(
     if database is None:
         url = spark.conf.get(JDBC_URL_SETTING, None)
         database = (
-            Database(spark, url) if url else embedded_database(spark, scratch_folder(spark, "derby"))
+            Database(spark, url)
+            if url
+            else embedded_database(spark, scratch_folder(spark, "derby"))
         )
     database.insert_missing(STAGED.load(spark, data_dir), "raw_detections", "detection_id")
     return database.read("raw_detections", "detection_id")

@@ -43,13 +43,15 @@ STORED_MESSAGES = rf"""
         SELECT message_id, {_integer("camera_id")} AS camera_id,
             {_integer("object_id")} AS object_id,
             try_cast(regexp_extract({_text("timestamp")},
-                '^\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?$') AS TIMESTAMP) AS ts,
+                '^\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?$') AS TIMESTAMP)
+                AS ts,
             {_text("vehicle_type")} AS vehicle_type, {_number("speed")} AS speed,
             {_number("confidence")} AS confidence
         FROM delivered)
     SELECT d.message_id, if(e.camera_id IS NULL, 'quarantine', 'bronze') AS destination,
         d.ingested_at, e.* EXCLUDE (message_id)
-    FROM delivered d LEFT JOIN events e ON e.message_id = d.message_id AND e.camera_id IS NOT NULL"""
+    FROM delivered d
+    LEFT JOIN events e ON e.message_id = d.message_id AND e.camera_id IS NOT NULL"""
 
 _CSV_TYPES = {
     "ts": "TIMESTAMP",
@@ -111,7 +113,7 @@ UPSERTED_SERIES = f"""
         CASE WHEN batch = 1 THEN 'kept'
             WHEN min(batch) OVER (PARTITION BY segment_id, ts) = 1 THEN 'updated'
             ELSE 'inserted' END AS action
-    FROM (SELECT *, CASE WHEN created_at < '2026-03-01' THEN 1 ELSE 2 END AS batch FROM traffic_facts)
+    FROM (SELECT *, if(created_at < '2026-03-01', 1, 2) AS batch FROM traffic_facts)
     QUALIFY row_number() OVER (PARTITION BY segment_id, ts ORDER BY batch DESC, fact_id DESC) = 1"""
 
 PAYLOAD_FIELDS = f"""

@@ -86,7 +86,8 @@ def segment_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live station weather for the timely detections of cameras without a sensor."""
     root = scratch_folder(spark, "weather-join")
-    detections, readings = _replayed(spark, DETECTIONS, data_dir), _replayed(spark, WEATHER, data_dir)
+    detections = _replayed(spark, DETECTIONS, data_dir)
+    readings = _replayed(spark, WEATHER, data_dir)
     cameras = CAMERA_VERSIONS.load(spark, data_dir)
     finish(live.start_weather_join(detections, readings, cameras, root))
     return layouts.DETECTION_WEATHER.at(spark, root).read()

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans import batch, forecast, ingest, live, marts, quality, registry, series, warehouse
+from kerbline.plans import (
+    batch,
+    forecast,
+    ingest,
+    live,
+    marts,
+    quality,
+    registry,
+    series,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -24,7 +24,8 @@ MERGED_PARTIALS = f"""
         count(known_speed) AS speed_count, avg(known_speed) AS avg_speed,
         {level("avg(known_speed)")} AS congestion_level
     FROM (SELECT *, {known("speed")} AS known_speed FROM camera_detections)
-    WHERE segment_id IS NOT NULL AND ts IS NOT NULL AND coalesce(known_speed BETWEEN 0 AND 180, true)
+    WHERE segment_id IS NOT NULL AND ts IS NOT NULL
+        AND coalesce(known_speed BETWEEN 0 AND 180, true)
     GROUP BY 1, 2"""
 
 BACKFILLED_MINUTES = f"""

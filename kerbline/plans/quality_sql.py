@@ -48,7 +48,8 @@ FAILURE_REASONS = """
     WITH failed AS (
         SELECT log_id, logged_at::DATE AS day,
             count(*) OVER (PARTITION BY logged_at::DATE) AS of_day,
-            list_filter(list_transform(string_split(details, '; '), lambda e: split_part(e, ':', 1)),
+            list_filter(
+                list_transform(string_split(details, '; '), lambda e: split_part(e, ':', 1)),
                 lambda reason: reason <> '') AS reasons
         FROM quality_log WHERE logged_at IS NOT NULL AND passed IS NOT TRUE)
     SELECT day, reason, count(DISTINCT log_id) AS failures,

@@ -9,7 +9,8 @@ _SEGMENT = "length_km, lanes, speed_limit"
 def _standing(registry: str, key: str, attributes: str) -> str:
     return f"""
         SELECT {key}, version_id, {attributes}, valid_from, valid_to FROM {registry}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY valid_to DESC, version_id DESC) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {key} ORDER BY valid_to DESC, version_id DESC) = 1"""
 
 
 def _history(versions: str, key: str, attributes: str) -> str:
@@ -19,7 +20,8 @@ def _history(versions: str, key: str, attributes: str) -> str:
             SELECT {key}, valid_from, {attributes}, struct_pack({attributes}) AS state
             FROM {versions}
             QUALIFY version_id = max(version_id) OVER (PARTITION BY {key}, valid_from)),
-        changes AS (SELECT * FROM corrected QUALIFY state IS DISTINCT FROM lag(state) OVER {in_order})
+        changes AS (
+            SELECT * FROM corrected QUALIFY state IS DISTINCT FROM lag(state) OVER {in_order})
         SELECT {key}, valid_from, lead(valid_from, 1, {OPEN_END}) OVER {in_order} AS valid_to,
             (row_number() OVER {in_order})::INT AS version_no,
             lead(valid_from) OVER {in_order} IS NULL AS is_current, {attributes}

@@ -40,7 +40,8 @@ RECENT_SPEEDS = f"""
         ts, {_SPEED} AS avg_speed
     FROM (
         SELECT * FROM traffic_facts
-        QUALIFY row_number() OVER (PARTITION BY segment_id ORDER BY ts DESC, fact_id DESC) <= 500)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY segment_id ORDER BY ts DESC, fact_id DESC) <= 500)"""
 
 SERIES_GAPS = """
     SELECT segment_id, slot + INTERVAL 30 MINUTE AS gap_start,
@@ -79,7 +80,8 @@ SPEED_HISTOGRAM = """
         FROM speeds HAVING count(*) > 0)
     SELECT bin, lo + bin * (hi - lo) / 50 AS lower_edge,
         lo + (bin + 1) * (hi - lo) / 50 AS upper_edge,
-        (SELECT count(*) FROM speeds WHERE least(floor(50 * (v - lo) / (hi - lo)), 49) = bin) AS slots
+        (SELECT count(*) FROM speeds WHERE least(floor(50 * (v - lo) / (hi - lo)), 49) = bin)
+            AS slots
     FROM bins"""
 
 SPEED_BOXES = """

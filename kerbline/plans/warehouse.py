@@ -64,7 +64,7 @@ def bronze_mixed_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month holds after the detections were stored by month, sorted by segment and time."""
+    """What each month holds after the detections were stored by month, in sorted files."""
     archive = layouts.DETECTION_ARCHIVE.create(spark, scratch_folder(spark, "archive"))
     archive.overwrite(DETECTIONS.load(spark, data_dir))
     return (

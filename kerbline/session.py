@@ -44,7 +44,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A few rows as constants in the plan. `createDataFrame` would start Python workers for them."""
+    """A few rows as constants in the plan. `createDataFrame` would start Python workers."""
     constants = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
     typed = constants.cast(f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))

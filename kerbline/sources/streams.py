@@ -1,7 +1,7 @@
 """Feeds as streams: a landing folder, a broker topic, or the replay of a stored table.
 
-A feed that is finished for good ends with a marker: one row whose times are `END_OF_INPUT`. It moves
-every watermark past all real data, which makes Spark emit the windows that are still open.
+A feed that is finished for good ends with a marker: one row whose times are `END_OF_INPUT`. It
+moves every watermark past all real data, which makes Spark emit the windows that are still open.
 """
 
 from __future__ import annotations

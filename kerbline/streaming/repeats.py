@@ -52,7 +52,8 @@ class RecentBoxes:
         rows = batch.withColumn("in_batch", F.lit(True))
         if batch_id > 0:
             reader = batch.sparkSession.read.schema(batch.select(kept_columns).schema)
-            remembered = reader.parquet(self._slot(batch_id - 1)).withColumn("in_batch", F.lit(False))
+            remembered = reader.parquet(self._slot(batch_id - 1))
+            remembered = remembered.withColumn("in_batch", F.lit(False))
             rows = rows.unionByName(remembered, allowMissingColumns=True)
         now = rows.select(F.max("ingested_at")).scalar()
         matchable = rows.where(is_tracked() & (forget_after >= now)).select(kept_columns)

@@ -93,8 +93,9 @@ def passages(
     Copies are merged into sightings first, so a session holds counters and never its rows.
     """
     track = ["camera_id", "object_id"]
+    used = rules.timely() & is_tracked()
     sightings = (
-        on_event_time(detections, F.col("ts"), camera_time_delay(rules), rules.timely() & is_tracked())
+        on_event_time(detections, F.col("ts"), camera_time_delay(rules), used)
         .groupBy(*track, "event_time")
         .agg(
             F.max(F.when(rules.speed_in_range(), F.col("speed"))).alias("speed"),
@@ -137,7 +138,8 @@ def proximity_alerts(
         .groupBy(*lane, "object_id", F.window("event_time", period).alias("period"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .groupBy(*lane, F.window("period", interval_text(3 * track_gap), period))
-        .agg(F.sort_array(F.collect_list(F.struct("object_id", "first_ts", "last_ts"))).alias("spans"))
+        .agg(F.collect_list(F.struct("object_id", "first_ts", "last_ts")).alias("spans"))
+        .withColumn("spans", F.sort_array("spans"))
     )
 
     def starts_passage(span: Column, index: Column) -> Column:

@@ -27,7 +27,8 @@ _SCENES = [
     datetime(2026, 3, 8, 2, 29),
 ]
 _SECONDS = [0, 0.5, 1.999999, 2, 4, 58.5, 59.999999, 60, 60.000001, 61, 120, 120.5, 181, 300]
-_LAGS = [0, 1, 1, 1, 2.25, 30, 60, 60, -5, -5, 60.000001, 60.05, -5.000001, -30.25, -7200, 3601, 8e5]
+_TIMELY_LAGS = [0, 1, 1, 1, 2.25, 30, 60, 60, -5, -5]
+_LAGS = [*_TIMELY_LAGS, 60.000001, 60.05, -5.000001, -30.25, -7200, 3601, 8e5]
 _SPEEDS = [0.0, 0.0, 5.0, 10.0, 19.75, 20.0, 40.0, 60.0, 180.0, 180.25, -0.25, NAN, INF, -INF, None]
 _CONFIDENCES = [0.9, 0.9, 0.9, 0.9, 0.3, 0.3, 0.285, 0.125, 0.0, NAN, None]
 _TYPES = ["car"] * 4 + ["truck"] * 8 + ["bus", "person", " Truck ", "bus\t", "cаr", "dog", "", None]
@@ -113,7 +114,8 @@ _ODD_PAYLOADS = [None, "", "null", "42", "[]", "{}", '[{"camera_id": 1, "confide
 def _payload(draw: Random, choices: dict[str, list]) -> str | None:
     fields = {key: draw.choice(values) for key, values in choices.items() if draw.random() < 0.9}
     text = json.dumps(fields, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
-    damaged = [text[:-1], text[: len(text) // 2], text + " x", text + text, text + ",{}", text + "]"]
+    cut_off = [text[:-1], text[: len(text) // 2]]
+    damaged = cut_off + [text + tail for tail in (" x", text, ",{}", "]")]
     return draw.choice([text] * 40 + damaged + [text.replace('"', "'")] + _ODD_PAYLOADS)
 
 
@@ -170,7 +172,9 @@ def _staged(draw: Random) -> list[dict]:
     return [
         {
             "detection_id": number,
-            "camera_id": draw.choice(["CAM_01"] * 5 + ["CAM_1", "CAM_02", "cam_02", "CAM_3\n", None]),
+            "camera_id": draw.choice(
+                ["CAM_01"] * 5 + ["CAM_1", "CAM_02", "cam_02", "CAM_3\n", None]
+            ),
             "vehicle_type": draw.choice(["car", "car", "bus", "Car", " car ", "", None]),
             "speed_kmh": (speed := draw.choice(speeds)) and Decimal(speed),
             "detected_at": draw.choice([*_SCENES[:3], _SCENES[-1], _time(draw), None]),
@@ -258,14 +262,19 @@ def _csv_lines(draw: Random) -> list[dict]:
             draw.choice([ts] * 12 + [f'"{ts}"', "", ts[:10], "2026-02-30 08:00:00", "timestamp"]),
             draw.choice(["2026-02-03"] * 20 + ["", "2026-2-3", "2026-02-30"]),
             draw.choice(["08:30:00", "", "noon"]),
-            draw.choice(["50.5", "7", "-1e1", '"3.5"', "NaN", "Infinity", "", '""'] * 3 + ["5d", "5,5"]),
-            draw.choice(["clear", '"rain, heavy"', '"say ""ice"""', " fog ", '""', "a\\", "#", "морось"]),
+            draw.choice(
+                ["50.5", "7", "-1e1", '"3.5"', "NaN", "Infinity", "", '""'] * 3 + ["5d", "5,5"]
+            ),
+            draw.choice(
+                ["clear", '"rain, heavy"', '"say ""ice"""', " fog ", '""', "a\\", "#", "морось"]
+            ),
             draw.choice(["10"] * 20 + ["", "-3", "1.5", "NaN", "2147483648"]),
             *("4.5", "0.0", "100", "80", "15"),
             draw.choice(["5"] * 12 + ["", "5,", "fault"]),
         ]
         text = ",".join(fields[: draw.choice([12] * 15 + [11, 1])])
-        return draw.choice([text] * 12 + [text + "\r", "\ufeff" + text, "", "\r", "," * 30000, None])
+        not_records = ["", "\r", "," * 30000, None]
+        return draw.choice([text] * 12 + [text + "\r", "﻿" + text] + not_records)
 
     return [
         {"line_id": number, "segment_id": draw.choice([1, 2]), "line_text": line()}

@@ -125,6 +125,6 @@ def _same_value(got, wanted) -> bool:
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def position(row: tuple) -> list:
         rounded = (float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
-        return [(0,) if value is None else (2,) if value != value else (1, value) for value in rounded]
+        return [(0,) if each is None else (2,) if each != each else (1, each) for each in rounded]
 
     return sorted(rows, key=position)

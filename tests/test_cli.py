@@ -20,7 +20,8 @@ def run(spark, root, monkeypatch):
 
     def expand(word: str) -> str:
         is_table = word.startswith("@")
-        return f"{data_dir('sf0.001')}/{word[1:]}.parquet" if is_table else word.replace("ROOT", root)
+        table = f"{data_dir('sf0.001')}/{word[1:]}.parquet"
+        return table if is_table else word.replace("ROOT", root)
 
     return lambda line: cli.main([expand(word) for word in line.split()])
 
@@ -76,7 +77,8 @@ def test_silver_rows_expire_by_the_time_they_were_loaded(spark, run, root):
 def test_a_retrained_model_serves_the_forecast_mart(spark, run, root):
     run("retrain @traffic_facts ROOT spring 2026-03-02")
     run("forecast-mart @traffic_facts ROOT")
-    assert set(rows_of(layouts.FORECAST_MART.at(spark, root).read(), "model_version")) == {("spring",)}
+    mart = layouts.FORECAST_MART.at(spark, root).read()
+    assert set(rows_of(mart, "model_version")) == {("spring",)}
 
 
 def test_closing_a_feed_emits_its_open_windows(spark, run, root, tmp_path):

@@ -132,7 +132,7 @@ def test_what_if_requests_override_inputs_or_say_what_is_wrong(spark, model, pla
         ({"horizon_min": 1, "weather_type": "Rain", "segment_id": 9}, ("bad_weather", None, None)),
         ({"horizon_min": 1, "segment_id": None}, ("no_data", None, None)),
     ]
-    requests = [{"request_id": n, "segment_id": 1} | request for n, (request, _) in enumerate(asked)]
+    requests = [{"request_id": n, "segment_id": 1} | each for n, (each, _) in enumerate(asked)]
     latest = forecasts.latest_rows(complete_rows(planted))
     answers = forecasts.answer_requests(model, latest, frame(spark, FORECAST_REQUESTS, requests))
     assert rows_of(answers, "request_id", "outcome", "predicted_speed", "status") == [
@@ -185,7 +185,7 @@ def test_streamed_scores_equal_batch_predictions_after_a_restart(spark, root, tm
 
     def scorable(row):
         measured = [row[name] for name in MEASURED_FEATURES]
-        return row["weather_type"] in WEATHER and None not in measured and np.isfinite(measured).all()
+        return row["weather_type"] in WEATHER and np.isfinite(np.array(measured, float)).all()
 
     assert rows_of(scores, "fact_id", "scored") == sorted((r["fact_id"], scorable(r)) for r in rows)
 
@@ -207,7 +207,8 @@ def test_trained_model_and_its_metrics(spark, supplied, complete):
 
 
 def test_volume_is_what_the_model_relies_on(spark, supplied):
-    ranked = rows_of(forecast.feature_importance(spark, supplied), "importance", "feature", "row_rank")
+    result = forecast.feature_importance(spark, supplied)
+    ranked = rows_of(result, "importance", "feature", "row_rank")
     shares = {feature: share for share, feature, _ in ranked}
     assert [rank for _, _, rank in ranked] == list(range(1, 11))
     assert set(shares) == set(FEATURES)
@@ -218,7 +219,8 @@ def test_volume_is_what_the_model_relies_on(spark, supplied):
 
 def test_the_analysis_job_forecasts_from_csv(spark, supplied):
     rows = forecast.speed_forecast_job(spark, supplied).toPandas()
-    assert all(sorted(group) == [30, 60, 120] for _, group in rows.groupby("segment_id").horizon_min)
+    for _, horizons in rows.groupby("segment_id").horizon_min:
+        assert sorted(horizons) == [30, 60, 120]
     assert rows.holdout_r2.nunique() == 1
     assert rows.holdout_r2[0] > 0.3
     assert (rows.speed_change == rows.predicted_speed - rows.current_speed).all()
@@ -247,7 +249,8 @@ def test_every_request_is_answered(spark, supplied, complete):
 def test_the_backtest_counts_every_case_and_beats_the_mean(spark, supplied):
     result = forecast.forecast_backtest(spark, supplied)
     _, expected = run_sql(
-        f"""WITH usable AS (SELECT * FROM ({COMPLETE_ROWS}) SEMI JOIN {LATEST_SLOTS} USING (fact_id))
+        f"""WITH usable AS (
+            SELECT * FROM ({COMPLETE_ROWS}) SEMI JOIN {LATEST_SLOTS} USING (fact_id))
         SELECT horizon, count(*), avg(abs(o.avg_speed - s.avg_speed)),
             avg(abs((SELECT avg(avg_speed) FROM usable WHERE ts < '2026-03-02') - s.avg_speed))
         FROM (SELECT *, unnest([30, 60, 120]) AS horizon FROM usable WHERE ts >= '2026-03-02') o
@@ -276,7 +279,8 @@ def test_the_better_version_is_put_in_service(spark, supplied, complete):
     for row, end in zip(versions, [datetime(2026, 2, 27), datetime(2026, 3, 2)], strict=True):
         train = complete[complete.ts < end]
         assert (row.train_rows, row.test_rows) == (len(train), len(test))
-        assert row.baseline_mae == pytest.approx((test.avg_speed - train.avg_speed.mean()).abs().mean())
+        baseline = (test.avg_speed - train.avg_speed.mean()).abs().mean()
+        assert row.baseline_mae == pytest.approx(baseline)
     best = min(versions, key=lambda row: row.mae)
     assert [row for row in versions if row.in_service] == [best]
     assert best.mae < best.baseline_mae
@@ -335,7 +339,8 @@ def test_day_profiles_lie_nearest_their_own_centre(spark, supplied):
 
 
 @pytest.mark.parametrize(
-    ("speeds", "clusters"), [([], []), ([50.0, 50.0], [0, 0]), ([80.0, 20.0, 80.0, 50.0], [2, 0, 2, 1])]
+    ("speeds", "clusters"),
+    [([], []), ([50.0, 50.0], [0, 0]), ([80.0, 20.0, 80.0, 50.0], [2, 0, 2, 1])],
 )
 def test_few_distinct_profiles_make_as_many_clusters(spark, speeds, clusters):
     midnight = 32
@@ -360,8 +365,9 @@ def test_weather_effects_equal_those_of_a_full_regression(spark, request, source
     )
     design = pd.get_dummies(slots.drop(columns="avg_speed").astype(str), dtype=float)
     fitted = dict(zip(design, np.linalg.lstsq(design, slots.avg_speed, rcond=1e-10)[0]))
+    clear = fitted["weather_type_clear"]
     expected = [
-        (kind, len(speeds), speeds.mean(), fitted[f"weather_type_{kind}"] - fitted["weather_type_clear"])
+        (kind, len(speeds), speeds.mean(), fitted[f"weather_type_{kind}"] - clear)
         for kind, speeds in slots.groupby("weather_type").avg_speed
     ]
     assert_same_rows(rows_of(forecast.weather_speed_effects(spark, folder)), expected)

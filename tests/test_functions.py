@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def test_camera_names_and_numbers(evaluate):
 def test_time_is_floored_on_the_wall_clock(evaluate):
     in_daylight_saving_gap = datetime(2026, 3, 8, 2, 44, 59, 999999)
     times = [in_daylight_saving_gap, datetime(1969, 12, 31, 23, 59, 59), None]
-    quarters = evaluate(lambda ts: time.floor_time(ts, timedelta(minutes=15)), "timestamp_ntz", times)
+    quarters = evaluate(lambda ts: time.floor_time(ts, 15 * time.MINUTE), "timestamp_ntz", times)
     assert quarters == [datetime(2026, 3, 8, 2, 30), datetime(1969, 12, 31, 23, 45), None]
     weeks = evaluate(lambda ts: time.floor_time(ts, time.WEEK), "timestamp_ntz", times)
     assert weeks == [datetime(2026, 3, 2), datetime(1969, 12, 29), None]
@@ -72,7 +72,7 @@ def test_time_is_floored_on_the_wall_clock(evaluate):
 
 
 def test_finite_keeps_real_numbers_only(evaluate):
-    assert evaluate(finite, "double", [0.0, 1e308, NAN, INF, -INF]) == [0.0, 1e308, None, None, None]
+    assert evaluate(finite, "double", [0.0, 1e308, NAN, INF, -INF]) == [0.0, 1e308] + [None] * 3
 
 
 def test_decimals_are_written_without_an_exponent(evaluate):

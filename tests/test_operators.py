@@ -64,7 +64,8 @@ def test_rules_can_be_changed(spark):
 
 def test_a_log_with_passes_gives_a_failure_rate(spark):
     rows = frame(spark, DETECTIONS, [detection(1), detection(2), detection(3, speed=200.0)])
-    log = quality.log_entries(quality.with_verdicts(repeats.flag_repeats(rows)), failures_only=False)
+    verdicts = quality.with_verdicts(repeats.flag_repeats(rows))
+    log = quality.log_entries(verdicts, failures_only=False)
     assert rows_of(log, "severity") == [(0,), (0,), (2,)]
     assert rows_of(quality.recent_fail_rate(log, at(3600))) == [(3, 1 / 3)]
     assert rows_of(quality.recent_fail_rate(log, at(3601))) == [(0, 0.0)]
@@ -84,10 +85,10 @@ def test_the_hourly_mean_is_rounded_once_and_ties_go_to_the_first_type(spark):
 
     # The second camera's mean is 50.0499975, which rounding in two steps would take to 50.1.
     rows = [staged(0, "a", "truck", "50.0"), staged(1, "a", "bus", "50.1")]
-    rows += [staged(2, "b", None, "50.04"), *(staged(n, "b", None, "50.05") for n in range(3, 4002))]
+    rows += [staged(n, "b", None, "50.04" if n == 2 else "50.05") for n in range(2, 4002)]
     enriched = loads.enrich(loads.clean_loads(frame(spark, STAGED, rows)))
     mart = loads.hourly_traffic(loads.hourly_totals(enriched.withColumn("run_id", F.lit(1))))
-    assert rows_of(mart, "camera_id", "total_vehicles", "avg_speed_kmh", "primary_vehicle_type") == [
+    assert rows_of(mart.drop("hour", "first_run", "last_run")) == [
         ("a", 2, Decimal("50.1"), "bus"),
         ("b", 4000, Decimal("50.0"), None),
     ]
@@ -114,7 +115,8 @@ def test_version_lookup_equals_a_search_of_all_versions(spark, longest):
         }
         for number in range(600)
     ]
-    facts = [detection(n, n // 4 - 10, camera_id=n % 4 + 1) for n in range(4400)] + [detection(-1, None)]
+    facts = [detection(n, n // 4 - 10, camera_id=n % 4 + 1) for n in range(4400)]
+    facts.append(detection(-1, seconds=None))
 
     def in_force(fact):
         covering = [
@@ -192,7 +194,11 @@ def test_exact_quantiles_equal_those_of_numpy(spark):
 
 @pytest.mark.parametrize(
     ("speeds", "filled"),
-    [([0, 2, 50, 99, 100], [(0, 1), (1, 1), (25, 1), (49, 2)]), ([5, 5], [(25, 2)]), ([0], [(25, 1)])],
+    [
+        ([0, 2, 50, 99, 100], [(0, 1), (1, 1), (25, 1), (49, 2)]),
+        ([5, 5], [(25, 2)]),
+        ([0], [(25, 1)]),
+    ],
 )
 def test_the_histogram_keeps_empty_bins_and_closes_the_last(spark, speeds, filled):
     bins = rows_of(statistics.speed_histogram(series(spark, speeds)), "bin", "slots")

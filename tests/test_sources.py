@@ -36,7 +36,8 @@ def test_csv_files_are_loaded_and_bad_lines_kept(spark, tmp_path, root):
     (folder / "segment_12.csv").write_text(record("08:30:00", "NaN") + "\n")
     for _ in range(2):
         series = load_csv_series(read_lines(spark, str(folder)), root).read()
-        assert rows_of(series, "segment_id", "ts", "avg_speed") == [(7, at(0), 20.0), (12, at(1800), None)]
+        speeds = rows_of(series, "segment_id", "ts", "avg_speed")
+        assert speeds == [(7, at(0), 20.0), (12, at(1800), None)]
         rejected = layouts.REJECTED_LINES.at(spark, root).read()
         assert rows_of(rejected, "line_text", "rejection") == [
             (f"{line}\r", reason)
@@ -117,12 +118,17 @@ def test_a_replay_delivers_every_row_in_order_and_then_ends(
         monkeypatch.setattr(Folder, "set_modified", lambda *arguments: False)
     batches: list[list[tuple[datetime, int]]] = []
     stream = replay(
-        spark, DETECTIONS, DETECTIONS.path(awkward), str(tmp_path), rows_per_file=100, files_per_batch=4
+        spark,
+        DETECTIONS,
+        DETECTIONS.path(awkward),
+        str(tmp_path),
+        rows_per_file=100,
+        files_per_batch=4,
     )
     writer = stream.writeStream.foreachBatch(
         lambda batch, _: batches.append(rows_of(batch, *DETECTIONS.arrival))
     )
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "_checkpoint"))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/_checkpoint")
     query.awaitTermination()
     assert sum(batch[0][0] < END_OF_INPUT for batch in batches) == 4
     assert [row for batch in batches for row in batch] == [

@@ -112,7 +112,7 @@ def test_copies_are_recognised_across_batches_and_then_forgotten(spark, tmp_path
         [detection(4, lag=10800.5, object_id=1)],
     ]
     linked = [
-        rows_of(recent.link(frame(spark, DETECTIONS, rows), number, timedelta(hours=1)), "previous_id")
+        rows_of(recent.link(frame(spark, DETECTIONS, rows), number, HOUR), "previous_id")
         for number, rows in enumerate(batches)
     ]
     assert linked == [[(None,), (None,)], [(1,)], [], [(2,)], [(None,)]]
@@ -129,7 +129,8 @@ def test_a_future_dated_event_closes_no_minute_and_still_shadows_its_copy(spark,
 
     assert mart_after(detection(1, 10), detection(2, 3600, lag=-3580)) == []
     on_time_copy = detection(4, 3600, object_id=2)
-    assert mart_after(detection(3, 5, lag=60), on_time_copy, detection(5, 3601), detection(6, 9000)) == [
+    later = [detection(5, 3601), detection(6, 9000)]
+    assert mart_after(detection(3, 5, lag=60), on_time_copy, *later) == [
         (at(0), 2),
         (at(3600), 1),
     ]

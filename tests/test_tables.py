@@ -64,7 +64,9 @@ def test_upsert_can_delete(spark, root):
     assert rows_of(table.read(), "id") == [(2,), (3,)]
 
 
-@pytest.mark.parametrize("layout", [NOTES, replace(NOTES, partition_by=())], ids=["monthly", "whole"])
+@pytest.mark.parametrize(
+    "layout", [NOTES, replace(NOTES, partition_by=())], ids=["monthly", "whole"]
+)
 def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, root, monkeypatch, layout):
     table = filled(spark, root, layout)
     swap = Table.replace
@@ -85,7 +87,8 @@ def test_a_failure_while_merging_leaves_the_table_as_it_was(spark, root):
     table = filled(spark, root)
     before = files_in(table.path)
     with pytest.raises(Exception, match="broken"):
-        table.rewrite(table.partitions(), lambda rows: rows.withColumn("id", F.raise_error("broken")))
+        broken = F.raise_error("broken")
+        table.rewrite(table.partitions(), lambda rows: rows.withColumn("id", broken))
     NOTES.create(spark, root)
     assert files_in(table.path) == before
 
@@ -98,7 +101,8 @@ def test_overwrite_leaves_nothing_of_other_months(spark, root):
 
 def test_expiry_includes_the_cutoff_and_spares_other_months(spark, root):
     table = filled(spark, root)
-    table.append(notes(spark, (4, FEBRUARY.replace(microsecond=1), ""), (5, MARCH, ""), (6, None, "")))
+    just_after = FEBRUARY.replace(microsecond=1)
+    table.append(notes(spark, (4, just_after, ""), (5, MARCH, ""), (6, None, "")))
     march = files_in(f"{table.path}/yyyymm=202603")
     assert table.expire(FEBRUARY) == ["yyyymm=202601", "yyyymm=202602"]
     assert rows_of(table.read(), "id") == [(4,), (5,), (6,)]
@@ -131,8 +135,10 @@ def test_files_are_sorted_and_writing_twice_adds_nothing(spark, root, awkward):
 
 def test_layers_can_be_queried_with_sql(spark, root):
     chosen = [NOTES, layouts.FORECAST_MART]
-    assert create_layers(spark, root, chosen, "trial_") == ["trial_test.notes", "trial_gold.mart_forecast"]
+    names = create_layers(spark, root, chosen, "trial_")
+    assert names == ["trial_test.notes", "trial_gold.mart_forecast"]
     filled(spark, root)
     create_layers(spark, root, chosen, "trial_")
-    assert rows_of(spark.sql("SELECT id FROM trial_test.notes WHERE yyyymm = 202602")) == [(2,), (3,)]
+    february = spark.sql("SELECT id FROM trial_test.notes WHERE yyyymm = 202602")
+    assert rows_of(february) == [(2,), (3,)]
     assert spark.table("trial_gold.mart_forecast").count() == 0
