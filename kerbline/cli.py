@@ -77,6 +77,7 @@ _ARGUMENTS = {
     "--every": {"type": seconds, "help": "keep running, with a micro-batch every so many seconds"},
     "--files-per-batch": {"type": int, "help": "the most files that a micro-batch takes"},
     "--recorded": {"action": "store_true", "help": "the source is a finished table in any order"},
+    "--log-passes": {"action": "store_true", "help": "log passes too, as a failure rate needs"},
     "--line-table": {"action": "store_true", "help": "the source is a Parquet table of CSV lines"},
     "--weather": {"nargs": 2, "metavar": ("CAMERAS", "READINGS"), "help": "use measured weather"},
     "--days": {"type": int, "default": maintenance.RETENTION.days, "help": "days to keep rows"},
@@ -94,10 +95,11 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("source", "root", "--every", "--recorded", "--files-per-batch")
+@_command("source", "root", "--every", "--recorded", "--files-per-batch", "--log-passes")
 def camera_stream(spark: SparkSession, args: Arguments) -> None:
     """Turn tracker frames into raw detections, a quality log and congestion per minute."""
-    run_camera_job(spark, args.source, args.root, args.every, args.recorded, args.files_per_batch)
+    pace = (args.every, args.recorded, args.files_per_batch)
+    run_camera_job(spark, args.source, args.root, *pace, log_passes=args.log_passes)
 
 
 @_command("root", "since")

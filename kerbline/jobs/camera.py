@@ -38,6 +38,7 @@ def run_camera_job(
     recorded: bool = False,
     files_per_batch: int | None = None,
     rules: Rules = DEFAULT_RULES,
+    log_passes: bool = False,
 ) -> Table:
     """Process the frames in `source` into the warehouse under `root`; returns the congestion mart.
 
@@ -61,7 +62,7 @@ def run_camera_job(
     with suppress(KeyboardInterrupt) if every else nullcontext():
         finish(
             archive,
-            start_quality_log(detections, root, every, rules, BOX_ARRIVAL),
+            start_quality_log(detections, root, every, rules, BOX_ARRIVAL, not log_passes),
             start_congestion(detections, root, every, rules, BOX_ARRIVAL),
         )
     store_open_minutes(bronze, mart, rules, BOX_ARRIVAL)

@@ -62,11 +62,10 @@ class HourlyEtl:
         return self._complete(self.extract(staged, as_of, before))
 
     def unconsumed(self, staged: DataFrame) -> DataFrame:
-        """The rows of the loads that no run has claimed."""
-        if last := self.runs.latest():
-            claimed = self.consumed.read().where(F.col("run_id") <= last.run_id)
-            return staged.join(claimed, "ingested_at", "left_anti")
-        return staged
+        """The rows of the loads that no run has consumed."""
+        if self.consumed.is_new():
+            return staged
+        return staged.join(self.consumed.read(), "ingested_at", "left_anti")
 
     def extract(self, staged: DataFrame, as_of: datetime, before: datetime | None = None) -> Run:
         """Start a run by copying the loads that no run has consumed into staging.
@@ -74,25 +73,19 @@ class HourlyEtl:
         A load is consumed whole, so use `before` to hold back one that may still be arriving.
         """
         run_id = self.runs.next_id()
-        of_run = F.lit(run_id).alias("run_id")
         if before is not None:
             staged = staged.where(F.col("ingested_at") < moment(before))
         written = Observation()
         counted = self.unconsumed(staged).observe(written, F.count("*").alias("records"))
-        self.staging.replace(counted.select("*", of_run), _partition(run_id))
+        self.staging.replace(counted.withColumn("run_id", F.lit(run_id)), _partition(run_id))
         records = written.get["records"]
         logger.info("Run %d staged %d records", run_id, records)
-        extracted = self.staging.read(_partition(run_id))
-        sizes = extracted.groupBy("ingested_at").agg(F.count("*").alias("records_extracted"))
-        self.consumed.replace(sizes.select("*", of_run), _partition(run_id))
         return self.runs.start({"as_of": as_of.isoformat(), "records_extracted": records})
 
     def transform(self, run: Run) -> None:
         """Clean the run's rows, then audit, enrich and total them. No finding stops the run."""
         as_of = _run_time(run)
-        cleaned = loads.clean_loads(self.staging.read(_partition(run.run_id)), self._rules)
-        self.cleaned.replace(cleaned.withColumn("processed_at", as_of))
-        cleaned = self.cleaned.read(_partition(run.run_id))
+        cleaned = self._promote(run)
         audit = loads.audit_after_run(
             cleaned,
             _earlier_in_same_months(self.cleaned, run),
@@ -120,6 +113,16 @@ class HourlyEtl:
         rows = loads.hourly_traffic(own.unionByName(touched))
         self.mart.upsert(rows.withColumn("updated_at", _run_time(run)))
 
+    def _promote(self, run: Run) -> DataFrame:
+        """Move the run's staged rows to the cleaned table, and note their loads as consumed."""
+        staged = self.staging.read(_partition(run.run_id))
+        cleaned = loads.clean_loads(staged, self._rules).withColumn("processed_at", _run_time(run))
+        sizes = staged.groupBy("run_id", "ingested_at").agg(F.count("*").alias("records_extracted"))
+        run_together(
+            self._spark, lambda: self.cleaned.replace(cleaned), lambda: self.consumed.replace(sizes)
+        )
+        return self.cleaned.read(_partition(run.run_id))
+
     def _complete(self, run: Run) -> Run:
         self.transform(run)
         self.update_mart(run)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.time import HOUR, moment
+from kerbline.functions.time import DAY, HOUR, moment
 from kerbline.operators.actions import TRUCK_PERIOD, recommend_actions
 from kerbline.operators.proximity import (
     COUNTING_SPAN,
@@ -31,8 +31,7 @@ def refresh_safety_marts(
     sightings = silver.read_between(start - COUNTING_SPAN - SAFE_HEADWAY - TRACK_GAP, as_of)
     recounted = F.col("ts").between(moment(start), moment(as_of))
     counts = dangerous_proximity(sightings).where(recounted)
-    days = F.sequence(moment(start).cast("date"), moment(as_of).cast("date"))
-    months = proximity.partitions_of(spark.range(1).select(F.explode(days).alias("ts")))
+    months = proximity.partitions_on([as_of, *(start + n * DAY for n in range(span.days + 1))])
     proximity.rewrite(months, lambda stored: stored.where(~recounted).unionByName(counts))
 
     actions.overwrite(recommend_actions(silver.read_between(as_of - TRUCK_PERIOD, as_of), as_of))

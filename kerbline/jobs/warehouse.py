@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,43 @@ from kerbline.operators.silver import silver_changes, silver_detections
 from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS, skip_old_files
-from kerbline.sources.scratch import materialized
+from kerbline.sources.scratch import materialize, materialized
 from kerbline.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class SegmentHours:
+    """Some hours of some segments (`segment_id`, `ts`), and the days on which they fall."""
+
+    hours: DataFrame
+    days: frozenset[date]
+
+    def shifted(self, weeks: Sequence[int]) -> SegmentHours:
+        """The same hours in each of some other weeks."""
+        times = F.array(*(F.col("ts") + F.lit(count * WEEK) for count in weeks))
+        return SegmentHours(
+            self.hours.select("segment_id", F.explode(times).alias("ts")),
+            frozenset(day + count * WEEK for day in self.days for count in weeks),
+        )
+
+    def select(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows inside these hours, or with `left_anti` those outside."""
+        hours = self.hours.withColumnRenamed("ts", "hour_start")
+        hourly = rows.withColumn("hour_start", floor_time("ts", HOUR))
+        return hourly.join(hours, ["segment_id", "hour_start"], how).select(*rows.columns)
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's rows inside these hours."""
+        return self.select(table.read(table.partitions_on(self.days)))
+
+    def replace(self, mart: Table, rows: DataFrame) -> None:
+        """Replace everything in these hours, so that a group which has lost its rows disappears."""
+        mart.rewrite(
+            mart.partitions_on(self.days),
+            lambda stored: self.select(stored, "left_anti").unionByName(rows),
+        )
+
+
 class Warehouse:
     """Silver detections and the marts built from them, under `root`.
 
@@ -90,10 +124,14 @@ class Warehouse:
     def complete(self, run: Run) -> Run:
         """Apply the staged changes to silver and the marts."""
         changes = self.changes.read()
-        apply_silver_changes(self.silver, changes)
         hours = changes.select("segment_id", floor_time("ts", HOUR).alias("ts")).dropna().distinct()
-        with materialized(hours, "touched-hours") as touched:
-            self._refresh_marts(touched)
+        _, touched = run_together(
+            self._spark,
+            lambda: apply_silver_changes(self.silver, changes),
+            lambda: materialize(hours, "touched-hours"),
+        )
+        days = frozenset(day for (day,) in touched.select(F.to_date("ts")).distinct().collect())
+        self._refresh_marts(SegmentHours(touched, days))
         return self.runs.finish(run)
 
     def contents(self) -> DataFrame:
@@ -114,28 +152,28 @@ class Warehouse:
             .agg(F.count("*").alias("mart_rows"), F.sum("boxes").alias("detections"))
         )
 
-    def _refresh_marts(self, touched: DataFrame) -> None:
-        detections = _read_hours(self.silver, touched)
+    def _refresh_marts(self, touched: SegmentHours) -> None:
+        detections = touched.read(self.silver)
 
         def refresh_congestion_and_trends() -> None:
-            _replace_hours(self.congestion, touched, congestion(detections))
+            touched.replace(self.congestion, congestion(detections))
             # A changed hour is also what the same hour of the next week is compared with.
-            minutes = _read_hours(self.congestion, _shifted(touched, [-1, 0, 1]))
+            outdated = touched.shifted(weeks=[0, 1])
+            minutes = touched.shifted(weeks=[-1, 0, 1]).read(self.congestion)
             trends = marts.historical_trends(merge_partials(minutes, marts.TREND_PERIOD))
-            outdated = _shifted(touched, [0, 1])
-            _replace_hours(self.trends, outdated, _by_hours(trends, outdated, "left_semi"))
+            outdated.replace(self.trends, outdated.select(trends))
 
         run_together(
             self._spark,
             refresh_congestion_and_trends,
-            lambda: _replace_hours(self.flow_structure, touched, marts.flow_structure(detections)),
-            lambda: _replace_hours(self.truck_hours, touched, marts.truck_hours(detections)),
+            lambda: touched.replace(self.flow_structure, marts.flow_structure(detections)),
+            lambda: touched.replace(self.truck_hours, marts.truck_hours(detections)),
         )
 
 
 def apply_silver_changes(silver: Table, changes: DataFrame) -> None:
-    """Remove the superseded detections and add the new ones, unless that has been done already."""
-    silver.upsert(changes, deleted=F.col("superseded"))
+    """Remove the superseded detections and add the new ones, in place of any earlier attempt's."""
+    silver.exchange(changes, changes.where(~F.col("superseded")), silver.layout.key)
 
 
 def load_silver(
@@ -158,7 +196,8 @@ def load_silver(
     else:
         with materialized(fresh, "fresh-silver") as fixed:
             stored = silver.read(silver.partitions_of(fixed))
-            apply_silver_changes(silver, silver_changes(stored, fixed))
+            with materialized(silver_changes(stored, fixed), "silver-changes") as changes:
+                apply_silver_changes(silver, changes)
     return silver
 
 
@@ -177,29 +216,3 @@ def refresh_warehouse(
         bronze = skip_old_files(bronze, warehouse.not_loaded)
     warehouse.refresh(bronze, camera_versions, as_of, before)
     return warehouse
-
-
-def _shifted(hours: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    times = F.array(*(F.col("ts") + F.lit(count * WEEK) for count in weeks))
-    return hours.select("segment_id", F.explode(times).alias("ts"))
-
-
-def _by_hours(rows: DataFrame, hours: DataFrame, how: str) -> DataFrame:
-    """The rows inside (`left_semi`) or outside (`left_anti`) some segments' hours."""
-    return (
-        rows.withColumn("hour_start", floor_time("ts", HOUR))
-        .join(hours.withColumnRenamed("ts", "hour_start"), ["segment_id", "hour_start"], how)
-        .select(*rows.columns)
-    )
-
-
-def _read_hours(table: Table, hours: DataFrame) -> DataFrame:
-    return _by_hours(table.read(table.partitions_of(hours)), hours, "left_semi")
-
-
-def _replace_hours(mart: Table, hours: DataFrame, rows: DataFrame) -> None:
-    """Replace everything in some hours, so that a group which has lost its rows disappears."""
-    mart.rewrite(
-        mart.partitions_of(hours),
-        lambda stored: _by_hours(stored, hours, "left_anti").unionByName(rows),
-    )

@@ -11,7 +11,7 @@ from kerbline.jobs.maintenance import apply_retention
 from kerbline.jobs.vault import load_vault, vault_contents
 from kerbline.jobs.warehouse import load_silver, refresh_warehouse
 from kerbline.operators.congestion import congestion
-from kerbline.operators.detections import WEATHER_COLUMNS, has_own_weather, sensor_coverage
+from kerbline.operators.detections import sensor_coverage
 from kerbline.plans import REPORT_TIME
 from kerbline.session import run_together
 from kerbline.sources import layouts
@@ -54,13 +54,9 @@ def data_vault_load(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
     return vault_contents(tables)
 
 
-def bronze_mixed_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor coverage per camera, from a bronze folder in which only some files have weather."""
-    detections = DETECTIONS.load(spark, data_dir)
-    folder = scratch_folder(spark, "mixed-bronze")
-    detections.where(~has_own_weather()).drop(*WEATHER_COLUMNS).write.parquet(folder)
-    detections.where(has_own_weather()).write.mode("append").parquet(folder)
-    return sensor_coverage(DETECTIONS.read(spark, folder))
+def camera_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much weather each camera's own sensor gives. Bronze files may lack those columns."""
+    return sensor_coverage(DETECTIONS.load(spark, data_dir))
 
 
 def monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:

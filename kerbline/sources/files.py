@@ -32,6 +32,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system's own file calls."""
+        return self._fs.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._at(""))
@@ -66,11 +70,15 @@ class Folder:
             stream.write(bytearray(json.dumps(document).encode()))
         finally:
             stream.close()
+        if self.has(name) or not self._fs.rename(draft, self._at(name)):
+            self._rename_over(draft, self._at(name))
+
+    def _rename_over(self, source, target) -> None:
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(draft, self._at(name), options)
+        context.rename(source, target, options)
 
     def set_modified(self, name: str, epoch_seconds: int) -> bool:
         """Set a file's modification time, and tell whether the file system kept it."""

@@ -6,9 +6,9 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ DAY = "yyyymmdd"
 
 # Partition columns that a table derives from its time column.
 _PERIODS = {MONTH: month_number, DAY: day_number}
+_FORMATS = {MONTH: "%Y%m", DAY: "%Y%m%d"}
 
 # Documents in a table's folder under `root/_tables`.
 _DEFINITION = "definition.json"
@@ -144,6 +145,13 @@ class Table:
             return [""]
         return sorted(name for (name,) in rows.select(self._partition()).distinct().collect())
 
+    def partitions_on(self, days: Iterable[date]) -> list[str]:
+        """The partitions of some days, for a table that is divided by periods alone."""
+        levels = self.layout.partition_by
+        return sorted(
+            {"/".join(f"{p}={int(day.strftime(_FORMATS[p]))}" for p in levels) for day in days}
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns and types, with the derived partition columns."""
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._declared))
@@ -189,25 +197,33 @@ class Table:
             self._journal.write_json(_PENDING, {"entry": name, "partitions": list(partitions)})
             self._apply_journal()
 
-    def upsert(
-        self, updates: DataFrame, keys: Sequence[str] | None = None, deleted: Column | None = None
-    ) -> None:
-        """Store the updates in place of all rows with their key; `deleted` ones only remove those.
-
-        Only partitions that hold such rows are rewritten; the others are appended to. Rows with
-        the same key must belong in the same partition.
-        """
+    def upsert(self, updates: DataFrame, keys: Sequence[str] | None = None) -> None:
+        """Store the updates in place of all rows with the same key, by default the table's."""
         keys = keys or self.layout.key
-        kept = F.lit(True) if deleted is None else ~deleted
-        updates = updates.select(*self._declared.names, kept.alias("_kept"))
+        updates = updates.select(*self._declared.names)
         self._apply_journal()
         if self.is_new():
-            self.append(updates.where("_kept"))
-        elif not self.layout.partition_by:
-            self.rewrite([""], lambda stored: _merged(stored, updates, keys))
+            self.append(updates)
         else:
             with materialized(updates, "updates") as fixed:
-                self._upsert_partitions(fixed, keys)
+                self.exchange(fixed, fixed, keys)
+
+    def exchange(self, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows whose key occurs in `outgoing`, and add `incoming`.
+
+        Only partitions that lose rows are rewritten; the others are appended to. Rows with the same
+        key must belong in the same partition. Both arguments are read several times.
+        """
+        self._apply_journal()
+        incoming = incoming.select(*self._declared.names)
+        candidates = [] if self.is_new() else self.partitions_of(outgoing)
+        losing = candidates and self.partitions_of(matching(self.read(candidates), outgoing, keys))
+        rewritten = self._partition().isin(losing)
+        if losing:
+            added = incoming.where(rewritten)
+            self.rewrite(losing, lambda stored: not_matching(stored, outgoing, keys).union(added))
+        if losing != [""]:
+            self.append(incoming.where(~rewritten))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -225,15 +241,6 @@ class Table:
             self.rewrite(affected, lambda stored: stored.where(~holds(expired)))
         return affected
 
-    def _upsert_partitions(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        touched = self.partitions_of(updates)
-        clashing = self.partitions_of(matching(self.read(touched), updates, keys))
-        clashes = self._partition().isin(clashing)
-        if clashing:
-            self.rewrite(clashing, lambda stored: _merged(stored, updates.where(clashes), keys))
-        if clashing != touched:
-            self.append(updates.where(~clashes).where("_kept"))
-
     def _apply_journal(self) -> None:
         pending = self._journal.has(_PENDING) and self._journal.read_json(_PENDING)
         if pending:
@@ -264,7 +271,3 @@ class Table:
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._declared)
         return self.spark.range(0).select(*nulls).limit(0)
-
-
-def _merged(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return not_matching(stored, updates, keys).unionByName(updates.where("_kept").drop("_kept"))

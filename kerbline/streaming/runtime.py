@@ -7,15 +7,17 @@ and the next start continues from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.functions.time import DAY, as_instant, interval_text, moment
+from kerbline.sources.files import Folder
 from kerbline.sources.streams import END_OF_INPUT
 from kerbline.sources.tables import Table
 
@@ -34,6 +36,16 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted file system, Spark's default manager starts several processes for every rename.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_STARTING = Lock()
+
 
 class RowsBehindWatermark(RuntimeError):
     """A feed broke its order of arrival so badly that Spark had to leave rows out."""
@@ -109,22 +121,23 @@ def _check_nothing_dropped(query: StreamingQuery) -> None:
 
 def _start(writer: DataStreamWriter, table: Table, every: timedelta | None) -> StreamingQuery:
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-    with _stream_settings(table.spark):
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_of(table)).start()
+    checkpoint = checkpoint_of(table)
+    defaults = {
+        **_STREAM_SETTINGS,
+        **(_MOUNTED_CHECKPOINT_SETTINGS if Folder(table.spark, checkpoint).is_mounted() else {}),
+        # Adaptive execution never merges state partitions; one per core keeps commits few.
+        "spark.sql.shuffle.partitions": str(table.spark.sparkContext.defaultParallelism),
+    }
+    with _STARTING, _unless_set(table.spark, defaults):
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need only hold until then."""
-    # Adaptive execution never merges state partitions; one per core keeps commits few.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {
-        name: value
-        for name, value in {**_STREAM_SETTINGS, **partitions}.items()
-        if spark.conf.get(name, None) is None
-    }
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

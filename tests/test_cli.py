@@ -27,7 +27,6 @@ def run(spark, root, monkeypatch):
 
 
 FILLS = {
-    "camera-stream @tracker_frames ROOT --recorded": "gold/mart_live_congestion",
     "message-ingest @detection_messages ROOT": "bronze/detection_events",
     "hourly-etl @staged_detections ROOT --weather @camera_versions @weather_readings": (
         "mart/hourly_traffic"
@@ -64,10 +63,29 @@ def test_a_scheduled_job_without_new_input_writes_no_mart(run, root, line, table
     assert files_in(f"{root}/{table}") == written != set()
 
 
-def test_silver_rows_expire_by_the_time_they_were_loaded(spark, run, root):
+def test_the_live_job_feeds_the_monitor_and_can_be_backfilled(spark, run, root, capsys):
+    run("camera-stream @tracker_frames ROOT --recorded --log-passes")
+    run("quality-metrics ROOT/monitoring/data_quality_log ROOT --as-of 2026-03-04T18:00")
+    figures = json.loads(Path(capsys.readouterr().out.strip()).read_text())
+    boxes = layouts.RAW_DETECTIONS.at(spark, root).read()
+    recent = boxes.where("ingested_at > timestamp_ntz'2026-03-04 17:00'")
+    assert figures["total_checks_last_hour"] == recent.count()
+    assert 0 < figures["quality_fail_rate"] < 1
+
+    def boxes_in_mart() -> int:
+        return layouts.LIVE_CONGESTION.at(spark, root).read().groupBy().sum("intensity").first()[0]
+
+    before = boxes_in_mart()
+    run("backfill ROOT 2026-01-01")
+    assert boxes_in_mart() > before
+
+
+def test_silver_feeds_the_safety_marts_and_expires_by_load_time(spark, run, root):
     silver = layouts.SILVER_DETECTIONS.at(spark, root)
     run("silver @camera_detections @camera_versions ROOT --as-of 2026-03-05")
     loaded = silver.read().count()
+    run("safety-marts ROOT --as-of 2026-03-04T18:00")
+    assert layouts.DANGEROUS_PROXIMITY.at(spark, root).read().count() > 0
     run("retention ROOT --as-of 2026-03-14T23:59 --days 10")
     assert silver.read().count() == loaded > 0
     run("retention ROOT --as-of 2026-03-15 --days 10")

@@ -4,18 +4,20 @@ import csv
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from kerbline.jobs.series import load_csv_series
+from kerbline.operators.detections import WEATHER_COLUMNS
 from kerbline.sources import layouts, scratch
 from kerbline.sources.feeds import DETECTIONS, STAGED, skip_old_files
 from kerbline.sources.files import Folder
 from kerbline.sources.jdbc import embedded_database
 from kerbline.sources.series_csv import read_lines, write_series
 from kerbline.sources.streams import END_OF_INPUT, broker_messages, replay
-from tests.support import at, detection, files_in, frame, land, rows_of
+from tests.support import arrow_table, at, detection, files_in, frame, land, rows_of
 
 HEADER = (
     "timestamp,date,time,avg_speed,weather_type,weather_code,temperature,precipitation,"
@@ -101,6 +103,15 @@ def test_broker_records_become_messages(spark):
     assert rows_of(broker_messages(records)) == [(5, at(0), "{}"), (2**48 + 5, at(1), None)]
 
 
+@pytest.mark.parametrize("short_file", ["a.parquet", "z.parquet"])
+def test_files_with_and_without_weather_read_as_one_table(spark, tmp_path, short_file):
+    rows = arrow_table(DETECTIONS.columns, [detection(1), detection(2, weather_temp=-2.5)])
+    pq.write_table(rows.slice(0, 1).drop_columns(WEATHER_COLUMNS), tmp_path / short_file)
+    pq.write_table(rows.slice(1), tmp_path / "m.parquet")
+    together = DETECTIONS.read(spark, f"{tmp_path}/*.parquet")
+    assert rows_of(together, "detection_id", "weather_temp") == [(1, None), (2, -2.5)]
+
+
 def test_files_older_than_any_new_row_are_skipped(spark, tmp_path):
     for numbers in ([1, 2], [3, 9], [4], [10]):
         land(tmp_path, DETECTIONS, map(detection, numbers))

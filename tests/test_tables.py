@@ -58,9 +58,9 @@ def test_upsert_rewrites_only_months_with_a_conflict(spark, root):
     assert not files_in(f"{root}/_tables")
 
 
-def test_upsert_can_delete(spark, root):
+def test_an_exchange_can_empty_a_month(spark, root):
     table = filled(spark, root)
-    table.upsert(notes(spark, (1, JANUARY, "x"), (9, MARCH, "x")), deleted=F.col("note") == "x")
+    table.exchange(notes(spark, (1, JANUARY, "x"), (9, MARCH, "x")), notes(spark), NOTES.key)
     assert rows_of(table.read(), "id") == [(2,), (3,)]
 
 
