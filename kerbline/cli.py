@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.forecasting.registry import ModelRegistry
 from kerbline.jobs import forecast, live, maintenance, series
 from kerbline.jobs.camera import backfill_camera_job, run_camera_job
 from kerbline.jobs.congestion import start_congestion
@@ -228,6 +229,14 @@ def forecast_mart(spark: SparkSession, args: Arguments) -> None:
     forecast.refresh_forecast_mart(feeds.FACTS.read(spark, args.source), args.root, args.as_of)
 
 
+@_command("source", "root", "--every", "--files-per-batch")
+def score_stream(spark: SparkSession, args: Arguments) -> None:
+    """Record the errors of the model in service on half-hour slots as they land."""
+    registry = ModelRegistry(spark, args.root)
+    slots = streams.follow(spark, feeds.FACTS, args.source, args.files_per_batch)
+    finish(forecast.start_scoring(slots, registry.load(registry.serving()), args.root, args.every))
+
+
 @_command("source", "root", "--as-of")
 def quality_metrics(spark: SparkSession, args: Arguments) -> None:
     """Write the last hour's check count and failure rate as a JSON document."""

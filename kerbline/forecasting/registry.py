@@ -61,6 +61,12 @@ class ModelRegistry:
         promoted = self._models.has(_IN_SERVICE)
         return self._models.read_json(_IN_SERVICE)["version"] if promoted else None
 
+    def serving(self) -> str:
+        """The version in service, which must exist."""
+        if version := self.in_service():
+            return version
+        raise LookupError(f"no model is in service in {self._models.path}")
+
     def overview(self) -> DataFrame:
         """One row per version: its main figures, and whether it is in service."""
         shown = ("train_rows", "test_rows", "mae", "baseline_mae")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext, suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import MINUTE, floor_time, moment
@@ -24,7 +24,7 @@ from kerbline.sources import layouts
 from kerbline.sources.feeds import FRAMES
 from kerbline.sources.streams import follow, replay, with_lineage
 from kerbline.sources.tables import Table
-from kerbline.streaming.runtime import append_to, finish
+from kerbline.streaming.runtime import append_to, finish, stop_request
 
 # Which of two boxes came first. Where they were read from decides between exact copies.
 BOX_ARRIVAL = ("ingested_at", "frame_id", "box_index", "source_file", "source_row")
@@ -55,16 +55,20 @@ def run_camera_job(
         frames = follow(spark, FRAMES, source, files_per_batch)
     detections = flatten_frames(with_lineage(frames))
 
+    def start_checks() -> list[StreamingQuery]:
+        return [
+            start_quality_log(detections, root, every, rules, BOX_ARRIVAL, not log_passes),
+            start_congestion(detections, root, every, rules, BOX_ARRIVAL),
+        ]
+
     filed = detections.withColumn("filed_at", F.greatest("ts", "ingested_at"))
     archive = append_to(filed, bronze, every)
-    if every is None:
+    if every:
+        with stop_request() as stop:
+            finish(archive, *start_checks(), unless=stop)
+    else:
         finish(archive)
-    with suppress(KeyboardInterrupt) if every else nullcontext():
-        finish(
-            archive,
-            start_quality_log(detections, root, every, rules, BOX_ARRIVAL, not log_passes),
-            start_congestion(detections, root, every, rules, BOX_ARRIVAL),
-        )
+        finish(*start_checks())
     store_open_minutes(bronze, mart, rules, BOX_ARRIVAL)
     return mart
 

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
@@ -16,7 +16,7 @@ from kerbline.operators import loads
 from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import STAGED, skip_old_files
-from kerbline.sources.tables import MONTH, Table
+from kerbline.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -75,23 +75,19 @@ class HourlyEtl:
         run_id = self.runs.next_id()
         if before is not None:
             staged = staged.where(F.col("ingested_at") < moment(before))
-        written = Observation()
-        counted = self.unconsumed(staged).observe(written, F.count("*").alias("records"))
-        self.staging.replace(counted.withColumn("run_id", F.lit(run_id)), _partition(run_id))
-        records = written.get["records"]
+        claimed = self.unconsumed(staged).withColumn("run_id", F.lit(run_id))
+        self.staging.replace(claimed, _partition(run_id))
+        records = self.staging.read(_partition(run_id)).count()
         logger.info("Run %d staged %d records", run_id, records)
         return self.runs.start({"as_of": as_of.isoformat(), "records_extracted": records})
 
     def transform(self, run: Run) -> None:
         """Clean the run's rows, then audit, enrich and total them. No finding stops the run."""
         as_of = _run_time(run)
-        cleaned = self._promote(run)
-        audit = loads.audit_after_run(
-            cleaned,
-            _earlier_in_same_months(self.cleaned, run),
-            self.audit.read(_partition(run.run_id - 1)),
-            as_of,
-        )
+        self._promote(run)
+        cleaned, earlier = _own_and_earlier(self.cleaned, run)
+        last_audit = self.audit.read(_partition(run.run_id - 1))
+        audit = loads.audit_after_run(cleaned, earlier, last_audit, as_of)
         enriched = loads.enrich(cleaned)
         totals = loads.hourly_totals(enriched)
         if self._weather:
@@ -107,13 +103,12 @@ class HourlyEtl:
 
     def update_mart(self, run: Run) -> None:
         """Upsert the hours and cameras for which the run brought rows, however old they are."""
-        own = self.totals.read(_partition(run.run_id))
-        earlier = _earlier_in_same_months(self.totals, run)
+        own, earlier = _own_and_earlier(self.totals, run)
         touched = earlier.join(own.select("hour", "camera_id"), ["hour", "camera_id"], "left_semi")
         rows = loads.hourly_traffic(own.unionByName(touched))
         self.mart.upsert(rows.withColumn("updated_at", _run_time(run)))
 
-    def _promote(self, run: Run) -> DataFrame:
+    def _promote(self, run: Run) -> None:
         """Move the run's staged rows to the cleaned table, and note their loads as consumed."""
         staged = self.staging.read(_partition(run.run_id))
         cleaned = loads.clean_loads(staged, self._rules).withColumn("processed_at", _run_time(run))
@@ -121,7 +116,6 @@ class HourlyEtl:
         run_together(
             self._spark, lambda: self.cleaned.replace(cleaned), lambda: self.consumed.replace(sizes)
         )
-        return self.cleaned.read(_partition(run.run_id))
 
     def _complete(self, run: Run) -> Run:
         self.transform(run)
@@ -152,10 +146,9 @@ def _run_time(run: Run) -> Column:
     return moment(datetime.fromisoformat(run.claim["as_of"]))
 
 
-def _earlier_in_same_months(table: Table, run: Run) -> DataFrame:
-    """What earlier runs wrote for the months in which this run has rows."""
-    if run.run_id == 1:
-        return table.read([])
-    months = [int(name.rpartition("=")[2]) for name in table.partitions(f"run_id={run.run_id}")]
-    earlier = table.scan().where(F.col("run_id") < run.run_id)
-    return earlier.where(F.col(MONTH).isin(months)).drop(MONTH)
+def _own_and_earlier(table: Table, run: Run) -> tuple[DataFrame, DataFrame]:
+    """A run's rows in a monthly table, and what earlier runs wrote for the same months."""
+    own = f"run_id={run.run_id}"
+    months = [month for month in table.partitions(depth=1) if table.has(f"{month}/{own}")]
+    earlier = table.read(months if run.run_id > 1 else []).where(F.col("run_id") < run.run_id)
+    return table.read([f"{month}/{own}" for month in months]), earlier

@@ -13,6 +13,7 @@ from kerbline.functions.traffic import congestion_level, is_tracked
 from kerbline.operators.congestion import JAM_LEVEL
 from kerbline.operators.marts import TRUCK_THRESHOLD, count_vehicles, is_truck
 from kerbline.operators.proximity import SAFE_HEADWAY, SITE, close_followers
+from kerbline.sources.scratch import materialize
 
 # How far back "current" reaches, and how long a recommendation stands.
 ACTION_PERIOD = timedelta(minutes=10)
@@ -40,10 +41,13 @@ def recommend_actions(
     Close following calls for a lower limit in that direction. A jam, or too many trucks in the last
     hour, concerns both directions.
     """
-
-    def last(span: timedelta) -> DataFrame:
-        within = (F.col("ts") >= moment(as_of - span)) & (F.col("ts") < moment(as_of))
-        return detections.where(within & F.col("segment_id").isNotNull())
+    needed = [*SITE, "object_id", "ts", "vehicle_type", "speed"]
+    placed = detections.where(F.col("segment_id").isNotNull() & (F.col("ts") < moment(as_of)))
+    # Stored once, so that the three rules do not each scan all history.
+    last_hour = materialize(
+        placed.where(F.col("ts") >= moment(as_of - TRUCK_PERIOD)).select(needed), "last-hour"
+    )
+    current = last_hour.where(F.col("ts") >= moment(as_of - ACTION_PERIOD))
 
     def action(name: str, places: DataFrame, direction: Column) -> DataFrame:
         priority, effect = ACTIONS[name]
@@ -57,22 +61,19 @@ def recommend_actions(
         )
 
     arrivals = (
-        last(ACTION_PERIOD)
-        .where(is_tracked() & F.col("direction").isNotNull())
+        current.where(is_tracked() & F.col("direction").isNotNull())
         .groupBy(*SITE, "object_id")
         .agg(F.min("ts").alias("ts"))
     )
     tailgated = close_followers(arrivals, SITE, headway).select("segment_id", "direction")
     jammed = (
-        last(ACTION_PERIOD)
-        .where(rules.speed_in_range())
+        current.where(rules.speed_in_range())
         .groupBy("segment_id")
         .agg(congestion_level(F.avg("speed")).alias("level"))
         .where(F.col("level") >= JAM_LEVEL)
     )
     truck_laden = (
-        last(TRUCK_PERIOD)
-        .where(is_truck())
+        last_hour.where(is_truck())
         .groupBy("segment_id")
         .agg(count_vehicles().alias("trucks"))
         .where(F.col("trucks") > truck_threshold)

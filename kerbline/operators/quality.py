@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules, arrival_lag
@@ -168,10 +168,9 @@ def failure_reasons(log: DataFrame) -> DataFrame:
         )
     )
     # Every failed check has exactly one first reason.
-    days = counts.groupBy("day").agg(F.sum("named_first").alias("failed_checks"))
-    share = 100 * F.col("failures") / F.col("failed_checks")
-    shared = counts.join(days, "day").withColumn("share_percent", share)
-    return shared.select("day", "reason", "failures", "share_percent")
+    failed_checks = F.sum("named_first").over(Window.partitionBy("day"))
+    share = 100 * F.col("failures") / failed_checks
+    return counts.select("day", "reason", "failures", share.alias("share_percent"))
 
 
 def newest_log_entries(log: DataFrame, count: int = 50) -> DataFrame:

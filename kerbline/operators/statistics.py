@@ -131,7 +131,10 @@ def summary(series: DataFrame) -> DataFrame:
 
 
 def weather_shares(series: DataFrame) -> DataFrame:
-    """Each weather type's share of all slots, ranked. Slots without a type count in the whole."""
+    """Each weather type's share of all slots, ranked. Slots without a type count in the whole.
+
+    The windows have no partition, but they see only one row per type.
+    """
     ranking = Window.orderBy(F.desc("slots"), "weather_type")
     return (
         series.groupBy("weather_type")

@@ -113,6 +113,7 @@ def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
     return (
         ends.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
         .select(key, "start", "end", "level", F.inline(F.array(entry, question)))
+        .where(F.col("asks") | F.col("entered").isNotNull())
         .withColumn("best", F.max("entered").over(Window.partitionBy(key, "level", "block")))
         .where(F.col("asks") & F.col("best").isNotNull())
         .groupBy(key, "start", "end")

@@ -13,7 +13,7 @@ from kerbline.operators.registry import with_registered_segment
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, CHECK_RESULTS, DETECTIONS, FRAMES, WEATHER, Feed
 from kerbline.sources.scratch import scratch_folder
-from kerbline.sources.streams import replay
+from kerbline.sources.streams import follow, replay
 from kerbline.streaming.runtime import finish
 
 
@@ -51,7 +51,8 @@ def duplicate_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per camera, the live events that were stored as late, future, untimed and on time."""
     root = scratch_folder(spark, "routing")
-    finish(live.start_routing(_replayed(spark, DETECTIONS, data_dir), root))
+    # A row's route depends on no other row, so the feed need not be sorted first.
+    finish(live.start_routing(follow(spark, DETECTIONS, DETECTIONS.path(data_dir)), root))
     return route_report(layouts.ROUTED_DETECTIONS.at(spark, root).read())
 
 

@@ -90,7 +90,7 @@ CLEANED_DETECTIONS = Layout(
     detected_at timestamp_ntz, is_valid boolean, quality_issues array<string>,
     ingested_at timestamp_ntz, processed_at timestamp_ntz, run_id int""",
     time_column="detected_at",
-    partition_by=("run_id", MONTH),
+    partition_by=(MONTH, "run_id"),
 )
 
 ENRICHED_DETECTIONS = Layout(
@@ -99,7 +99,7 @@ ENRICHED_DETECTIONS = Layout(
     detected_at timestamp_ntz, temperature_c double, weather_condition string,
     is_weekend boolean, hour_of_day int, enriched_at timestamp_ntz, run_id int""",
     time_column="detected_at",
-    partition_by=("run_id", MONTH),
+    partition_by=(MONTH, "run_id"),
 )
 
 LOAD_AUDIT = Layout(
@@ -117,7 +117,7 @@ HOURLY_TOTALS = Layout(
     """hour timestamp_ntz, camera_id string, vehicle_type string, vehicles bigint,
     speed_sum decimal(20,2), run_id int""",
     time_column="hour",
-    partition_by=("run_id", MONTH),
+    partition_by=(MONTH, "run_id"),
 )
 
 HOURLY_TRAFFIC = Layout(

@@ -122,7 +122,7 @@ class Table:
         """All rows, or those of some partitions; other folders are then not even listed."""
         if partitions is None:
             return self.scan().select(*self._declared.names)
-        paths = [f"{self.path}/{name}" for name in partitions if self._folder.has(name)]
+        paths = [f"{self.path}/{name}" for name in partitions if self.has(name)]
         if not paths:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -132,13 +132,17 @@ class Table:
         """The rows from `start` up to `end`, excluded. Only the periods in between are opened."""
         return in_period(self.scan(), self.layout.time_column, start, end).drop(*self._periods)
 
-    def partitions(self, within: str = "") -> list[str]:
-        """The stored partitions, or those within an outer one such as `run_id=7`."""
-        found = [within]
-        for _ in self.layout.partition_by[within.count("=") :]:
+    def partitions(self, depth: int | None = None) -> list[str]:
+        """The stored partitions, or only their outer `depth` levels."""
+        found = [""]
+        for _ in self.layout.partition_by[:depth]:
             found = [f"{outer}/{name}" for outer in found for name in self._folder.names(outer)]
         return [name.lstrip("/") for name in found]
 
+    def has(self, partition: str) -> bool:
+        """Whether a partition is stored."""
+        return self._folder.has(partition)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
         if not self.layout.partition_by:

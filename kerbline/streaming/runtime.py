@@ -7,10 +7,11 @@ and the next start continues from there.
 
 from __future__ import annotations
 
+import signal
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
-from threading import Lock
+from threading import Event, Lock, current_thread, main_thread
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +96,13 @@ def for_each_batch(
     return _start(stream.writeStream.foreachBatch(handle_cached), table, every)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. If one fails, drops rows or is interrupted, all are stopped."""
+def finish(*queries: StreamingQuery, unless: Event | None = None) -> None:
+    """Wait for queries to end. If one fails or drops rows, or `unless` is set, all are stopped."""
     running = list(queries)
     try:
-        while running:
+        while running and not (unless and unless.is_set()):
             query = running.pop(0)
-            if not query.awaitTermination(5):
+            if not query.awaitTermination(2):
                 running.append(query)
             _check_nothing_dropped(query)
     finally:
@@ -109,6 +110,19 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def stop_request() -> Iterator[Event]:
+    """An event that SIGINT and SIGTERM set, instead of ending the process, inside the block."""
+    requested = Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if current_thread() is main_thread() else ()
+    handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
+    try:
+        yield requested
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _check_nothing_dropped(query: StreamingQuery) -> None:
     dropped = sum(
         operator.numRowsDroppedByWatermark

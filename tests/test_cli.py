@@ -92,11 +92,13 @@ def test_silver_feeds_the_safety_marts_and_expires_by_load_time(spark, run, root
     assert silver.read().count() == 0
 
 
-def test_a_retrained_model_serves_the_forecast_mart(spark, run, root):
+def test_a_retrained_model_serves_the_mart_and_the_stream(spark, run, root):
     run("retrain @traffic_facts ROOT spring 2026-03-02")
     run("forecast-mart @traffic_facts ROOT")
     mart = layouts.FORECAST_MART.at(spark, root).read()
     assert set(rows_of(mart, "model_version")) == {("spring",)}
+    run("score-stream @traffic_facts ROOT")
+    assert layouts.FORECAST_SCORES.at(spark, root).read().where("scored").count() > 0
 
 
 def test_closing_a_feed_emits_its_open_windows(spark, run, root, tmp_path):

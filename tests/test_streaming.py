@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import signal
 from datetime import timedelta
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -222,6 +225,29 @@ def test_the_camera_job_logs_all_but_one_copy_of_a_frame(spark, root, tmp_path):
     ]
 
 
+def test_the_running_camera_job_stores_its_open_minutes_when_told_to_stop(spark, root, tmp_path):
+    box = {"class_id": 0, "track_id": 5, "speed": 30.0}
+    shot = {"frame_id": 1, "camera_id": 1, "segment_id": 2, "frame_no": 0, "boxes": [box]}
+    land(tmp_path / "inbox", FRAMES, [shot | {"ts": at(0), "ingested_at": at(1)}])
+    job_ended = Event()
+
+    def interrupt_when_caught_up():
+        while len(spark.streams.active) < 3:
+            if job_ended.wait(0.2):
+                return
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        os.kill(os.getpid(), signal.SIGINT)
+
+    Thread(target=interrupt_when_caught_up).start()
+    try:
+        mart = run_camera_job(spark, str(tmp_path / "inbox"), root, every=timedelta(seconds=0.5))
+    finally:
+        job_ended.set()
+    assert rows_of(mart.read(), "ts", "intensity", "is_final") == [(at(0), 1, False)]
+    assert not spark.streams.active
+
+
 def test_late_frames_are_backfilled_into_closed_minutes_only(spark, root, tmp_path):
     def shot(number, seconds, lag, speed, class_id=0):
         box = {"class_id": class_id, "track_id": number, "speed": speed}
