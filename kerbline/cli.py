@@ -109,7 +109,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_camera_job(spark, args.root, args.since)
 
 
-@_command("source", "root", "--every", "--recorded", "--files-per-batch")
+@_command("source", "root", "--every", "--files-per-batch")
 def message_ingest(spark: SparkSession, args: Arguments) -> None:
     """Take JSON detection events into bronze, from files or from kafka://SERVERS/TOPIC."""
     if args.source.startswith("kafka://"):
@@ -117,9 +117,7 @@ def message_ingest(spark: SparkSession, args: Arguments) -> None:
         messages = streams.subscribe(spark, servers, topic)
         finish(start_message_ingest(messages, args.root, args.every))
     else:
-        run_message_ingest(
-            spark, args.source, args.root, args.every, args.recorded, args.files_per_batch
-        )
+        run_message_ingest(spark, args.source, args.root, args.every, args.files_per_batch)
 
 
 @_command("output", "source", "root", "--every", "--files-per-batch")

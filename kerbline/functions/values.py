@@ -48,15 +48,6 @@ def finite(value: Column | str) -> Column:
 
 def plain_decimal(value: Column | str) -> Column:
     """A double in its shortest decimal form, with at least one decimal and never an exponent."""
-    size = F.abs(value)
-    text = size.cast("string")
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
-    point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
-    unsigned = (
-        F.when(size == math.inf, "inf")
-        .when(~text.contains("E"), text)
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.overlay(padded, F.lit("."), point + 1, 0))
-    )
-    return F.concat(F.when(column(value) < 0, "-").otherwise(""), unsigned)
+    optional_decimals = "#" * 339
+    text = F.call_function("format_number", column(value), F.lit(f"0.0{optional_decimals}"))
+    return F.replace(text, F.lit("\N{INFINITY}"), F.lit("inf"))

@@ -8,34 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.time import HOUR
 from kerbline.operators.detections import parse_messages
+from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import MESSAGES
-from kerbline.sources.streams import follow, replay
-from kerbline.streaming.runtime import finish, for_each_batch, on_event_time
+from kerbline.sources.streams import follow
+from kerbline.sources.tables import Table
+from kerbline.streaming.runtime import finish, for_each_batch
 
 
 def start_message_ingest(
-    messages: DataFrame, root: str, every: timedelta | None = None, redelivery: timedelta = HOUR
+    messages: DataFrame, root: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Store each message once. Its id is remembered for `redelivery`, in case it comes again."""
+    """Store each message once, in whatever order and however much later it is delivered again.
+
+    A watermark would drop messages that come out of order, so the tables themselves are the memory.
+    """
     bronze = layouts.DETECTION_EVENTS.create(messages.sparkSession, root)
     quarantine = layouts.UNREADABLE_MESSAGES.create(messages.sparkSession, root)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id))
-        bronze.replace(numbered.where("readable"))
-        quarantine.replace(numbered.where(~F.col("readable")))
+        run_together(
+            batch.sparkSession,
+            lambda: _append_new(bronze, batch.where("readable")),
+            lambda: _append_new(quarantine, batch.where(~F.col("readable"))),
+        )
 
-    # Parsing comes first, so that only the payloads of unreadable messages are shuffled.
-    parsed = parse_messages(messages).withColumn(
-        "payload", F.when(~F.col("readable"), F.col("payload"))
-    )
-    once = on_event_time(parsed, F.col("ingested_at"), redelivery, F.lit(True)).dropDuplicates(
-        ["message_id", "event_time"]
-    )
-    return for_each_batch(once.drop("event_time"), store, bronze, every)
+    unreadable_payload = F.when(~F.col("readable"), F.col("payload"))
+    parsed = parse_messages(messages).withColumn("payload", unreadable_payload)
+    return for_each_batch(parsed, store, bronze, every)
+
+
+def _append_new(table: Table, messages: DataFrame) -> None:
+    """A stored copy has the same day and id, which rules out most partitions and row groups."""
+    new = messages.distinct()
+    if not table.is_new():
+        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        stored = table.read(table.partitions_of(messages))
+        possible_copies = stored.where(F.col("message_id").between(lowest, highest))
+        new = new.join(possible_copies, "message_id", "left_anti")
+    table.append(new)
 
 
 def run_message_ingest(
@@ -43,23 +55,15 @@ def run_message_ingest(
     source: str,
     root: str,
     every: timedelta | None = None,
-    recorded: bool = False,
     files_per_batch: int | None = None,
 ) -> None:
-    """Ingest a folder where messages land in order or, if `recorded`, a finished table of them."""
-    if recorded:
-        work = f"{root}/_replay/{MESSAGES.name}"
-        messages = replay(
-            spark, MESSAGES, source, work, close=False, files_per_batch=files_per_batch
-        )
-    else:
-        messages = follow(spark, MESSAGES, source, files_per_batch)
-    finish(start_message_ingest(messages, root, every))
+    """Ingest the message files in `source` into the warehouse under `root`."""
+    finish(start_message_ingest(follow(spark, MESSAGES, source, files_per_batch), root, every))
 
 
 def stored_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every stored message with its `destination`; the event columns are null in quarantine."""
-    events = layouts.DETECTION_EVENTS.at(spark, root).read().drop("batch_id")
+    events = layouts.DETECTION_EVENTS.at(spark, root).read()
     unreadable = layouts.UNREADABLE_MESSAGES.at(spark, root).read()
     return events.select(
         "message_id", F.lit("bronze").alias("destination"), *events.columns[1:]

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.values import all_of
 
+# A stream's lookup table of up to this many narrow rows, some 100 MB in memory, is broadcast.
+BROADCAST_ROWS = 1_000_000
+
+# Over how many tasks each key is spread when the table is larger.
+_SALTS = 32
+
 
 def top_per_key(
     rows: DataFrame,
@@ -45,6 +51,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Column) -> DataFrame:
+    """A left join with a stored table, in which one key of `rows` may be hot.
+
+    For a batch, adaptive execution chooses the join and splits hot keys. A stateful stream runs
+    without it, so there a small table is broadcast and a large one is salted.
+    """
+    if not rows.isStreaming:
+        return rows.join(table, on, "left")
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, "left")
+    salted = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    same_salt = F.pmod(F.hash(*rows.columns), F.lit(_SALTS)) == F.col("salt")
+    return rows.join(salted, on & same_salt, "left").drop("salt")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return join_on_keys(rows, others.select(*keys), keys, "left_semi")

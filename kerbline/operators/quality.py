@@ -23,37 +23,49 @@ PASS_SEVERITY = 0
 FAILURE_SEVERITY = 2
 
 
-def _faults(rules: Rules) -> list[tuple[str, Column, Column]]:
-    """Each issue in the order reported: its name, its condition and the offending value."""
-    lag = F.concat(arrival_lag().cast("decimal(20,1)").cast("string"), F.lit("s"))
-    speed = plain_decimal("speed")
-    return [
-        ("timestamp_lag", rules.stale(), lag),
-        ("timestamp_future", rules.future(), lag),
-        ("negative_speed", rules.negative_speed(), speed),
-        ("excessive_speed", rules.excessive_speed(), speed),
-        ("duplicate_detection", F.col("is_duplicate"), F.col("object_id").cast("string")),
-        ("invalid_vehicle_type", rules.invalid_type(), F.coalesce("vehicle_type", F.lit(""))),
-        ("low_confidence", rules.low_confidence(), F.format_string("%.2f", "confidence")),
-    ]
+def _checks(rules: Rules) -> dict[str, tuple[Column, Column]]:
+    """Each check in the order reported: the issue it finds, or null, and the value at fault."""
+    return {
+        "time_issue": (
+            F.when(rules.stale(), "timestamp_lag").when(rules.future(), "timestamp_future"),
+            F.concat(arrival_lag().cast("decimal(20,1)").cast("string"), F.lit("s")),
+        ),
+        "speed_issue": (
+            F.when(rules.negative_speed(), "negative_speed").when(
+                rules.excessive_speed(), "excessive_speed"
+            ),
+            plain_decimal("speed"),
+        ),
+        "duplicate_issue": (
+            F.when(F.col("is_duplicate"), "duplicate_detection"),
+            F.col("object_id").cast("string"),
+        ),
+        "type_issue": (
+            F.when(rules.invalid_type(), "invalid_vehicle_type"),
+            F.coalesce("vehicle_type", F.lit("")),
+        ),
+        "confidence_issue": (
+            F.when(rules.low_confidence(), "low_confidence"),
+            F.format_string("%.2f", "confidence"),
+        ),
+    }
 
 
 def with_verdicts(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run every check on detections that have `is_duplicate`: add passed, issues and details."""
-    faults = _faults(rules)
-    passed = rules.faultless() & ~F.col("is_duplicate")
-    names = F.concat_ws(" ", *(F.when(found, issue) for issue, found, _ in faults))
+    checks = _checks(rules)
+    passed = F.coalesce(*checks).isNull()
+    # Joining and splitting drops the nulls as `array_compact` would, but stays in generated code.
+    issues = F.split(F.concat_ws(" ", *checks), " ")
     entries = (
-        F.when(found, F.concat(F.lit(f"{issue}: "), value)) for issue, found, value in faults
+        F.when(F.col(issue).isNotNull(), F.concat(issue, F.lit(": "), value))
+        for issue, (_, value) in checks.items()
     )
-    no_issues = F.array().cast("array<string>")
-    return flagged.withColumn("passed", passed).withColumns(
-        {
-            "issues": F.when(F.col("passed"), no_issues).otherwise(F.split(names, " ")),
-            "details": F.when(F.col("passed"), ALL_PASSED).otherwise(
-                F.concat_ws(SEPARATOR, *entries)
-            ),
-        }
+    return flagged.withColumns({issue: found for issue, (found, _) in checks.items()}).select(
+        *flagged.columns,
+        passed.alias("passed"),
+        F.when(passed, F.array()).otherwise(issues).alias("issues"),
+        F.when(passed, ALL_PASSED).otherwise(F.concat_ws(SEPARATOR, *entries)).alias("details"),
     )
 
 

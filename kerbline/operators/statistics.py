@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.values import finite, is_finite
 from kerbline.operators.quantiles import exact_quantiles, value_counts
 from kerbline.session import literal_rows
+from kerbline.sources.scratch import materialize
 
 CORRELATED = (
     "avg_speed",
@@ -80,32 +82,76 @@ def speed_boxes(series: DataFrame, by: str = "weather_type") -> DataFrame:
     )
 
 
-def correlations(series: DataFrame, variables: tuple[str, ...] = CORRELATED) -> DataFrame:
+def correlations(series: DataFrame, variables: Sequence[str] = CORRELATED) -> DataFrame:
     """Pearson's coefficient for each ordered pair of variables, over the rows that have both.
 
-    All pairs are aggregated in one scan. The coefficient is null where a variable is constant.
+    Rows that lack the same variables are summarised together, and a pair then pools the summaries
+    that include it. The coefficient is null where either variable is constant.
     """
-    pairs = list(combinations_with_replacement(variables, 2))
-    values = with_calendar(series).select(
-        [finite(F.col(name).cast("double")).alias(name) for name in variables]
-    )
-    observations = F.array(*(F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs))
-    x, y = F.col("both.x"), F.col("both.y")
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    a, b, rows = F.col("a"), F.col("b"), F.col("rows")
+    pair = Window.partitionBy("a", "b")
+
+    def offset(variable: Column) -> Column:
+        mean = F.col("means")[variable]
+        return mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
+
+    def pooled(x: str, y: str) -> Column:
+        within = F.col("products")[F.greatest(x, y)][F.least(x, y)]
+        return F.sum(within + rows * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
+
+    def varies(variable: Column) -> Column:
+        return F.min(F.col("lows")[variable]) < F.max(F.col("highs")[variable])
+
+    each_variable = F.explode(F.sequence(F.lit(0), F.lit(len(variables) - 1)))
+    pearson = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
     measured = (
-        values.select(F.posexplode(observations).alias("pair", "both"))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_rows"), F.when(varies, pearson).alias("pearson"))
+        _moments_by_missing(with_calendar(series), variables)
+        .withColumn("a", each_variable)
+        .withColumn("b", F.explode(F.sequence(F.lit(0), a)))
+        .where(F.col("means")[a].isNotNull() & F.col("means")[b].isNotNull())
+        .withColumns({"offset_a": offset(a), "offset_b": offset(b)})
+        .groupBy("a", "b")
+        .agg(F.sum(rows).alias("rows"), F.when(varies(a) & varies(b), pearson).alias("pearson"))
+    )
+    cells = [
+        (first, second, max(i, j), min(i, j))
+        for (i, first), (j, second) in product(enumerate(variables), repeat=2)
+    ]
+    columns = "variable_a string, variable_b string, a int, b int"
+    matrix = literal_rows(series.sparkSession, cells, columns)
+    return matrix.join(measured, ["a", "b"], "left").select(
+        "variable_a",
+        "variable_b",
+        F.coalesce(rows, F.lit(0)).alias("pair_rows"),
+        _within_one(F.col("pearson"), diagonal=a == b).alias("correlation"),
     )
-    cells = {(number, *order) for number, pair in enumerate(pairs) for order in (pair, pair[::-1])}
-    matrix = literal_rows(series.sparkSession, sorted(cells), "pair int, a string, b string")
-    return matrix.join(measured, "pair", "left").select(
-        F.col("a").alias("variable_a"),
-        F.col("b").alias("variable_b"),
-        F.coalesce("pair_rows", F.lit(0)).alias("pair_rows"),
-        _within_one(F.col("pearson"), diagonal=F.col("a") == F.col("b")).alias("correlation"),
+
+
+def _moments_by_missing(series: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per set of missing variables: rows, means, extremes, and products of deviations.
+
+    The products take a second scan, because sums of raw products would lose precision.
+    """
+    values = series.select([finite(F.col(name).cast("double")).alias(name) for name in variables])
+    bits = (F.col(name).isNull().cast("bigint") * 2**bit for bit, name in enumerate(variables))
+    values = values.withColumn("missing", sum(bits))
+    centres = values.groupBy("missing").agg(
+        F.count("*").alias("rows"),
+        F.array(*map(F.avg, variables)).alias("means"),
+        F.array(*map(F.min, variables)).alias("lows"),
+        F.array(*map(F.max, variables)).alias("highs"),
+    )
+    centres = materialize(centres, "centres")
+    deviations = [F.col(name) - F.col("means")[index] for index, name in enumerate(variables)]
+    triangle = (
+        F.array(*(F.sum(x * y) for y in deviations[: index + 1]))
+        for index, x in enumerate(deviations)
+    )
+    return (
+        values.join(centres, "missing")
+        .groupBy("missing")
+        .agg(F.array(*triangle).alias("products"))
+        .join(centres, "missing")
     )
 
 

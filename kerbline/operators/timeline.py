@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.time import epoch_micros, moment
-from kerbline.operators.keys import first_per_key
+from kerbline.operators.keys import first_per_key, look_up
 from kerbline.sources.scratch import materialize
 
 # A fact is compared with about this many pieces of its key's timeline, however long that is.
@@ -37,13 +37,14 @@ def with_version(
     """Give each fact attributes of the version in force at its `ts`, or nulls without one.
 
     `attributes` maps the columns to set to the registry's columns. No fact is lost or repeated.
-    The timeline is stored first, so Spark broadcasts it only if its measured size allows, and
-    otherwise shuffles both sides and splits hot keys.
+    The timeline is stored first, so that it is broadcast only if its measured size allows.
     """
     held = F.struct(*(F.col(source).alias(name) for name, source in attributes.items()))
     timeline = _with_grid(disjoint_timeline(versions.withColumn("held", held), key), key)
     pieces = materialize(timeline, "timeline")
-    grids = pieces.where(F.col("start") == F.col("grid_origin")).select(key, *_GRID)
+    grids = pieces.where(F.col("start") == F.col("grid_origin")).select(
+        F.col(key).alias("grid_key"), *_GRID
+    )
     cells = pieces.select(
         F.col(key).alias("piece_key"),
         F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))).alias("piece_cell"),
@@ -58,10 +59,10 @@ def with_version(
         & (F.col("piece_start") <= time)
         & (time < F.col("piece_end"))
     )
+    timed = facts.withColumn("fact_time", epoch_micros("ts"))
+    gridded = look_up(timed, grids, F.col(key) == F.col("grid_key"))
     return (
-        facts.withColumn("fact_time", epoch_micros("ts"))
-        .join(grids, key, "left")
-        .join(cells, covers, "left")
+        look_up(gridded, cells, covers)
         .select(*facts.columns, "held")
         .withColumns({name: F.col("held")[name] for name in attributes})
         .drop("held")

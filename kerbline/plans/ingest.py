@@ -28,7 +28,7 @@ def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message once: as a typed event in bronze, or set aside in quarantine."""
     root = scratch_folder(spark, "message-ingest")
-    run_message_ingest(spark, MESSAGES.path(data_dir), root, recorded=True)
+    run_message_ingest(spark, MESSAGES.path(data_dir), root)
     return stored_messages(spark, root)
 
 

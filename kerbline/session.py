@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
@@ -45,9 +47,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows as constants in the plan. `createDataFrame` would start Python workers."""
-    constants = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows))
-    typed = constants.cast(f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
+    schema = StructType.fromDDL(columns)
+    document = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    constants = F.from_json(F.lit(document), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(constants))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -67,9 +67,7 @@ FRAMES = Feed(
 )
 
 MESSAGES = Feed(
-    "detection_messages",
-    "message_id bigint, ingested_at timestamp_ntz, payload string",
-    arrival=("ingested_at", "message_id"),
+    "detection_messages", "message_id bigint, ingested_at timestamp_ntz, payload string"
 )
 
 STAGED = Feed(

@@ -22,9 +22,10 @@ RAW_DETECTIONS = Layout(
 DETECTION_EVENTS = Layout(
     "bronze.detection_events",
     """message_id bigint, ingested_at timestamp_ntz, camera_id bigint, object_id bigint,
-    ts timestamp_ntz, vehicle_type string, speed double, confidence double, batch_id bigint""",
+    ts timestamp_ntz, vehicle_type string, speed double, confidence double""",
+    key=("message_id",),
     time_column="ingested_at",
-    partition_by=(MONTH, "batch_id"),
+    partition_by=(MONTH, DAY),
 )
 
 DETECTION_ARCHIVE = Layout(
@@ -61,9 +62,10 @@ FLAGGED_DETECTIONS = Layout(
 
 UNREADABLE_MESSAGES = Layout(
     "quarantine.detection_messages",
-    f"{MESSAGES.columns}, batch_id bigint",
+    MESSAGES.columns,
+    key=("message_id",),
     time_column="ingested_at",
-    partition_by=(MONTH, "batch_id"),
+    partition_by=(MONTH,),
 )
 
 REJECTED_LINES = Layout(

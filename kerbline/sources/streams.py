@@ -11,7 +11,7 @@ import posixpath
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from kerbline.functions.time import as_wall_clock, moment
 from kerbline.sources.feeds import Feed
 from kerbline.sources.files import Folder
 
-END_OF_INPUT = datetime(2200, 1, 1)
+END_OF_INPUT = datetime(9999, 12, 1)
 
 # What one task of a replayed micro-batch reads.
 ROWS_PER_FILE = 500_000
@@ -64,9 +64,14 @@ def repeat_end_marker(spark: SparkSession, feed: Feed, folder: str) -> None:
         close_feed(spark, feed, folder)
 
 
-def without_end_marker(rows: DataFrame, time_column: str = "ingested_at") -> DataFrame:
+def is_end_marker(arrival: str = "ingested_at") -> Column:
+    """Whether a row is the marker. Only its arrival tells, as a camera's clock can be wrong."""
+    return F.col(arrival).eqNullSafe(moment(END_OF_INPUT))
+
+
+def without_end_marker(rows: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     """The real rows of a feed."""
-    return rows.where(~F.col(time_column).eqNullSafe(moment(END_OF_INPUT)))
+    return rows.where(~is_end_marker(arrival))
 
 
 def with_lineage(rows: DataFrame) -> DataFrame:
@@ -127,10 +132,9 @@ def _dated_in_order(ranges: Folder, files_per_batch: int) -> str:
 
 
 def broker_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as detection messages. Partition and offset together make the message id."""
-    partition = F.shiftleft(F.col("partition").cast("bigint"), 48)
+    """Kafka records as detection messages. The id is offset, then partition, so it rises."""
     return records.select(
-        (partition + F.col("offset")).alias("message_id"),
+        (F.shiftleft("offset", 16) + F.col("partition")).alias("message_id"),
         as_wall_clock("timestamp").alias("ingested_at"),
         F.col("value").cast("string").alias("payload"),
     )

@@ -52,18 +52,16 @@ class RowsBehindWatermark(RuntimeError):
     """A feed broke its order of arrival so badly that Spark had to leave rows out."""
 
 
-def on_event_time(stream: DataFrame, time: Column, delay: timedelta, keep: Column) -> DataFrame:
-    """The rows to `keep`, with `time` as the watermarked column `event_time`.
+def on_event_time(stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
+    """Add `time` as the watermarked column `event_time`.
 
     The end marker, whose `time` may be shifted a little, passes the watermark and is removed behind
     it. Spark does not push that filter down, because it is on the watermarked column.
     """
-    end = moment(END_OF_INPUT - DAY)
     return (
-        stream.where(keep | (time >= end))
-        .withColumn("event_time", as_instant(time))
+        stream.withColumn("event_time", as_instant(time))
         .withWatermark("event_time", interval_text(delay))
-        .where(F.col("event_time") < as_instant(end))
+        .where(F.col("event_time") < as_instant(moment(END_OF_INPUT - DAY)))
     )
 
 

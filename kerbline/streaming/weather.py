@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import MICROSECOND, as_wall_clock, floor_time, interval_text
 from kerbline.operators.detections import has_own_weather
+from kerbline.operators.keys import look_up
 from kerbline.operators.registry import standing_versions
 from kerbline.operators.weather import MAX_READING_AGE, one_reading_per_time
+from kerbline.sources.scratch import materialize
+from kerbline.sources.streams import is_end_marker
 from kerbline.streaming.runtime import DISORDER, on_event_time
 from kerbline.streaming.windows import camera_time_delay
 
@@ -31,14 +34,16 @@ def fill_in_weather(
     state in one task. Instead the readings are summarised per station and block of time, and each
     detection meets the one summary of its block, once both feeds have moved past it.
     """
-    stations = standing_versions(camera_versions, "camera_id").select("camera_id", "station_id")
-    wanted = rules.timely() & ~has_own_weather()
+    standing = standing_versions(camera_versions, "camera_id")
+    stations = standing.select(F.col("camera_id").alias("registered_id"), "station_id")
+    wanted = detections.where((rules.timely() & ~has_own_weather()) | is_end_marker())
+    located = look_up(
+        wanted.select("detection_id", "ts", "camera_id"),
+        materialize(stations, "stations"),
+        F.col("camera_id") == F.col("registered_id"),
+    ).select("detection_id", "ts", "station_id")
     block_end = floor_time("ts", _BLOCK) + F.lit(_BLOCK - MICROSECOND)
-    waiting = (
-        on_event_time(detections, block_end, camera_time_delay(rules) + _BLOCK, wanted)
-        .join(stations, "camera_id", "left")
-        .select("detection_id", "ts", "station_id", "event_time")
-    )
+    waiting = on_event_time(located, block_end, camera_time_delay(rules) + _BLOCK)
 
     def usable(reading: Column) -> Column:
         return reading["ts"].between(F.col("ts") - F.lit(max_age), F.col("ts"))
@@ -59,7 +64,7 @@ def fill_in_weather(
 
 def _block_summaries(readings: DataFrame, max_age: timedelta) -> DataFrame:
     """Per station and block, the readings within the block and the last one before it."""
-    timed = on_event_time(readings, F.col("ts"), DISORDER, F.lit(True))
+    timed = on_event_time(readings, F.col("ts"), DISORDER)
     reading = F.struct(as_wall_clock("event_time").alias("ts"), "temp_c", "weather_condition")
     reach = F.window("event_time", interval_text(max_age + _BLOCK), interval_text(_BLOCK))
     in_block = F.col("event_time") >= F.col("reach.end") - F.lit(_BLOCK)

@@ -23,6 +23,7 @@ from kerbline.operators.congestion import congestion_measures
 from kerbline.operators.proximity import SAFE_HEADWAY, TRACK_GAP
 from kerbline.operators.quality import check_failed
 from kerbline.operators.repeats import ARRIVAL, box_identity
+from kerbline.sources.streams import is_end_marker
 from kerbline.streaming.runtime import DISORDER, on_event_time
 
 
@@ -31,6 +32,12 @@ def camera_time_delay(rules: Rules) -> timedelta:
     return rules.max_lag + rules.max_lead + DISORDER
 
 
+def _on_camera_time(detections: DataFrame, used: Column, rules: Rules) -> DataFrame:
+    """The timely ones of the `used` rows, watermarked by their camera's time."""
+    timely = detections.where((rules.timely() & used) | is_end_marker())
+    return on_event_time(timely, F.col("ts"), camera_time_delay(rules))
+
+
 def congestion_minutes(
     detections: DataFrame, rules: Rules = DEFAULT_RULES, arrival: Sequence[str] = ARRIVAL
 ) -> DataFrame:
@@ -47,7 +54,7 @@ def congestion_minutes(
     )
     counted_on = F.when(rules.faultless(), F.col("segment_id")).alias("segment_id")
     first_copies = (
-        on_event_time(detections, F.col("ingested_at"), DISORDER, fresh)
+        on_event_time(detections.where(fresh | is_end_marker()), F.col("ingested_at"), DISORDER)
         .groupBy(*box_identity(arrival), lifetime)
         .agg(F.min(F.struct(*arrival, counted_on, "speed")).alias("first"))
         .select("session_window", "first.segment_id", "first.speed")
@@ -69,7 +76,7 @@ def fail_rates(log: DataFrame, span: timedelta = HOUR, every: timedelta = 5 * MI
     # Spark's windows include their start instead of their end.
     just_before = F.col("logged_at") - F.lit(MICROSECOND)
     steps = (
-        on_event_time(log, just_before, DISORDER, F.col("logged_at").isNotNull())
+        on_event_time(log.where(F.col("logged_at").isNotNull()), just_before, DISORDER)
         .groupBy(F.window("event_time", interval_text(every)).alias("step"))
         .agg(F.count("*").alias("checks"), F.count_if(check_failed()).alias("failed"))
     )
@@ -93,9 +100,8 @@ def passages(
     Copies are merged into sightings first, so a session holds counters and never its rows.
     """
     track = ["camera_id", "object_id"]
-    used = rules.timely() & is_tracked()
     sightings = (
-        on_event_time(detections, F.col("ts"), camera_time_delay(rules), used)
+        _on_camera_time(detections, is_tracked(), rules)
         .groupBy(*track, "event_time")
         .agg(
             F.max(F.when(rules.speed_in_range(), F.col("speed"))).alias("speed"),
@@ -131,10 +137,10 @@ def proximity_alerts(
     if headway > track_gap:
         raise ValueError("the headway cannot be longer than the gap that ends a track")
     lane = ["camera_id", "direction"]
-    used = rules.timely() & is_tracked() & F.col("direction").isNotNull()
+    used = is_tracked() & F.col("direction").isNotNull()
     period = interval_text(track_gap)
     spans = (
-        on_event_time(detections, F.col("ts"), camera_time_delay(rules), used)
+        _on_camera_time(detections, used, rules)
         .groupBy(*lane, "object_id", F.window("event_time", period).alias("period"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .groupBy(*lane, F.window("period", interval_text(3 * track_gap), period))

@@ -54,7 +54,7 @@ def _time(draw: Random) -> datetime:
 def _times(draw: Random) -> dict:
     ts = _time(draw)
     return {
-        "ts": draw.choice([ts] * 20 + [None, datetime(2000, 1, 1)]),
+        "ts": draw.choice([ts] * 25 + [None, datetime(2000, 1, 1), datetime(9999, 12, 1)]),
         "ingested_at": ts + timedelta(seconds=draw.choice(_LAGS)),
     }
 

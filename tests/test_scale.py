@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.time import SECOND, moment
+from kerbline.operators import keys
 from kerbline.operators.registry import with_registered_segment
 from kerbline.operators.repeats import flag_repeats
 from kerbline.operators.weather import with_latest_reading
-from kerbline.plans import marts, quality, series
+from kerbline.plans import live, live_sql, marts, quality, series
 from kerbline.sources.feeds import CAMERA_VERSIONS, WEATHER
-from tests.support import START, at, frame
+from tests.support import START, assert_matches_sql, at, frame
 
 ROWS = 60_000
 
@@ -75,6 +76,16 @@ def test_the_weather_lookup_splits_a_hot_station_hour(large, skewed):
     assert_split_and_whole(with_latest_reading(skewed, frame(large, WEATHER, readings)))
 
 
+def test_a_stream_gets_the_same_segments_from_a_registry_too_large_to_broadcast(
+    spark, awkward, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", -1)
+    minutes = live.congestion_stream(session, awkward)
+    assert_matches_sql(minutes, live_sql.CONGESTION_ON_REGISTERED_SEGMENTS, awkward)
+
+
 def test_deduplication_reads_few_columns_and_drops_copies_before_the_shuffle(spark, awkward):
     plan = executed_plan(marts.congestion_episodes(spark, awkward))
     assert "row_number(), 1, Partial" in plan

@@ -100,7 +100,8 @@ def test_broker_records_become_messages(spark):
             {"partition": 1, "offset": 5, "timestamp": at(1).replace(tzinfo=UTC), "value": None},
         ],
     )
-    assert rows_of(broker_messages(records)) == [(5, at(0), "{}"), (2**48 + 5, at(1), None)]
+    messages = rows_of(broker_messages(records))
+    assert messages == [(5 * 2**16, at(0), "{}"), (5 * 2**16 + 1, at(1), None)]
 
 
 @pytest.mark.parametrize("short_file", ["a.parquet", "z.parquet"])

@@ -268,14 +268,16 @@ def test_messages_are_stored_once_and_unreadable_ones_keep_their_payload(
     spark, root, tmp_path, awkward
 ):
     inbox = tmp_path / "inbox"
-    first, second = deliveries(MESSAGES, 0.5)
-    land(inbox, MESSAGES, first)
-    run_message_ingest(spark, str(inbox), root)
-    land(inbox, MESSAGES, first[-3:] + second)
+    in_no_order = awkward_rows(MESSAGES)
+    land(inbox, MESSAGES, in_no_order[:200])
     run_message_ingest(spark, str(inbox), root)
+    forget_last_commit(layouts.DETECTION_EVENTS.at(spark, root))
+    land(inbox, MESSAGES, [])
+    land(inbox, MESSAGES, in_no_order[150:])
+    run_message_ingest(spark, str(inbox), root, files_per_batch=1)
     assert_matches_sql(stored_messages(spark, root), ingest_sql.STORED_MESSAGES, awkward)
     unreadable = f"""
         SELECT DISTINCT m.* FROM detection_messages m
         JOIN ({ingest_sql.STORED_MESSAGES}) USING (message_id) WHERE destination = 'quarantine'"""
-    quarantine = layouts.UNREADABLE_MESSAGES.at(spark, root).read().drop("batch_id")
+    quarantine = layouts.UNREADABLE_MESSAGES.at(spark, root).read()
     assert_matches_sql(quarantine, unreadable, awkward)
