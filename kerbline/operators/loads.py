@@ -120,7 +120,8 @@ def audit_after_run(
 
     Of the earlier rows, only those that share a key with the run are counted again.
     """
-    related = matching(earlier_rows, run_rows, RECORD_KEY).withColumn("in_run", F.lit(False))
+    run_keys = run_rows.select(*RECORD_KEY).distinct()
+    related = matching(earlier_rows, run_keys, RECORD_KEY).withColumn("in_run", F.lit(False))
     in_run = F.col("in_run")
     added = (
         related.unionByName(run_rows.withColumn("in_run", F.lit(True)))

@@ -136,15 +136,16 @@ def drill_down_totals(detections: DataFrame) -> DataFrame:
 def estimated_vehicles(detections: DataFrame, precision: int = 14) -> DataFrame:
     """Boxes and estimated distinct vehicles per segment, by day and by week.
 
-    Each day gets a HyperLogLog sketch of 2 ** precision registers at most, and a week is the union
-    of its days. The standard error is about 1.04 / sqrt(2 ** precision).
+    Each day gets a theta sketch of its k = 2 ** precision lowest hashes, and a week is the union of
+    its days. Counts up to k are exact; beyond, the standard error is 1 / sqrt(k). Unlike that of
+    `hll_sketch_agg`, the estimate does not depend on the order of the rows.
     """
     days = (
         detections.where(is_tracked() & F.col("segment_id").isNotNull() & F.col("ts").isNotNull())
         .groupBy("segment_id", F.to_date("ts").alias("day"))
         .agg(
             F.count("*").alias("boxes"),
-            F.hll_sketch_agg(F.xxhash64("camera_id", "object_id"), precision).alias("sketch"),
+            F.theta_sketch_agg(F.xxhash64("camera_id", "object_id"), precision).alias("sketch"),
         )
     )
     periods = F.create_map(F.lit("day"), "day", F.lit("week"), F.trunc("day", "week"))
@@ -153,7 +154,7 @@ def estimated_vehicles(detections: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy("segment_id", "period", "period_start")
         .agg(
             F.sum("boxes").alias("boxes"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("vehicles"),
         )
     )
 

@@ -52,7 +52,8 @@ def silver_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     A fresh row that is stored already, or is older than the stored copy, changes nothing. Both
     sides are deduplicated, so a box has two rows at most.
     """
-    rivals = matching(stored, fresh, BOX_KEY).withColumn("superseded", F.lit(True))
+    fresh_boxes = fresh.select(*BOX_KEY).distinct()
+    rivals = matching(stored, fresh_boxes, BOX_KEY).withColumn("superseded", F.lit(True))
     box = Window.partitionBy(*box_identity())
     stored_id = F.max(F.when(F.col("superseded"), F.col("detection_id"))).over(box)
     fresh_id = F.max(F.when(~F.col("superseded"), F.col("detection_id"))).over(box)

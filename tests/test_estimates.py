@@ -68,8 +68,9 @@ def test_distinct_vehicles(spark, folder):
         assert abs(row[4] - vehicles) <= max(0.05 * vehicles, 2)
 
 
-def test_copies_do_not_move_the_estimate_of_a_crowd(spark):
-    crowd = spark.range(1, 200_001).select(
+@pytest.mark.parametrize("size", [4_600, 40_000, 200_000])
+def test_copies_do_not_move_the_estimate_of_a_crowd(spark, size):
+    crowd = spark.range(1, size + 1).select(
         F.lit(1).alias("segment_id"),
         F.lit(1).alias("camera_id"),
         F.col("id").alias("object_id"),
@@ -78,4 +79,4 @@ def test_copies_do_not_move_the_estimate_of_a_crowd(spark):
     once = rows_of(estimated_vehicles(crowd), "period", "period_start", "vehicles")
     repeated = estimated_vehicles(crowd.union(crowd).repartition(5))
     assert rows_of(repeated, "period", "period_start", "vehicles") == once
-    assert [row[2] for row in once] == pytest.approx([100_000, 100_000, 200_000], rel=0.05)
+    assert [row[2] for row in once] == pytest.approx([size / 2, size / 2, size], rel=0.05)
