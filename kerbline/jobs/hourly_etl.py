@@ -15,7 +15,8 @@ from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import loads
 from kerbline.session import run_together
 from kerbline.sources import layouts
-from kerbline.sources.feeds import STAGED, skip_old_files
+from kerbline.sources.feeds import STAGED
+from kerbline.sources.inbox import claim_rows
 from kerbline.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -47,6 +48,7 @@ class HourlyEtl:
         self._rules = rules
         self._weather = weather
         self.runs = RunLog(spark, root, "hourly_etl")
+        self.files = layouts.STAGED_FILES.create(spark, root)
         self.consumed = layouts.CONSUMED_LOADS.create(spark, root)
         self.staging = layouts.STAGING.create(spark, root)
         self.cleaned = layouts.CLEANED_DETECTIONS.create(spark, root)
@@ -55,28 +57,23 @@ class HourlyEtl:
         self.totals = layouts.HOURLY_TOTALS.create(spark, root)
         self.mart = layouts.HOURLY_TRAFFIC.create(spark, root)
 
-    def run(self, staged: DataFrame, as_of: datetime, before: datetime | None = None) -> Run:
+    def run(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
         """Complete the last run if it was interrupted, then make a new one for the new loads."""
         if interrupted := self.runs.unfinished():
             self._complete(interrupted)
-        return self._complete(self.extract(staged, as_of, before))
+        return self._complete(self.extract(source, as_of, before))
 
-    def unconsumed(self, staged: DataFrame) -> DataFrame:
-        """The rows of the loads that no run has consumed."""
-        if self.consumed.is_new():
-            return staged
-        return staged.join(self.consumed.read(), "ingested_at", "left_anti")
+    def extract(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
+        """Start a run by copying the loads in `source` that no run has consumed into staging.
 
-    def extract(self, staged: DataFrame, as_of: datetime, before: datetime | None = None) -> Run:
-        """Start a run by copying the loads that no run has consumed into staging.
-
-        A load is consumed whole, so use `before` to hold back one that may still be arriving.
+        A load is consumed once and whole, even if it is delivered again in another file. Use
+        `before` to hold back one that may still be arriving.
         """
         run_id = self.runs.next_id()
-        if before is not None:
-            staged = staged.where(F.col("ingested_at") < moment(before))
-        claimed = self.unconsumed(staged).withColumn("run_id", F.lit(run_id))
-        self.staging.replace(claimed, _partition(run_id))
+        arrived = claim_rows(STAGED, source, self.files, run_id, before)
+        if not self.consumed.is_new():
+            arrived = arrived.join(self.consumed.read(), "ingested_at", "left_anti")
+        self.staging.replace(arrived.withColumn("run_id", F.lit(run_id)), _partition(run_id))
         records = self.staging.read(_partition(run_id)).count()
         logger.info("Run %d staged %d records", run_id, records)
         return self.runs.start({"as_of": as_of.isoformat(), "records_extracted": records})
@@ -133,8 +130,7 @@ def run_hourly_etl(
 ) -> Table:
     """Take the new loads in `source` into the warehouse under `root`; returns the hourly mart."""
     etl = HourlyEtl(spark, root, weather=weather)
-    staged = STAGED.read(spark, source)
-    etl.run(skip_old_files(staged, etl.unconsumed) if etl.runs.latest() else staged, as_of, before)
+    etl.run(source, as_of, before)
     return etl.mart
 
 

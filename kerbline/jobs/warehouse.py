@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import HOUR, WEEK, floor_time, moment
+from kerbline.functions.time import HOUR, WEEK, floor_time
 from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import marts
 from kerbline.operators.congestion import congestion, merge_partials
 from kerbline.operators.silver import silver_changes, silver_detections
 from kerbline.session import run_together
 from kerbline.sources import layouts
-from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS, skip_old_files
+from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS
+from kerbline.sources.inbox import claim_rows
 from kerbline.sources.scratch import materialize, materialized
 from kerbline.sources.tables import Table
 
@@ -61,13 +62,13 @@ class Warehouse:
 
     A run first stages what its bronze rows change in silver. Applying those changes and refreshing
     the segments and hours that they touch are both repeatable, so a stopped run is simply redone.
-    Bronze must grow in order of arrival: a run takes the rows that arrived after the last run's.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         self._spark = spark
         self._rules = rules
         self.runs = RunLog(spark, root, "warehouse")
+        self.files = layouts.BRONZE_FILES.create(spark, root)
         self.changes = layouts.SILVER_CHANGES.create(spark, root)
         self.silver = layouts.SILVER_DETECTIONS.create(spark, root)
         self.congestion = layouts.CONGESTION.create(spark, root)
@@ -77,41 +78,25 @@ class Warehouse:
 
     def refresh(
         self,
-        bronze: DataFrame,
+        source: str,
         camera_versions: DataFrame,
         as_of: datetime,
         before: datetime | None = None,
-    ) -> list[Run]:
-        """Complete an interrupted run, then load the new rows. Returns the runs completed."""
-        completed = []
+    ) -> Run:
+        """Complete the last run if it was interrupted, then make a new one for the new rows."""
         if interrupted := self.runs.unfinished():
-            completed.append(self.complete(interrupted))
-        if fresh := self.stage(bronze, camera_versions, as_of, before):
-            completed.append(self.complete(fresh))
-        return completed
-
-    def not_loaded(self, bronze: DataFrame) -> DataFrame:
-        """The rows that arrived after those of the last run."""
-        if last := self.runs.latest():
-            loaded_through = datetime.fromisoformat(last.claim["through"])
-            return bronze.where(F.col("ingested_at") > moment(loaded_through))
-        return bronze
+            self.complete(interrupted)
+        return self.complete(self.stage(source, camera_versions, as_of, before))
 
     def stage(
         self,
-        bronze: DataFrame,
+        source: str,
         camera_versions: DataFrame,
         as_of: datetime,
         before: datetime | None = None,
-    ) -> Run | None:
-        """Work out what the bronze rows not yet loaded change, and start a run if there are any."""
-        self.runs.require_finished()
-        bronze = self.not_loaded(bronze)
-        if before is not None:
-            bronze = bronze.where(F.col("ingested_at") < moment(before))
-        (through,) = bronze.agg(F.max("ingested_at")).first()
-        if through is None:
-            return None
+    ) -> Run:
+        """Start a run by working out what the rows in `source` that are not yet loaded change."""
+        bronze = claim_rows(DETECTIONS, source, self.files, self.runs.next_id(), before)
         fresh = silver_detections(bronze, camera_versions, as_of, self._rules)
         if self.silver.is_new():
             self.changes.overwrite(fresh.withColumn("superseded", F.lit(False)))
@@ -119,7 +104,7 @@ class Warehouse:
             with materialized(fresh, "fresh-silver") as fixed:
                 stored = self.silver.read(self.silver.partitions_of(fixed))
                 self.changes.overwrite(silver_changes(stored, fixed))
-        return self.runs.start({"through": through.isoformat()})
+        return self.runs.start({"as_of": as_of.isoformat()})
 
     def complete(self, run: Run) -> Run:
         """Apply the staged changes to silver and the marts."""
@@ -131,7 +116,8 @@ class Warehouse:
             lambda: materialize(hours, "touched-hours"),
         )
         days = frozenset(day for (day,) in touched.select(F.to_date("ts")).distinct().collect())
-        self._refresh_marts(SegmentHours(touched, days))
+        if days:
+            self._refresh_marts(SegmentHours(touched, days))
         return self.runs.finish(run)
 
     def contents(self) -> DataFrame:
@@ -211,8 +197,5 @@ def refresh_warehouse(
 ) -> Warehouse:
     """Load the bronze rows in `source` that the warehouse under `root` does not have yet."""
     warehouse = Warehouse(spark, root)
-    bronze, camera_versions = DETECTIONS.read(spark, source), CAMERA_VERSIONS.read(spark, cameras)
-    if warehouse.runs.latest():
-        bronze = skip_old_files(bronze, warehouse.not_loaded)
-    warehouse.refresh(bronze, camera_versions, as_of, before)
+    warehouse.refresh(source, CAMERA_VERSIONS.read(spark, cameras), as_of, before)
     return warehouse

@@ -33,7 +33,7 @@ def hourly_etl_resume(
     as_of: datetime = REPORT_TIME,
 ) -> DataFrame:
     """The hourly mart after three runs, the second of which is stopped halfway and restarted."""
-    staged = STAGED.load(spark, data_dir)
+    staged = STAGED.path(data_dir)
     root = scratch_folder(spark, "hourly-etl")
     etl = HourlyEtl(spark, root)
     etl.run(staged, first_run, before=first_run)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -38,17 +36,6 @@ class Feed:
         return self.read(spark, self.path(data_dir))
 
 
-def skip_old_files(rows: DataFrame, select_new: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A feed without the files that are older than every file in which `select_new` finds a row.
-
-    Finding those reads just the columns that `select_new` looks at, so an incremental job does not
-    decode the feed's whole history on every run.
-    """
-    written = F.unix_micros("_metadata.file_modification_time")
-    (oldest,) = select_new(rows.withColumn("written", written)).agg(F.min("written")).first()
-    return rows.limit(0) if oldest is None else rows.where(written >= oldest)
-
-
 DETECTIONS = Feed(
     "camera_detections",
     """detection_id bigint, camera_id bigint, segment_id bigint, object_id bigint,

@@ -80,6 +80,13 @@ STAGING = Layout(
     "staging.raw_detections", f"{STAGED.columns}, run_id int", partition_by=("run_id",)
 )
 
+_FILE_PROGRESS = """file string, modified bigint, taken_through timestamp_ntz, is_complete boolean,
+    run_id int"""
+
+STAGED_FILES = Layout("staging.staged_files", _FILE_PROGRESS, partition_by=("run_id",))
+
+BRONZE_FILES = Layout("staging.bronze_files", _FILE_PROGRESS, partition_by=("run_id",))
+
 CONSUMED_LOADS = Layout(
     "staging.consumed_loads",
     "ingested_at timestamp_ntz, records_extracted bigint, run_id int",

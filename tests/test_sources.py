@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrameWriter
 from kerbline.jobs.series import load_csv_series
 from kerbline.operators.detections import WEATHER_COLUMNS
 from kerbline.sources import layouts, scratch
-from kerbline.sources.feeds import DETECTIONS, STAGED, skip_old_files
+from kerbline.sources.feeds import DETECTIONS, STAGED
 from kerbline.sources.files import Folder
+from kerbline.sources.inbox import claim_rows
 from kerbline.sources.jdbc import embedded_database
 from kerbline.sources.series_csv import read_lines, write_series
 from kerbline.sources.streams import END_OF_INPUT, broker_messages, replay
@@ -113,13 +115,26 @@ def test_files_with_and_without_weather_read_as_one_table(spark, tmp_path, short
     assert rows_of(together, "detection_id", "weather_temp") == [(1, None), (2, -2.5)]
 
 
-def test_files_older_than_any_new_row_are_skipped(spark, tmp_path):
-    for numbers in ([1, 2], [3, 9], [4], [10]):
-        land(tmp_path, DETECTIONS, map(detection, numbers))
-    feed = DETECTIONS.read(spark, str(tmp_path))
-    recent = skip_old_files(feed, lambda rows: rows.where("detection_id > 8"))
-    assert rows_of(recent, "detection_id") == [(3,), (4,), (9,), (10,)]
-    assert skip_old_files(feed, lambda rows: rows.where("detection_id > 10")).isEmpty()
+def test_runs_claim_each_row_once_and_never_open_finished_files(spark, tmp_path, root):
+    inbox, ledger = tmp_path / "inbox", layouts.BRONZE_FILES.create(spark, root)
+
+    def claim(run_id: int, before: datetime | None = None) -> list[int]:
+        claimed = claim_rows(DETECTIONS, str(inbox), ledger, run_id, before)
+        return [number for (number,) in rows_of(claimed, "detection_id")]
+
+    for numbers in ([], [10, 20], [30, 90]):
+        land(inbox, DETECTIONS, [detection(number, seconds=number) for number in numbers])
+    assert claim(1) == [10, 20, 30, 90]
+    assert claim(1, before=at(50)) == [10, 20, 30]
+
+    for finished in sorted(inbox.iterdir())[:2]:
+        modified = finished.stat().st_mtime_ns
+        finished.write_text("spoilt on purpose: opening this file would fail")
+        os.utime(finished, ns=(modified, modified))
+    assert claim(2, before=at(50)) == []
+    land(inbox, DETECTIONS, [detection(5, seconds=5)])
+    assert claim(3) == [5, 90]
+    assert claim(4) == []
 
 
 @pytest.mark.parametrize("object_store", [False, True])
