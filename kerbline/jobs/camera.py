@@ -18,7 +18,7 @@ from kerbline.jobs.congestion import (
     store_open_minutes,
 )
 from kerbline.jobs.live import start_quality_log
-from kerbline.operators.detections import flatten_frames
+from kerbline.operators.detections import box_id, flatten_frames
 from kerbline.operators.repeats import first_copies
 from kerbline.sources import layouts
 from kerbline.sources.feeds import FRAMES
@@ -53,7 +53,7 @@ def run_camera_job(
         frames = replay(spark, FRAMES, source, work, close=False, files_per_batch=files_per_batch)
     else:
         frames = follow(spark, FRAMES, source, files_per_batch)
-    detections = flatten_frames(with_lineage(frames))
+    detections = flatten_frames(with_lineage(frames)).withColumn("detection_id", box_id())
 
     def start_checks() -> list[StreamingQuery]:
         return [

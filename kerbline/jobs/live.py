@@ -44,8 +44,8 @@ def start_quality_log(
         entries = log_entries(verdicts, failures_only, arrival)
         log.replace(entries.withColumn("batch_id", F.lit(batch_id)))
 
-    checked_columns = [*BOX_KEY, *arrival, "vehicle_type", "speed", "confidence"]
-    return for_each_batch(without_end_marker(detections).select(checked_columns), check, log, every)
+    needed = sorted({*BOX_KEY, *arrival, "detection_id", "vehicle_type", "speed", "confidence"})
+    return for_each_batch(without_end_marker(detections).select(needed), check, log, every)
 
 
 def start_duplicate_flags(

@@ -55,6 +55,11 @@ def flatten_frames(frames: DataFrame, class_names: Sequence[str] = CLASS_NAMES)
     )
 
 
+def box_id() -> Column:
+    """A detection id for a flattened box: its frame's id, then its position among up to 4,096."""
+    return F.shiftleft("frame_id", 12).bitwiseOR(F.col("box_index"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the event columns of each JSON payload, and `readable`.
 

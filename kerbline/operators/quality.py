@@ -74,10 +74,9 @@ def log_entries(
 ) -> DataFrame:
     """The quality log's rows for some verdicts. A failure rate needs the passes as well."""
     logged = verdicts.where(~F.col("passed")) if failures_only else verdicts
-    has_id = "detection_id" in verdicts.columns
     return logged.select(
         F.xxhash64(*arrival).alias("log_id"),
-        (F.col("detection_id") if has_id else F.lit(None).cast("bigint")).alias("detection_id"),
+        "detection_id",
         F.lit(JOB_NAME).alias("job_name"),
         F.lit(CHECK_NAME).alias("check_name"),
         F.col("ingested_at").alias("logged_at"),

@@ -14,7 +14,7 @@ RAW_DETECTIONS = Layout(
     """frame_id bigint, box_index int, camera_id bigint, segment_id bigint, object_id bigint,
     ts timestamp_ntz, ingested_at timestamp_ntz, vehicle_type string, speed double,
     confidence double, frame_path string, source_file string, source_row bigint,
-    filed_at timestamp_ntz""",
+    detection_id bigint, filed_at timestamp_ntz""",
     time_column="filed_at",
     partition_by=(MONTH, DAY),
 )

@@ -63,7 +63,7 @@ def test_a_scheduled_job_without_new_input_writes_no_mart(run, root, line, table
     assert files_in(f"{root}/{table}") == written != set()
 
 
-def test_the_live_job_feeds_the_monitor_and_can_be_backfilled(spark, run, root, capsys):
+def test_the_live_job_feeds_the_monitor_the_backfill_and_the_warehouse(spark, run, root, capsys):
     run("camera-stream @tracker_frames ROOT --recorded --log-passes")
     run("quality-metrics ROOT/monitoring/data_quality_log ROOT --as-of 2026-03-04T18:00")
     figures = json.loads(Path(capsys.readouterr().out.strip()).read_text())
@@ -79,6 +79,11 @@ def test_the_live_job_feeds_the_monitor_and_can_be_backfilled(spark, run, root,
     run("backfill ROOT 2026-01-01")
     assert boxes_in_mart() > before
 
+    for _ in range(2):
+        run("warehouse ROOT/bronze/raw_detections @camera_versions ROOT")
+    silver = layouts.SILVER_DETECTIONS.at(spark, root).read()
+    assert silver.count() == silver.select("detection_id").distinct().count() > boxes.count() / 2
+
 
 def test_silver_feeds_the_safety_marts_and_expires_by_load_time(spark, run, root):
     silver = layouts.SILVER_DETECTIONS.at(spark, root)

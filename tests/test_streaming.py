@@ -201,7 +201,7 @@ def test_the_camera_job_stores_open_minutes_and_corrects_them_later(spark, root,
         assert mart.count() == mart.select("segment_id", "ts").distinct().count()
     assert_matches_sql(mart.select(*CONGESTION_COLUMNS), live_sql.CONGESTION_FROM_FRAMES, awkward)
     bronze = layouts.RAW_DETECTIONS.at(spark, root).read()
-    boxes = bronze.drop("source_file", "source_row", "filed_at")
+    boxes = bronze.drop("source_file", "source_row", "detection_id", "filed_at")
     assert_matches_sql(boxes, ingest_sql.FLATTENED_FRAMES, awkward)
 
 
