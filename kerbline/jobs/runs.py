@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect_left
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from kerbline.sources.files import Folder
 
-_LATEST = "latest.json"
+_RUN_IDS = range(1, 2**24)
 
 
 @dataclass(frozen=True)
 class Run:
-    """A numbered run and the input that it has claimed."""
+    """A numbered run and what it noted when it claimed its input."""
 
     run_id: int
     claim: dict[str, Any]
@@ -25,14 +26,19 @@ class RunLog:
     """A run is recorded when it has claimed its input, and again when all its output is stored.
 
     A job that finds its latest run unfinished repeats that run, with the same input, before it
-    claims anything new.
+    claims anything new. Records are only ever added, so no stop can damage one.
     """
 
     def __init__(self, spark: SparkSession, root: str, job: str):
         self._folder = Folder(spark, f"{root}/_runs/{job}")
 
     def latest(self) -> Run | None:
-        return Run(**self._folder.read_json(_LATEST)) if self._folder.has(_LATEST) else None
+        # Runs are numbered without gaps, so a few probes replace listing years of them.
+        run_id = bisect_left(_RUN_IDS, True, key=lambda n: not self._folder.has(_started(n)))
+        if not run_id:
+            return None
+        claim = self._folder.read_json(_started(run_id))
+        return Run(run_id, claim, finished=self._folder.has(_finished(run_id)))
 
     def unfinished(self) -> Run | None:
         latest = self.latest()
@@ -45,11 +51,18 @@ class RunLog:
         return latest.run_id + 1 if latest else 1
 
     def start(self, claim: dict[str, Any]) -> Run:
-        return self._record(Run(self.next_id(), claim))
+        run = Run(self.next_id(), claim)
+        self._folder.write_json(_started(run.run_id), claim)
+        return run
 
     def finish(self, run: Run) -> Run:
-        return self._record(Run(run.run_id, run.claim, finished=True))
+        self._folder.write_json(_finished(run.run_id), run.claim)
+        return replace(run, finished=True)
 
-    def _record(self, run: Run) -> Run:
-        self._folder.write_json(_LATEST, vars(run))
-        return run
+
+def _started(run_id: int) -> str:
+    return f"{run_id:08d}-started.json"
+
+
+def _finished(run_id: int) -> str:
+    return f"{run_id:08d}-finished.json"

@@ -64,14 +64,18 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Write a small document. It appears under its name only when it is complete."""
+        # On a mounted file system, a rename is atomic only without a checksum file beside it.
+        file_system = self._fs.getRawFileSystem() if self.is_mounted() else self._fs
         draft = self._at(f".{uuid.uuid4().hex}.tmp")
-        stream = self._fs.create(draft)
+        stream = file_system.create(draft)
         try:
             stream.write(bytearray(json.dumps(document).encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._at(name)):
+        if self.has(name) and not self.is_mounted():
             self._rename_over(draft, self._at(name))
+        elif not file_system.rename(draft, self._at(name)):
+            raise OSError(f"could not write {self.path}/{name}")
 
     def _rename_over(self, source, target) -> None:
         hadoop = self.spark._jvm.org.apache.hadoop.fs

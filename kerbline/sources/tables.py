@@ -6,6 +6,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -163,7 +164,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits every finished task of the same attempt, also those of a killed write.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content by rows that are not read from this table."""
@@ -192,7 +195,7 @@ class Table:
         """
         self._apply_journal()
         changed = change(self.read(partitions))
-        if not any(self._folder.any_name(name) for name in partitions):
+        if self.layout.partition_by and not any(map(self.has, partitions)):
             self.replace(changed)
             return
         with self._journal.temporary("change") as entry:

@@ -164,6 +164,16 @@ def test_a_replay_delivers_every_row_in_order_and_then_ends(
     ]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_document_replaces_the_one_before_it(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(Folder, "is_mounted", lambda folder: mounted)
+    folder = Folder(spark, str(tmp_path / "new"))
+    for document in ({"version": "one"}, {"version": "два"}):
+        folder.write_json("state.json", document)
+        assert folder.read_json("state.json") == document
+    assert folder.names() == ["state.json"]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     before = files_in(configured)

@@ -83,6 +83,16 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, root, monkeypat
     assert rows_of(restarted.read(), "id", "note") == [(1, "a"), (2, "new"), (3, "c")]
 
 
+def test_the_finished_tasks_of_a_killed_write_are_not_adopted_by_the_next(spark, root):
+    table = NOTES.create(spark, root)
+    rows = notes(spark, (1, JANUARY, "a"))
+    left_behind = Path(table.path, "_temporary/0/task_202601_0001_m_000000/yyyymm=202601")
+    left_behind.mkdir(parents=True)
+    pq.write_table(rows.toArrow(), left_behind / "part-00000.parquet")
+    table.upsert(rows)
+    assert rows_of(table.read(), "id") == [(1,)]
+
+
 def test_a_failure_while_merging_leaves_the_table_as_it_was(spark, root):
     table = filled(spark, root)
     before = files_in(table.path)
