@@ -8,7 +8,7 @@ registry's side first. The lookup is then a stateless join, which streams can us
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,13 @@ from kerbline.functions.time import epoch_micros, moment
 from kerbline.operators.keys import first_per_key, look_up
 from kerbline.sources.scratch import materialize
 
-# A fact is compared with about this many pieces of its key's timeline, however long that is.
-PIECES_PER_CELL = 16
+# A key with more versions than this gets a grid with one cell of time for every so many. A fact is
+# compared only with the versions of its cell.
+VERSIONS_PER_CELL = 8
+
+# A key with more versions than this has its timeline built in stretches, by different tasks.
+VERSIONS_PER_STRETCH = 20_000
+_MOST_STRETCHES = 256
 
 _GRID = ("grid_origin", "grid_width", "grid_cells")
 
@@ -40,8 +45,7 @@ def with_version(
     The timeline is stored first, so that it is broadcast only if its measured size allows.
     """
     held = F.struct(*(F.col(source).alias(name) for name, source in attributes.items()))
-    timeline = _with_grid(disjoint_timeline(versions.withColumn("held", held), key), key)
-    pieces = materialize(timeline, "timeline")
+    pieces = materialize(_timeline(versions.withColumn("held", held), key), "timeline")
     grids = pieces.where(F.col("start") == F.col("grid_origin")).select(
         F.col(key).alias("grid_key"), *_GRID
     )
@@ -69,29 +73,69 @@ def with_version(
     )
 
 
-def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
-    """Cut each key's intervals into pieces that do not overlap: key, start, end and `held`.
+def _timeline(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's pieces of time (`start` to `end`, in microseconds), with `held` and its grid."""
+    intervals = versions.where(F.col("valid_from") < F.col("valid_to")).select(
+        key,
+        epoch_micros("valid_from").alias("start"),
+        epoch_micros("valid_to").alias("end"),
+        F.struct("valid_from", "version_id", "held").alias("version"),
+    )
+    grids = _grids(intervals, key)
+    if versions.count() > VERSIONS_PER_STRETCH:
+        stretches = _in_stretches(intervals.join(grids, key, "left"), key)
+        pieces = _without_overlaps(stretches, [key, "stretch"]).drop("stretch")
+    else:
+        pieces = _without_overlaps(intervals, [key])
+    return pieces.join(grids, key, "left")
+
+
+def _grids(intervals: DataFrame, key: str) -> DataFrame:
+    """For each key with many versions, equal cells from its first `start` to its last."""
+    cells = F.ceil(F.count("*") / VERSIONS_PER_CELL)
+    width = _quotient(F.max("start") - F.min("start"), cells) + 1
+    grid = (value.alias(name) for name, value in zip(_GRID, [F.min("start"), width, cells]))
+    return intervals.groupBy(key).agg(*grid).where(F.col("grid_cells") > 1)
+
+
+def _in_stretches(intervals: DataFrame, key: str) -> DataFrame:
+    """Clip intervals to runs of grid cells. Of those that span a whole run, the best is enough."""
+    origin, width, cells = map(F.col, _GRID)
+    fewest = F.lit(VERSIONS_PER_STRETCH // VERSIONS_PER_CELL)
+    length = F.greatest(fewest, F.ceil(cells / _MOST_STRETCHES))
+    first, last = (_quotient(_cell(time), length) for time in (F.col("start"), F.col("end") - 1))
+    stretch = F.col("stretch")
+    clipped = intervals.withColumn("stretch", F.explode(F.sequence(first, last))).select(
+        key,
+        "stretch",
+        "version",
+        F.when(stretch == first, F.col("start"))
+        .otherwise(origin + stretch * length * width)
+        .alias("start"),
+        F.when(stretch == last, F.col("end"))
+        .otherwise(origin + (stretch + 1) * length * width)
+        .alias("end"),
+    )
+    return first_per_key(clipped, [key, "stretch", "start", "end"], [F.desc("version")])
+
+
+def _without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut intervals at each other's ends, and give each piece what its best version held.
 
-    Times are in microseconds. The stretches between a key's distinct interval ends are numbered as
-    slots, so a version covers a range of slots. Rather than pair it with each, it is entered in
-    the aligned blocks of 1, 2, 4, ... slots at both ends of its range, as in a segment tree. A slot
-    then takes the best version in the blocks that contain it. That is n log n rows for n versions,
-    and a single shuffle.
+    The gaps between the distinct ends are numbered as slots, so a version covers a range of slots.
+    Rather than pair it with each, it is entered in the aligned blocks of 1, 2, 4, ... slots at both
+    ends of its range, as in a segment tree. A slot then takes the best version in the blocks that
+    contain it. That is n log n rows for n versions, and a single shuffle.
     """
-    in_time = Window.partitionBy(key).orderBy("start")
-    of_version = Window.partitionBy(key, "version.version_id")
+    in_time = Window.partitionBy(*keys).orderBy("start")
+    of_version = Window.partitionBy(*keys, "version.version_id")
     ends = (
-        versions.where(F.col("valid_from") < F.col("valid_to"))
-        .select(
-            key,
-            F.struct("valid_from", "version_id", "held").alias("version"),
-            F.explode(F.array(epoch_micros("valid_from"), epoch_micros("valid_to"))).alias("start"),
-        )
+        intervals.select(*keys, "version", F.explode(F.array("start", "end")).alias("start"))
         .withColumn("slot", F.dense_rank().over(in_time) - 1)
         .withColumn("end", F.lead("start").over(in_time))
         .withColumns(
             {
-                "slots": F.max("slot").over(Window.partitionBy(key)),
+                "slots": F.max("slot").over(Window.partitionBy(*keys)),
                 "low": F.min("slot").over(of_version),
                 "high": F.max("slot").over(of_version),
             }
@@ -113,11 +157,11 @@ def disjoint_timeline(versions: DataFrame, key: str) -> DataFrame:
     top_level = F.length(F.bin("slots")) - 1
     return (
         ends.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
-        .select(key, "start", "end", "level", F.inline(F.array(entry, question)))
+        .select(*keys, "start", "end", "level", F.inline(F.array(entry, question)))
         .where(F.col("asks") | F.col("entered").isNotNull())
-        .withColumn("best", F.max("entered").over(Window.partitionBy(key, "level", "block")))
+        .withColumn("best", F.max("entered").over(Window.partitionBy(*keys, "level", "block")))
         .where(F.col("asks") & F.col("best").isNotNull())
-        .groupBy(key, "start", "end")
+        .groupBy(*keys, "start", "end")
         .agg(F.max("best")["held"].alias("held"))
     )
 
@@ -126,19 +170,11 @@ def _block(slot: Column) -> Column:
     return F.call_function("shiftright", slot, F.col("level"))
 
 
-def _with_grid(pieces: DataFrame, key: str) -> DataFrame:
-    """Add the grid that divides a long timeline into cells of equal width. Short ones have none."""
-    by_key = Window.partitionBy(key)
-    origin = F.min("start").over(by_key)
-    cells = F.ceil(F.count("*").over(by_key) / PIECES_PER_CELL)
-    width = F.call_function("div", F.max("start").over(by_key) - origin, cells) + 1
-    return pieces.withColumns(dict(zip(_GRID, [F.when(cells > 1, origin), width, cells])))
-
-
 def _cell(time: Column) -> Column:
     """The grid cell of a time. The outer cells have no outer limit, and no grid means cell 0."""
     origin, width, cells = map(F.col, _GRID)
-    return F.coalesce(
-        F.when(time > origin, F.least(F.call_function("div", time - origin, width), cells - 1)),
-        F.lit(0),
-    )
+    return F.when(time > origin, F.least(_quotient(time - origin, width), cells - 1)).otherwise(0)
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

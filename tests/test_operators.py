@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.rules import Rules
 from kerbline.functions.time import HOUR
-from kerbline.operators import congestion, loads, marts, quality, registry, repeats, statistics
+from kerbline.operators import (
+    congestion,
+    loads,
+    marts,
+    quality,
+    registry,
+    repeats,
+    statistics,
+    timeline,
+)
 from kerbline.operators.ordered import has_hot_key, with_neighbours, with_running_totals
 from kerbline.operators.quantiles import exact_quantiles, value_counts
-from kerbline.operators.timeline import with_version
 from kerbline.plans import live_sql, registry_sql
 from kerbline.sources.feeds import CAMERA_VERSIONS, CHECK_RESULTS, DETECTIONS, FACTS, STAGED
 from tests.support import NAN, assert_matches_sql, assert_same_rows, at, detection, frame, rows_of
@@ -104,7 +112,9 @@ def test_partial_rows_merge_by_weight_and_merging_again_changes_nothing(spark):
 
 
 @pytest.mark.parametrize("longest", [5, 100, 2000])
-def test_version_lookup_equals_a_search_of_all_versions(spark, longest):
+@pytest.mark.parametrize("stretch", [timeline.VERSIONS_PER_STRETCH, 24])
+def test_version_lookup_equals_a_search_of_all_versions(spark, monkeypatch, longest, stretch):
+    monkeypatch.setattr(timeline, "VERSIONS_PER_STRETCH", stretch)
     draw = Random(longest)
     versions = [
         {
@@ -128,7 +138,7 @@ def test_version_lookup_equals_a_search_of_all_versions(spark, longest):
         ]
         return max(covering)[1] if covering else None
 
-    found = with_version(
+    found = timeline.with_version(
         frame(spark, DETECTIONS, facts),
         frame(spark, CAMERA_VERSIONS, versions),
         "camera_id",
