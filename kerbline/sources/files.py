@@ -63,13 +63,16 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, document: Any) -> None:
-        """Write a small document. It appears under its name only when it is complete."""
+        self.write_bytes(name, json.dumps(document).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file. It appears under its name only when it is complete."""
         # On a mounted file system, a rename is atomic only without a checksum file beside it.
         file_system = self._fs.getRawFileSystem() if self.is_mounted() else self._fs
         draft = self._at(f".{uuid.uuid4().hex}.tmp")
         stream = file_system.create(draft)
         try:
-            stream.write(bytearray(json.dumps(document).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) and not self.is_mounted():
