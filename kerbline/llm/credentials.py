@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.documents import KEY_TYPE, document_key, keyed, text, unpacked
+from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text, unpacked
 from kerbline.llm.steps import stored
 from kerbline.llm.tasks import Columns, map_blocks
 
@@ -186,5 +186,5 @@ def with_secrets(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(finding)).alias("secrets"))
     )
-    rows = keyed(docs).join(stored(found, "secrets"), "key", "left")
+    rows = joined_to(docs, stored(found, "secrets"))
     return unpacked(rows, {"secrets": F.coalesce("secrets", F.array())})

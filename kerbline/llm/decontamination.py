@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import mix, offsets_of, ranges, window_hashes
-from kerbline.llm.documents import KEY_TYPE, document_key, keyed, text, unpacked
+from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text, unpacked
 from kerbline.llm.steps import stored, workspace
 from kerbline.llm.tasks import Columns, map_blocks
 from kerbline.llm.templates import NAME, NUMBER, TYPE_BITS, Template, template_of
@@ -57,7 +57,8 @@ def benchmark_matches(
     """
     with workspace(docs.sparkSession, "decontamination") as store:
         items = store(_item_windows(benchmark, matching).distinct())
-        hits = store(_document_windows(docs, items)).alias("doc").join(items.alias("item"), "window")
+        windows = store(_document_windows(docs, items))
+        hits = windows.alias("doc").join(items.alias("item").hint("shuffle_hash"), "window")
         return stored(_covered_items(_alignments(hits), matching), "benchmark-matches")
 
 
@@ -83,15 +84,14 @@ def flag_contaminated(
         "coverage": F.coalesce("coverage", F.lit(0.0)),
         "reparameterised": F.coalesce("changed_slots", F.lit(0)) > 0,
     }
-    return unpacked(keyed(docs).join(found, "key", "left"), results)
+    return unpacked(joined_to(docs, found), results)
 
 
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that hold no item of the benchmark, unchanged."""
-    matches = benchmark_matches(docs, benchmark, matching)
-    return keyed(docs).join(matches, "key", "left_anti").select("row.*")
+    return joined_to(docs, benchmark_matches(docs, benchmark, matching), "left_anti").select("row.*")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:

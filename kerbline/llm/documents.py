@@ -25,6 +25,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def joined_to(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """The keyed documents joined with findings by `key`.
+
+    Findings grow with the corpus, so they are never broadcast, and the plan is one for all sizes.
+    """
+    return keyed(docs).join(findings.hint("merge"), "key", how)
+
+
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns inside `row`, and the results. A result replaces a column of its name."""
     names = rows.schema["row"].dataType.names

@@ -27,14 +27,33 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     Rows equal in id and text are one document and get the same result. The new columns replace any
     of the same name.
     """
+    rows = _without_lines(docs, _repeated_lines(docs, min_lines, min_chars))
+    return unpacked(rows, {name: F.col(name) for name in ("text", "n_lines", "removed_lines")})
+
+
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+    """The same as a filter: no columns are added, and a document that loses every line goes.
+
+    A column `n_chars` is brought up to date where the text changes.
+    """
+    is_changed = F.size("removed_lines") > 0
+    rows = _without_lines(docs, _repeated_lines(docs, min_lines, min_chars))
+    results = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        results["n_chars"] = F.when(is_changed, length).otherwise(F.col("row.n_chars"))
+    return unpacked(rows.where(~is_changed | F.col("text").rlike(f"[^\n{_BLANKS}]")), results)
+
+
+def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The numbers of the `removed` lines for each document `key` that has any."""
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
     with workspace(docs.sparkSession, "line-dedup") as store:
         lines = store(docs.select(document_key(), _hashed_lines().alias("lines")))
         positions = _recurring(_fingerprints(lines, min_lines, min_chars), store)
         runs = store(_extended(lines.join(positions, "key"), min_lines, min_chars))
-        removals = stored(_lines_of_later_runs(runs, store), "repeated-lines")
-    return _without_lines(docs, removals)
+        return stored(_lines_of_later_runs(runs, store), "repeated-lines")
 
 
 def _hashed_lines() -> Column:
@@ -140,9 +159,9 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    results = {
-        "text": F.when(F.col("removed").isNull(), original).otherwise(shortened),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
-        "removed_lines": F.coalesce("removed", F.array()),
-    }
-    return unpacked(rows, results)
+    return rows.select(
+        "row",
+        F.when(F.col("removed").isNull(), original).otherwise(shortened).alias("text"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce("removed", F.array()).alias("removed_lines"),
+    )

@@ -97,7 +97,7 @@ def pack_documents(
     shard = F.pmod(F.xxhash64("serial"), F.lit(shards)).alias("shard")
     columns = "serial bigint, sequence_id bigint, offset bigint"
     places = map_groups(pieces.select(shard, "length", *ties), "shard", pack, columns)
-    return pieces.join(places, "serial").drop("serial")
+    return pieces.join(places.hint("merge"), "serial").drop("serial")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:

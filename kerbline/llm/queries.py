@@ -14,9 +14,12 @@ from kerbline.llm.documents import in_fold
 from kerbline.llm.host_rules import judge_by_host
 from kerbline.llm.language import fit_language_identifier
 from kerbline.llm.line_dedup import remove_repeated_lines
+from kerbline.llm.near_duplicates import near_duplicate_groups
 from kerbline.llm.packing import pack_documents
 from kerbline.llm.quality_classifier import fit_quality_classifier
+from kerbline.llm.substring_dedup import remove_repeated_substrings
 from kerbline.llm.tokens import word_vocabulary
+from kerbline.llm.toxicity import fit_toxicity_classifier
 
 DECISION_SCORE = 0.7
 
@@ -25,6 +28,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that recur, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of lines that came earlier, and how many went."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
@@ -60,6 +75,12 @@ def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of documents that share three quarters of their 5-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     docs = read_table(spark, folder, "documents")
@@ -88,6 +109,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned toxicity score. A third of the labels is held out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    classifier = fit_toxicity_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _decisions(classifier.score(docs), held_out)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of the strong ones."""
 

@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join key even where that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every stored step grows with the corpus, and its size on disk says little of that in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 
@@ -36,12 +38,15 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
         rows.write.mode("append").parquet(folder.path)
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder.path)
