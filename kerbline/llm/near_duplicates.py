@@ -18,7 +18,7 @@ from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text
 from kerbline.llm.linking import similar_components
 from kerbline.llm.part_enum import PartEnum
 from kerbline.llm.steps import Store, stored, workspace
-from kerbline.llm.tally import Postings, Tally
+from kerbline.llm.tally import RowsAndHashes, Tally
 from kerbline.llm.tasks import Columns, map_blocks
 from kerbline.llm.texts import Texts
 from kerbline.operators.keys import first_per_key
@@ -45,14 +45,13 @@ def near_duplicate_groups(
     A null text or one without words links with nothing. Repeated rows are copies of each other. A
     null id counts as the lowest. Other columns are ignored.
     """
-    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text())).alias("owner")
-    texts = docs.select(owner, document_key(), text())
+    texts = docs.select(document_key(), text())
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     signer = _Signer(shingle_words, scheme, Tally(total_bytes // _BYTES_PER_SIGNATURE))
     with workspace(docs.sparkSession, "near-duplicates") as store:
         with workspace(docs.sparkSession, "signature-counts") as keep:
-            recurring = signer.tally.recurring(texts.drop("key"), signer.all_signatures, keep)
-            counted = texts.join(recurring, "owner", "left")
+            recurring = keep(signer.tally.recurring(texts, signer.all_signatures))
+            counted = texts.join(first_per_key(recurring, ["key"], ["key"]), "key", "left")
             signed = store(map_blocks(counted, signer.needed_signatures, _SIGNED))
         groups = store(_groups_of_sets(signed, scheme, store))
         first = F.coalesce("first_key", "key")
@@ -94,8 +93,8 @@ def _groups_of_sets(signed: DataFrame, scheme: PartEnum, store: Store) -> DataFr
     return placed.join(groups, "component").select("digest", "first_key", "group_size")
 
 
-def _listed(values: pa.ListScalar) -> np.ndarray:
-    return values.values.to_numpy() if values.is_valid else _NO_HASHES
+def _unpacked(integers: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(integers.as_py() or b"", np.int64)
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,7 @@ class _Signer:
     scheme: PartEnum
     tally: Tally
 
-    def all_signatures(self, block: pa.RecordBatch) -> Postings:
+    def all_signatures(self, block: pa.RecordBatch) -> RowsAndHashes:
         """Every signature that is not empty."""
         rows, found = [0], [_NO_HASHES.view(np.uint64)]
         for row, features in enumerate(self._sets(block)):
@@ -112,14 +111,13 @@ class _Signer:
                 signatures, is_empty = self.scheme.signatures(features, band)
                 rows.append(row)
                 found.append(signatures[~is_empty])
-        owners = np.repeat(block["owner"].to_numpy()[rows], list(map(len, found)))
-        return owners, np.concatenate(found)
+        return np.repeat(rows, list(map(len, found))), np.concatenate(found)
 
     def needed_signatures(self, block: pa.RecordBatch) -> Columns:
         """Each set's size and digest; and its features, if a signature that it needs recurs."""
         sets, chosen = list(self._sets(block)), []
         for features, hashes, totals in zip(sets, block["hashes"], block["totals"]):
-            needed = self._needed(features, _listed(hashes), _listed(totals))
+            needed = self._needed(features, _unpacked(hashes), _unpacked(totals))
             chosen.append(np.concatenate([_NO_HASHES, *needed]))
         return {
             "key": block["key"],

@@ -1,30 +1,56 @@
 """Counting hashes that are about as many as a corpus's words, and nearly all distinct.
 
-One Spark row per hash would cost several times the corpus in shuffle. They travel as packed arrays
-instead, one row per chunk and bucket, and only those that recur become rows.
+One Spark row per hash would cost several times the corpus in shuffle, so they travel as packed
+arrays. Each chunk of texts sends its distinct hashes, with their counts, to buckets, and the
+buckets answer with the totals of those that recur. A hash that most texts have thus reaches its
+bucket once per chunk, and no task holds much more than a chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import mix, run_offsets
-from kerbline.llm.steps import Store
+from kerbline.llm.arrays import offsets_of, run_offsets
+from kerbline.llm.documents import KEY_TYPE
 from kerbline.llm.tasks import Columns, blocks_of, map_batches, map_groups
 
-# The owners of some hashes, and those hashes.
-Postings = tuple[np.ndarray, np.ndarray]
+# Hashes, and for each the row of its block that it belongs to.
+RowsAndHashes = tuple[np.ndarray, np.ndarray]
 
-_PACKED = "route bigint, bucket bigint, codes binary, owners binary, counts binary"
-_PACKED_TYPES = {"codes": np.uint32, "owners": np.int64, "counts": np.uint32}
-_COUNTED = "owner bigint, hashes array<bigint>, totals array<bigint>, awaited array<boolean>"
+_MESSAGE = (
+    "route bigint, chunk bigint, codes binary, buckets binary, rows binary, counts binary, "
+    f"keys array<{KEY_TYPE}>"
+)
+_RECURRING = f"key {KEY_TYPE}, hashes binary, totals binary"
+
+_MAX_COUNT = 2**32 - 1
+
+
+class _Postings(NamedTuple):
+    """Shortened hashes in two halves, with a row of their chunk and a count, as 32-bit numbers."""
+
+    codes: np.ndarray
+    buckets: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def unpack(cls, messages: pa.Table) -> _Postings:
+        joined = (b"".join(messages[name].to_pylist()) for name in cls._fields)
+        return cls(*(np.frombuffer(each, np.uint32) for each in joined))
+
+    def pack(self, chosen: np.ndarray, offsets: np.ndarray) -> Columns:
+        fields = self._asdict().items()
+        return {name: _as_binary(each[chosen].astype(np.uint32), offsets) for name, each in fields}
 
 
 @dataclass(frozen=True)
@@ -35,95 +61,90 @@ class Tally:
     chunk: int = 1 << 20
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
-        """Hashes as they are counted: a bucket and 32 bits. One in 4,000 meets another by chance."""
+        """Hashes as they are counted: a bucket and 32 bits. One in 4,000 equals another by chance."""
         buckets = self.expected // self.chunk + 1
         return (((hashes >> 32) * buckets >> 32) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
     def recurring(
-        self, texts: DataFrame, postings: Callable[[pa.RecordBatch], Postings], store: Store
+        self, texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], RowsAndHashes]
     ) -> DataFrame:
-        """Per `owner`, its shortened `hashes` that occur more than once, and their `totals`.
+        """Per `key` of some texts, its shortened `hashes` that occur twice or more, and `totals`.
 
-        A chunk sends a hash to its bucket once, with a count. Its further owners go round the
-        buckets and get the total by a join, so a hash that most texts have overloads no task.
+        Both are packed 64-bit integers. A key that several rows have is returned for each.
         """
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            waiting: list[Postings] = []
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            numbers, waiting = count(TaskContext.get().partitionId() << 32), []
             for block in (block for batch in batches for block in blocks_of(batch)):
-                waiting.append(postings(block))
-                if sum(len(hashes) for _, hashes in waiting) >= self.chunk:
-                    yield self._packed(*map(np.concatenate, zip(*waiting)))
+                waiting.append((block["key"], *hashes_of(block)))
+                if sum(len(keys) + len(hashes) for keys, _, hashes in waiting) >= self.chunk:
+                    yield self._questions(next(numbers), *zip(*waiting))
                     waiting = []
             if waiting:
-                yield self._packed(*map(np.concatenate, zip(*waiting)))
-
-        counted = store(map_groups(map_batches(texts, pack, _PACKED), "route", _count, _COUNTED))
-        awaited = store(
-            counted.where(F.array_contains("awaited", True))
-            .select(F.inline(F.arrays_zip("hashes", "totals", "awaited")))
-            .where("awaited")
-        )
-        went_round = F.col("totals")[0] == 0
-        joined = (
-            counted.where(went_round)
-            .select("owner", F.explode("hashes").alias("hashes"))
-            .join(awaited, "hashes")
-            .select("owner", F.array("hashes"), F.array("totals"))
-        )
-        lists = F.collect_list(F.struct("hashes", "totals"))
-        return (
-            counted.where(~went_round)
-            .drop("awaited")
-            .union(joined)
-            .repartition("owner")
-            .groupBy("owner")
-            .agg(*(F.flatten(lists[name]).alias(name) for name in ("hashes", "totals")))
-        )
-
-    def _packed(self, owners: np.ndarray, hashes: np.ndarray) -> Columns:
-        hashes = self.shorten(hashes)
-        numbers, _ = pd.factorize(hashes)
+                yield self._questions(next(numbers), *zip(*waiting))
+
+        # Sorted, so that a task which is run again cuts the same chunks.
+        questions = map_batches(texts.sortWithinPartitions("key"), ask, _MESSAGE)
+        answers = map_groups(questions, "route", _answers, _MESSAGE)
+        return map_groups(answers, "chunk", _by_key, _RECURRING)
+
+    def _questions(
+        self,
+        chunk: int,
+        keys: Sequence[pa.Array],
+        rows: Sequence[np.ndarray],
+        hashes: Sequence[np.ndarray],
+    ) -> Columns:
+        """A message from the chunk to itself, with its keys and repeats, then one per bucket."""
+        shortened = self.shorten(np.concatenate(hashes))
+        numbers, _ = pd.factorize(shortened)
         is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        in_chunk = np.concatenate(list(map(np.add, rows, offsets_of(list(map(len, keys))))))
         counts = np.bincount(numbers)[numbers] * is_first
-        # Owners stay in order within a row, which makes them compress well.
-        placed = np.sort((hashes >> 32 << 1 | is_first) << 32 | np.arange(len(hashes)))
-        order, rows = placed & 0xFFFFFFFF, run_offsets(placed >> 32)
-        buckets, to_bucket = np.divmod(placed[rows[:-1]] >> 32, 2)
-        detour = ~int(mix(hashes ^ owners).sum() >> 1)
-        arrays = {"codes": hashes, "owners": owners, "counts": counts}
+        # Rows stay in order within a message, which makes them compress well.
+        placed = np.sort(((shortened >> 32) + 1) * is_first << 32 | np.arange(len(shortened)))
+        repeats = np.count_nonzero(~is_first)
+        offsets = np.append(0, repeats + run_offsets(placed[repeats:] >> 32))
+        buckets, all_keys = (placed[offsets[1:-1]] >> 32) - 1, pa.concat_arrays(keys)
+        postings = _Postings(shortened, shortened >> 32, in_chunk, counts)
         return {
-            "route": np.where(to_bucket, buckets, detour),
-            "bucket": buckets,
-            **{
-                name: _as_binary(arrays[name][order].astype(dtype), rows)
-                for name, dtype in _PACKED_TYPES.items()
-            },
+            "route": np.append(~chunk, buckets),
+            "chunk": np.full(len(buckets) + 1, chunk),
+            "keys": pa.ListArray.from_arrays([0, *[len(all_keys)] * (len(buckets) + 1)], all_keys),
+            **postings.pack(placed & 0xFFFFFFFF, offsets),
         }
 
 
-def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype("i4")), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _count(rows: pa.Table) -> Columns:
-    """A route's recurring hashes by owner. The total is 0 on the way round the buckets."""
-    codes, owners, counts = (
-        np.frombuffer(b"".join(rows[name].to_pylist()), dtype)
-        for name, dtype in _PACKED_TYPES.items()
-    )
-    sizes = [len(each.as_buffer()) // codes.itemsize for each in rows["codes"]]
-    hashes = np.repeat(rows["bucket"].to_numpy() << 32, sizes) | codes
+def _answers(messages: pa.Table) -> Columns:
+    """A bucket's messages, cut down to the hashes that recur, with totals for counts."""
+    if messages["route"][0].as_py() < 0:
+        return dict(zip(messages.column_names, messages.columns))
+    postings = _Postings.unpack(messages)
+    numbers, _ = pd.factorize(postings.codes)
+    totals = np.minimum(np.bincount(numbers, postings.counts), _MAX_COUNT)[numbers]
+    recurring = np.flatnonzero(totals > 1)
+    sizes = [len(codes.as_buffer()) // postings.codes.itemsize for codes in messages["codes"]]
+    offsets = np.searchsorted(recurring, offsets_of(sizes))
+    answered = messages.select(["route", "chunk", "keys"]).filter(np.diff(offsets) > 0)
+    packed = postings._replace(counts=totals).pack(recurring, np.unique(offsets))
+    return {**dict(zip(answered.column_names, answered.columns)), **packed}
+
+
+def _by_key(messages: pa.Table) -> Columns:
+    """A chunk's answers, handed on to every one of its texts that has the hash."""
+    postings = _Postings.unpack(messages)
+    hashes = postings.buckets.astype(np.int64) << 32 | postings.codes
     numbers, _ = pd.factorize(hashes)
-    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    awaited, several = np.zeros(len(hashes), bool), np.flatnonzero(counts > 1)
-    awaited[several[np.unique(numbers[several], return_index=True)[1]]] = True
-    kept = np.flatnonzero(totals != 1)
-    kept = kept[np.argsort(owners[kept])]
-    offsets = run_offsets(owners[kept])
-    lists = {"hashes": hashes, "totals": totals, "awaited": awaited}
+    totals = np.bincount(numbers, postings.counts).astype(np.int64)[numbers]
+    order = np.argsort(postings.rows)
+    offsets = run_offsets(postings.rows[order])
     return {
-        "owner": owners[kept[offsets[:-1]]],
-        **{name: pa.ListArray.from_arrays(offsets, each[kept]) for name, each in lists.items()},
+        "key": messages["keys"].combine_chunks().flatten().take(postings.rows[order[offsets[:-1]]]),
+        "hashes": _as_binary(hashes[order], offsets),
+        "totals": _as_binary(totals[order], offsets),
     }
+
+
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype("i4")), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -12,6 +12,7 @@ import pytest
 from kerbline.llm import linking
 from kerbline.llm.arrays import mix
 from kerbline.llm.components import connected_components
+from kerbline.llm.documents import document_key
 from kerbline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbline.llm.part_enum import PartEnum
 from kerbline.llm.steps import workspace
@@ -148,14 +149,15 @@ def test_components_of_a_graph_that_needs_many_shards(spark):
 
 
 def test_the_tally_counts_across_chunks_and_buckets(spark):
-    def postings(block):
-        owners = block["doc_id"].to_numpy()
-        return np.tile(owners, 3), mix(np.concatenate([owners + 100, owners % 50, owners * 0 - 1]))
+    def hashes_of(block):
+        ids = block["key"].field("doc_id").to_numpy()
+        rows = np.tile(np.arange(len(ids)), 3)
+        return rows, mix(np.concatenate([ids + 100, ids % 50, np.full(len(ids), -1)]))
 
     tally, docs = Tally(expected=300, chunk=40), documents(spark, [""] * 100).repartition(3)
-    with workspace(spark, "test") as store:
-        rows = tally.recurring(docs, postings, store).collect()
+    rows = tally.recurring(docs.select(document_key(), "text"), hashes_of).collect()
     assert len(rows) == 100
-    for owner, hashes, totals in rows:
-        twice, always = tally.shorten(mix(np.array([owner % 50, -1])))
+    for key, *packed in rows:
+        hashes, totals = (np.frombuffer(each, np.int64) for each in packed)
+        twice, always = tally.shorten(mix(np.array([key.doc_id % 50, -1])))
         assert sorted(zip(totals, hashes)) == [(2, twice), (100, always)]
