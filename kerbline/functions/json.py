@@ -7,7 +7,7 @@ type.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,25 +19,49 @@ _STRICT = {
 }
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
+# A string, or a run of more digits than a double can use. The parser refuses very long numbers.
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(\d{320})\d++'
+
 
 def parse_object(payload: Column | str, keys: Sequence[str]) -> Column:
     """A struct with a variant per top-level key; null unless the text is exactly one JSON object.
 
-    The text is parsed inside an envelope, which trailing content either breaks or lengthens.
+    Nearly every text is settled by one pass. Only if that fails are its keys read one by one, so
+    that a value which no variant can hold, such as an object with a key twice, costs no other.
     """
-    fields = ", ".join(f"`{key}` variant" for key in keys)
+
+    def key_by_key(text: Column) -> Column:
+        values = (_only_object(text, [key])[key].alias(key) for key in keys)
+        return F.when(_only_object(text, []).isNotNull(), F.struct(*values))
+
+    shortened = F.regexp_replace(payload, _STRING_OR_LONG_DIGITS, "$1$2")
+    return F.coalesce(_only_object(payload, keys), _let(shortened, key_by_key))
+
+
+def _only_object(text: Column | str, keys: Sequence[str]) -> Column:
+    """The text is parsed as the first item of a list whose second holds the text's own hash.
+
+    Trailing content breaks the list or displaces that item, and no text can supply it itself.
+    """
+    seal = F.md5(text)
+    fields = ", ".join(["_seal string", *(f"`{key}` variant" for key in keys)])
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), payload, F.lit(',{}],"closed":true}')),
-        f"items array<struct<{fields}>>, closed boolean, malformed string",
+        F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        f"items array<struct<{fields}>>, malformed string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["malformed"].isNull() & (F.size(parsed["items"]) == 2)
-        return F.when(intact, F.get(parsed["items"], 0))
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        intact = parsed["malformed"].isNull() & first.isNotNull() & (second["_seal"] == seal)
+        return F.when(intact, F.struct(*(first[key].alias(key) for key in keys)))
+
+    return _let(envelope, content)
+
 
-    # As the argument of a lambda, the envelope is parsed once however often it is used.
-    return F.transform(F.array(envelope), content)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _typed(field: Column, json_types: Sequence[str], spark_type: str) -> Column:

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds every distinct value of a group in the memory of one task. Here values
-are first counted in bands one unit wide. That locates the bands that hold a wanted rank, and only
-those are sorted.
+Spark's `percentile` holds every distinct value of a group in the memory of one task. Here a large
+group is first counted in bands of values. That locates the bands that hold a wanted rank; these are
+divided in turn until they are small, and only then sorted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.values import any_of
 from kerbline.sources.scratch import materialize
 
+# A task sorts a band of up to this many distinct values. A larger one is divided into `_PARTS`.
+BAND_VALUES = 200_000
+_PARTS = 1024
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often each value occurs in each group: `value` and `count`, stored for repeated use."""
@@ -30,25 +34,44 @@ def exact_quantiles(
     not be null and values must be finite.
     """
     positions = {name: p * (F.col("n") - 1) for name, p in quantiles.items()}
-    banded = counts.withColumn("band", F.rint("value"))
-    group = Window.partitionBy(*keys)
-    rank_in_group = F.sum("count").over(group.orderBy("band")) - F.col("count")
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"n": F.sum("count").over(group), "rank": rank_in_group})
-        .where(any_of(_spans(F.floor(at)) | _spans(F.ceil(at)) for at in positions.values()))
-        .drop("count")
-    )
-    band = Window.partitionBy(*keys, "band").orderBy("value")
-    ranked = banded.join(wanted_bands, [*keys, "band"]).withColumn(
-        "rank", F.col("rank") + F.sum("count").over(band) - F.col("count")
-    )
+    wanted = any_of(_spans(F.floor(at)) | _spans(F.ceil(at)) for at in positions.values())
+    # A band is named by the rank of its first value. At first each group is one band.
+    values = counts.withColumns({"band": F.lit(0), "n": F.lit(None).cast("bigint")})
+    largest = counts.count()
+    while largest > BAND_VALUES:
+        values, largest = _narrowed(values, keys, wanted)
+    ranked = _ranked(values, keys, "value")
     return ranked.groupBy(*keys, "n").agg(
         *(_interpolated(at).alias(name) for name, at in positions.items())
     )
 
 
+def _narrowed(values: DataFrame, keys: Sequence[str], wanted: Column) -> tuple[DataFrame, int]:
+    """The values in the wanted parts of their bands, and the size of the largest such part."""
+    band = [*keys, "band"]
+    # Halved, so that the difference of two doubles cannot overflow.
+    half = F.col("value") / 2
+    ranges = values.groupBy(band).agg(F.min(half).alias("low"), F.max(half).alias("high"))
+    share = F.try_divide(half - F.col("low"), F.col("high") - F.col("low"))
+    divided = values.join(materialize(ranges, "bands"), band)
+    divided = divided.withColumn("part", F.coalesce(F.floor(share * _PARTS), F.lit(0)))
+    parts = divided.groupBy(*band, "n", "part").agg(
+        F.sum("count").alias("count"), F.count("*").alias("size")
+    )
+    chosen = materialize(_ranked(parts, keys, "part").where(wanted).drop("count"), "bands")
+    kept = divided.drop("n").join(chosen, [*band, "part"])
+    kept = kept.select(*keys, "value", "count", F.col("rank").alias("band"), "n")
+    return materialize(kept, "banded-values"), chosen.agg(F.max("size")).first()[0]
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the `rank` at which each row's `count` values begin, and fill in the group's size."""
+    band = Window.partitionBy(*keys, "band")
+    before = F.sum("count").over(band.orderBy(order)) - F.col("count")
+    size = F.coalesce("n", F.sum("count").over(band))
+    return rows.withColumns({"rank": F.col("band") + before, "n": size})
+
+
 def _spans(rank: Column) -> Column:
     return (F.col("rank") <= rank) & (rank < F.col("rank") + F.col("count"))
 

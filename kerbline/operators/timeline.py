@@ -8,6 +8,7 @@ registry's side first. The lookup is then a stateless join, which streams can us
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -18,15 +19,18 @@ from kerbline.functions.time import epoch_micros, moment
 from kerbline.operators.keys import first_per_key, look_up
 from kerbline.sources.scratch import materialize
 
-# A key with more versions than this gets a grid with one cell of time for every so many. A fact is
-# compared only with the versions of its cell.
-VERSIONS_PER_CELL = 8
+# A key's timeline is cut into cells of so many pieces, however they lie in time. A fact is compared
+# only with the pieces of its cell.
+PIECES_PER_CELL = 8
+
+# Cells grow if all keys together would need more cuts than this, so the cuts can be broadcast.
+_MOST_CUTS = 250_000
 
 # A key with more versions than this has its timeline built in stretches, by different tasks.
 VERSIONS_PER_STRETCH = 20_000
 _MOST_STRETCHES = 256
 
-_GRID = ("grid_origin", "grid_width", "grid_cells")
+_FIRST_CELL = -(2**63)
 
 
 def versions_at(versions: DataFrame, key: str, time: datetime) -> DataFrame:
@@ -45,80 +49,97 @@ def with_version(
     The timeline is stored first, so that it is broadcast only if its measured size allows.
     """
     held = F.struct(*(F.col(source).alias(name) for name, source in attributes.items()))
-    pieces = materialize(_timeline(versions.withColumn("held", held), key), "timeline")
-    grids = pieces.where(F.col("start") == F.col("grid_origin")).select(
-        F.col(key).alias("grid_key"), *_GRID
-    )
-    cells = pieces.select(
-        F.col(key).alias("piece_key"),
-        F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))).alias("piece_cell"),
-        F.col("start").alias("piece_start"),
-        F.col("end").alias("piece_end"),
-        "held",
-    )
+    count = versions.count()
+    cell_size = max(PIECES_PER_CELL, math.ceil(2 * count / _MOST_CUTS))
+    most_cuts = 2 * count // cell_size + 2 * _MOST_STRETCHES
+    pieces = _timeline(versions.withColumn("held", held), key, count)
+    cells = materialize(_in_cells(pieces, key, cell_size), "timeline")
+    cuts = _cuts(cells.where(F.col("start") == F.col("cell")), key)
     time = F.col("fact_time")
+    timed = _with_cuts(facts.withColumn("fact_time", epoch_micros("ts")), cuts, key)
+    located = _with_section(timed, time, "section", most_cuts).select(
+        *facts.columns,
+        time,
+        F.coalesce(F.get("cuts", F.col("section") - 1), F.lit(_FIRST_CELL)).alias("fact_cell"),
+    )
     covers = (
-        (F.col(key) == F.col("piece_key"))
-        & (_cell(time) == F.col("piece_cell"))
+        (F.col(key) == F.col(f"piece_{key}"))
+        & (F.col("fact_cell") == F.col("piece_cell"))
         & (F.col("piece_start") <= time)
         & (time < F.col("piece_end"))
     )
-    timed = facts.withColumn("fact_time", epoch_micros("ts"))
-    gridded = look_up(timed, grids, F.col(key) == F.col("grid_key"))
     return (
-        look_up(gridded, cells, covers)
-        .select(*facts.columns, "held")
-        .withColumns({name: F.col("held")[name] for name in attributes})
-        .drop("held")
+        look_up(located, cells.toDF(*(f"piece_{name}" for name in cells.columns)), covers)
+        .select(*facts.columns, "piece_held")
+        .withColumns({name: F.col("piece_held")[name] for name in attributes})
+        .drop("piece_held")
     )
 
 
-def _timeline(versions: DataFrame, key: str) -> DataFrame:
-    """Each key's pieces of time (`start` to `end`, in microseconds), with `held` and its grid."""
+def _timeline(versions: DataFrame, key: str, count: int) -> DataFrame:
+    """Each key's pieces of time (`start` to `end`, in microseconds), with `held` and `stretch`."""
     intervals = versions.where(F.col("valid_from") < F.col("valid_to")).select(
         key,
         epoch_micros("valid_from").alias("start"),
         epoch_micros("valid_to").alias("end"),
         F.struct("valid_from", "version_id", "held").alias("version"),
     )
-    grids = _grids(intervals, key)
-    if versions.count() > VERSIONS_PER_STRETCH:
-        stretches = _in_stretches(intervals.join(grids, key, "left"), key)
-        pieces = _without_overlaps(stretches, [key, "stretch"]).drop("stretch")
-    else:
-        pieces = _without_overlaps(intervals, [key])
-    return pieces.join(grids, key, "left")
-
-
-def _grids(intervals: DataFrame, key: str) -> DataFrame:
-    """For each key with many versions, equal cells from its first `start` to its last."""
-    cells = F.ceil(F.count("*") / VERSIONS_PER_CELL)
-    width = _quotient(F.max("start") - F.min("start"), cells) + 1
-    grid = (value.alias(name) for name, value in zip(_GRID, [F.min("start"), width, cells]))
-    return intervals.groupBy(key).agg(*grid).where(F.col("grid_cells") > 1)
-
-
-def _in_stretches(intervals: DataFrame, key: str) -> DataFrame:
-    """Clip intervals to runs of grid cells. Of those that span a whole run, the best is enough."""
-    origin, width, cells = map(F.col, _GRID)
-    fewest = F.lit(VERSIONS_PER_STRETCH // VERSIONS_PER_CELL)
-    length = F.greatest(fewest, F.ceil(cells / _MOST_STRETCHES))
-    first, last = (_quotient(_cell(time), length) for time in (F.col("start"), F.col("end") - 1))
+    if count <= VERSIONS_PER_STRETCH:
+        return _without_overlaps(intervals, [key]).withColumn("stretch", F.lit(0))
+    length = max(VERSIONS_PER_STRETCH, count // _MOST_STRETCHES)
+    return _without_overlaps(_in_stretches(intervals, key, length), [key, "stretch"])
+
+
+def _in_cells(pieces: DataFrame, key: str, size: int) -> DataFrame:
+    """Add each piece's `cell`, which is named by its start unless it is the key's first."""
+    in_time = Window.partitionBy(key, "stretch").orderBy("start")
+    rank = F.col("rank")
+    starts_cell = (rank % size == 0) & (rank + F.col("stretch") > 0)
+    cell = F.coalesce(F.max(F.when(starts_cell, F.col("start"))).over(in_time), F.lit(_FIRST_CELL))
+    ranked = pieces.withColumn("rank", F.row_number().over(in_time) - 1)
+    return ranked.select(key, "start", "end", "held", cell.alias("cell"))
+
+
+def _in_stretches(intervals: DataFrame, key: str, length: int) -> DataFrame:
+    """Clip intervals at the starts of one version in `length`, which a hash picks.
+
+    Of the intervals that span a whole stretch, the best is enough.
+    """
+    cuts = _cuts(intervals.where(F.xxhash64("version.version_id") % length == 0), key)
+    placed = _with_cuts(intervals, cuts, key)
+    for name, time in {"first": F.col("start"), "last": F.col("end") - 1}.items():
+        placed = _with_section(placed, time, name, 2 * _MOST_STRETCHES)
     stretch = F.col("stretch")
-    clipped = intervals.withColumn("stretch", F.explode(F.sequence(first, last))).select(
+    clipped = placed.withColumn("stretch", F.explode(F.sequence("first", "last"))).select(
         key,
         "stretch",
         "version",
-        F.when(stretch == first, F.col("start"))
-        .otherwise(origin + stretch * length * width)
-        .alias("start"),
-        F.when(stretch == last, F.col("end"))
-        .otherwise(origin + (stretch + 1) * length * width)
-        .alias("end"),
+        F.greatest("start", F.get("cuts", stretch - 1)).alias("start"),
+        F.least("end", F.when(stretch < F.col("last"), F.get("cuts", stretch))).alias("end"),
     )
     return first_per_key(clipped, [key, "stretch", "start", "end"], [F.desc("version")])
 
 
+def _cuts(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct starts of each key's rows, in order."""
+    starts = F.sort_array(F.collect_set("start"))
+    return rows.groupBy(F.col(key).alias("cut_key")).agg(starts.alias("cuts"))
+
+
+def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(cuts), F.col(key) == F.col("cut_key"), "left")
+
+
+def _with_section(rows: DataFrame, time: Column, name: str, most_cuts: int) -> DataFrame:
+    """Add the number of `cuts` at or before `time`, found by bisection."""
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col(name) + 2**power
+        is_reached = F.get("cuts", further - 1) <= time
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    return rows
+
+
 def _without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut intervals at each other's ends, and give each piece what its best version held.
 
@@ -168,13 +189,3 @@ def _without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _block(slot: Column) -> Column:
     return F.call_function("shiftright", slot, F.col("level"))
-
-
-def _cell(time: Column) -> Column:
-    """The grid cell of a time. The outer cells have no outer limit, and no grid means cell 0."""
-    origin, width, cells = map(F.col, _GRID)
-    return F.when(time > origin, F.least(_quotient(time - origin, width), cells - 1)).otherwise(0)
-
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

@@ -20,6 +20,15 @@ from kerbline.streaming.windows import camera_time_delay
 
 _BLOCK = timedelta(minutes=15)
 
+# Over how many state partitions one station's block is spread. A checkpoint depends on it.
+STATION_SALTS = 8
+
+
+def station_salt(salts: int) -> Column:
+    """Which copy of its station's summary a detection meets. Without a station it meets none."""
+    drawn = F.hash("detection_id")
+    return F.when(F.col("station_id").isNull(), drawn).otherwise(F.pmod(drawn, F.lit(salts)))
+
 
 def fill_in_weather(
     detections: DataFrame,
@@ -27,12 +36,14 @@ def fill_in_weather(
     camera_versions: DataFrame,
     rules: Rules = DEFAULT_RULES,
     max_age: timedelta = MAX_READING_AGE,
+    salts: int = STATION_SALTS,
 ) -> DataFrame:
     """Give each timely detection without weather of its own the latest reading of its station.
 
     A join on a time range would pair a detection with every recent reading and keep a station's
     state in one task. Instead the readings are summarised per station and block of time, and each
-    detection meets the one summary of its block, once both feeds have moved past it.
+    detection meets the one summary of its block, once both feeds have moved past it. Summaries are
+    repeated `salts` times, so that as many tasks share the detections of a busy station.
     """
     standing = standing_versions(camera_versions, "camera_id")
     stations = standing.select(F.col("camera_id").alias("registered_id"), "station_id")
@@ -41,15 +52,17 @@ def fill_in_weather(
         wanted.select("detection_id", "ts", "camera_id"),
         materialize(stations, "stations"),
         F.col("camera_id") == F.col("registered_id"),
-    ).select("detection_id", "ts", "station_id")
+    ).select("detection_id", "ts", "station_id", station_salt(salts).alias("salt"))
     block_end = floor_time("ts", _BLOCK) + F.lit(_BLOCK - MICROSECOND)
     waiting = on_event_time(located, block_end, camera_time_delay(rules) + _BLOCK)
 
     def usable(reading: Column) -> Column:
         return reading["ts"].between(F.col("ts") - F.lit(max_age), F.col("ts"))
 
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    summaries = _block_summaries(readings, max_age).withColumn("salt", every_salt)
     return (
-        waiting.join(_block_summaries(readings, max_age), ["station_id", "event_time"], "left")
+        waiting.join(summaries, ["station_id", "salt", "event_time"], "left")
         .withColumn("reading", F.array_max(F.filter("candidates", usable)))
         .select(
             "detection_id",
