@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.forecasting.model import DEFAULT_FOREST, ForestSettings
 from kerbline.forecasting.registry import ModelRegistry
 from kerbline.jobs import forecast, live, maintenance, series
 from kerbline.jobs.camera import backfill_camera_job, run_camera_job
@@ -17,14 +18,14 @@ from kerbline.jobs.history import CAMERAS, SEGMENTS, merge_history
 from kerbline.jobs.hourly_etl import StationWeather, run_hourly_etl
 from kerbline.jobs.messages import run_message_ingest, start_message_ingest
 from kerbline.jobs.safety import refresh_safety_marts
-from kerbline.jobs.vault import load_vault
-from kerbline.jobs.warehouse import load_silver, refresh_warehouse
+from kerbline.jobs.vault import refresh_vault
+from kerbline.jobs.warehouse import Warehouse, load_silver, refresh_warehouse
 from kerbline.plans.lookup import all_queries
 from kerbline.session import build_session
-from kerbline.sources import feeds, streams
+from kerbline.sources import feeds, layouts, streams
 from kerbline.sources.catalog import create_layers
 from kerbline.sources.series_csv import read_lines
-from kerbline.streaming.runtime import finish
+from kerbline.streaming.runtime import accept_loss, finish
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
@@ -46,6 +47,8 @@ _LIVE_QUERIES = {
     "fail-rates": (live.start_fail_rates, feeds.CHECK_RESULTS),
 }
 
+_TABLES = {layout.name: layout for layout in layouts.WAREHOUSE}
+
 
 def wall_clock(text: str) -> datetime:
     """A time like 2026-03-04T18:00. All stored times lack a zone, so one with a zone is refused."""
@@ -66,7 +69,10 @@ _ARGUMENTS = {
     "cameras": {"help": "the camera registry"},
     "segments": {"help": "the road segment registry"},
     "readings": {"help": "the weather readings"},
-    "version": {"help": "the name to register the model under"},
+    "version": {"help": "the name of the model's version"},
+    "requests": {"help": "the what-if requests: a file, or a folder where they land"},
+    "location": {"help": "the folder of the export"},
+    "table": {"choices": sorted(_TABLES), "metavar": "table", "help": "one of %(choices)s"},
     "feed": {"choices": sorted(_LIVE_FEEDS)},
     "output": {"choices": sorted(_LIVE_QUERIES)},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of %(choices)s"},
@@ -83,8 +89,16 @@ _ARGUMENTS = {
     "--weather": {"nargs": 2, "metavar": ("CAMERAS", "READINGS"), "help": "use measured weather"},
     "--days": {"type": int, "default": maintenance.RETENTION.days, "help": "days to keep rows"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--version": {"help": "the model version to use (default: the one in service)"},
+    "--trees": {"type": int, "default": DEFAULT_FOREST.trees, "help": "trees in the forest"},
+    "--max-depth": {"type": int, "default": DEFAULT_FOREST.max_depth, "help": "levels of a tree"},
+    "--max-bins": {"type": int, "default": DEFAULT_FOREST.max_bins, "help": "bins of a feature"},
+    "--seed": {"type": int, "default": DEFAULT_FOREST.seed, "help": "seed of the trees' samples"},
+    "--memory-mb": {"type": int, "default": DEFAULT_FOREST.memory_mb, "help": "per training task"},
 }
 
+_FOREST = ("--trees", "--max-depth", "--max-bins", "--seed", "--memory-mb")
+
 _COMMANDS: dict[Command, tuple[str, ...]] = {}
 
 
@@ -143,6 +157,12 @@ def close_feed(spark: SparkSession, args: Arguments) -> None:
     streams.close_feed(spark, _LIVE_FEEDS[args.feed], args.source)
 
 
+@_command("table", "root")
+def accept_lost_rows(spark: SparkSession, args: Arguments) -> None:
+    """Let a table's stream start again after it has had to leave out rows that came too late."""
+    accept_loss(_TABLES[args.table].at(spark, args.root))
+
+
 @_command("source", "root", "--as-of", "--before", "--weather")
 def hourly_etl(spark: SparkSession, args: Arguments) -> None:
     """Clean, audit and enrich the new staged loads, and update the hourly mart."""
@@ -165,22 +185,23 @@ def warehouse(spark: SparkSession, args: Arguments) -> None:
     refresh_warehouse(spark, args.source, args.cameras, args.root, args.as_of, args.before)
 
 
-@_command("root", "--as-of")
+@_command("cameras", "root", "--as-of")
+def restate(spark: SparkSession, args: Arguments) -> None:
+    """Carry late and backdated changes of the camera registry into silver and the marts."""
+    cameras = feeds.CAMERA_VERSIONS.read(spark, args.cameras)
+    Warehouse(spark, args.root).restate(cameras, args.as_of)
+
+
+@_command("source", "root", "--before")
 def safety_marts(spark: SparkSession, args: Arguments) -> None:
-    """Refresh close following and the recommended measures from the last hour of silver."""
-    refresh_safety_marts(spark, args.root, args.as_of)
+    """Refresh close following and the recommended measures where new detections touch them."""
+    refresh_safety_marts(spark, args.source, args.root, args.before)
 
 
 @_command("source", "cameras", "segments", "root", "--as-of")
 def vault(spark: SparkSession, args: Arguments) -> None:
-    """Load detections and both registries into the hubs, links and satellites."""
-    load_vault(
-        feeds.DETECTIONS.read(spark, args.source),
-        feeds.CAMERA_VERSIONS.read(spark, args.cameras),
-        feeds.SEGMENT_VERSIONS.read(spark, args.segments),
-        args.root,
-        args.as_of,
-    )
+    """Load new detections and both registries into the hubs, links and satellites."""
+    refresh_vault(spark, args.source, args.cameras, args.segments, args.root, args.as_of)
 
 
 @_command("cameras", "segments", "root")
@@ -208,31 +229,60 @@ def series_upsert(spark: SparkSession, args: Arguments) -> None:
     series.upsert_facts(feeds.FACTS.read(spark, args.source), args.root)
 
 
-@_command("source", "root", "version", "--line-table")
+@_command("source", "location")
+def series_export(spark: SparkSession, args: Arguments) -> None:
+    """Export a half-hour series as one CSV file per segment, which csv-load can read."""
+    print(series.export_series(feeds.FACTS.read(spark, args.source), args.location))
+
+
+@_command("source", "root", "version", "--line-table", *_FOREST)
 def speed_forecast(spark: SparkSession, args: Arguments) -> None:
     """Train and score a speed model on the CSV series, and forecast up to two hours ahead."""
-    forecast.run_speed_forecast(_csv_lines(spark, args), args.root, args.version)
+    forecast.run_speed_forecast(_csv_lines(spark, args), args.root, args.version, _forest(args))
+
 
+@_command("source", "root", "version", *_FOREST)
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Fit a speed model on the whole series and put it in service."""
+    facts = feeds.FACTS.read(spark, args.source)
+    forecast.train_for_service(facts, args.root, args.version, _forest(args))
 
-@_command("source", "root", "version", "train_before")
+
+@_command("source", "root", "version", "train_before", *_FOREST)
 def retrain(spark: SparkSession, args: Arguments) -> None:
     """Train a new model version, and put it in service if it beats the one that is."""
     facts = feeds.FACTS.read(spark, args.source)
-    forecast.retrain_and_promote(facts, args.root, {args.version: args.train_before})
+    forecast.retrain_and_promote(facts, args.root, {args.version: args.train_before}, _forest(args))
 
 
-@_command("source", "root", "--as-of")
+@_command("root", "version")
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Put a saved model version in service."""
+    ModelRegistry(spark, args.root).promote(args.version)
+
+
+@_command("source", "root", "--as-of", "--version")
 def forecast_mart(spark: SparkSession, args: Arguments) -> None:
-    """Refresh the forecast mart with the model in service."""
-    forecast.refresh_forecast_mart(feeds.FACTS.read(spark, args.source), args.root, args.as_of)
+    """Refresh the forecast mart with a saved model."""
+    facts = feeds.FACTS.read(spark, args.source)
+    forecast.refresh_forecast_mart(facts, args.root, args.as_of, args.version)
 
 
-@_command("source", "root", "--every", "--files-per-batch")
+@_command("requests", "source", "root", "--version", "--every", "--files-per-batch")
+def what_if(spark: SparkSession, args: Arguments) -> None:
+    """Answer what-if requests with a saved model, from the latest slots of the series."""
+    requests = streams.follow(spark, feeds.FORECAST_REQUESTS, args.requests, args.files_per_batch)
+    facts = feeds.FACTS.read(spark, args.source)
+    finish(forecast.start_answering(requests, facts, args.root, args.version, args.every))
+
+
+@_command("source", "root", "--version", "--every", "--files-per-batch")
 def score_stream(spark: SparkSession, args: Arguments) -> None:
-    """Record the errors of the model in service on half-hour slots as they land."""
+    """Record the errors of a saved model on half-hour slots as they land."""
     registry = ModelRegistry(spark, args.root)
+    model = registry.load(args.version or registry.serving())
     slots = streams.follow(spark, feeds.FACTS, args.source, args.files_per_batch)
-    finish(forecast.start_scoring(slots, registry.load(registry.serving()), args.root, args.every))
+    finish(forecast.start_scoring(slots, model, args.root, args.every))
 
 
 @_command("source", "root", "--as-of")
@@ -268,6 +318,10 @@ def _csv_lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return read(spark, args.source)
 
 
+def _forest(args: Arguments) -> ForestSettings:
+    return ForestSettings(args.trees, args.max_depth, args.max_bins, args.seed, args.memory_mb)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; a command's name and help are those of its function."""
     parser = argparse.ArgumentParser(prog="kerbline", description="Road-traffic analytics jobs.")

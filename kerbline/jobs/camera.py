@@ -1,4 +1,9 @@
-"""The live job: tracker frames become raw detections, a quality log and congestion per minute."""
+"""The live job: tracker frames become raw detections, a quality log and congestion per minute.
+
+It is a single query. Each micro-batch is first appended to bronze, then checked once for both the
+log and the mart. Open minutes are stored with every batch, so whatever ends the job, an error in
+the feed or the loss of the whole application, the mart holds all that has been processed.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +15,110 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import MINUTE, floor_time, moment
-from kerbline.jobs.congestion import (
-    backfill_congestion,
-    last_final_minute,
-    start_congestion,
-    store_open_minutes,
-)
-from kerbline.jobs.live import start_quality_log
+from kerbline.functions.time import MINUTE, moment
+from kerbline.jobs.congestion import backfill_congestion
+from kerbline.operators.congestion import checked_congestion
 from kerbline.operators.detections import box_id, flatten_frames
+from kerbline.operators.keys import matching
+from kerbline.operators.quality import log_entries, with_verdicts
 from kerbline.operators.repeats import first_copies
+from kerbline.session import cached, run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import FRAMES
+from kerbline.sources.files import Folder
 from kerbline.sources.streams import follow, replay, with_lineage
 from kerbline.sources.tables import Table
-from kerbline.streaming.runtime import append_to, finish, stop_request
+from kerbline.streaming.batches import append_once, store_batch
+from kerbline.streaming.minutes import running_minutes
+from kerbline.streaming.repeats import RecentBoxes
+from kerbline.streaming.runtime import DISORDER, checkpoint_of, finish, for_each_batch, stop_request
 
 # Which of two boxes came first. Where they were read from decides between exact copies.
 BOX_ARRIVAL = ("ingested_at", "frame_id", "box_index", "source_file", "source_row")
 
+# The first minute that was open before the latest batch, and the first that is open after it.
+_PROGRESS = "first_open_minute.json"
+_NO_PROGRESS = {"batch_id": None, "before": str(datetime.min), "after": str(datetime.min)}
+
+
+class CameraJob:
+    """The job's tables under `root`, and the query that fills them."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, log_passes: bool = False
+    ):
+        self._spark = spark
+        self._rules = rules
+        self._log_passes = log_passes
+        self.bronze = layouts.RAW_DETECTIONS.create(spark, root)
+        self.log = layouts.QUALITY_LOG.create(spark, root)
+        self.mart = layouts.LIVE_CONGESTION.create(spark, root)
+        self._state = Folder(spark, checkpoint_of(self.bronze))
+        self._recent = RecentBoxes(self._state.path, BOX_ARRIVAL)
+
+    def start(self, frames: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Process a stream of frames, from where the last query over it stopped."""
+        boxes = flatten_frames(with_lineage(frames)).withColumn("detection_id", box_id())
+        return for_each_batch(boxes, self._process, self.bronze, every)
+
+    def backfill(self, since: datetime) -> DataFrame:
+        """While no query runs, add the late frames in bronze to the closed minutes from `since`."""
+        first = _minute_of(since)
+        first_open = datetime.fromisoformat(self._state.note(_PROGRESS, _NO_PROGRESS)["after"])
+        however_late = replace(self._rules, max_lag=timedelta(days=36500))
+        boxes = first_copies(self._stored_boxes(first, first_open), BOX_ARRIVAL)
+        return backfill_congestion(boxes.where(however_late.faultless()), self.mart, self._rules)
+
+    def _process(self, boxes: DataFrame, batch_id: int) -> None:
+        filed = boxes.withColumn("filed_at", F.greatest("ts", "ingested_at"))
+        append_once(self.bronze, filed, batch_id)
+        (newest,) = boxes.agg(F.max("ingested_at")).first()
+        with cached(self._recent.flag(boxes.drop("frame_path"), batch_id, self._rules)) as flagged:
+            verdicts = with_verdicts(flagged, self._rules)
+            entries = log_entries(verdicts, not self._log_passes, BOX_ARRIVAL, ["is_final"])
+            run_together(
+                self._spark,
+                lambda: store_batch(self.log, entries, batch_id),
+                lambda: self._store_minutes(verdicts.where("passed"), batch_id, newest),
+            )
+
+    def _store_minutes(self, passing: DataFrame, batch_id: int, newest: datetime | None) -> None:
+        was_open, is_open = (F.col("ts") >= moment(it) for it in self._advance(batch_id, newest))
+        running = running_minutes(passing, batch_id, self._state.path, lambda it: it.where(is_open))
+        with running as minutes:
+            current = minutes.where(was_open).withColumn("is_final", ~is_open)
+            store_batch(self.mart, current, batch_id)
+            self._recount(minutes.where(~was_open))
+
+    def _advance(self, batch_id: int, newest: datetime | None) -> tuple[datetime, datetime]:
+        """The first open minute before and after a batch. No camera's clock can close a minute."""
+        noted = self._state.note(_PROGRESS, _NO_PROGRESS)
+        is_repeated = noted["batch_id"] == batch_id
+        before = after = datetime.fromisoformat(noted["before" if is_repeated else "after"])
+        if newest:
+            after = max(before, _minute_of(newest - self._rules.max_lag - DISORDER))
+        progress = {"batch_id": batch_id, "before": str(before), "after": str(after)}
+        self._state.write_json(_PROGRESS, progress)
+        return before, after
+
+    def _recount(self, closed: DataFrame) -> None:
+        """Frames that land out of order may belong to closed minutes. Bronze has all of those."""
+        first, last = closed.agg(F.min("ts"), F.max("ts")).first()
+        if first:
+            boxes = self._stored_boxes(first, last + MINUTE)
+            minutes = checked_congestion(boxes, self._rules, BOX_ARRIVAL)
+            recounted = matching(minutes, closed, self.mart.layout.key)
+            stored = matching(self.mart.read_between(first, None), closed, self.mart.layout.key)
+            self.mart.revise(stored, recounted.withColumn("is_final", F.lit(True)))
+
+    def _stored_boxes(self, start: datetime, end: datetime) -> DataFrame:
+        in_between = (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))
+        return self.bronze.read_between(start, None).where(in_between)
+
+
+def _minute_of(time: datetime) -> datetime:
+    return time.replace(second=0, microsecond=0)
+
 
 def run_camera_job(
     spark: SparkSession,
@@ -44,44 +134,24 @@ def run_camera_job(
 
     `source` is a folder where files land in order of arrival or, if `recorded`, a finished table
     in any order. The job takes what is there and stops, or with `every` runs until interrupted.
-    Either way it ends by storing the open minutes, and can be started again when more has landed.
+    Either way it can be started again when more has landed.
     """
-    bronze = layouts.RAW_DETECTIONS.create(spark, root)
-    mart = layouts.LIVE_CONGESTION.create(spark, root)
+    job = CameraJob(spark, root, rules, log_passes)
     if recorded:
         work = f"{root}/_replay/{FRAMES.name}"
         frames = replay(spark, FRAMES, source, work, close=False, files_per_batch=files_per_batch)
     else:
         frames = follow(spark, FRAMES, source, files_per_batch)
-    detections = flatten_frames(with_lineage(frames)).withColumn("detection_id", box_id())
-
-    def start_checks() -> list[StreamingQuery]:
-        return [
-            start_quality_log(detections, root, every, rules, BOX_ARRIVAL, not log_passes),
-            start_congestion(detections, root, every, rules, BOX_ARRIVAL),
-        ]
-
-    filed = detections.withColumn("filed_at", F.greatest("ts", "ingested_at"))
-    archive = append_to(filed, bronze, every)
     if every:
         with stop_request() as stop:
-            finish(archive, *start_checks(), unless=stop)
+            finish(job.start(frames, every), unless=stop)
     else:
-        finish(archive)
-        finish(*start_checks())
-    store_open_minutes(bronze, mart, rules, BOX_ARRIVAL)
-    return mart
+        finish(job.start(frames))
+    return job.mart
 
 
 def backfill_camera_job(
     spark: SparkSession, root: str, since: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Between runs of the job, add the late frames in bronze to the closed minutes from `since`."""
-    mart = layouts.LIVE_CONGESTION.create(spark, root)
-    first = since.replace(second=0, microsecond=0)
-    last = last_final_minute(mart) or first - MINUTE
-    closed = floor_time("ts", MINUTE).between(moment(first), moment(last))
-    boxes = layouts.RAW_DETECTIONS.at(spark, root).read_between(first, None).where(closed)
-    however_late = replace(rules, max_lag=timedelta(days=36500))
-    passing = first_copies(boxes, BOX_ARRIVAL).where(however_late.faultless())
-    return backfill_congestion(passing, mart, rules)
+    return CameraJob(spark, root, rules).backfill(since)

@@ -1,26 +1,22 @@
-"""The live congestion mart: filled by a stream, completed when it stops and repaired afterwards.
-
-A minute that the stream has closed is final and is appended once. Minutes that were still open when
-it stopped are kept in partitions of their own, so replacing them never rewrites the final ones.
-"""
+"""The live congestion mart: filled by a stream of detections, and repaired afterwards."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import MINUTE, moment
-from kerbline.operators.congestion import checked_congestion, minutes_with_late_rows
-from kerbline.operators.keys import not_matching
+from kerbline.operators.congestion import minutes_with_late_rows
 from kerbline.operators.repeats import ARRIVAL
 from kerbline.sources import layouts
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Table
+from kerbline.streaming.batches import append_once
 from kerbline.streaming.runtime import for_each_batch
 from kerbline.streaming.windows import congestion_minutes
 
@@ -32,45 +28,10 @@ def start_congestion(
     rules: Rules = DEFAULT_RULES,
     arrival: Sequence[str] = ARRIVAL,
 ) -> StreamingQuery:
-    """Append each minute to the mart when it closes, in place of any provisional figures."""
+    """Append each minute to the mart when it closes."""
     mart = layouts.LIVE_CONGESTION.create(detections.sparkSession, root)
-    mart.clear(_partitions(mart, final=False))
     minutes = congestion_minutes(detections, rules, arrival).withColumn("is_final", F.lit(True))
-    # Only the first batch after a start can be one that was stored, wholly or partly, before.
-    may_repeat = not mart.is_new()
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        nonlocal may_repeat
-        if may_repeat:
-            batch = not_matching(batch, mart.read(mart.partitions_of(batch)), mart.layout.key)
-            may_repeat = False
-        mart.append(batch)
-
-    return for_each_batch(minutes, store, mart, every)
-
-
-def last_final_minute(mart: Table) -> datetime | None:
-    """The newest minute that the stream has closed. It has closed all earlier ones too."""
-    for partition in reversed(_partitions(mart, final=True)):
-        (newest,) = mart.read([partition]).agg(F.max("ts")).first()
-        if newest:
-            return newest
-    return None
-
-
-def store_open_minutes(
-    bronze: Table, mart: Table, rules: Rules = DEFAULT_RULES, arrival: Sequence[str] = ARRIVAL
-) -> None:
-    """After the stream has stopped, add the minutes that it left open, computed from bronze.
-
-    The stream keeps its own state for them, so it can still go on where it stopped.
-    """
-    detections = bronze.read()
-    if last_final := last_final_minute(mart):
-        first_open = last_final + MINUTE
-        detections = bronze.read_between(first_open, None).where(F.col("ts") >= moment(first_open))
-    minutes = checked_congestion(detections, rules, arrival)
-    mart.replace(minutes.withColumn("is_final", F.lit(False)))
+    return for_each_batch(minutes, partial(append_once, mart), mart, every)
 
 
 def backfill_congestion(counted: DataFrame, mart: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,7 +50,3 @@ def backfill_congestion(counted: DataFrame, mart: Table, rules: Rules = DEFAULT_
     changes = materialize(repaired.fillna(0, ["old_intensity"]), "backfill")
     mart.upsert(changes.withColumn("is_final", F.lit(True)))
     return changes
-
-
-def _partitions(mart: Table, final: bool) -> list[str]:
-    return [name for name in mart.partitions() if name.endswith("is_final=true") == final]

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import moment
+from kerbline.functions.time import HOUR, floor_time, moment
 from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import loads
+from kerbline.operators.keys import matching
 from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import STAGED
 from kerbline.sources.inbox import claim_rows
+from kerbline.sources.scratch import materialized
 from kerbline.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -31,10 +33,13 @@ class StationWeather:
 
 
 class HourlyEtl:
-    """The job's tables under `root`, and its three steps.
+    """The job's tables under `root`, and its steps.
 
-    A run writes only its own partition of each core table, and recomputes the mart rows that it
-    touches from all runs' totals. Any step can therefore be repeated without counting a row twice.
+    A run starts by storing what the staged rows change among the cleaned ones. Every later step
+    works from those changes and can be repeated. Staging is emptied last.
+
+    A load may come in pieces over several runs: a later piece then replaces the cleaned rows that
+    it supersedes. A row that is delivered again changes nothing.
     """
 
     def __init__(
@@ -51,73 +56,125 @@ class HourlyEtl:
         self.files = layouts.STAGED_FILES.create(spark, root)
         self.consumed = layouts.CONSUMED_LOADS.create(spark, root)
         self.staging = layouts.STAGING.create(spark, root)
+        self.changes = layouts.CLEANING_CHANGES.create(spark, root)
         self.cleaned = layouts.CLEANED_DETECTIONS.create(spark, root)
         self.audit = layouts.RUN_AUDIT.create(spark, root)
         self.enriched = layouts.ENRICHED_DETECTIONS.create(spark, root)
-        self.totals = layouts.HOURLY_TOTALS.create(spark, root)
         self.mart = layouts.HOURLY_TRAFFIC.create(spark, root)
 
     def run(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
-        """Complete the last run if it was interrupted, then make a new one for the new loads."""
-        if interrupted := self.runs.unfinished():
-            self._complete(interrupted)
+        """Stage the rows in `source` that no run has taken, and make a run of all that is staged."""
+        self._resume()
         return self._complete(self.extract(source, as_of, before))
 
-    def extract(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
-        """Start a run by copying the loads in `source` that no run has consumed into staging.
+    def deliver(self, rows: DataFrame) -> None:
+        """Append rows to staging, for the next run."""
+        self._resume()
+        self.staging.append(rows.withColumn("via", F.lit("delivery")))
 
-        A load is consumed once and whole, even if it is delivered again in another file. Use
-        `before` to hold back one that may still be arriving.
-        """
-        run_id = self.runs.next_id()
-        arrived = claim_rows(STAGED, source, self.files, run_id, before)
-        if not self.consumed.is_new():
-            arrived = arrived.join(self.consumed.read(), "ingested_at", "left_anti")
-        self.staging.replace(arrived.withColumn("run_id", F.lit(run_id)), _partition(run_id))
-        records = self.staging.read(_partition(run_id)).count()
-        logger.info("Run %d staged %d records", run_id, records)
-        return self.runs.start({"as_of": as_of.isoformat(), "records_extracted": records})
+    def drain(self, as_of: datetime) -> Run:
+        """Make a run of what has been delivered."""
+        self._resume()
+        return self._complete(self._start(as_of, self._claims_made()))
+
+    def extract(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
+        """Start a run with the new rows in `source` that arrived `before`, by default all."""
+        claim = self._claims_made() + 1
+        arrived = claim_rows(STAGED, source, self.files, claim, before)
+        self.staging.replace(arrived.withColumn("via", F.lit("files")), ["via=files"])
+        return self._start(as_of, claim)
 
     def transform(self, run: Run) -> None:
-        """Clean the run's rows, then audit, enrich and total them. No finding stops the run."""
-        as_of = _run_time(run)
-        self._promote(run)
-        cleaned, earlier = _own_and_earlier(self.cleaned, run)
-        last_audit = self.audit.read(_partition(run.run_id - 1))
-        audit = loads.audit_after_run(cleaned, earlier, last_audit, as_of)
-        enriched = loads.enrich(cleaned)
-        totals = loads.hourly_totals(enriched)
+        """Apply the run's changes to the cleaned and enriched rows, and audit the outcome.
+
+        No finding stops the run.
+        """
+        as_of, changes = _run_time(run), self.changes.read()
+        added = changes.where("change > 0")
+        # An earlier attempt may have stored some of the added rows.
+        outgoing = changes.where("change != 0" if self.runs.attempt(run) > 1 else "change < 0")
+        enriched = loads.enrich(added).withColumn("enriched_at", as_of)
         if self._weather:
             enriched = loads.with_measured_weather(
                 enriched, self._weather.camera_versions, self._weather.readings
             )
+        audit = loads.audit_after_run(changes, self.audit.read([f"run_id={run.run_id - 1}"]), as_of)
         run_together(
             self._spark,
+            lambda: self.cleaned.exchange(outgoing, added, self.cleaned.layout.key),
+            lambda: self.enriched.exchange(outgoing, enriched, self.enriched.layout.key),
             lambda: self.audit.replace(audit.withColumn("run_id", F.lit(run.run_id))),
-            lambda: self.enriched.replace(enriched.withColumn("enriched_at", as_of)),
-            lambda: self.totals.replace(totals),
+            lambda: self._note_consumed(run, changes),
         )
 
     def update_mart(self, run: Run) -> None:
-        """Upsert the hours and cameras for which the run brought rows, however old they are."""
-        own, earlier = _own_and_earlier(self.totals, run)
-        touched = earlier.join(own.select("hour", "camera_id"), ["hour", "camera_id"], "left_semi")
-        rows = loads.hourly_traffic(own.unionByName(touched))
-        self.mart.upsert(rows.withColumn("updated_at", _run_time(run)))
-
-    def _promote(self, run: Run) -> None:
-        """Move the run's staged rows to the cleaned table, and note their loads as consumed."""
-        staged = self.staging.read(_partition(run.run_id))
-        cleaned = loads.clean_loads(staged, self._rules).withColumn("processed_at", _run_time(run))
-        sizes = staged.groupBy("run_id", "ingested_at").agg(F.count("*").alias("records_extracted"))
-        run_together(
-            self._spark, lambda: self.cleaned.replace(cleaned), lambda: self.consumed.replace(sizes)
+        """Recompute the hours and cameras that the run has changed, however old they are."""
+        key = list(self.mart.layout.key)
+        hour = floor_time("detected_at", HOUR)
+        changed = self.changes.read().where("is_valid AND change != 0").withColumn("hour", hour)
+        touched = changed.select(key).dropna().distinct()
+        days = self.mart.partitions_of(touched)
+        totals = loads.hourly_totals(self.enriched.read(days)).join(touched, key, "left_semi")
+        self.mart.revise(
+            self.mart.read(days).join(touched, key, "left_semi"),
+            loads.hourly_traffic(totals).withColumn("updated_at", _run_time(run)),
+        )
+
+    def load_counts(self, run: Run) -> DataFrame:
+        """Per load of a run, the rows delivered and replaced, and those that each table now holds."""
+        tables = {
+            "cleaned_rows": self.cleaned,
+            "enriched_rows": self.enriched,
+            "staged_rows": self.staging,
+        }
+        report = self.consumed.read().where(F.col("run_id") == run.run_id)
+        for name, table in tables.items():
+            report = report.join(_per_load(table.read(), name), "ingested_at", "left")
+        counts = "delivered_rows", *tables, "replaced_rows"
+        return report.select(F.col("run_id").alias("run"), "ingested_at", *counts).fillna(0)
+
+    def _start(self, as_of: datetime, claims: int) -> Run:
+        run_id = self.runs.next_id()
+        stamps = {"processed_at": moment(as_of), "run_id": F.lit(run_id)}
+        staged = self.staging.read().drop("raw_payload", "via").withColumns(stamps)
+        if self.cleaned.is_new():
+            records = staged.count()
+            cleaned = loads.clean_loads(staged, self._rules)
+            self.changes.overwrite(cleaned.withColumn("change", F.lit(1)))
+        else:
+            same_days = self.cleaned.read(self.cleaned.partitions_of(staged))
+            keys = staged.select(*loads.RECORD_KEY).distinct()
+            with materialized(matching(same_days, keys, loads.RECORD_KEY), "related") as related:
+                unseen = staged.join(related, "detection_id", "left_anti")
+                records = unseen.count()
+                self.changes.overwrite(loads.cleaning_changes(related, unseen, self._rules))
+        logger.info("Run %d staged %d records", run_id, records)
+        noted = {"as_of": as_of.isoformat(), "records_extracted": records, "claims": claims}
+        return self.runs.start(noted)
+
+    def _note_consumed(self, run: Run, changes: DataFrame) -> None:
+        self.consumed.insert_missing(
+            _per_load(self.staging.read(), "delivered_rows")
+            .join(_per_load(changes.where("change < 0"), "replaced_rows"), "ingested_at", "left")
+            .fillna(0, ["replaced_rows"])
+            .withColumn("run_id", F.lit(run.run_id))
         )
 
+    def _claims_made(self) -> int:
+        last = self.runs.last_finished()
+        return last.claim["claims"] if last else 0
+
+    def _resume(self) -> None:
+        if interrupted := self.runs.unfinished():
+            self._complete(interrupted)
+
     def _complete(self, run: Run) -> Run:
         self.transform(run)
         self.update_mart(run)
-        return self.runs.finish(run)
+        self.staging.clear(self.staging.partitions())
+        finished = self.runs.finish(run)
+        self.changes.clear(self.changes.partitions())
+        return finished
 
 
 def run_hourly_etl(
@@ -134,17 +191,9 @@ def run_hourly_etl(
     return etl.mart
 
 
-def _partition(run_id: int) -> list[str]:
-    return [f"run_id={run_id}"]
+def _per_load(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("ingested_at").agg(F.count("*").alias(name))
 
 
 def _run_time(run: Run) -> Column:
     return moment(datetime.fromisoformat(run.claim["as_of"]))
-
-
-def _own_and_earlier(table: Table, run: Run) -> tuple[DataFrame, DataFrame]:
-    """A run's rows in a monthly table, and what earlier runs wrote for the same months."""
-    own = f"run_id={run.run_id}"
-    months = [month for month in table.partitions(depth=1) if table.has(f"{month}/{own}")]
-    earlier = table.read(months if run.run_id > 1 else []).where(F.col("run_id") < run.run_id)
-    return table.read([f"{month}/{own}" for month in months]), earlier

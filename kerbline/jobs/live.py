@@ -14,14 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import HOUR
-from kerbline.operators.congestion import congestion, merge_partials
 from kerbline.operators.keys import first_per_key
 from kerbline.operators.quality import log_entries, with_route, with_verdicts
 from kerbline.operators.repeats import ARRIVAL, BOX_KEY
+from kerbline.session import cached
 from kerbline.sources import layouts
 from kerbline.sources.feeds import DETECTIONS, WEATHER
 from kerbline.sources.streams import follow, repeat_end_marker, without_end_marker
 from kerbline.streaming import windows
+from kerbline.streaming.batches import store_batch
+from kerbline.streaming.minutes import running_minutes
 from kerbline.streaming.repeats import RecentBoxes
 from kerbline.streaming.runtime import append_to, checkpoint_of, finish, for_each_batch
 from kerbline.streaming.weather import fill_in_weather
@@ -41,8 +43,8 @@ def start_quality_log(
 
     def check(batch: DataFrame, batch_id: int) -> None:
         verdicts = with_verdicts(recent.flag(batch, batch_id, rules), rules)
-        entries = log_entries(verdicts, failures_only, arrival)
-        log.replace(entries.withColumn("batch_id", F.lit(batch_id)))
+        with cached(log_entries(verdicts, failures_only, arrival, ["is_final"])) as entries:
+            store_batch(log, entries, batch_id)
 
     needed = sorted({*BOX_KEY, *arrival, "detection_id", "vehicle_type", "speed", "confidence"})
     return for_each_batch(without_end_marker(detections).select(needed), check, log, every)
@@ -56,8 +58,8 @@ def start_duplicate_flags(
     recent = RecentBoxes(checkpoint_of(flagged))
 
     def flag(batch: DataFrame, batch_id: int) -> None:
-        linked = recent.link(batch, batch_id, memory)
-        flagged.replace(linked.withColumn("batch_id", F.lit(batch_id)))
+        with cached(recent.link(batch, batch_id, memory)) as linked:
+            store_batch(flagged, linked, batch_id)
 
     boxes = without_end_marker(detections).select(*BOX_KEY, *ARRIVAL)
     return for_each_batch(boxes, flag, flagged, every)
@@ -78,17 +80,13 @@ def start_segment_status(
     board = layouts.SEGMENT_STATUS.create(detections.sparkSession, root)
     recent = RecentBoxes(checkpoint_of(board))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = congestion(recent.flag(batch, batch_id, rules).where(~F.col("is_duplicate")))
-
-        def with_arrivals(shown: DataFrame) -> DataFrame:
-            minutes = merge_partials(shown.drop("batch_id").unionByName(arrived))
-            newest = first_per_key(minutes, ["segment_id"], [F.desc("ts")])
-            return newest.withColumn("batch_id", F.lit(batch_id))
+    def newest(minutes: DataFrame) -> DataFrame:
+        return first_per_key(minutes, ["segment_id"], [F.desc("ts")])
 
-        # The board changes as a whole, so any row tells whether it has seen this batch before.
-        if board.is_new() or board.read().where(F.col("batch_id") == batch_id).isEmpty():
-            board.rewrite([""], with_arrivals)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = recent.flag(batch, batch_id, rules).where(~F.col("is_duplicate"))
+        with running_minutes(counted, batch_id, checkpoint_of(board), newest) as minutes:
+            board.revise(board.read(), newest(minutes))
 
     usable = without_end_marker(detections).where(
         F.col("segment_id").isNotNull() & rules.speed_in_range() & rules.timely()

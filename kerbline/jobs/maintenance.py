@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from kerbline.functions.time import HOUR
 from kerbline.operators.quality import recent_fail_rate
-from kerbline.session import run_together
+from kerbline.session import literal_rows, run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CHECK_RESULTS
 from kerbline.sources.files import Folder
-from kerbline.sources.tables import Layout, in_period
+from kerbline.sources.tables import Layout, in_period, periods_since
 
 RETENTION = timedelta(days=180)
 
@@ -51,7 +51,11 @@ def apply_retention(
 
 def publish_quality_metrics(spark: SparkSession, log: str, root: str, as_of: datetime) -> str:
     """Write the last hour's check count and failure rate as one JSON document; returns its path."""
-    recent = in_period(CHECK_RESULTS.scan(spark, log), "logged_at", as_of - HOUR, None)
+    entries = literal_rows(spark, [], CHECK_RESULTS.columns)
+    if days := periods_since(Folder(spark, log), as_of - HOUR):
+        reader = spark.read.schema(CHECK_RESULTS.columns).option("recursiveFileLookup", True)
+        entries = reader.parquet(*days)
+    recent = in_period(entries, "logged_at", as_of - HOUR, None)
     figures = recent_fail_rate(recent, as_of).first().asDict()
     monitoring = Folder(spark, root) / "monitoring"
     monitoring.write_json(METRICS_DOCUMENT, figures)

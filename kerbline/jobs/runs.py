@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from kerbline.sources.files import Folder
 
 _RUN_IDS = range(1, 2**24)
+_ATTEMPTS = "attempts.json"
 
 
 @dataclass(frozen=True)
@@ -44,21 +45,39 @@ class RunLog:
         latest = self.latest()
         return latest if latest and not latest.finished else None
 
-    def next_id(self) -> int:
+    def last_finished(self) -> Run | None:
+        """The run that the next one builds on."""
         latest = self.latest()
         if latest and not latest.finished:
             raise RuntimeError(f"run {latest.run_id} must be completed before another starts")
-        return latest.run_id + 1 if latest else 1
+        return latest
+
+    def next_id(self) -> int:
+        last = self.last_finished()
+        return last.run_id + 1 if last else 1
 
     def start(self, claim: dict[str, Any]) -> Run:
         run = Run(self.next_id(), claim)
         self._folder.write_json(_started(run.run_id), claim)
         return run
 
+    def attempt(self, run: Run) -> int:
+        """Note that a run is about to store output, and return how often it has now tried."""
+        run_id, attempts = self._folder.note(_ATTEMPTS, [None, 0])
+        attempts = attempts + 1 if run_id == run.run_id else 1
+        self._folder.write_json(_ATTEMPTS, [run.run_id, attempts])
+        return attempts
+
     def finish(self, run: Run) -> Run:
         self._folder.write_json(_finished(run.run_id), run.claim)
         return replace(run, finished=True)
 
+    def record(self, claim: dict[str, Any]) -> Run:
+        """Record a whole run at once, for a job that just claims anew if it is stopped before."""
+        run = self.finish(Run(self.next_id(), claim))
+        self._folder.write_json(_started(run.run_id), claim)
+        return run
+
 
 def _started(run_id: int) -> str:
     return f"{run_id:08d}-started.json"

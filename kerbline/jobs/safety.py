@@ -1,37 +1,85 @@
-"""The marts about the present moment: close following and the measures to take."""
+"""The scheduled safety job: close following per minute, and measures for every ten minutes."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.time import DAY, HOUR, moment
-from kerbline.operators.actions import TRUCK_PERIOD, recommend_actions
-from kerbline.operators.proximity import (
-    COUNTING_SPAN,
-    SAFE_HEADWAY,
-    TRACK_GAP,
-    dangerous_proximity,
-)
+from kerbline.functions.time import HOUR
+from kerbline.jobs.periods import SegmentHours
+from kerbline.jobs.runs import Run, RunLog
+from kerbline.operators.actions import actions_over_time
+from kerbline.operators.proximity import dangerous_proximity
+from kerbline.session import run_together
 from kerbline.sources import layouts
+from kerbline.sources.feeds import DETECTIONS
+from kerbline.sources.inbox import claim_rows
+from kerbline.sources.scratch import materialized
+
+
+class SafetyMarts:
+    """The two marts under `root`, and the sightings that they are computed from.
+
+    Both rest on every detection, whatever its type, speed or lateness, so they keep their own
+    narrow copy instead of reading validated silver. A stopped run is simply redone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self.runs = RunLog(spark, root, "safety")
+        self.files = layouts.SAFETY_FILES.create(spark, root)
+        self.arrived = layouts.NEW_SIGHTINGS.create(spark, root)
+        self.sightings = layouts.SIGHTINGS.create(spark, root)
+        self.proximity = layouts.DANGEROUS_PROXIMITY.create(spark, root)
+        self.actions = layouts.PRESCRIPTIVE_ACTIONS.create(spark, root)
+
+    def refresh(self, source: str, before: datetime | None = None) -> Run:
+        """Complete the last run if it was interrupted, then make a new one for the new rows."""
+        if interrupted := self.runs.unfinished():
+            self._complete(interrupted)
+        detections = claim_rows(DETECTIONS, source, self.files, self.runs.next_id(), before)
+        self.arrived.overwrite(detections.dropna(subset=["segment_id", "ts"]))
+        return self._complete(self.runs.start({"source": source}))
+
+    def findings(self) -> DataFrame:
+        """Both marts as one list, by `kind`. Only close following has a number of `events`."""
+        place = "segment_id", F.col("ts").alias("as_of"), "direction"
+        counts = self.proximity.read().select(
+            *place, F.lit("proximity").alias("kind"), F.col("proximity_events_5min").alias("events")
+        )
+        measures = self.actions.read().select(*place, F.col("action_type").alias("kind"))
+        return counts.unionByName(measures, allowMissingColumns=True)
+
+    def _complete(self, run: Run) -> Run:
+        arrived = self.arrived.read()
+        _, touched = run_together(
+            self._spark,
+            lambda: self.sightings.insert_missing(arrived),
+            lambda: SegmentHours.touched_by(arrived),
+        )
+        if touched.starts:
+            self._refresh_marts(touched)
+        return self.runs.finish(run)
+
+    def _refresh_marts(self, touched: SegmentHours) -> None:
+        """No finding looks back more than an hour."""
+        outdated, needed = touched.with_shifts(HOUR), touched.with_shifts(-HOUR, HOUR)
+        with materialized(needed.read(self.sightings), "sightings") as rows:
+            counts = outdated.select(dangerous_proximity(rows))
+            measures = outdated.select(actions_over_time(rows))
+            run_together(
+                self._spark,
+                lambda: outdated.replace(self.proximity, counts),
+                lambda: outdated.replace(self.actions, measures),
+            )
 
 
 def refresh_safety_marts(
-    spark: SparkSession, root: str, as_of: datetime, span: timedelta = HOUR
-) -> None:
-    """From silver, recount the last `span` of close following and renew the advice."""
-    silver = layouts.SILVER_DETECTIONS.at(spark, root)
-    proximity = layouts.DANGEROUS_PROXIMITY.create(spark, root)
-    actions = layouts.PRESCRIPTIVE_ACTIONS.create(spark, root)
-
-    # The first count needs its followers, their leaders, and proof that those had just appeared.
-    start = as_of - span
-    sightings = silver.read_between(start - COUNTING_SPAN - SAFE_HEADWAY - TRACK_GAP, as_of)
-    recounted = F.col("ts").between(moment(start), moment(as_of))
-    counts = dangerous_proximity(sightings).where(recounted)
-    months = proximity.partitions_on([as_of, *(start + n * DAY for n in range(span.days + 1))])
-    proximity.rewrite(months, lambda stored: stored.where(~recounted).unionByName(counts))
-
-    actions.overwrite(recommend_actions(silver.read_between(as_of - TRUCK_PERIOD, as_of), as_of))
+    spark: SparkSession, source: str, root: str, before: datetime | None = None
+) -> SafetyMarts:
+    """Bring the marts under `root` up to date with the detections in `source`."""
+    marts = SafetyMarts(spark, root)
+    marts.refresh(source, before)
+    return marts

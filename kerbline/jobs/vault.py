@@ -11,14 +11,17 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.time import moment
+from kerbline.jobs.runs import RunLog
 from kerbline.operators.registry import CAMERA_ATTRIBUTES, SEGMENT_ATTRIBUTES
 from kerbline.session import run_together
+from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS, SEGMENT_VERSIONS
-from kerbline.sources.tables import Layout, Table
+from kerbline.sources.inbox import claim_rows
+from kerbline.sources.tables import DAY, MONTH, Layout, Table
 
 _DETECTION_ATTRIBUTES = (
     "object_id",
@@ -53,10 +56,10 @@ def hub(entity: str, *sources: DataFrame) -> DataFrame:
     )
 
 
-def link(rows: DataFrame, *entities: str) -> DataFrame:
+def link(rows: DataFrame, *entities: str, context: Sequence[Column] = ()) -> DataFrame:
     """Each row's relation between some entities. An unknown partner has a null key."""
     whole = hash_key(*(f"{entity}_id" for entity in entities)).alias("link_key")
-    return rows.select(whole, *map(_key_of, entities), "record_source")
+    return rows.select(whole, *map(_key_of, entities), *context, "record_source")
 
 
 def satellite(
@@ -81,7 +84,11 @@ def load_vault(
     root: str,
     as_of: datetime,
 ) -> dict[str, Table]:
-    """Insert whatever the vault under `root` lacks, and return its tables by name."""
+    """Insert whatever the vault under `root` lacks, and return its tables by name.
+
+    The tables with a row per detection are divided by its day of arrival, and only those days are
+    searched for rows that are stored already.
+    """
     spark = detections.sparkSession
     detections = detections.withColumn("record_source", F.lit(DETECTIONS.name))
     cameras = camera_versions.withColumn("record_source", F.lit(CAMERA_VERSIONS.name))
@@ -89,15 +96,24 @@ def load_vault(
     mountings = cameras.select(
         "camera_id", F.col("road_segment_id").alias("segment_id"), "record_source"
     ).dropna()
+    arrival = F.col("ingested_at").alias("arrived_at")
+    arrival_columns = {
+        "hub_detection": "arrived_at",
+        "link_detection": "arrived_at",
+        "sat_detection": "ingested_at",
+    }
     contents = {
         "hub_camera": (hub("camera", cameras, detections), "camera_key"),
         "hub_segment": (hub("segment", segments, mountings, detections), "segment_key"),
         "hub_detection": (
-            detections.select(_key_of("detection"), "detection_id", "record_source"),
+            detections.select(_key_of("detection"), "detection_id", arrival, "record_source"),
             "detection_key",
         ),
         "link_camera_segment": (link(mountings.distinct(), "camera", "segment"), "link_key"),
-        "link_detection": (link(detections, "detection", "camera", "segment"), "link_key"),
+        "link_detection": (
+            link(detections, "detection", "camera", "segment", context=[arrival]),
+            "link_key",
+        ),
         "sat_camera": (satellite(cameras, "camera", _VERSION, CAMERA_ATTRIBUTES), "version_id"),
         "sat_segment": (satellite(segments, "segment", _VERSION, SEGMENT_ATTRIBUTES), "version_id"),
         "sat_detection": (
@@ -109,7 +125,9 @@ def load_vault(
     def load(name: str, rows: DataFrame, key: str) -> Table:
         stamped = rows.withColumn("loaded_at", moment(as_of))
         columns = ", ".join(f"{column} {kind}" for column, kind in stamped.dtypes)
-        table = Layout(f"vault.{name}", columns, (key,)).create(spark, root)
+        time_column = arrival_columns.get(name)
+        periods = (MONTH, DAY) if time_column else ()
+        table = Layout(f"vault.{name}", columns, (key,), time_column, periods).create(spark, root)
         table.insert_missing(stamped)
         return table
 
@@ -117,6 +135,22 @@ def load_vault(
     return dict(zip(contents, run_together(spark, *loads)))
 
 
+def refresh_vault(
+    spark: SparkSession, source: str, cameras: str, segments: str, root: str, as_of: datetime
+) -> dict[str, Table]:
+    """Load both registries, and the detection files in `source` that no finished run has read."""
+    runs = RunLog(spark, root, "vault")
+    tables = load_vault(
+        claim_rows(DETECTIONS, source, layouts.VAULT_FILES.create(spark, root), runs.next_id()),
+        CAMERA_VERSIONS.read(spark, cameras),
+        SEGMENT_VERSIONS.read(spark, segments),
+        root,
+        as_of,
+    )
+    runs.record({"as_of": as_of.isoformat()})
+    return tables
+
+
 def vault_contents(tables: dict[str, Table]) -> DataFrame:
     """Per vault table and record source, the number of rows and when the last was loaded."""
     rows = (

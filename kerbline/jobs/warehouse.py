@@ -2,61 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import HOUR, WEEK, floor_time
+from kerbline.functions.time import MINUTE, WEEK, floor_time, moment
+from kerbline.jobs.periods import SegmentHours
 from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import marts
 from kerbline.operators.congestion import congestion, merge_partials
-from kerbline.operators.silver import silver_changes, silver_detections
+from kerbline.operators.silver import placement_changes, silver_changes, silver_detections
 from kerbline.session import run_together
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, DETECTIONS
 from kerbline.sources.inbox import claim_rows
-from kerbline.sources.scratch import materialize, materialized
+from kerbline.sources.scratch import materialized
 from kerbline.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class SegmentHours:
-    """Some hours of some segments (`segment_id`, `ts`), and the days on which they fall."""
-
-    hours: DataFrame
-    days: frozenset[date]
-
-    def shifted(self, weeks: Sequence[int]) -> SegmentHours:
-        """The same hours in each of some other weeks."""
-        times = F.array(*(F.col("ts") + F.lit(count * WEEK) for count in weeks))
-        return SegmentHours(
-            self.hours.select("segment_id", F.explode(times).alias("ts")),
-            frozenset(day + count * WEEK for day in self.days for count in weeks),
-        )
-
-    def select(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        """The rows inside these hours, or with `left_anti` those outside."""
-        hours = self.hours.withColumnRenamed("ts", "hour_start")
-        hourly = rows.withColumn("hour_start", floor_time("ts", HOUR))
-        return hourly.join(hours, ["segment_id", "hour_start"], how).select(*rows.columns)
-
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows inside these hours."""
-        return self.select(table.read(table.partitions_on(self.days)))
-
-    def replace(self, mart: Table, rows: DataFrame) -> None:
-        """Replace everything in these hours, so that a group which has lost its rows disappears."""
-        mart.rewrite(
-            mart.partitions_on(self.days),
-            lambda stored: self.select(stored, "left_anti").unionByName(rows),
-        )
-
-
 class Warehouse:
     """Silver detections and the marts built from them, under `root`.
 
@@ -70,6 +36,7 @@ class Warehouse:
         self.runs = RunLog(spark, root, "warehouse")
         self.files = layouts.BRONZE_FILES.create(spark, root)
         self.changes = layouts.SILVER_CHANGES.create(spark, root)
+        self.restated = layouts.RESTATED_VERSIONS.create(spark, root)
         self.silver = layouts.SILVER_DETECTIONS.create(spark, root)
         self.congestion = layouts.CONGESTION.create(spark, root)
         self.trends = layouts.HISTORICAL_TRENDS.create(spark, root)
@@ -88,6 +55,22 @@ class Warehouse:
             self.complete(interrupted)
         return self.complete(self.stage(source, camera_versions, as_of, before))
 
+    def restate(self, camera_versions: DataFrame, as_of: datetime) -> Run:
+        """Make a run that moves stored detections to the segments that the registry now gives.
+
+        Only the cameras and days of versions that no earlier restatement has seen are looked at.
+        """
+        if interrupted := self.runs.unfinished():
+            self.complete(interrupted)
+        unseen = camera_versions.join(self.restated.read(), "version_id", "left_anti")
+        start, end = unseen.agg(F.min("valid_from"), F.max("valid_to")).first()
+        covered = self.silver.read_between(start, end) if start else self.silver.read([])
+        affected = covered.join(unseen.select("camera_id").distinct(), "camera_id", "left_semi")
+        self.changes.overwrite(placement_changes(affected, camera_versions))
+        run = self.complete(self.runs.start({"as_of": as_of.isoformat()}))
+        self.restated.append(unseen)
+        return run
+
     def stage(
         self,
         source: str,
@@ -109,17 +92,30 @@ class Warehouse:
     def complete(self, run: Run) -> Run:
         """Apply the staged changes to silver and the marts."""
         changes = self.changes.read()
-        hours = changes.select("segment_id", floor_time("ts", HOUR).alias("ts")).dropna().distinct()
         _, touched = run_together(
             self._spark,
             lambda: apply_silver_changes(self.silver, changes),
-            lambda: materialize(hours, "touched-hours"),
+            lambda: SegmentHours.touched_by(changes),
         )
-        days = frozenset(day for (day,) in touched.select(F.to_date("ts")).distinct().collect())
-        if days:
-            self._refresh_marts(SegmentHours(touched, days))
+        if touched.starts:
+            self._refresh_marts(touched, datetime.fromisoformat(run.claim["as_of"]))
         return self.runs.finish(run)
 
+    def changed_minutes(self) -> DataFrame:
+        """The minutes that gained or lost detections in the last run, with their figures now."""
+        return (
+            self.changes.read()
+            .where(F.col("segment_id").isNotNull())
+            .groupBy("segment_id", floor_time("ts", MINUTE).alias("ts"))
+            .agg(
+                F.count_if(~F.col("superseded")).alias("moved_in"),
+                F.count_if("superseded").alias("moved_out"),
+            )
+            .join(self.congestion.read(), ["segment_id", "ts"], "left")
+            .select("segment_id", "ts", "moved_in", "moved_out", "intensity", "avg_speed")
+            .fillna(0, ["intensity"])
+        )
+
     def contents(self) -> DataFrame:
         """Per mart and day, its rows and the silver detections that they stand for."""
         counted = [
@@ -138,14 +134,15 @@ class Warehouse:
             .agg(F.count("*").alias("mart_rows"), F.sum("boxes").alias("detections"))
         )
 
-    def _refresh_marts(self, touched: SegmentHours) -> None:
+    def _refresh_marts(self, touched: SegmentHours, as_of: datetime) -> None:
         detections = touched.read(self.silver)
 
         def refresh_congestion_and_trends() -> None:
-            touched.replace(self.congestion, congestion(detections))
+            stamped = congestion(detections).withColumn("update_time", moment(as_of))
+            touched.replace(self.congestion, stamped)
             # A changed hour is also what the same hour of the next week is compared with.
-            outdated = touched.shifted(weeks=[0, 1])
-            minutes = touched.shifted(weeks=[-1, 0, 1]).read(self.congestion)
+            outdated = touched.with_shifts(WEEK)
+            minutes = touched.with_shifts(-WEEK, WEEK).read(self.congestion)
             trends = marts.historical_trends(merge_partials(minutes, marts.TREND_PERIOD))
             outdated.replace(self.trends, outdated.select(trends))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import moment
+from kerbline.functions.time import floor_time, moment
 from kerbline.functions.traffic import congestion_level, is_tracked
 from kerbline.operators.congestion import JAM_LEVEL
 from kerbline.operators.marts import TRUCK_THRESHOLD, count_vehicles, is_truck
@@ -29,57 +29,66 @@ ACTIONS = {
 }
 
 
-def recommend_actions(
+def recommend_actions(detections: DataFrame, as_of: datetime, **limits) -> DataFrame:
+    """The rows of `actions_over_time` for one moment, which need not be a mark of the clock."""
+    needed = [*SITE, "object_id", "ts", "vehicle_type", "speed"]
+    recent = (F.col("ts") >= moment(as_of - TRUCK_PERIOD)) & (F.col("ts") < moment(as_of))
+    # Stored once, so that the three rules do not each scan all history.
+    last_hour = materialize(detections.where(recent).select(needed), "last-hour")
+    offset = (as_of - datetime.min) % ACTION_PERIOD
+    return actions_over_time(last_hour, offset, **limits).where(F.col("ts") == moment(as_of))
+
+
+def actions_over_time(
     detections: DataFrame,
-    as_of: datetime,
+    offset: timedelta = timedelta(0),
     rules: Rules = DEFAULT_RULES,
     headway: timedelta = SAFE_HEADWAY,
     truck_threshold: int = TRUCK_THRESHOLD,
 ) -> DataFrame:
-    """One row per segment, direction and measure that applies at `as_of`.
+    """One row per segment, direction and measure for each ten-minute mark `ts` at which it applies.
 
     Close following calls for a lower limit in that direction. A jam, or too many trucks in the last
-    hour, concerns both directions.
+    hour, concerns both directions. The marks lie `offset` after those of the clock.
     """
-    needed = [*SITE, "object_id", "ts", "vehicle_type", "speed"]
-    placed = detections.where(F.col("segment_id").isNotNull() & (F.col("ts") < moment(as_of)))
-    # Stored once, so that the three rules do not each scan all history.
-    last_hour = materialize(
-        placed.where(F.col("ts") >= moment(as_of - TRUCK_PERIOD)).select(needed), "last-hour"
-    )
-    current = last_hour.where(F.col("ts") >= moment(as_of - ACTION_PERIOD))
+    next_mark = floor_time(F.col("ts") - F.lit(offset), ACTION_PERIOD) + F.lit(offset + ACTION_PERIOD)
+    placed = detections.dropna(subset=["segment_id", "ts"]).withColumn("mark", next_mark)
 
     def action(name: str, places: DataFrame, direction: Column) -> DataFrame:
         priority, effect = ACTIONS[name]
         return places.select(
             "segment_id",
+            F.col("mark").alias("ts"),
             direction.alias("direction"),
             F.lit(name).alias("action_type"),
             F.lit(effect).alias("expected_effect"),
-            moment(as_of + ACTION_PERIOD).alias("valid_until"),
+            (F.col("mark") + F.lit(ACTION_PERIOD)).alias("valid_until"),
             F.lit(priority).alias("priority"),
         )
 
     arrivals = (
-        current.where(is_tracked() & F.col("direction").isNotNull())
-        .groupBy(*SITE, "object_id")
+        placed.where(is_tracked() & F.col("direction").isNotNull())
+        .groupBy(*SITE, "mark", "object_id")
         .agg(F.min("ts").alias("ts"))
     )
-    tailgated = close_followers(arrivals, SITE, headway).select("segment_id", "direction")
+    followers = close_followers(arrivals, [*SITE, "mark"], headway)
+    tailgated = followers.select("segment_id", "mark", "direction").distinct()
     jammed = (
-        current.where(rules.speed_in_range())
-        .groupBy("segment_id")
+        placed.where(rules.speed_in_range())
+        .groupBy("segment_id", "mark")
         .agg(congestion_level(F.avg("speed")).alias("level"))
         .where(F.col("level") >= JAM_LEVEL)
     )
+    reached = (F.col("mark") + F.lit(n * ACTION_PERIOD) for n in range(TRUCK_PERIOD // ACTION_PERIOD))
     truck_laden = (
-        last_hour.where(is_truck())
-        .groupBy("segment_id")
+        placed.where(is_truck())
+        .select("segment_id", "camera_id", "object_id", F.explode(F.array(*reached)).alias("mark"))
+        .groupBy("segment_id", "mark")
         .agg(count_vehicles().alias("trucks"))
         .where(F.col("trucks") > truck_threshold)
     )
     return (
-        action("lower_speed_limit", tailgated.distinct(), F.col("direction"))
+        action("lower_speed_limit", tailgated, F.col("direction"))
         .unionByName(action("reroute", jammed, F.lit("both")))
         .unionByName(action("restrict_trucks", truck_laden, F.lit("both")))
     )

@@ -7,17 +7,18 @@ but not towards the mean. Rows carry `speed_sum` and `speed_count`, so merging t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
-from kerbline.functions.time import MINUTE, floor_time
+from kerbline.functions.time import MINUTE, floor_time, moment
 from kerbline.functions.traffic import congestion_level
 from kerbline.functions.values import nan_to_null
 from kerbline.operators.keys import top_rows
 from kerbline.operators.repeats import ARRIVAL, first_copies
+from kerbline.sources.scratch import materialize
 
 CONGESTION_COLUMNS = ("segment_id", "ts", "avg_speed", "intensity", "congestion_level")
 
@@ -45,9 +46,11 @@ def _segment_period(period: timedelta = MINUTE) -> list[Column]:
     return [F.col("segment_id"), floor_time("ts", period).alias("ts")]
 
 
-def congestion(detections: DataFrame, period: timedelta = MINUTE) -> DataFrame:
-    """One row per segment and period that has detections; `ts` is the period's start."""
-    return _placed(detections).groupBy(*_segment_period(period)).agg(*congestion_measures())
+def congestion(
+    detections: DataFrame, period: timedelta = MINUTE, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per segment, period and value of `by` with detections; `ts` is the period's start."""
+    return _placed(detections).groupBy(*_segment_period(period), *by).agg(*congestion_measures())
 
 
 def checked_congestion(
@@ -66,10 +69,12 @@ def flush_partials(detections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return _placed(plausible).groupBy(*_segment_period(), flush).agg(*congestion_measures())
 
 
-def merge_partials(partials: DataFrame, period: timedelta = MINUTE) -> DataFrame:
+def merge_partials(
+    partials: DataFrame, period: timedelta = MINUTE, by: Sequence[str] = ()
+) -> DataFrame:
     """Merge congestion rows per segment and period: counts add up and means are weighted."""
     mean = F.try_divide(F.sum("speed_sum"), F.sum("speed_count"))
-    return partials.groupBy(*_segment_period(period)).agg(
+    return partials.groupBy(*_segment_period(period), *by).agg(
         F.count("*").alias("partial_rows"),
         F.sum("intensity").alias("intensity"),
         F.sum("speed_sum").alias("speed_sum"),
@@ -101,6 +106,27 @@ def newest_minutes(minutes: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(shown, [F.desc("ts"), "segment_id"], count)
 
 
+def newest_checked_minutes(
+    detections: DataFrame, count: int = 10, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The latest rows of `checked_congestion`, without deduplicating all history.
+
+    Copies of a box share its time, so the newest minutes with a faultless row can be computed on
+    their own. If duplicates leave them too few groups, more minutes are taken.
+    """
+    faultless = _placed(detections).where(rules.faultless())
+    candidates = faultless.select(floor_time("ts", MINUTE).alias("ts")).distinct()
+    wanted = count
+    while True:
+        newest = candidates.orderBy(F.desc("ts")).limit(wanted)
+        found, since = newest.agg(F.count("*"), F.min("ts")).first()
+        recent = detections.where(F.col("ts") >= moment(since or datetime.max))
+        rows = materialize(newest_minutes(checked_congestion(recent, rules), count), "newest")
+        if found < wanted or rows.count() == count:
+            return rows
+        wanted *= 8
+
+
 def jam_episodes(minutes: DataFrame, level: int = JAM_LEVEL) -> DataFrame:
     """Unbroken runs of jammed minutes on a segment. A minute without detections ends a run."""
     return (

@@ -24,6 +24,8 @@ WEATHER_COLUMNS = ("weather_temp", "weather_condition")
 
 _MAX_PIXEL = 2**31 - 1
 
+_BOX_IDS_PER_FRAME = 2**16
+
 
 def has_own_weather() -> Column:
     """Whether a detection carries any weather from its camera's sensor."""
@@ -56,8 +58,13 @@ def flatten_frames(frames: DataFrame, class_names: Sequence[str] = CLASS_NAMES)
 
 
 def box_id() -> Column:
-    """A detection id for a flattened box: its frame's id, then its position among up to 4,096."""
-    return F.shiftleft("frame_id", 12).bitwiseOR(F.col("box_index"))
+    """A detection id for a flattened box, which rises with its frame's id and its position.
+
+    Beyond 2^47 frames or 65,536 boxes it is null rather than that of another box. The live job does
+    not rely on it, and silver refuses a detection without an id.
+    """
+    of_frame = F.try_multiply("frame_id", F.lit(_BOX_IDS_PER_FRAME))
+    return F.when(F.col("box_index") < _BOX_IDS_PER_FRAME, of_frame + F.col("box_index"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

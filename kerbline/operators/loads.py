@@ -13,7 +13,7 @@ from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import DAY, HOUR, floor_time
 from kerbline.functions.traffic import camera_number, default_weather
 from kerbline.functions.values import any_of, holds
-from kerbline.operators.keys import first_per_key, matching
+from kerbline.operators.keys import first_per_key
 from kerbline.operators.ordered import with_running_totals
 from kerbline.operators.weather import with_camera_weather
 
@@ -46,6 +46,18 @@ def clean_loads(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def cleaning_changes(stored: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What newly staged rows do to the cleaned rows that share their keys.
+
+    `change` is 1 for a row to add, -1 for a stored row that a later piece of its load supersedes,
+    and 0 for one that stays.
+    """
+    both = staged.withColumn("change", F.lit(1)).union(stored.select(*staged.columns, F.lit(0)))
+    standing = clean_loads(both, rules)
+    superseded = stored.join(standing.select("detection_id"), "detection_id", "left_anti")
+    return standing.unionByName(superseded.withColumn("change", F.lit(-1)))
+
+
 def account_for_loads(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per load, how many rows cleaning removes, flags and passes, and the hours that it touches."""
     valid = holds(rules.speed_in_range("speed_kmh"))
@@ -113,23 +125,15 @@ def audit_after_each_load(cleaned: DataFrame) -> DataFrame:
     return audit_rows(totals, F.col("ingested_at"))
 
 
-def audit_after_run(
-    run_rows: DataFrame, earlier_rows: DataFrame, last_audit: DataFrame, checked_at: Column
-) -> DataFrame:
-    """The audit of all history after a run: the last audit plus what the run adds.
-
-    Of the earlier rows, only those that share a key with the run are counted again.
-    """
-    run_keys = run_rows.select(*RECORD_KEY).distinct()
-    related = matching(earlier_rows, run_keys, RECORD_KEY).withColumn("in_run", F.lit(False))
-    in_run = F.col("in_run")
+def audit_after_run(changes: DataFrame, last_audit: DataFrame, checked_at: Column) -> DataFrame:
+    """The audit of all history after a run: the last audit, moved by its `cleaning_changes`."""
+    change = F.col("change")
     added = (
-        related.unionByName(run_rows.withColumn("in_run", F.lit(True)))
-        .groupBy(*RECORD_KEY)
+        changes.groupBy(*RECORD_KEY)
         .agg(
-            F.count_if(~in_run).alias("earlier"),
-            F.count_if(in_run).alias("rows"),
-            F.count_if(in_run & ~F.col("is_valid")).alias("invalid"),
+            F.count_if(change < 1).alias("earlier"),
+            F.sum(change).alias("rows"),
+            F.sum(F.when(~F.col("is_valid"), change)).alias("invalid"),
         )
         .agg(*_new_findings())
     )

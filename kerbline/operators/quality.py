@@ -70,7 +70,10 @@ def with_verdicts(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def log_entries(
-    verdicts: DataFrame, failures_only: bool = True, arrival: Sequence[str] = ARRIVAL
+    verdicts: DataFrame,
+    failures_only: bool = True,
+    arrival: Sequence[str] = ARRIVAL,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """The quality log's rows for some verdicts. A failure rate needs the passes as well."""
     logged = verdicts.where(~F.col("passed")) if failures_only else verdicts
@@ -86,6 +89,7 @@ def log_entries(
         "camera_id",
         F.coalesce(F.col("object_id").cast("string"), F.lit("None")).alias("object_id"),
         F.when(F.col("passed"), PASS_SEVERITY).otherwise(FAILURE_SEVERITY).alias("severity"),
+        *extra_columns,
     )
 
 

@@ -31,8 +31,9 @@ def silver_detections(
         & rules.speed_in_range()
         & ~rules.low_confidence()
     )
+    unnamed = F.raise_error("a detection without an id could not be told from others")
     return with_registered_segment(latest_copies(valid), camera_versions).select(
-        "detection_id",
+        F.coalesce("detection_id", unnamed).alias("detection_id"),
         "camera_id",
         "segment_id",
         "object_id",
@@ -64,3 +65,15 @@ def silver_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .where("changes")
         .drop("changes")
     )
+
+
+def placement_changes(stored: DataFrame, camera_versions: DataFrame) -> DataFrame:
+    """The stored rows that the registry now places elsewhere: anew, and as they were `superseded`."""
+    placed = with_registered_segment(stored.withColumn("was_on", F.col("segment_id")), camera_versions)
+    segment = F.when(F.col("superseded"), F.col("was_on")).otherwise(F.col("segment_id"))
+    return (
+        placed.where(~F.col("segment_id").eqNullSafe(F.col("was_on")))
+        .withColumn("superseded", F.explode(F.lit([True, False])))
+        .withColumn("segment_id", segment)
+        .drop("was_on")
+    )

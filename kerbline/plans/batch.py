@@ -13,7 +13,7 @@ from kerbline.operators import loads
 from kerbline.plans import REPORT_TIME
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, STAGED, WEATHER
-from kerbline.sources.scratch import scratch_folder
+from kerbline.sources.scratch import materialize, scratch_folder
 
 _DETECTION = ("detection_id", "camera_id", "vehicle_type", "speed_kmh", "detected_at")
 _ENRICHMENT = ("weather_condition", "is_weekend", "hour_of_day")
@@ -43,6 +43,28 @@ def hourly_etl_resume(
     return restarted.mart.read().drop("updated_at")
 
 
+def staging_drain_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2026, 2, 16),
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """What two runs of the batch job leave of each load, when later loads come in two pieces.
+
+    The first delivery has the loads before `first_run` and the even ids of the others.
+    """
+    staged = STAGED.load(spark, data_dir)
+    comes_first = (F.col("ingested_at") < moment(first_run)) | (F.col("detection_id") % 2 == 0)
+    etl = HourlyEtl(spark, scratch_folder(spark, "hourly-etl"))
+
+    def report_after(delivery: DataFrame, time: datetime) -> DataFrame:
+        etl.deliver(delivery)
+        return materialize(etl.load_counts(etl.drain(time)), "load-counts")
+
+    first = report_after(staged.where(comes_first), first_run)
+    return first.union(report_after(staged.where(~comes_first), as_of))
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each load: removed as a duplicate, invalid or valid."""
     return loads.account_for_loads(STAGED.load(spark, data_dir))

@@ -90,3 +90,22 @@ DUPLICATE_GROUPS = f"""
         count(*) AS copies, count(DISTINCT ingested_at) AS loads,
         min(ingested_at) AS first_load, max(ingested_at) AS last_load
     FROM {_CLEANED} GROUP BY ALL HAVING count(*) > 1"""
+
+LOAD_COUNTS_BY_RUN = """
+    WITH delivered AS (
+        SELECT *, if(ingested_at < '2026-02-16' OR detection_id % 2 = 0, 1, 2) AS delivery
+        FROM staged_detections),
+    judged AS (
+        SELECT *, coalesce((
+            SELECT min(later.delivery) FROM delivered later
+            WHERE later.ingested_at = s.ingested_at AND later.detection_id > s.detection_id
+                AND later.camera_id = s.camera_id AND later.detected_at = s.detected_at
+                AND later.vehicle_type = s.vehicle_type), 3) AS superseded_in
+        FROM delivered s)
+    SELECT run, ingested_at, count(*) FILTER (delivery = run) AS delivered_rows,
+        count(*) FILTER (superseded_in > run) AS cleaned_rows,
+        count(*) FILTER (superseded_in > run AND speed_kmh BETWEEN 0 AND 180) AS enriched_rows,
+        0::BIGINT AS staged_rows,
+        count(*) FILTER (delivery < run AND superseded_in = run) AS replaced_rows
+    FROM judged JOIN (VALUES (1), (2)) runs(run) ON delivery <= run
+    GROUP BY run, ingested_at HAVING delivered_rows > 0"""

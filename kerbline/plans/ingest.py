@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from kerbline.functions.time import moment
 from kerbline.functions.values import holds, nan_to_null
 from kerbline.jobs.messages import run_message_ingest, stored_messages
-from kerbline.jobs.series import load_csv_series, load_weather, upsert_facts
+from kerbline.jobs.series import export_series, load_csv_series, load_weather, upsert_facts
 from kerbline.operators import detections
 from kerbline.operators.series import SLOT_KEY
 from kerbline.sources.feeds import CSV_LINES, DETECTIONS, FACTS, FRAMES, MESSAGES, STAGED, WEATHER
 from kerbline.sources.jdbc import Database, embedded_database
 from kerbline.sources.scratch import materialize, scratch_folder
+from kerbline.sources.series_csv import read_lines
 
 JDBC_URL_SETTING = "spark.kerbline.jdbc.url"
 
@@ -68,6 +69,13 @@ def series_upsert(
     )
 
 
+def series_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half-hour series after it was exported as a CSV file per segment and loaded from those."""
+    location = scratch_folder(spark, "series-export")
+    export_series(FACTS.load(spark, data_dir), location)
+    return load_csv_series(read_lines(spark, location), scratch_folder(spark, "csv-load")).read()
+
+
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confidence and bounding box in each staged detection's JSON payload."""
     return detections.unpack_payloads(STAGED.load(spark, data_dir))

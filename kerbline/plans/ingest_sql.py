@@ -1,6 +1,6 @@
 """The results of the ingest queries, stated in DuckDB SQL."""
 
-from kerbline.plans.shared_sql import GOOD_TEMPERATURE, TRACKED, known
+from kerbline.plans.shared_sql import GOOD_TEMPERATURE, TRACKED, finite, known
 
 
 def _json(text: str) -> str:
@@ -158,3 +158,17 @@ FEED_RECONCILIATION = f"""
     FROM vehicles GROUP BY camera_id, hour"""
 
 STAGED_DETECTIONS = "SELECT * FROM staged_detections"
+
+
+def _on_one_line(column: str) -> str:
+    return f"nullif(translate({column}, chr(13) || chr(10), '  '), '') AS {column}"
+
+
+EXPORTED_SERIES = f"""
+    SELECT segment_id, date_trunc('second', ts) AS ts, slot_date, {_on_one_line("slot_time")},
+        {finite("avg_speed")} AS avg_speed, {_on_one_line("weather_type")}, weather_code,
+        {finite("temperature")} AS temperature, {finite("precipitation")} AS precipitation,
+        intensity_30min, cars, trucks, busses
+    FROM traffic_facts f
+    QUALIFY row_number() OVER (
+        PARTITION BY segment_id, date_trunc('second', f.ts) ORDER BY fact_id DESC) = 1"""

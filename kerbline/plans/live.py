@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline.functions.time import moment
 from kerbline.jobs import live
-from kerbline.jobs.camera import run_camera_job
+from kerbline.jobs.camera import CameraJob, run_camera_job
 from kerbline.jobs.congestion import start_congestion
 from kerbline.operators.congestion import CONGESTION_COLUMNS
 from kerbline.operators.quality import route_report
 from kerbline.operators.registry import with_registered_segment
 from kerbline.sources import layouts
 from kerbline.sources.feeds import CAMERA_VERSIONS, CHECK_RESULTS, DETECTIONS, FRAMES, WEATHER, Feed
-from kerbline.sources.scratch import scratch_folder
+from kerbline.sources.scratch import materialize, scratch_folder
 from kerbline.sources.streams import follow, replay
 from kerbline.streaming.runtime import finish
 
+_DRILL = "the feed was broken on purpose, for a recovery drill"
+
 
 def camera_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion per segment and minute, as the live job computes it from tracker frames."""
@@ -24,6 +31,29 @@ def camera_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().select(*CONGESTION_COLUMNS)
 
 
+def camera_stream_recovery(
+    spark: SparkSession, data_dir: str, fails_at: datetime = datetime(2026, 3, 4, 17, 59, 30)
+) -> DataFrame:
+    """A recovery drill: the live job's mart after its feed has failed, and after the restart."""
+    root = scratch_folder(spark, "camera-job")
+    work = scratch_folder(spark, "replay")
+    frames = replay(spark, FRAMES, FRAMES.path(data_dir), work, close=False, cut_at=fails_at)
+
+    def mart_after(feed: DataFrame, stage: str) -> DataFrame:
+        job = CameraJob(spark, root)
+        try:
+            finish(job.start(feed))
+        except StreamingQueryException as failure:
+            if _DRILL not in str(failure):
+                raise
+        figures = "segment_id", "ts", "intensity", "avg_speed"
+        return job.mart.read().select(F.lit(stage).alias("stage"), *figures)
+
+    in_working_order = F.assert_true(F.col("ingested_at") < moment(fails_at), _DRILL).isNull()
+    failed = materialize(mart_after(frames.where(in_working_order), "failed"), "failed-mart")
+    return failed.union(mart_after(frames, "final"))
+
+
 def congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion per minute over passing detections, on the segment that the registry gives."""
     root = scratch_folder(spark, "congestion")
@@ -37,7 +67,7 @@ def quality_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every live detection that failed a check."""
     root = scratch_folder(spark, "quality-log")
     finish(live.start_quality_log(_replayed(spark, DETECTIONS, data_dir), root))
-    return layouts.QUALITY_LOG.at(spark, root).read().drop("log_id", "batch_id")
+    return layouts.QUALITY_LOG.at(spark, root).read().drop("log_id", "is_final")
 
 
 def duplicate_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:

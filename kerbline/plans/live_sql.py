@@ -16,11 +16,22 @@ from kerbline.plans.shared_sql import (
 
 _TIMELY = f"{LAG} BETWEEN -5 AND 60"
 
-CONGESTION_FROM_FRAMES = minutes_of(
-    f"""(
-    SELECT * FROM ({FLATTENED_FRAMES})
-    QUALIFY {is_first_copy("ingested_at, frame_id, box_index")} AND {FAULTLESS})"""
-)
+
+def _congestion_from_frames(arrived: str) -> str:
+    return minutes_of(
+        f"""(
+        SELECT * FROM ({FLATTENED_FRAMES}) WHERE {arrived}
+        QUALIFY {is_first_copy("ingested_at, frame_id, box_index")} AND {FAULTLESS})"""
+    )
+
+
+CONGESTION_FROM_FRAMES = _congestion_from_frames("true")
+
+CONGESTION_AROUND_A_FAILURE = f"""
+    SELECT 'failed' AS stage, segment_id, ts, intensity, avg_speed
+    FROM ({_congestion_from_frames("ingested_at < '2026-03-04 17:59:30'")})
+    UNION ALL
+    SELECT 'final', segment_id, ts, intensity, avg_speed FROM ({CONGESTION_FROM_FRAMES})"""
 
 CONGESTION_ON_REGISTERED_SEGMENTS = minutes_of(
     f"""(

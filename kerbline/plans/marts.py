@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.rules import DEFAULT_RULES
 from kerbline.functions.traffic import is_tracked
 from kerbline.jobs.congestion import backfill_congestion
+from kerbline.jobs.safety import refresh_safety_marts
 from kerbline.operators import congestion, marts
 from kerbline.operators.actions import recommend_actions
 from kerbline.operators.proximity import dangerous_proximity
@@ -47,8 +48,7 @@ def congestion_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest minutes of congestion over the detections that pass every check."""
-    minutes = congestion.checked_congestion(DETECTIONS.load(spark, data_dir))
-    return congestion.newest_minutes(minutes)
+    return congestion.newest_checked_minutes(DETECTIONS.load(spark, data_dir))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,16 @@ def mart_prescriptive_actions(
 ) -> DataFrame:
     """The traffic measures that current close following, congestion and truck load call for."""
     actions = recommend_actions(DETECTIONS.load(spark, data_dir), as_of)
-    return _stored(layouts.PRESCRIPTIVE_ACTIONS, actions).read()
+    return _stored(layouts.PRESCRIPTIVE_ACTIONS, actions).read().drop("ts")
+
+
+def safety_marts_refresh(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2026, 3, 4, 17, 55)
+) -> DataFrame:
+    """Close following and recommended measures over all history, after two runs of their job."""
+    source, root = DETECTIONS.path(data_dir), scratch_folder(spark, "safety")
+    refresh_safety_marts(spark, source, root, before=first_run)
+    return refresh_safety_marts(spark, source, root).findings()
 
 
 def speed_limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:

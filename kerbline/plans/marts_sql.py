@@ -117,6 +117,29 @@ PRESCRIPTIVE_ACTIONS = f"""
         GROUP BY segment_id HAVING count(DISTINCT (camera_id, object_id)) > 5)
     SELECT * EXCLUDE (priority), {NOW} + INTERVAL 10 MINUTE AS valid_until, priority FROM actions"""
 
+SAFETY_FINDINGS = f"""
+    WITH marked AS (
+        SELECT *, time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS mark
+        FROM camera_detections WHERE segment_id IS NOT NULL AND ts IS NOT NULL),
+    objects AS (
+        SELECT segment_id, mark, direction, camera_id, object_id, epoch_us(min(ts)) AS first_seen
+        FROM marked WHERE {TRACKED} GROUP BY ALL),
+    trucks AS (
+        SELECT *, mark + to_minutes(unnest(range(0, 60, 10))) AS reached
+        FROM marked WHERE {TRACKED} AND {TIDY_TYPE} = 'truck')
+    SELECT segment_id, ts AS as_of, direction, 'proximity' AS kind, proximity_events_5min AS events
+    FROM ({DANGEROUS_PROXIMITY})
+    UNION ALL
+    SELECT DISTINCT segment_id, mark, direction, 'lower_speed_limit', NULL
+    FROM objects a JOIN objects b USING (segment_id, mark, direction, camera_id)
+    WHERE a.object_id < b.object_id AND abs(a.first_seen - b.first_seen) < 2000000
+    UNION ALL
+    SELECT segment_id, mark, 'both', 'reroute', NULL FROM marked WHERE speed BETWEEN 0 AND 180
+    GROUP BY segment_id, mark HAVING avg(speed) < 20
+    UNION ALL
+    SELECT segment_id, reached, 'both', 'restrict_trucks', NULL FROM trucks
+    GROUP BY segment_id, reached HAVING count(DISTINCT (camera_id, object_id)) > 5"""
+
 SPEED_LIMIT_COMPLIANCE = f"""
     SELECT d.segment_id, d.ts::DATE AS day, s.speed_limit, count(*) AS detections,
         count(*) FILTER (speed > speed_limit) AS over_limit,

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.time import moment
 from kerbline.jobs.maintenance import apply_retention
 from kerbline.jobs.vault import load_vault, vault_contents
-from kerbline.jobs.warehouse import load_silver, refresh_warehouse
+from kerbline.jobs.warehouse import Warehouse, load_silver, refresh_warehouse
 from kerbline.operators.congestion import congestion
 from kerbline.operators.detections import sensor_coverage
 from kerbline.plans import REPORT_TIME
@@ -42,6 +43,21 @@ def warehouse_refresh_job(
     return refresh_warehouse(spark, bronze, cameras, root, as_of).contents()
 
 
+def registry_restatement_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_registry: datetime = datetime(2026, 2, 9),
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """The minutes of congestion that change when a warehouse learns of later registry rows."""
+    cameras = CAMERA_VERSIONS.load(spark, data_dir)
+    known_at_first = cameras.where(F.col("inserted_at") < moment(first_registry))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.refresh(DETECTIONS.path(data_dir), known_at_first, as_of)
+    warehouse.restate(cameras, as_of)
+    return warehouse.changed_minutes()
+
+
 def data_vault_load(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """What each hub, link and satellite holds after loading cameras, segments and detections."""
     tables = load_vault(

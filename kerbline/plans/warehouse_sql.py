@@ -8,6 +8,7 @@ from kerbline.plans.shared_sql import (
     TIDY_TYPE,
     camera_at,
     finite,
+    in_force,
     known,
 )
 
@@ -39,6 +40,22 @@ MART_CONTENTS = f"""
         count(*) AS detections
     FROM entries GROUP BY 1, 2"""
 
+_FIRST_REGISTRY = "(SELECT * FROM camera_versions WHERE inserted_at < '2026-02-09')"
+
+RESTATED_MINUTES = f"""
+    WITH placed AS (
+        SELECT date_trunc('minute', d.ts) AS ts, d.speed, d.segment_id,
+            c.road_segment_id AS was_on, d.segment_id IS DISTINCT FROM c.road_segment_id AS moved
+        FROM ({SILVER_DETECTIONS}) d
+        LEFT JOIN {in_force(_FIRST_REGISTRY, "camera_id", "d.camera_id", "d.ts")} c ON true)
+    SELECT segment_id, ts, count(*) FILTER (moved AND is_there) AS moved_in,
+        count(*) FILTER (NOT is_there) AS moved_out, count(*) FILTER (is_there) AS intensity,
+        avg(speed) AS avg_speed
+    FROM (
+        SELECT segment_id, ts, speed, moved, true AS is_there FROM placed
+        UNION ALL SELECT was_on, ts, NULL, true, false FROM placed WHERE moved)
+    WHERE segment_id IS NOT NULL GROUP BY segment_id, ts HAVING bool_or(moved)"""
+
 VAULT_CONTENTS = f"""
     WITH entries(table_name, record_source, row_count) AS (
         SELECT unnest(['hub_detection', 'link_detection', 'sat_detection']), 'camera_detections',

@@ -55,6 +55,15 @@ class Folder:
                 if not name.startswith(("_", ".")):
                     yield name
 
+    def extent(self, subfolder: str) -> list[int]:
+        """The number of files and of bytes below a subfolder."""
+        summary = self._fs.getContentSummary(self._at(subfolder))
+        return [summary.getFileCount(), summary.getLength()]
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A JSON document, or `default` if it has not been written."""
+        return self.read_json(name) if self.has(name) else default
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:

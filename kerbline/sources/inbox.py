@@ -16,25 +16,25 @@ _FILE = ["file", "modified"]
 
 
 def claim_rows(
-    feed: Feed, source: str, ledger: Table, run_id: int, before: datetime | None = None
+    feed: Feed, source: str, ledger: Table, claim: int, before: datetime | None = None
 ) -> DataFrame:
-    """The rows that arrived `before` and that no earlier run took, now recorded as this run's.
+    """The rows that arrived `before` and that no earlier claim took. Claims count up from 1.
 
     The ledger says up to which time of arrival each file has been taken. Files may therefore land
-    in any order, and one that is written anew counts as another. Claiming again under the same run
-    id replaces the first claim.
+    in any order, and one that is written anew counts as another. It is kept as of this claim and
+    the one before, so claiming again under the same number replaces the first attempt.
     """
     # Listed first, so that a file which lands meanwhile cannot be mistaken for an empty one.
     files = ledger.spark.read.format("binaryFile").load(source).select(_file_columns())
     rows = feed.read(ledger.spark, source)
     columns = rows.columns
     rows = rows.select("*", *_file_columns())
-    if run_id > 1:
-        earlier = ledger.read().where(F.col("run_id") < run_id)
+    earlier = ledger.read([f"slot={(claim - 1) % 2}"]).drop("slot")
+    if claim > 1:
         files = files.join(earlier.where("is_complete"), _FILE, "left_anti")
         (oldest,) = files.agg(F.min("modified")).first()
         recent = F.col("modified") >= F.lit(oldest)
-        taken = earlier.where(recent).groupBy(_FILE).agg(F.max("taken_through").alias("taken"))
+        taken = earlier.where(recent).select(*_FILE, F.col("taken_through").alias("taken"))
         rows = rows.where(recent).join(taken, _FILE, "left")
         rows = rows.where(~holds(F.col("ingested_at") <= F.col("taken")))
 
@@ -43,8 +43,14 @@ def claim_rows(
         F.max(F.when(due, F.col("ingested_at"))).alias("taken_through"),
         F.bool_and(due).alias("is_complete"),
     )
-    entries = progress.join(files, _FILE, "full").fillna(True, ["is_complete"])
-    ledger.replace(entries.withColumn("run_id", F.lit(run_id)), [f"run_id={run_id}"])
+    entries = (
+        progress.join(files, _FILE, "full")
+        .fillna(True, ["is_complete"])
+        .unionByName(earlier)
+        .groupBy(_FILE)
+        .agg(*(F.max(name).alias(name) for name in ("taken_through", "is_complete")))
+    )
+    ledger.replace(entries.withColumn("slot", F.lit(claim % 2)), [f"slot={claim % 2}"])
     return rows.where(due).select(columns)
 
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from kerbline.sources.feeds import CSV_LINES, DETECTIONS, FACTS, MESSAGES, STAGED
+from kerbline.sources.feeds import CSV_LINES, DETECTIONS, FACTS, FORECAST_REQUESTS, MESSAGES, STAGED
 from kerbline.sources.tables import DAY, MONTH, Layout
 
+# Tables that are changed in place are divided into days, so that a change rewrites no more.
+_DAYS = (MONTH, DAY)
+
+# What a stream may still revise is kept apart from what it has settled, which is only appended to.
+_LIVE_DAYS = (MONTH, DAY, "is_final")
+
 # Bronze: what arrived, unjudged.
 
 # A box is filed under the later of its two times. Late boxes then do not scatter small files over
@@ -15,8 +21,9 @@ RAW_DETECTIONS = Layout(
     ts timestamp_ntz, ingested_at timestamp_ntz, vehicle_type string, speed double,
     confidence double, frame_path string, source_file string, source_row bigint,
     detection_id bigint, filed_at timestamp_ntz""",
+    key=("source_file", "source_row", "box_index"),
     time_column="filed_at",
-    partition_by=(MONTH, DAY),
+    partition_by=_DAYS,
 )
 
 DETECTION_EVENTS = Layout(
@@ -25,7 +32,7 @@ DETECTION_EVENTS = Layout(
     ts timestamp_ntz, vehicle_type string, speed double, confidence double""",
     key=("message_id",),
     time_column="ingested_at",
-    partition_by=(MONTH, DAY),
+    partition_by=_DAYS,
 )
 
 DETECTION_ARCHIVE = Layout(
@@ -53,9 +60,10 @@ ROUTED_DETECTIONS = Layout(
 FLAGGED_DETECTIONS = Layout(
     "bronze.flagged_detections",
     """detection_id bigint, camera_id bigint, object_id bigint, ts timestamp_ntz,
-    ingested_at timestamp_ntz, is_duplicate boolean, previous_id bigint, batch_id bigint""",
+    ingested_at timestamp_ntz, is_duplicate boolean, previous_id bigint, is_final boolean""",
+    key=("detection_id",),
     time_column="ingested_at",
-    partition_by=(MONTH, "batch_id"),
+    partition_by=_LIVE_DAYS,
 )
 
 # Quarantine: input that could not be read.
@@ -74,23 +82,34 @@ REJECTED_LINES = Layout(
     key=("segment_id", "line_id", "line_text"),
 )
 
+REFUSED_REQUESTS = Layout(
+    "quarantine.forecast_requests",
+    f"{FORECAST_REQUESTS.columns}, reason string",
+    key=("request_id",),
+)
+
 # Staging, core and mart: the batch feed, run by run.
 
-STAGING = Layout(
-    "staging.raw_detections", f"{STAGED.columns}, run_id int", partition_by=("run_id",)
-)
+# `via` tells rows claimed from files, which can be claimed again, from those handed to the job.
+STAGING = Layout("staging.raw_detections", f"{STAGED.columns}, via string", partition_by=("via",))
 
-_FILE_PROGRESS = """file string, modified bigint, taken_through timestamp_ntz, is_complete boolean,
-    run_id int"""
 
-STAGED_FILES = Layout("staging.staged_files", _FILE_PROGRESS, partition_by=("run_id",))
+def _ledger(name: str) -> Layout:
+    columns = "file string, modified bigint, taken_through timestamp_ntz, is_complete boolean"
+    return Layout(f"staging.{name}", f"{columns}, slot int", partition_by=("slot",))
 
-BRONZE_FILES = Layout("staging.bronze_files", _FILE_PROGRESS, partition_by=("run_id",))
+
+STAGED_FILES = _ledger("staged_files")
+BRONZE_FILES = _ledger("bronze_files")
+SAFETY_FILES = _ledger("safety_files")
+VAULT_FILES = _ledger("vault_files")
 
 CONSUMED_LOADS = Layout(
     "staging.consumed_loads",
-    "ingested_at timestamp_ntz, records_extracted bigint, run_id int",
-    partition_by=("run_id",),
+    "ingested_at timestamp_ntz, delivered_rows bigint, replaced_rows bigint, run_id int",
+    key=("run_id", "ingested_at"),
+    time_column="ingested_at",
+    partition_by=(MONTH,),
 )
 
 CLEANED_DETECTIONS = Layout(
@@ -98,17 +117,22 @@ CLEANED_DETECTIONS = Layout(
     """detection_id bigint, camera_id string, vehicle_type string, speed_kmh decimal(10,2),
     detected_at timestamp_ntz, is_valid boolean, quality_issues array<string>,
     ingested_at timestamp_ntz, processed_at timestamp_ntz, run_id int""",
+    key=("detection_id",),
     time_column="detected_at",
-    partition_by=(MONTH, "run_id"),
+    partition_by=_DAYS,
 )
 
+CLEANING_CHANGES = Layout("staging.cleaning_changes", f"{CLEANED_DETECTIONS.columns}, change int")
+
 ENRICHED_DETECTIONS = Layout(
     "core.enriched_detections",
     """detection_id bigint, camera_id string, vehicle_type string, speed_kmh decimal(10,2),
     detected_at timestamp_ntz, temperature_c double, weather_condition string,
-    is_weekend boolean, hour_of_day int, enriched_at timestamp_ntz, run_id int""",
+    is_weekend boolean, hour_of_day int, ingested_at timestamp_ntz, enriched_at timestamp_ntz,
+    run_id int""",
+    key=("detection_id",),
     time_column="detected_at",
-    partition_by=(MONTH, "run_id"),
+    partition_by=_DAYS,
 )
 
 LOAD_AUDIT = Layout(
@@ -121,21 +145,13 @@ RUN_AUDIT = Layout(
     "core.data_quality_audit", f"{LOAD_AUDIT.columns}, run_id int", partition_by=("run_id",)
 )
 
-HOURLY_TOTALS = Layout(
-    "core.hourly_totals",
-    """hour timestamp_ntz, camera_id string, vehicle_type string, vehicles bigint,
-    speed_sum decimal(20,2), run_id int""",
-    time_column="hour",
-    partition_by=(MONTH, "run_id"),
-)
-
 HOURLY_TRAFFIC = Layout(
     "mart.hourly_traffic",
     """hour timestamp_ntz, camera_id string, total_vehicles bigint, avg_speed_kmh decimal(10,2),
     primary_vehicle_type string, first_run int, last_run int, updated_at timestamp_ntz""",
     key=("hour", "camera_id"),
     time_column="hour",
-    partition_by=(MONTH,),
+    partition_by=_DAYS,
     sort_by=("camera_id", "hour"),
 )
 
@@ -148,7 +164,7 @@ SILVER_DETECTIONS = Layout(
     valid_from timestamp_ntz, valid_to timestamp_ntz""",
     key=("detection_id",),
     time_column="ts",
-    partition_by=(MONTH, DAY),
+    partition_by=_DAYS,
     sort_by=("segment_id", "ts"),
 )
 
@@ -156,12 +172,26 @@ SILVER_CHANGES = Layout(
     "staging.silver_changes", f"{SILVER_DETECTIONS.columns}, superseded boolean"
 )
 
+RESTATED_VERSIONS = Layout("staging.restated_versions", "version_id bigint", ("version_id",))
+
+# What the safety marts need of every detection with a place and time, valid or not.
+SIGHTINGS = Layout(
+    "silver.sightings",
+    """detection_id bigint, segment_id bigint, camera_id bigint, direction string,
+    object_id bigint, ts timestamp_ntz, vehicle_type string, speed double""",
+    key=("detection_id",),
+    time_column="ts",
+    partition_by=_DAYS,
+)
+
+NEW_SIGHTINGS = Layout("staging.new_sightings", SIGHTINGS.columns)
+
 SILVER_WEATHER = Layout(
     "silver.weather",
     "station_id bigint, ts timestamp_ntz, temp_c double, weather_condition string, readings bigint",
     key=("station_id", "ts"),
     time_column="ts",
-    partition_by=(MONTH,),
+    partition_by=_DAYS,
     sort_by=("station_id", "ts"),
 )
 
@@ -216,7 +246,7 @@ CSV_SERIES = Layout(
     intensity_30min int, cars int, trucks int, busses int""",
     key=("segment_id", "ts"),
     time_column="ts",
-    partition_by=(MONTH,),
+    partition_by=_DAYS,
     sort_by=("segment_id", "ts"),
 )
 
@@ -225,7 +255,7 @@ FACT_SERIES = Layout(
     FACTS.columns,
     key=("segment_id", "ts"),
     time_column="ts",
-    partition_by=(MONTH,),
+    partition_by=_DAYS,
     sort_by=("segment_id", "ts"),
 )
 
@@ -233,35 +263,33 @@ FACT_SERIES = Layout(
 # Gold: the marts.
 
 
-def _mart(name: str, columns: str, key: tuple[str, ...], time_column: str = "ts") -> Layout:
-    return Layout(f"gold.{name}", columns, key, time_column, partition_by=(MONTH,), sort_by=key)
+def _mart(name: str, columns: str, key: tuple[str, ...], periods: tuple[str, ...] = _DAYS) -> Layout:
+    return Layout(f"gold.{name}", columns, key, "ts", partition_by=periods, sort_by=key)
 
 
 _CONGESTION = """segment_id bigint, ts timestamp_ntz, avg_speed double, intensity bigint,
     speed_sum double, speed_count bigint, congestion_level int"""
 
-CONGESTION = _mart("mart_current_congestion", _CONGESTION, ("segment_id", "ts"))
+CONGESTION = _mart(
+    "mart_current_congestion", f"{_CONGESTION}, update_time timestamp_ntz", ("segment_id", "ts")
+)
 
-LIVE_CONGESTION = Layout(
-    "gold.mart_live_congestion",
-    f"{_CONGESTION}, is_final boolean",
-    key=("segment_id", "ts"),
-    time_column="ts",
-    partition_by=(MONTH, "is_final"),
-    sort_by=("segment_id", "ts"),
+LIVE_CONGESTION = _mart(
+    "mart_live_congestion", f"{CONGESTION.columns}, is_final boolean", CONGESTION.key, _LIVE_DAYS
 )
 
 CONGESTION_PARTIALS = _mart(
     "congestion_partials",
     f"{_CONGESTION}, flushed_at timestamp_ntz",
     ("segment_id", "ts", "flushed_at"),
+    (MONTH,),
 )
 
 MERGED_CONGESTION = _mart(
-    "mart_merged_congestion", f"{_CONGESTION}, partial_rows bigint", ("segment_id", "ts")
+    "mart_merged_congestion", f"{CONGESTION.columns}, partial_rows bigint", CONGESTION.key, (MONTH,)
 )
 
-SEGMENT_STATUS = Layout("gold.segment_status", f"{_CONGESTION}, batch_id bigint", ("segment_id",))
+SEGMENT_STATUS = Layout("gold.segment_status", CONGESTION.columns, ("segment_id",))
 
 HISTORICAL_TRENDS = _mart(
     "mart_historical_trends",
@@ -294,13 +322,14 @@ PROXIMITY_ALERTS = _mart(
     """camera_id bigint, direction string, object_id bigint, ts timestamp_ntz,
     leader_object_id bigint, gap_s double""",
     ("camera_id", "direction", "object_id", "ts"),
+    (MONTH,),
 )
 
-PRESCRIPTIVE_ACTIONS = Layout(
-    "gold.mart_prescriptive_actions",
-    """segment_id bigint, direction string, action_type string, expected_effect string,
-    valid_until timestamp_ntz, priority int""",
-    key=("segment_id", "direction", "action_type"),
+PRESCRIPTIVE_ACTIONS = _mart(
+    "mart_prescriptive_actions",
+    """segment_id bigint, ts timestamp_ntz, direction string, action_type string,
+    expected_effect string, valid_until timestamp_ntz, priority int""",
+    ("segment_id", "ts", "direction", "action_type"),
 )
 
 FORECAST_MART = Layout(
@@ -317,15 +346,24 @@ SPEED_FORECASTS = Layout(
     key=("segment_id", "horizon_min"),
 )
 
+FORECAST_ANSWERS = Layout(
+    "gold.forecast_answers",
+    f"""{FORECAST_REQUESTS.columns}, model_version string, forecast_ts timestamp_ntz,
+    current_speed double, predicted_speed double, speed_change double, trend string,
+    status string""",
+    key=("request_id",),
+)
+
 # Monitoring.
 
 QUALITY_LOG = Layout(
     "monitoring.data_quality_log",
     """log_id bigint, detection_id bigint, job_name string, check_name string,
     logged_at timestamp_ntz, passed boolean, issues array<string>, details string,
-    camera_id bigint, object_id string, severity int, batch_id bigint""",
+    camera_id bigint, object_id string, severity int, is_final boolean""",
+    key=("log_id",),
     time_column="logged_at",
-    partition_by=(MONTH, "batch_id"),
+    partition_by=_LIVE_DAYS,
 )
 
 FAIL_RATES = Layout(

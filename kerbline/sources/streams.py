@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import posixpath
 import time
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.time import as_wall_clock, moment
+from kerbline.functions.values import holds
 from kerbline.sources.feeds import Feed
 from kerbline.sources.files import Folder
 
@@ -24,17 +26,27 @@ END_OF_INPUT = datetime(9999, 12, 1)
 # What one task of a replayed micro-batch reads.
 ROWS_PER_FILE = 500_000
 
+# A backlog is taken in micro-batches of so many files, so that progress is saved on the way.
+FILES_PER_BATCH = 1000
+
+# By default Spark overlooks a file that is dated a week before the newest one that it has seen.
+_ANY_AGE = "36500d"
+
 _CLOSED = "_closed.json"
 _REPLAY_READY = "_replay.json"
 
 
+class SourceChanged(RuntimeError):
+    """A table that was taken for finished has changed since its replay began."""
+
+
 def follow(
     spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files that land in a folder, oldest first. They must land in order of arrival."""
-    reader = spark.readStream.schema(feed.columns)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the files that land in a folder, oldest first, however old they are."""
+    reader = spark.readStream.schema(feed.columns).options(
+        maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH, maxFileAge=_ANY_AGE
+    )
     if Folder(spark, folder).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, name = posixpath.split(folder)
@@ -89,34 +101,47 @@ def replay(
     close: bool = True,
     rows_per_file: int = ROWS_PER_FILE,
     files_per_batch: int | None = None,
+    cut_at: datetime | None = None,
 ) -> DataFrame:
     """Stream a finished table in order of arrival, however its files are arranged.
 
-    The table is sorted into `work_folder` once; a restarted replay finds it there. A table that
-    fits into one micro-batch has no order to get wrong and is streamed where it lies.
+    The table is sorted into `work_folder` once. A restarted replay finds it there, and refuses to
+    go on if the table's files have changed. With `cut_at`, a micro-batch ends at that arrival.
     """
-    work = Folder(spark, work_folder)
-    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    work, source = Folder(spark, work_folder), _fingerprint(spark, path)
     if not work.has(_REPLAY_READY):
-        rows = feed.read(spark, path)
-        files = math.ceil(rows.count() / rows_per_file)
-        folder = f"{work.path}/attempt-{len(work.names())}"
-        if files > files_per_batch:
-            rows.repartitionByRange(files, *feed.arrival).write.parquet(folder)
-            folder = _dated_in_order(Folder(spark, folder), files_per_batch)
-        work.write_json(_REPLAY_READY, {"folder": folder, "sorted": files > files_per_batch})
+        rows, ranges = feed.read(spark, path), work / f"attempt-{len(work.names())}"
+        per_batch = files_per_batch or FILES_PER_BATCH
+        is_later = holds(F.col(feed.arrival[0]) >= moment(cut_at)) if cut_at else F.lit(False)
+        names = _add_ranges(rows.where(~is_later), feed, ranges, rows_per_file)
+        if cut_at:
+            per_batch = max(size for size in range(1, per_batch + 1) if len(names) % size == 0)
+            names += _add_ranges(rows.where(is_later), feed, ranges, rows_per_file)
+        folder = _dated_in_order(ranges, names, per_batch)
+        work.write_json(_REPLAY_READY, {"folder": folder, "per_batch": per_batch, "source": source})
     ready = work.read_json(_REPLAY_READY)
+    if ready["source"] != source:
+        raise SourceChanged(f"{path} has changed; follow a growing folder instead of replaying it")
     if close:
         close_feed(spark, feed, ready["folder"])
-    if ready["sorted"]:
-        return follow(spark, feed, ready["folder"], files_per_batch)
-    whole = follow(spark, feed, path)
-    return whole.unionByName(follow(spark, feed, ready["folder"])) if close else whole
+    return follow(spark, feed, ready["folder"], ready["per_batch"])
+
+
+def _fingerprint(spark: SparkSession, path: str) -> int | None:
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _add_ranges(rows: DataFrame, feed: Feed, ranges: Folder, rows_per_file: int) -> list[str]:
+    """Write rows as files of consecutive arrivals, and return their names in that order."""
+    there = set(ranges.names())
+    files = max(math.ceil(rows.count() / rows_per_file), 1)
+    rows.repartitionByRange(files, *feed.arrival).write.mode("append").parquet(ranges.path)
+    return sorted(set(ranges.names()) - there, key=lambda name: int(name.split("-")[1]))
 
 
-def _dated_in_order(ranges: Folder, files_per_batch: int) -> str:
-    """Range partitions are named in order, but a file stream goes by modification time."""
-    names = sorted(ranges.names(), key=lambda name: int(name.split("-")[1]))
+def _dated_in_order(ranges: Folder, names: Sequence[str], files_per_batch: int) -> str:
+    """A file stream goes by modification time, not by name."""
     first = int(time.time()) - len(names) - 1
     if all(ranges.set_modified(name, first + offset) for offset, name in enumerate(names)):
         return ranges.path

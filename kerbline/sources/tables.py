@@ -31,6 +31,10 @@ _FORMATS = {MONTH: "%Y%m", DAY: "%Y%m%d"}
 # Documents in a table's folder under `root/_tables`.
 _DEFINITION = "definition.json"
 _PENDING = "pending.json"
+_AGES = "ages.json"
+
+# A column of this name says when a row was written. Rows that lack it are given the present time.
+UPDATE_TIME = "update_time"
 
 
 def in_period(
@@ -51,6 +55,19 @@ def in_period(
     return rows.where(all_of(limits))
 
 
+def periods_since(folder: Folder, start: datetime) -> list[str]:
+    """The paths of a folder's months or days from `start` on; its own, if it has no such levels.
+
+    Spark lists every file below the path that it is given before it prunes any partition.
+    """
+    level = (folder.any_name() or "").partition("=")[0]
+    if level not in _PERIODS:
+        return [folder.path]
+    first = int(start.strftime(_FORMATS[level]))
+    names = [name for name in folder.names() if int(name.partition("=")[2]) >= first]
+    return [path for name in names for path in periods_since(folder / name, start)]
+
+
 @dataclass(frozen=True)
 class Layout:
     """The definition of a table.
@@ -159,8 +176,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns and types, with the derived partition columns."""
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._declared))
-        return typed.withColumns({name: self._partition_value(name) for name in self._periods})
+        periods = {name: self._partition_value(name) for name in self._periods}
+        return self._typed(rows).withColumns(periods)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -207,7 +224,7 @@ class Table:
     def upsert(self, updates: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Store the updates in place of all rows with the same key, by default the table's."""
         keys = keys or self.layout.key
-        updates = updates.select(*self._declared.names)
+        updates = self._typed(updates)
         self._apply_journal()
         if self.is_new():
             self.append(updates)
@@ -222,7 +239,7 @@ class Table:
         key must belong in the same partition. Both arguments are read several times.
         """
         self._apply_journal()
-        incoming = incoming.select(*self._declared.names)
+        incoming = self._typed(incoming)
         candidates = [] if self.is_new() else self.partitions_of(outgoing)
         losing = candidates and self.partitions_of(matching(self.read(candidates), outgoing, keys))
         rewritten = self._partition().isin(losing)
@@ -232,25 +249,64 @@ class Table:
         if losing != [""]:
             self.append(incoming.where(~rewritten))
 
+    def revise(self, stored: DataFrame, recomputed: DataFrame) -> None:
+        """Put recomputed rows in place of some stored ones, writing only what differs.
+
+        A row that is unchanged keeps its file and its `update_time`.
+        """
+        if self.is_new():
+            self.append(recomputed)
+            return
+        compared = [name for name in self._declared.names if name != UPDATE_TIME]
+        stamps = [F.max(name).alias(name) for name in self._declared.names if name == UPDATE_TIME]
+        differences = (
+            stored.withColumn("gained", F.lit(-1))
+            .unionByName(self._typed(recomputed).withColumn("gained", F.lit(1)))
+            .groupBy(compared)
+            .agg(F.sum("gained").alias("gained"), *stamps)
+            .where("gained != 0")
+        )
+        with materialized(differences, "differences") as fixed:
+            if not fixed.isEmpty():
+                self.exchange(fixed.where("gained < 0"), fixed.where("gained > 0"), self.layout.key)
+
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        self.append(rows if self.is_new() else not_matching(rows, self.read(), self.layout.key))
+        """Add the rows whose key is not stored yet in the partition that they belong in."""
+        if not self.is_new():
+            rows = not_matching(rows, self.read(self.partitions_of(rows)), self.layout.key)
+        self.append(rows)
 
     def expire(self, cutoff: datetime, age_column: str | None = None) -> list[str]:
         """Remove the rows dated at or before `cutoff`, and return the partitions that had some."""
         age_column = age_column or self.layout.time_column
         expired = F.col(age_column) <= moment(cutoff)
         self._apply_journal()
-        prunable = age_column == self.layout.time_column
-        candidates = self.read_between(None, cutoff + MICROSECOND if prunable else None)
-        affected = self.partitions_of(candidates.where(expired))
+        if age_column == self.layout.time_column:
+            affected = self.partitions_of(self.read_between(None, cutoff + MICROSECOND))
+        else:
+            affected = [name for name, age in self._oldest(age_column).items() if age <= cutoff]
         if affected:
             self.rewrite(affected, lambda stored: stored.where(~holds(expired)))
         return affected
 
+    def _oldest(self, column: str) -> dict[str, datetime]:
+        """Each partition's earliest time. Those unchanged since the last call are not opened."""
+        noted = self._journal.note(_AGES, {})
+        states = {name: [column, *self._folder.extent(name)] for name in self.partitions()}
+        changed = [name for name in states if noted.get(name, {}).get("state") != states[name]]
+        found = dict(self.read(changed).groupBy(self._partition()).agg(F.min(column)).collect())
+        for name in changed:
+            noted[name] = {"state": states[name], "oldest": str(found.get(name) or datetime.max)}
+        self._journal.write_json(_AGES, noted)
+        return {name: datetime.fromisoformat(noted[name]["oldest"]) for name in states}
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        if UPDATE_TIME in self._declared.names and UPDATE_TIME not in rows.columns:
+            rows = rows.withColumn(UPDATE_TIME, moment(datetime.now()))
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._declared))
+
     def _apply_journal(self) -> None:
-        pending = self._journal.has(_PENDING) and self._journal.read_json(_PENDING)
-        if pending:
+        if pending := self._journal.note(_PENDING):
             path = f"{self._journal.path}/{pending['entry']}/rows"
             self.replace(self.spark.read.schema(self.schema).parquet(path), pending["partitions"])
             self._journal.write_json(_PENDING, None)

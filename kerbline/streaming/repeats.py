@@ -8,27 +8,30 @@ batch operators, together with the boxes that earlier batches left in a small ta
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
+from kerbline.functions.time import moment
 from kerbline.functions.traffic import is_tracked
 from kerbline.functions.values import holds
 from kerbline.operators.keys import first_per_key
 from kerbline.operators.repeats import ARRIVAL, BOX_KEY, flag_repeats, link_repeats
+from kerbline.streaming.batches import Carried
 
 
 class RecentBoxes:
     """The last copy of each box that can still be repeated, kept in `folder`.
 
-    Batch n reads what batch n - 1 wrote and writes over what batch n - 2 wrote. A batch that is
-    run again after a stop therefore starts from the same memory as the first time.
+    A feed is ordered by time of arrival alone, so the next batch may bring a copy with the same
+    time and a lower id. The rows of the newest arrival are therefore returned with `is_final`
+    false, and again with every later batch until one has a newer arrival.
     """
 
     def __init__(self, folder: str, arrival: Sequence[str] = ARRIVAL):
-        self._folder = folder
+        self._carried = Carried(f"{folder}/recent_boxes")
         self._arrival = tuple(arrival)
 
     def flag(self, batch: DataFrame, batch_id: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -39,7 +42,8 @@ class RecentBoxes:
         return (
             flag_repeats(rows, ("in_batch", *self._arrival))
             .where("in_batch")
-            .select(*batch.columns, (F.col("is_duplicate") & in_time).alias("is_duplicate"))
+            .withColumn("is_duplicate", F.col("is_duplicate") & in_time)
+            .drop("in_batch")
         )
 
     def link(self, batch: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
@@ -48,18 +52,11 @@ class RecentBoxes:
         return link_repeats(rows, within).where("in_batch").drop("in_batch")
 
     def _with_remembered(self, batch: DataFrame, batch_id: int, forget_after: Column) -> DataFrame:
-        kept_columns = [*BOX_KEY, *self._arrival]
-        rows = batch.withColumn("in_batch", F.lit(True))
-        if batch_id > 0:
-            reader = batch.sparkSession.read.schema(batch.select(kept_columns).schema)
-            remembered = reader.parquet(self._slot(batch_id - 1))
-            remembered = remembered.withColumn("in_batch", F.lit(False))
-            rows = rows.unionByName(remembered, allowMissingColumns=True)
-        now = rows.select(F.max("ingested_at")).scalar()
-        matchable = rows.where(is_tracked() & (forget_after >= now)).select(kept_columns)
+        rows = self._carried.added_to(batch.withColumn("in_batch", F.lit(True)), batch_id)
+        now = moment(rows.agg(F.max("ingested_at")).first()[0] or datetime.min)
+        is_final = F.col("ingested_at") < now
+        matchable = rows.where(is_final & is_tracked() & (forget_after >= now))
         last_copies = first_per_key(matchable, BOX_KEY, [F.desc(name) for name in self._arrival])
-        last_copies.write.mode("overwrite").parquet(self._slot(batch_id))
-        return rows
-
-    def _slot(self, batch_id: int) -> str:
-        return f"{self._folder}/recent_boxes_{batch_id % 2}"
+        remembered = last_copies.withColumn("in_batch", F.lit(False))
+        self._carried.leave(remembered.union(rows.where(~is_final)), batch_id)
+        return rows.withColumn("is_final", is_final)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.functions.time import DAY, as_instant, interval_text, moment
+from kerbline.session import cached
 from kerbline.sources.files import Folder
 from kerbline.sources.streams import END_OF_INPUT
 from kerbline.sources.tables import Table
@@ -47,9 +48,17 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 
 _STARTING = Lock()
 
+# The checkpoint of each query that this process has started, by the query's id.
+_CHECKPOINTS: dict[str, Folder] = {}
+
+_ROWS_LOST = "rows_lost.json"
+
 
 class RowsBehindWatermark(RuntimeError):
-    """A feed broke its order of arrival so badly that Spark had to leave rows out."""
+    """A feed broke its order of arrival so badly that Spark had to leave rows out.
+
+    The query does not start again until its table is rebuilt elsewhere or the loss is accepted.
+    """
 
 
 def on_event_time(stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
@@ -85,11 +94,8 @@ def for_each_batch(
     """Hand each micro-batch and its id to `handle`, which may see the last one again on restart."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(handle_cached), table, every)
 
@@ -102,10 +108,17 @@ def finish(*queries: StreamingQuery, unless: Event | None = None) -> None:
             query = running.pop(0)
             if not query.awaitTermination(2):
                 running.append(query)
-            _check_nothing_dropped(query)
+            if dropped := _note_dropped_rows(query):
+                raise RowsBehindWatermark(f"query {query.id} got {dropped} or more rows too late")
     finally:
         for query in queries:
             query.stop()
+            _note_dropped_rows(query)
+
+
+def accept_loss(table: Table) -> None:
+    """Let the query that fills a table go on, although it has had to leave rows out."""
+    Folder(table.spark, checkpoint_of(table)).write_json(_ROWS_LOST, 0)
 
 
 @contextmanager
@@ -121,27 +134,32 @@ def stop_request() -> Iterator[Event]:
             signal.signal(number, handler)
 
 
-def _check_nothing_dropped(query: StreamingQuery) -> None:
+def _note_dropped_rows(query: StreamingQuery) -> int:
     dropped = sum(
         operator.numRowsDroppedByWatermark
         for progress in query.recentProgress
         for operator in progress.stateOperators
     )
-    if dropped:
-        raise RowsBehindWatermark(f"query {query.id} got {dropped} or more rows out of order")
+    if dropped and query.id in _CHECKPOINTS:
+        _CHECKPOINTS[query.id].write_json(_ROWS_LOST, dropped)
+    return dropped
 
 
 def _start(writer: DataStreamWriter, table: Table, every: timedelta | None) -> StreamingQuery:
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-    checkpoint = checkpoint_of(table)
+    checkpoint = Folder(table.spark, checkpoint_of(table))
+    if lost := checkpoint.note(_ROWS_LOST):
+        raise RowsBehindWatermark(f"{table.layout.name} lacks {lost} or more rows of an earlier run")
     defaults = {
         **_STREAM_SETTINGS,
-        **(_MOUNTED_CHECKPOINT_SETTINGS if Folder(table.spark, checkpoint).is_mounted() else {}),
+        **(_MOUNTED_CHECKPOINT_SETTINGS if checkpoint.is_mounted() else {}),
         # Adaptive execution never merges state partitions; one per core keeps commits few.
         "spark.sql.shuffle.partitions": str(table.spark.sparkContext.defaultParallelism),
     }
     with _STARTING, _unless_set(table.spark, defaults):
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
+    _CHECKPOINTS[query.id] = checkpoint
+    return query
 
 
 @contextmanager
