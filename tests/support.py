@@ -51,13 +51,13 @@ def write_feed(folder: Path, feed: Feed, rows: Iterable[dict]) -> str:
     return feed.path(str(folder))
 
 
-def land(folder: Path, feed: Feed, rows: Iterable[dict]) -> None:
+def land(folder: Path, feed: Feed, rows: Iterable[dict], days_old: int = 0) -> None:
     """Such rows as the next file in a landing folder."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"{number:04d}.parquet"
     pq.write_table(arrow_table(feed.columns, rows), path)
-    landed = path.stat().st_mtime - 1000 + number
+    landed = path.stat().st_mtime - 1000 + number - 86400 * days_old
     os.utime(path, (landed, landed))
 
 
@@ -89,6 +89,17 @@ def files_in(folder: str | Path) -> set[str]:
     return {str(path) for path in Path(folder).rglob("*.parquet")}
 
 
+def days_changed(before: set[str], folder: str | Path) -> set[str]:
+    """The day folders in which files have come or gone since `files_in` returned `before`."""
+    return {Path(path).parent.name for path in before ^ files_in(folder)}
+
+
+def spoil(files: Iterable[str]) -> None:
+    """Overwrite files with as many bytes of nonsense, so that whatever opens one of them fails."""
+    for path in map(Path, files):
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
 def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the feeds in a folder."""
     with duckdb.connect() as connection:

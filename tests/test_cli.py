@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from kerbline import cli
+from kerbline.forecasting.model import SpeedModel
+from kerbline.forecasting.registry import ModelRegistry
 from kerbline.sources import layouts
-from kerbline.sources.feeds import CHECK_RESULTS
+from kerbline.sources.feeds import CHECK_RESULTS, FORECAST_REQUESTS
 from tests.support import at, data_dir, files_in, land, rows_of
 
 
@@ -39,7 +41,7 @@ FILLS = {
     ),
     "csv-load @traffic_csv_lines ROOT --line-table": "silver/traffic_data",
     "series-upsert @traffic_facts ROOT": "silver/traffic_facts",
-    "speed-forecast @traffic_csv_lines ROOT first --line-table": "gold/speed_forecasts",
+    "safety-marts @camera_detections ROOT": "gold/mart_dangerous_proximity",
 }
 
 
@@ -85,12 +87,11 @@ def test_the_live_job_feeds_the_monitor_the_backfill_and_the_warehouse(spark, ru
     assert silver.count() == silver.select("detection_id").distinct().count() > boxes.count() / 2
 
 
-def test_silver_feeds_the_safety_marts_and_expires_by_load_time(spark, run, root):
+def test_silver_expires_by_load_time_even_after_a_restatement(spark, run, root):
     silver = layouts.SILVER_DETECTIONS.at(spark, root)
     run("silver @camera_detections @camera_versions ROOT --as-of 2026-03-05")
     loaded = silver.read().count()
-    run("safety-marts ROOT --as-of 2026-03-04T18:00")
-    assert layouts.DANGEROUS_PROXIMITY.at(spark, root).read().count() > 0
+    run("restate @camera_versions ROOT")
     run("retention ROOT --as-of 2026-03-14T23:59 --days 10")
     assert silver.read().count() == loaded > 0
     run("retention ROOT --as-of 2026-03-15 --days 10")
@@ -98,7 +99,7 @@ def test_silver_feeds_the_safety_marts_and_expires_by_load_time(spark, run, root
 
 
 def test_a_retrained_model_serves_the_mart_and_the_stream(spark, run, root):
-    run("retrain @traffic_facts ROOT spring 2026-03-02")
+    run("retrain @traffic_facts ROOT spring 2026-03-02 --trees 5")
     run("forecast-mart @traffic_facts ROOT")
     mart = layouts.FORECAST_MART.at(spark, root).read()
     assert set(rows_of(mart, "model_version")) == {("spring",)}
@@ -106,6 +107,29 @@ def test_a_retrained_model_serves_the_mart_and_the_stream(spark, run, root):
     assert layouts.FORECAST_SCORES.at(spark, root).read().where("scored").count() > 0
 
 
+def test_one_fit_serves_the_forecasts_the_mart_and_what_if_requests(spark, run, root, monkeypatch):
+    run("speed-forecast @traffic_csv_lines ROOT first --line-table --trees 7 --max-depth 4")
+    forest = ModelRegistry(spark, root).load("first").forest
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (7, 4)
+    monkeypatch.delattr(SpeedModel, "fit")
+    run("forecast-mart @traffic_facts ROOT")
+    run("promote ROOT first")
+    for _ in range(2):
+        run("what-if @forecast_requests @traffic_facts ROOT --version first")
+    tables = layouts.SPEED_FORECASTS, layouts.FORECAST_MART, layouts.FORECAST_ANSWERS
+    *others, answered = (layout.at(spark, root).read().count() for layout in tables)
+    refused = layouts.REFUSED_REQUESTS.at(spark, root).read().count()
+    assert min(*others, answered, refused) > 0
+    assert answered + refused == FORECAST_REQUESTS.load(spark, data_dir("sf0.001")).count()
+
+
+def test_the_loader_reads_the_export(spark, run, root, capsys):
+    run("series-export @traffic_facts ROOT/export")
+    run("csv-load ROOT/export ROOT")
+    loaded = layouts.CSV_SERIES.at(spark, root).read().count()
+    assert f"exported={loaded}, loaded={loaded}, rejected=0" in capsys.readouterr().out
+
+
 def test_closing_a_feed_emits_its_open_windows(spark, run, root, tmp_path):
     rates = layouts.FAIL_RATES.at(spark, root)
     land(tmp_path / "inbox", CHECK_RESULTS, [{"log_id": 1, "logged_at": at(0)}])

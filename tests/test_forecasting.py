@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbline.forecasting import forecasts
@@ -108,6 +109,15 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_input(spark, awkward):
     assert_same_rows(rows_of(first.predict(rows)), rows_of(second.predict(rows)))
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, supplied, monkeypatch):
+    rows, predictions = complete_rows(FACTS.load(spark, supplied)), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predicted = SpeedModel.fit(rows, ForestSettings(trees=2)).predict(rows)
+        predictions.append(rows_of(predicted, "fact_id", "predicted_speed"))
+    assert_same_rows(*predictions)
+
+
 def test_training_needs_a_complete_row(spark):
     with pytest.raises(NoTrainingRows):
         SpeedModel.fit(complete_rows(frame(spark, FACTS, [slot(1, weather_type="snow")])))
@@ -233,6 +243,27 @@ def test_the_forecast_mart_covers_every_segment(spark, supplied, complete):
         for segment, latest in complete.groupby("segment_id").ts.max().items()
         for horizon in (30, 60, 120)
     ]
+    distinct_forecasts = mart.toPandas().groupby("segment_id").avg_speed_forecast.nunique()
+    assert (distinct_forecasts > 1).mean() >= 0.8
+
+
+def test_the_served_answers_agree_with_the_mart(spark, supplied, complete):
+    requests = table("SELECT * FROM forecast_requests", supplied).set_index("request_id")
+    answers = forecast.forecast_serving_job(spark, supplied).toPandas().set_index("request_id")
+    answerable = requests[
+        requests.horizon_min.between(1, 1440)
+        & (requests.weather_type.isna() | requests.weather_type.isin(WEATHER))
+        & requests.segment_id.isin(complete.segment_id)
+    ]
+    assert sorted(answers.index) == sorted(answerable.index)
+    answers, now = answers.loc[answerable.index], complete.groupby("segment_id").last()
+    for name in MEASURED_FEATURES:
+        given = answerable[name].where(np.isfinite(answerable[name]))
+        assert (answers[name] == given.fillna(answerable.segment_id.map(now[name]))).all()
+    assert (answers.mart_speed.notna() == answers.horizon_min.isin([30, 60, 120])).all()
+    plain = answers[answerable[[*MEASURED_FEATURES, "weather_type"]].isna().all(axis=1)].dropna()
+    assert len(plain) and (plain.predicted_speed == plain.mart_speed).all()
+    assert answers.predicted_speed.corr(answers.intensity_30min) < 0
 
 
 def test_every_request_is_answered(spark, supplied, complete):

@@ -18,15 +18,24 @@ from kerbline.operators import (
     loads,
     marts,
     quality,
+    quantiles,
     registry,
     repeats,
     statistics,
     timeline,
 )
+from kerbline.operators.detections import box_id, parse_messages, unify_feeds, unpack_payloads
 from kerbline.operators.ordered import has_hot_key, with_neighbours, with_running_totals
 from kerbline.operators.quantiles import exact_quantiles, value_counts
 from kerbline.plans import live_sql, registry_sql
-from kerbline.sources.feeds import CAMERA_VERSIONS, CHECK_RESULTS, DETECTIONS, FACTS, STAGED
+from kerbline.sources.feeds import (
+    CAMERA_VERSIONS,
+    CHECK_RESULTS,
+    DETECTIONS,
+    FACTS,
+    MESSAGES,
+    STAGED,
+)
 from tests.support import NAN, assert_matches_sql, assert_same_rows, at, detection, frame, rows_of
 
 
@@ -148,6 +157,75 @@ def test_version_lookup_equals_a_search_of_all_versions(spark, monkeypatch, long
     assert_same_rows(rows_of(found, "detection_id", "found"), expected)
 
 
+def test_a_backdated_version_does_not_crowd_the_others_into_one_cell(spark, monkeypatch):
+    looked_up, look_up = [], timeline.look_up
+    monkeypatch.setattr(timeline, "look_up", lambda *it: looked_up.append(it[1]) or look_up(*it))
+    versions = [
+        {"version_id": n, "camera_id": 1, "valid_from": at(start), "valid_to": at(start + 1)}
+        for n, start in enumerate([-1e9, *range(3000)])
+    ]
+    facts = frame(spark, DETECTIONS, [detection(1, 7)])
+    registered = frame(spark, CAMERA_VERSIONS, versions)
+    found = timeline.with_version(facts, registered, "camera_id", {"found": "version_id"})
+    assert rows_of(found, "found") == [(8,)]
+    (pieces,) = looked_up
+    assert max(rows_of(pieces.groupBy("piece_cell").count(), "count")) == (timeline.PIECES_PER_CELL,)
+
+
+def test_the_newest_minutes_are_found_behind_many_that_hold_only_duplicates(spark):
+    passing = [detection(n, 60 * n) for n in range(1, 6)]
+    faulty = [detection(n, 60 * n, speed=-1.0) for n in range(6, 30)]
+    copies = [detection(100 + n, 60 * n, lag=2, object_id=n) for n in range(6, 30)]
+    newest = congestion.newest_checked_minutes(frame(spark, DETECTIONS, passing + faulty + copies), 2)
+    assert rows_of(newest, "row_rank", "ts") == [(1, at(300)), (2, at(240))]
+
+
+def test_box_ids_rise_and_never_collide(spark):
+    places = [(2, 4096), (3, 0), (3, 2**16), (5, 0), (5 + 2**52, 0)]
+    rows = [{"frame_id": number, "box_index": index} for number, index in places]
+    boxes = frame(spark, "frame_id bigint, box_index int", rows).withColumn("id", box_id())
+    first, second, too_many_boxes, third, too_many_frames = (row[2] for row in rows_of(boxes))
+    assert first < second < third
+    assert too_many_boxes is too_many_frames is None
+
+
+# Made-up payloads: text that imitates the end of a list, keys twice, and a very long number.
+FORGED_END = ',{}],"x":[{}'
+TWICE = '{"a":1,"a":2}'
+LONG_NUMBER = "7" * 1200
+
+
+def test_one_bad_field_costs_a_message_nothing_else_and_trailing_text_everything(spark):
+    cases = {
+        '{"camera_id":1}' + FORGED_END: (False, None, None, None),
+        '{"camera_id":1},{"_seal":""}': (False, None, None, None),
+        f'{{"camera_id":1,"speed":{TWICE},"confidence":0.5}}': (True, None, 0.5, None),
+        f'{{"camera_id":1,"speed":{TWICE}}} trailing': (False, None, None, None),
+        f'{{"n":{LONG_NUMBER},"camera_id":1,"speed":3}}': (True, 3.0, None, None),
+        f'{{"camera_id":1,"speed":0.5{"0" * 1200},"vehicle_type":"\\"{LONG_NUMBER}"}}': (
+            (True, 0.5, None, f'"{LONG_NUMBER}')
+        ),
+    }
+    rows = [{"message_id": number, "payload": payload} for number, payload in enumerate(cases)]
+    parsed = parse_messages(frame(spark, MESSAGES, rows))
+    fields = rows_of(parsed, "message_id", "readable", "speed", "confidence", "vehicle_type")
+    assert [row[1:] for row in fields] == list(cases.values())
+
+
+def test_staged_payloads_are_judged_in_the_same_way(spark):
+    cases = {
+        '{"confidence":0.5,"bbox":[0,0,2,2]}' + FORGED_END: (None, False),
+        f'{{"bbox":{TWICE},"confidence":0.5}}': (0.5, False),
+        f'{{"n":{LONG_NUMBER},"confidence":0.5,"bbox":[0,0,2,2]}}': (0.5, True),
+    }
+    rows = [{"detection_id": number, "raw_payload": text} for number, text in enumerate(cases)]
+    staged = frame(spark, STAGED, rows)
+    unpacked = rows_of(unpack_payloads(staged), "detection_id", "confidence", "payload_ok")
+    assert [row[1:] for row in unpacked] == list(cases.values())
+    unified = unify_feeds(frame(spark, DETECTIONS, []), staged)
+    assert rows_of(unified, "detection_id", "confidence") == [row[:2] for row in unpacked]
+
+
 def test_blocks_change_neither_neighbours_nor_running_totals(spark):
     draw = Random(1)
     rows = [{"key": draw.choice([1, 1, 2, None]), "n": n} for n in draw.sample(range(900), 300)]
@@ -183,13 +261,16 @@ def test_the_plans_for_hot_keys_give_the_same_rows(spark, awkward):
     assert_matches_sql(history, registry_sql.CAMERA_HISTORY, awkward)
 
 
-def test_exact_quantiles_equal_those_of_numpy(spark):
+@pytest.mark.parametrize("band_values", [quantiles.BAND_VALUES, 20])
+def test_exact_quantiles_equal_those_of_numpy(spark, monkeypatch, band_values):
+    monkeypatch.setattr(quantiles, "BAND_VALUES", band_values)
     draw = Random(2)
     groups = {
         "single": [4.0],
         "pair": [-1e9, 1e9],
         "ties": [draw.choice([0.5, 1.5, 1.5, 2.5]) for _ in range(101)],
         "one band": [draw.random() / 4 for _ in range(500)],
+        "outlier": [1e300, *(draw.random() for _ in range(300))],
         "spread": [draw.gauss(0, 50) for _ in range(1000)],
     }
     wanted = {"low": 0.0, "q1": 0.25, "p85": 0.85, "high": 1.0}

@@ -10,15 +10,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from kerbline.jobs.series import load_csv_series
+from kerbline.jobs.series import export_series, load_csv_series
 from kerbline.operators.detections import WEATHER_COLUMNS
 from kerbline.sources import layouts, scratch
-from kerbline.sources.feeds import DETECTIONS, STAGED
+from kerbline.sources.feeds import DETECTIONS, FACTS, STAGED
 from kerbline.sources.files import Folder
 from kerbline.sources.inbox import claim_rows
 from kerbline.sources.jdbc import embedded_database
 from kerbline.sources.series_csv import read_lines, write_series
-from kerbline.sources.streams import END_OF_INPUT, broker_messages, replay
+from kerbline.sources.streams import END_OF_INPUT, SourceChanged, broker_messages, replay
 from tests.support import arrow_table, at, detection, files_in, frame, land, rows_of
 
 HEADER = (
@@ -72,6 +72,27 @@ def test_an_exported_series_is_standard_csv(spark, tmp_path):
     assert records == [{"segment_id": "1", "ts": "2026-02-02 08:00:00", "weather_type": weather}]
 
 
+def test_an_export_reads_back_unchanged_and_is_not_written_twice(spark, tmp_path, root):
+    texts = [' "ice", heavy ', '"', '""', "\\", '\\"', "#1", " ", "\t", "null", "снег ☃", "a\r\nb", ""]
+    rows = [
+        {"fact_id": n, "segment_id": n % 2 - 1, "ts": at(0.5 - n), "weather_type": text}
+        | {"avg_speed": 0.1 + 0.2, "temperature": -1e-300}
+        for n, text in enumerate(texts)
+    ]
+    location = tmp_path / "export"
+    for _ in range(2):
+        assert export_series(frame(spark, FACTS, rows), str(location)) == (12, 12, 0)
+    files = [path.read_text().splitlines() for path in location.rglob("*.csv")]
+    assert [(lines[0], lines[1:] == sorted(lines[1:])) for lines in files] == [(HEADER, True)] * 2
+    loaded = load_csv_series(read_lines(spark, str(location)), root).read()
+    assert rows_of(loaded, "ts", "segment_id", "weather_type", "avg_speed", "temperature") == [
+        (at(-n), n % 2 - 1, text, 0.1 + 0.2, -1e-300)
+        for n, text in reversed(list(enumerate([*texts[:-2], "a  b", None])))
+    ]
+    without_ids = frame(spark, FACTS, rows[:3]).select("segment_id", "ts", "avg_speed")
+    assert export_series(without_ids, str(location)) == (3, 3, 0)
+
+
 def test_a_database_write_survives_a_task_that_runs_twice(spark, tmp_path, awkward, monkeypatch):
     staged = STAGED.load(spark, awkward)
     database = embedded_database(spark, str(tmp_path / "derby"))
@@ -164,6 +185,16 @@ def test_a_replay_delivers_every_row_in_order_and_then_ends(
     ]
 
 
+def test_a_replay_refuses_a_table_that_has_grown(spark, tmp_path):
+    table, work = tmp_path / "table", str(tmp_path / "work")
+    land(table, DETECTIONS, [detection(1)])
+    for _ in range(2):
+        replay(spark, DETECTIONS, str(table), work)
+    land(table, DETECTIONS, [detection(2)])
+    with pytest.raises(SourceChanged):
+        replay(spark, DETECTIONS, str(table), work)
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_a_document_replaces_the_one_before_it(spark, tmp_path, monkeypatch, mounted):
     monkeypatch.setattr(Folder, "is_mounted", lambda folder: mounted)

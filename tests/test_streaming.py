@@ -9,11 +9,12 @@ from pathlib import Path
 from threading import Event, Thread
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbline.functions.rules import Rules
 from kerbline.functions.time import HOUR
 from kerbline.jobs import live
-from kerbline.jobs.camera import backfill_camera_job, run_camera_job
+from kerbline.jobs.camera import CameraJob, backfill_camera_job, run_camera_job
 from kerbline.jobs.congestion import start_congestion
 from kerbline.jobs.messages import run_message_ingest, stored_messages
 from kerbline.operators.congestion import CONGESTION_COLUMNS, checked_congestion
@@ -33,7 +34,8 @@ from kerbline.sources.feeds import (
 from kerbline.sources.streams import close_feed, follow, replay
 from kerbline.sources.tables import Table
 from kerbline.streaming.repeats import RecentBoxes
-from kerbline.streaming.runtime import RowsBehindWatermark, checkpoint_of, finish
+from kerbline.streaming.runtime import RowsBehindWatermark, accept_loss, checkpoint_of, finish
+from kerbline.streaming.weather import STATION_SALTS, station_salt
 from tests.awkward import awkward_rows
 from tests.support import (
     assert_matches_sql,
@@ -115,12 +117,68 @@ def test_copies_are_recognised_across_batches_and_then_forgotten(spark, tmp_path
         [detection(3, lag=7200, object_id=1)],
         [detection(4, lag=10800.5, object_id=1)],
     ]
-    linked = [
-        rows_of(recent.link(frame(spark, DETECTIONS, rows), number, HOUR), "previous_id")
-        for number, rows in enumerate(batches)
-    ]
-    assert linked == [[(None,), (None,)], [(1,)], [], [(2,)], [(None,)]]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/recent_boxes_0"), "detection_id") == [(4,)]
+    previous = {}
+    for number, rows in enumerate([*batches, [detection(5, lag=10801)]]):
+        linked = recent.link(frame(spark, DETECTIONS, rows), number, HOUR)
+        previous.update(rows_of(linked, "detection_id", "previous_id"))
+    assert previous == {1: None, 9: None, 2: 1, 3: 2, 4: None, 5: None}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/recent_boxes_1"), "detection_id") == [(4,), (5,)]
+
+
+@pytest.mark.parametrize(
+    ("start", "layout", "columns", "expected"),
+    [
+        (
+            live.start_duplicate_flags,
+            layouts.FLAGGED_DETECTIONS,
+            ("detection_id", "previous_id"),
+            [(3, None), (5, 3), (7, 5)],
+        ),
+        (live.start_quality_log, layouts.QUALITY_LOG, ("detection_id",), [(5,), (7,)]),
+        (live.start_segment_status, layouts.SEGMENT_STATUS, ("avg_speed", "intensity"), [(30, 1)]),
+    ],
+    ids=["flags", "log", "board"],
+)
+def test_copies_of_one_arrival_may_be_cut_in_any_order(
+    spark, root, tmp_path, start, layout, columns, expected
+):
+    inbox = tmp_path / "inbox"
+    for delivery in ([7, 5], [3]):
+        for number in delivery:
+            land(inbox, DETECTIONS, [detection(number, object_id=1, speed=10.0 * number)])
+        finish(start(follow(spark, DETECTIONS, str(inbox), files_per_batch=1), root))
+    assert rows_of(layout.at(spark, root).read(), *columns) == expected
+
+
+def shot_at(number: int, seconds: float, speed: float = 30.0) -> dict:
+    """A timely frame with one car of its own."""
+    box = {"class_id": 0, "track_id": number, "speed": speed}
+    where = {"frame_id": number, "camera_id": 1, "segment_id": 2, "frame_no": 0}
+    return where | {"ts": at(seconds), "ingested_at": at(seconds + 1), "boxes": [box]}
+
+
+def run_routing(spark, inbox: str, root: str) -> None:
+    finish(live.start_routing(follow(spark, DETECTIONS, inbox), root))
+
+
+def message(number: int, seconds: float) -> dict:
+    return {"message_id": number, "ingested_at": at(seconds), "payload": '{"camera_id":1}'}
+
+
+@pytest.mark.parametrize(
+    ("run", "feed", "row", "layout"),
+    [
+        (run_camera_job, FRAMES, shot_at, layouts.RAW_DETECTIONS),
+        (run_routing, DETECTIONS, detection, layouts.ROUTED_DETECTIONS),
+        (run_message_ingest, MESSAGES, message, layouts.DETECTION_EVENTS),
+    ],
+    ids=["bronze", "routing", "messages"],
+)
+def test_a_file_dated_a_month_back_is_read(spark, root, tmp_path, run, feed, row, layout):
+    for number, days_old in ((1, 0), (2, 30)):
+        land(tmp_path / "inbox", feed, [row(number, number)], days_old)
+        run(spark, str(tmp_path / "inbox"), root)
+    assert layout.at(spark, root).read().count() == 2
 
 
 def test_a_future_dated_event_closes_no_minute_and_still_shadows_its_copy(spark, root, tmp_path):
@@ -153,8 +211,11 @@ def test_rows_that_break_the_order_of_arrival_are_not_lost_in_silence(spark, roo
     inbox = tmp_path / "inbox"
     for number, seconds in enumerate([9000, 9001, 0]):
         land(inbox, CHECK_RESULTS, [{"log_id": number, "logged_at": at(seconds)}])
-    with pytest.raises(RowsBehindWatermark):
-        finish(live.start_fail_rates(follow(spark, CHECK_RESULTS, str(inbox), 1), root))
+    for _ in range(2):
+        with pytest.raises(RowsBehindWatermark):
+            finish(live.start_fail_rates(follow(spark, CHECK_RESULTS, str(inbox), 1), root))
+    accept_loss(layouts.FAIL_RATES.at(spark, root))
+    finish(live.start_fail_rates(follow(spark, CHECK_RESULTS, str(inbox), 1), root))
 
 
 def test_a_query_with_an_interval_keeps_running(spark, root, tmp_path):
@@ -193,6 +254,38 @@ def test_the_weather_join_waits_for_the_slower_feed(spark, root, tmp_path, awkwa
     assert_matches_sql(stored, live_sql.FILLED_IN_WEATHER, awkward)
 
 
+def test_the_weather_join_spreads_a_hot_station_and_rows_without_one(spark):
+    rows = spark.range(4000).selectExpr("id AS detection_id", "nullif(id % 2, 0) AS station_id")
+    shares = rows.groupBy("station_id", station_salt(STATION_SALTS)).count()
+    assert max(rows_of(shares, "count")) < (1.3 * 2000 / STATION_SALTS,)
+
+
+def test_the_camera_job_checks_nothing_that_is_not_in_bronze(spark, root, tmp_path, monkeypatch):
+    def counts_after(broken: str | None) -> list[int]:
+        job = CameraJob(spark, root)
+        frames = follow(spark, FRAMES, str(tmp_path / "inbox"))
+        if broken:
+            monkeypatch.setattr(getattr(job, broken), "append", lambda rows: 1 / 0)
+            with pytest.raises(StreamingQueryException):
+                finish(job.start(frames))
+        else:
+            finish(job.start(frames))
+        return [table.read().count() for table in (job.bronze, job.log, job.mart)]
+
+    land(tmp_path / "inbox", FRAMES, [shot_at(1, 0), shot_at(2, 1, speed=-1.0), shot_at(3, 900)])
+    assert counts_after(broken="bronze") == [0, 0, 0]
+    assert counts_after(broken="log") == [3, 0, 2]
+    assert counts_after(broken=None) == [3, 1, 2]
+
+
+def test_a_frame_that_lands_out_of_order_corrects_its_closed_minute(spark, root, tmp_path):
+    land(tmp_path / "inbox", FRAMES, [shot_at(1, 0), shot_at(2, 900)])
+    land(tmp_path / "inbox", FRAMES, [shot_at(3, 5, speed=10.0)])
+    mart = run_camera_job(spark, str(tmp_path / "inbox"), root, files_per_batch=1).read()
+    assert rows_of(mart, "ts", "avg_speed", "is_final") == [(at(0), 20, True), (at(900), 30, False)]
+    assert mart.where("update_time IS NULL").isEmpty()
+
+
 def test_the_camera_job_stores_open_minutes_and_corrects_them_later(spark, root, tmp_path, awkward):
     inbox = tmp_path / "inbox"
     for frames in deliveries(FRAMES, 0.4):
@@ -232,7 +325,7 @@ def test_the_running_camera_job_stores_its_open_minutes_when_told_to_stop(spark,
     job_ended = Event()
 
     def interrupt_when_caught_up():
-        while len(spark.streams.active) < 3:
+        while not spark.streams.active:
             if job_ended.wait(0.2):
                 return
         for query in spark.streams.active:

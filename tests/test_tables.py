@@ -12,7 +12,7 @@ from kerbline.sources import layouts
 from kerbline.sources.catalog import create_layers
 from kerbline.sources.feeds import DETECTIONS
 from kerbline.sources.tables import MONTH, Layout, Table
-from tests.support import files_in, frame, rows_of
+from tests.support import files_in, frame, rows_of, spoil
 
 NOTES = Layout("test.notes", "id int, ts timestamp_ntz, note string", ("id",), "ts", (MONTH,))
 JANUARY, FEBRUARY, MARCH = (datetime(2026, month, 10) for month in (1, 2, 3))
@@ -120,6 +120,17 @@ def test_expiry_includes_the_cutoff_and_spares_other_months(spark, root):
     assert table.expire(FEBRUARY) == []
 
 
+def test_expiry_by_another_column_opens_only_partitions_that_are_due(spark, root):
+    layout = replace(NOTES, columns=f"{NOTES.columns}, loaded timestamp_ntz")
+    table = layout.create(spark, root)
+    rows = [{"id": 1, "ts": JANUARY, "loaded": MARCH}, {"id": 2, "ts": MARCH, "loaded": FEBRUARY}]
+    table.append(frame(spark, layout.columns, rows))
+    assert table.expire(JANUARY, "loaded") == []
+    spoil(files_in(f"{table.path}/yyyymm=202601"))
+    assert table.expire(FEBRUARY, "loaded") == ["yyyymm=202603"]
+    assert table.expire(FEBRUARY, "loaded") == []
+
+
 def test_a_time_range_opens_only_its_months(spark, root):
     table = filled(spark, root)
     table.append(notes(spark, (4, MARCH, "d")))
