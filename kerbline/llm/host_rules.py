@@ -1,4 +1,4 @@
-"""Quality rules judged by host: a site whose pages mostly fail loses its other pages too.
+"""Quality rules judged by host: the more of a site's pages fail, the less doubt its others get.
 
 A host's failure rate is shrunk towards the rate of all hosts with a beta prior estimated from the
 corpus, so that a few bad pages do not condemn a small host.
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kerbline.llm.steps import stored
 from kerbline.llm.text_statistics import text_statistics
 
+TRUSTED, SUSPECT, REJECTED = "trusted", "suspect", "rejected"
+
 # The host in a URL or bare name: after any scheme, user and "www.", before any port or path.
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -23,13 +25,14 @@ _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 10_000.0
 
 @dataclass(frozen=True)
 class TextRules:
-    """The limits of the rules on a document, and the failure rate above which a host goes."""
+    """The limits of the rules on a document, and the failure rates that hosts may have."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbol_percent: int = 10
     max_dup_line_percent: int = 30
-    max_host_failure_rate: float = 0.5
+    max_trusted_rate: float = 0.1
+    max_suspect_rate: float = 0.5
 
     def base_failures(self) -> dict[str, Column]:
         """The failures that remove a document whatever its host."""
@@ -39,7 +42,7 @@ class TextRules:
         }
 
     def failures(self) -> dict[str, Column]:
-        """The failures that count against a document's host."""
+        """The failures that count against a host, and remove a document of a suspect one."""
         return self.base_failures() | {
             "symbols": _exceeds("n_symbols", self.max_symbol_percent, "word_chars"),
             "duplicate_lines": _exceeds("n_dup_lines", self.max_dup_line_percent, "n_lines"),
@@ -60,9 +63,10 @@ def judge_by_host(
 ) -> DataFrame:
     """One row per document: `doc_id`, its statistics and failures, its host's figures and `kept`.
 
-    A document is kept unless it fails a base rule or its host is rejected. A null or empty text is
-    too short. Documents without an address have the empty host, which is never rejected. Repeated
-    rows count, and are returned, as often as they occur. Other columns are ignored.
+    A trusted host keeps the documents that pass the base rules, a suspect one those that pass all
+    rules, and a rejected one none. A null or empty text is too short. Documents without an address
+    have the empty host, which is suspect. Repeated rows count, and are returned, as often as they
+    occur. Other columns are ignored.
     """
     statistics = text_statistics(docs.sparkSession).alias("statistics")
     failed = [F.when(failure, F.lit(name)) for name, failure in rules.failures().items()]
@@ -73,12 +77,16 @@ def judge_by_host(
         .withColumn("failed_rules", F.concat_ws(",", *failed)),
         "checked-documents",
     )
-    hosts = stored(host_verdicts(checked, rules.max_host_failure_rate), "host-verdicts")
-    kept = ~F.col("base_failed") & ~F.col("host_rejected")
+    hosts = stored(host_verdicts(checked, rules), "host-verdicts")
+    kept = (
+        F.when(F.col("host_verdict") == TRUSTED, ~F.col("base_failed"))
+        .when(F.col("host_verdict") == SUSPECT, F.col("failed_rules") == "")
+        .otherwise(False)
+    )
     return checked.join(hosts, "host").withColumn("kept", kept)
 
 
-def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
+def host_verdicts(checked: DataFrame, rules: TextRules) -> DataFrame:
     """Per `host`, its documents, those with `failed_rules`, the shrunk rate and the verdict."""
     hosts = checked.groupBy("host").agg(
         F.count("*").alias("host_documents"),
@@ -87,9 +95,12 @@ def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
     is_named = F.col("host") != ""
     alpha, beta = beta_prior(hosts.where(is_named))
     rate = (F.col("host_failures") + alpha) / (F.col("host_documents") + alpha + beta)
-    return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": is_named & (rate > max_failure_rate)}
+    verdict = (
+        F.when(is_named & (rate <= rules.max_trusted_rate), TRUSTED)
+        .when(is_named & (rate > rules.max_suspect_rate), REJECTED)
+        .otherwise(SUSPECT)
     )
+    return hosts.withColumns({"host_failure_rate": rate, "host_verdict": verdict})
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:

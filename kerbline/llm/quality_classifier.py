@@ -50,7 +50,9 @@ class QualityClassifier:
         return with_fields(docs, self._scored(docs.sparkSession))
 
     def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows that score at least `min_score`, unchanged."""
+        """The rows that score at least `min_score`, unchanged; all, if nothing was learned."""
+        if not self.trees.leaves.size:
+            return docs
         return docs.where(self._scored(docs.sparkSession)["score"] >= min_score)
 
     def _scored(self, spark: SparkSession) -> Column:

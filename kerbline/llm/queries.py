@@ -72,6 +72,7 @@ def host_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "failed_rules",
         "host",
         "host_failure_rate",
+        "host_verdict",
     )
 
 

@@ -52,20 +52,23 @@ def test_statistics_equal_those_of_plain_python(texts):
 
 def test_a_bad_host_loses_its_good_pages_and_a_small_one_is_spared(spark):
     def pages(address: str | None, good: int, bad: int) -> list[tuple]:
-        return [(prose(n, 60) if n < good else "too short", address) for n in range(good + bad)]
+        texts = [prose(1, 60)] * good + ["too short"] * bad + ["### ".join(words(1, 60))]
+        return [(text, address) for text in texts]
 
     rows = [
-        *(page for n in range(30) for page in pages(f"site{n}.example", 18, 2)),
+        *(page for n in range(30) for page in pages(f"site{n}.example", 30, 1)),
         *pages("https://user@WWW.Spam.example:8080/a?b", 2, 20),
         *pages("spam.example/other", 2, 20),
-        *pages("small.example", 1, 2),
+        *pages("small.example", 1, 1),
         *pages(None, 1, 30),
     ]
     texts, sources = zip(*rows)
-    judged = judge_by_host(documents(spark, texts, source=sources))
-    verdicts = set(rows_of(judged.where("NOT base_failed AND host NOT LIKE 'site%'"), "host", "kept"))
-    assert verdicts == {("spam.example", False), ("small.example", True), ("", True)}
-    assert judged.where("base_failed AND kept").isEmpty()
+    kept = judge_by_host(documents(spark, texts, source=sources)).where("kept")
+    assert set(rows_of(kept, "host", "host_verdict", "failed_rules")) == {
+        *((f"site{n}.example", "trusted", failed) for n in range(30) for failed in ("", "symbols")),
+        ("small.example", "suspect", ""),
+        ("", "suspect", ""),
+    }
 
 
 def test_the_prior_recovers_the_spread_of_true_rates(spark):
@@ -115,4 +118,5 @@ def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, [None, prose(1, 200_000)])
     classifier = fit_quality_classifier(docs.limit(0), labels(spark, "quality", []))
     assert by_id(classifier.score(docs), "score") == [0.5, 0.5]
+    assert classifier.accepted(docs).count() == 2
     assert classifier.score(docs.limit(0)).isEmpty()

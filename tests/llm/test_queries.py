@@ -42,10 +42,11 @@ def test_substring_digests(spark, texts):
 
 def test_rule_statistics(spark, texts):
     result = queries.host_quality_rules(spark, data_dir("sf0.001"))
-    assert by_id(result, *test_quality.BASE, "kept") == [
-        (*counts, counts[0] >= 50 and 2 * counts[-1] <= counts[0])
+    assert by_id(result, *test_quality.BASE, "base_failed") == [
+        (*counts, counts[0] < 50 or 2 * counts[-1] > counts[0])
         for counts in map(test_quality.by_brute_force, texts)
     ]
+    assert result.where("kept AND base_failed OR NOT kept AND failed_rules = ''").isEmpty()
 
 
 def test_secret_digests(spark, texts):
