@@ -93,6 +93,8 @@ WEAK_DETECTORS = (
     Detector("url_account", IDENTIFIER, r"(?<=://)[^\s/:@]+(?=:[^\s/@]+@)", "://", weak=True),
     Detector("url_password", SECRET, r"(?<=:)[^\s/:@]+(?=@[\w.-]+[:/])", "://", weak=True),
     Detector("url", ENDPOINT, r"""\b[A-Za-z][\w+:]{1,24}://[^\s"'<>]*[\w/]""", "://", weak=True),
+    Detector("email", IDENTIFIER, r"(?<![\w.+:-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+", "@", weak=True),
+    Detector("ip", ENDPOINT, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b", r"\d\.\d+\.\d", weak=True),
     _setting("host", ENDPOINT, "(host(?:name)?|server|endpoint)", r"[\w.:/-]", weak=True),
 )
 

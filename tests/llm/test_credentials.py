@@ -54,6 +54,8 @@ def test_weak_parts_are_reported_only_with_a_partner_in_their_scope(spark):
         f"{URL} login: sam pwd='t0p!'": [URL, "login: sam", "pwd='t0p!"],
         "pg://sam:t0p@db.example/x": ["pg://sam:t0p@db.example/x", "sam", "t0p"],
         f"{URL}/{RANDOM}": [],
+        "sam@mail.example at 192.0.2.1": [],
+        "sam@mail.example pin=1234 192.0.2.1:22": ["sam@mail.example", "pin=1234", "192.0.2.1:22"],
     }
     found = by_id(with_secrets(documents(spark, list(cases))), "secrets")
     quoted = [[text[it.start : it.end] for it in each] for text, each in zip(cases, found)]
