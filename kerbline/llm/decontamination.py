@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import mix, offsets_of, ranges, window_hashes
+from kerbline.llm.arrays import offsets_of, ranges
 from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text, unpacked
 from kerbline.llm.steps import stored, workspace
 from kerbline.llm.tasks import Columns, map_blocks
-from kerbline.llm.templates import NAME, NUMBER, TYPE_BITS, Template, template_of
+from kerbline.llm.templates import NAME, NUMBER, TYPE_BITS, UNIT, Template, template_of
 
 _WINDOWS = f"key {KEY_TYPE}, n_tokens int, position int, window bigint, tokens array<bigint>"
 
@@ -95,17 +95,16 @@ def remove_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Every item's windows twice: with names as slots, and as words for text in a single case."""
+    """Every item's windows as they look in ordinary text, in a single case and in title case."""
 
     def cut(block: pa.RecordBatch) -> Columns:
         template = template_of(block["text"])
         sizes, found = np.diff(template.offsets), []
-        for names_too in (True, False):
-            symbols = mix(template.with_placeholders(names_too))
+        for slots in ((NUMBER, NAME, UNIT), (NUMBER, UNIT), ()):
             for width in range(matching.min_literals, matching.window + 1):
                 fitting = np.minimum(sizes, matching.window) == width
                 starts = ranges(template.offsets[:-1][fitting], sizes[fitting] - width + 1)
-                found.append((starts, width, window_hashes(symbols, width)[starts]))
+                found.append((starts, width, template.windows(width, slots)[starts]))
         return _window_rows(block, template, found)
 
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
@@ -119,10 +118,9 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     bit_set = docs.sparkSession.sparkContext.broadcast(_bit_set(items, bits))
 
     def cut(block: pa.RecordBatch) -> Columns:
-        template = template_of(block["text"])
-        symbols, found = mix(template.with_placeholders()), []
+        template, found = template_of(block["text"]), []
         for width in widths:
-            hashes = window_hashes(symbols, width)
+            hashes = template.windows(width)
             bit = hashes.view(np.int64) & (bits - 1)
             starts = np.flatnonzero(bit_set.value[bit >> 6] >> (bit & 63) & 1)
             found.append((starts, width, hashes[starts]))

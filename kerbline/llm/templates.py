@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Collection
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -11,12 +12,15 @@ import pyarrow as pa
 import regex
 from xxhash import xxh3_64_intdigest
 
+from kerbline.llm.arrays import mix, offsets_of, window_hashes
 from kerbline.llm.texts import Texts, WordCache
 
 # A token is a hash of its folded text, with its type in the lowest two bits.
 LITERAL, NUMBER, NAME, UNIT = range(4)
 TYPE_BITS = 3
 
+_MIN_WINDOW_LITERALS = 2
+
 # Numbers written as English words. "One" is left out, being a pronoun as often.
 NUMBER_WORDS = frozenset(
     """zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -58,15 +62,19 @@ class Template(NamedTuple):
     tokens: np.ndarray
     offsets: np.ndarray
 
-    @property
-    def types(self) -> np.ndarray:
-        return self.tokens & np.uint64(TYPE_BITS)
-
-    def with_placeholders(self, names_too: bool = True) -> np.ndarray:
-        """The tokens with every slot reduced to its type; or with names read as plain words."""
-        types = self.types
-        is_slot = types != LITERAL if names_too else (types == NUMBER) | (types == UNIT)
-        return np.where(is_slot, types, self.tokens - types)
+    def windows(self, width: int, slots: Collection[int] = (NUMBER, NAME, UNIT)) -> np.ndarray:
+        """A hash of every `width` tokens in a row, with these types reduced to placeholders.
+
+        A window of hardly anything but slots keeps their values. It would otherwise equal every
+        table of numbers and every list of names.
+        """
+        types = self.tokens & np.uint64(TYPE_BITS)
+        values = self.tokens - types
+        is_slot = np.array([kind in slots for kind in range(TYPE_BITS + 1)])[types.view(np.int64)]
+        literals = offsets_of(~is_slot)
+        is_telling = literals[width:] - literals[:-width] >= _MIN_WINDOW_LITERALS
+        reduced = window_hashes(np.where(is_slot, mix(types), values), width)
+        return np.where(is_telling, reduced, window_hashes(values, width))
 
 
 def template_of(column: pa.Array) -> Template:

@@ -47,6 +47,8 @@ def test_what_counts_as_holding_an_item(spark, monkeypatch, bits):
         within("what colour is the"): ([], False),
         "zenith yes or no": ([], False),
         " ".join(map(str, range(100, 140))): ([], False),
+        within(ITEMS[4]): ([4], False),
+        within(ITEMS[1].title()): ([1], False),
         **{text: ([], False) for text in ODD_TEXTS},
     }
     docs = with_clashing_columns(documents(spark, list(cases)))
