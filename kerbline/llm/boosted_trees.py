@@ -44,7 +44,7 @@ class BoostedTrees:
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting()) -> BoostedTrees:
-    """Minimise log loss by Newton steps. Without both classes, only their smoothed share is kept."""
+    """Minimise log loss by Newton steps. Without both classes, only the bias is learned."""
     positives = labels.sum()
     trees = how.trees if 0 < positives < len(labels) else 0
     model = BoostedTrees(
@@ -76,7 +76,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting())
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
     """Upper edges of bins of about equal weight, halfway between values. The last is infinite."""
     values = np.append(np.unique(column), np.inf)
-    tops = np.searchsorted(values, np.quantile(column, np.arange(1, bins + 1) / bins, method="lower"))
+    shares = np.arange(1, bins + 1) / bins
+    tops = np.searchsorted(values, np.quantile(column, shares, method="lower"))
     return (values[tops] + values[tops + 1]) / 2
 
 

@@ -61,7 +61,7 @@ class Tally:
     chunk: int = 1 << 20
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
-        """Hashes as they are counted: a bucket and 32 bits. One in 4,000 equals another by chance."""
+        """Hashes as they are counted: a bucket and 32 bits. One in 4,000 recurs by chance."""
         buckets = self.expected // self.chunk + 1
         return (((hashes >> 32) * buckets >> 32) << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 

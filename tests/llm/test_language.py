@@ -55,7 +55,8 @@ def test_the_whole_of_a_long_text_counts(spark, identifier):
 
 
 def test_no_letters_no_labels_and_no_rows(spark, identifier):
-    docs = with_clashing_columns(documents(spark, [None, "", " \n", "12 + 3 😀"], ids=[1, 1, 2, None]))
+    texts = [None, "", " \n", "12 + 3 😀"]
+    docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, 2, None]))
     assert by_id(identifier.predict(docs), "lang_pred", "score") == [("und", 0.0)] * 4
     assert identifier.predict(docs.limit(0)).isEmpty()
     unlabelled = documents(spark, ["kato"], lang=[None])

@@ -127,7 +127,7 @@ def test_a_large_group_takes_few_comparisons(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
-    texts = [prose(1, 90), prose(1, 90), prose(1, 88), prose(2, 9), prose(3, 9), prose(4, 9), "", ""]
+    texts = [prose(1, 90), prose(1, 90), prose(1, 88), *(prose(n, 9) for n in (2, 3, 4)), "", ""]
     docs = with_clashing_columns(documents(spark, texts, ids=[5, 5, 7, 8, 8, None, 1, 2]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

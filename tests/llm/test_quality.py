@@ -105,7 +105,8 @@ def junk_or_prose(number: int) -> str:
 def test_the_classifier_on_held_out_and_odd_documents(spark):
     docs = with_clashing_columns(documents(spark, [*map(junk_or_prose, range(500)), *ODD_TEXTS]))
     marks = [(n, int(n % 7 > 2)) for n in range(300)] * 2 + [(None, 1), (301, None), (0, 1)]
-    classifier = fit_quality_classifier(docs, labels(spark, "quality", marks), max_training_rows=200)
+    marked = labels(spark, "quality", marks)
+    classifier = fit_quality_classifier(docs, marked, max_training_rows=200)
     scores = by_id(classifier.score(docs), "score")
     assert [score >= 0.7 for score in scores[300:500]] == [n % 7 > 2 for n in range(300, 500)]
     assert all(0 <= score <= 1 for score in scores) and scores[500] == scores[501]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -25,7 +25,8 @@ def by_brute_force(texts: list[str | None], length: int) -> list[tuple[list, byt
         for at in range(len(content) - length + 1):
             if seen[content[at : at + length]] > 1:
                 gone[at : at + length] = [True] * length
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(gone)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         kept = bytes(byte for byte, is_gone in zip(content, gone) if not is_gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
@@ -54,7 +55,7 @@ def test_the_tables_are_those_of_the_sorted_suffixes(tmp_path, alphabet):
             for number, each in enumerate(strings)
             for at in range(len(each) + 1)
         )
-        lcp = [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
+        lcp = [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)]
         assert table.bwt.tolist() == [at and strings[number][at - 1] for _, number, at in suffixes]
         assert table.lcp.tolist() == lcp
         repeats = collection.longest_repeats(table)
