@@ -63,7 +63,7 @@ class HourlyEtl:
         self.mart = layouts.HOURLY_TRAFFIC.create(spark, root)
 
     def run(self, source: str, as_of: datetime, before: datetime | None = None) -> Run:
-        """Stage the rows in `source` that no run has taken, and make a run of all that is staged."""
+        """Stage the rows in `source` that no run has taken, and make a run of all staged rows."""
         self._resume()
         return self._complete(self.extract(source, as_of, before))
 
@@ -121,7 +121,7 @@ class HourlyEtl:
         )
 
     def load_counts(self, run: Run) -> DataFrame:
-        """Per load of a run, the rows delivered and replaced, and those that each table now holds."""
+        """Per load of a run, the rows delivered and replaced, and those now in each table."""
         tables = {
             "cleaned_rows": self.cleaned,
             "enriched_rows": self.enriched,

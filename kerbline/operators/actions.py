@@ -51,7 +51,8 @@ def actions_over_time(
     Close following calls for a lower limit in that direction. A jam, or too many trucks in the last
     hour, concerns both directions. The marks lie `offset` after those of the clock.
     """
-    next_mark = floor_time(F.col("ts") - F.lit(offset), ACTION_PERIOD) + F.lit(offset + ACTION_PERIOD)
+    last_mark = floor_time(F.col("ts") - F.lit(offset), ACTION_PERIOD) + F.lit(offset)
+    next_mark = last_mark + F.lit(ACTION_PERIOD)
     placed = detections.dropna(subset=["segment_id", "ts"]).withColumn("mark", next_mark)
 
     def action(name: str, places: DataFrame, direction: Column) -> DataFrame:
@@ -79,7 +80,8 @@ def actions_over_time(
         .agg(congestion_level(F.avg("speed")).alias("level"))
         .where(F.col("level") >= JAM_LEVEL)
     )
-    reached = (F.col("mark") + F.lit(n * ACTION_PERIOD) for n in range(TRUCK_PERIOD // ACTION_PERIOD))
+    marks_in_period = TRUCK_PERIOD // ACTION_PERIOD
+    reached = (F.col("mark") + F.lit(later * ACTION_PERIOD) for later in range(marks_in_period))
     truck_laden = (
         placed.where(is_truck())
         .select("segment_id", "camera_id", "object_id", F.explode(F.array(*reached)).alias("mark"))

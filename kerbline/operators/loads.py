@@ -46,7 +46,9 @@ def clean_loads(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def cleaning_changes(stored: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cleaning_changes(
+    stored: DataFrame, staged: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What newly staged rows do to the cleaned rows that share their keys.
 
     `change` is 1 for a row to add, -1 for a stored row that a later piece of its load supersedes,

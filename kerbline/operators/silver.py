@@ -68,8 +68,9 @@ def silver_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def placement_changes(stored: DataFrame, camera_versions: DataFrame) -> DataFrame:
-    """The stored rows that the registry now places elsewhere: anew, and as they were `superseded`."""
-    placed = with_registered_segment(stored.withColumn("was_on", F.col("segment_id")), camera_versions)
+    """Each stored row that the registry now places elsewhere: anew, and `superseded` as it was."""
+    remembered = stored.withColumn("was_on", F.col("segment_id"))
+    placed = with_registered_segment(remembered, camera_versions)
     segment = F.when(F.col("superseded"), F.col("was_on")).otherwise(F.col("segment_id"))
     return (
         placed.where(~F.col("segment_id").eqNullSafe(F.col("was_on")))

@@ -23,7 +23,8 @@ from kerbline.sources.scratch import materialize
 # only with the pieces of its cell.
 PIECES_PER_CELL = 8
 
-# Cells grow if all keys together would need more cuts than this, so the cuts can be broadcast.
+# Cells grow if all keys together would need more cuts than this. The cuts thus stay small enough to
+# broadcast, and facts are shuffled once at most, for the pieces.
 _MOST_CUTS = 250_000
 
 # A key with more versions than this has its timeline built in stretches, by different tasks.
@@ -127,7 +128,7 @@ def _cuts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
-    return rows.join(F.broadcast(cuts), F.col(key) == F.col("cut_key"), "left")
+    return look_up(rows, materialize(cuts, "cuts"), F.col(key) == F.col("cut_key"))
 
 
 def _with_section(rows: DataFrame, time: Column, name: str, most_cuts: int) -> DataFrame:

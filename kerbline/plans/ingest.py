@@ -70,7 +70,7 @@ def series_upsert(
 
 
 def series_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The half-hour series after it was exported as a CSV file per segment and loaded from those."""
+    """The half-hour series exported as a CSV file per segment, and loaded from those files."""
     location = scratch_folder(spark, "series-export")
     export_series(FACTS.load(spark, data_dir), location)
     return load_csv_series(read_lines(spark, location), scratch_folder(spark, "csv-load")).read()

@@ -263,8 +263,8 @@ FACT_SERIES = Layout(
 # Gold: the marts.
 
 
-def _mart(name: str, columns: str, key: tuple[str, ...], periods: tuple[str, ...] = _DAYS) -> Layout:
-    return Layout(f"gold.{name}", columns, key, "ts", partition_by=periods, sort_by=key)
+def _mart(name: str, columns: str, key: tuple[str, ...], levels: tuple[str, ...] = _DAYS) -> Layout:
+    return Layout(f"gold.{name}", columns, key, "ts", partition_by=levels, sort_by=key)
 
 
 _CONGESTION = """segment_id bigint, ts timestamp_ntz, avg_speed double, intensity bigint,

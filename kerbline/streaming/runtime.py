@@ -149,7 +149,7 @@ def _start(writer: DataStreamWriter, table: Table, every: timedelta | None) -> S
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
     checkpoint = Folder(table.spark, checkpoint_of(table))
     if lost := checkpoint.note(_ROWS_LOST):
-        raise RowsBehindWatermark(f"{table.layout.name} lacks {lost} or more rows of an earlier run")
+        raise RowsBehindWatermark(f"{table.layout.name} lacks {lost} or more earlier rows")
     defaults = {
         **_STREAM_SETTINGS,
         **(_MOUNTED_CHECKPOINT_SETTINGS if checkpoint.is_mounted() else {}),

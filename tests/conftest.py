@@ -1,10 +1,21 @@
 from __future__ import annotations
 
+import sys
+
 import pytest
 
 from kerbline.session import build_session
 from tests.awkward import write_awkward_feeds
 
+JAVA_OPTIONS = (
+    # The inputs are too small to repay the JVM's optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,11 +30,10 @@ def spark(tmp_path_factory):
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # Many tests run the same plans, whose generated code is then compiled only once.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "3g",
-            # The inputs are too small to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

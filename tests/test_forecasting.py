@@ -243,8 +243,18 @@ def test_the_forecast_mart_covers_every_segment(spark, supplied, complete):
         for segment, latest in complete.groupby("segment_id").ts.max().items()
         for horizon in (30, 60, 120)
     ]
-    distinct_forecasts = mart.toPandas().groupby("segment_id").avg_speed_forecast.nunique()
-    assert (distinct_forecasts > 1).mean() >= 0.8
+
+
+def test_the_default_depth_tells_horizons_apart(spark, supplied):
+    origins = complete_rows(FACTS.load(spark, supplied))
+
+    def share_with_one_forecast(settings: ForestSettings) -> float:
+        ahead = forecasts.forecast_horizons(SpeedModel.fit(origins, settings), origins)
+        speeds = ahead.select("fact_id", "predicted_speed").toPandas()
+        return (speeds.groupby("fact_id").predicted_speed.nunique() == 1).mean()
+
+    shallow = share_with_one_forecast(ForestSettings(trees=20, max_depth=6, max_bins=32))
+    assert share_with_one_forecast(ForestSettings(trees=20)) < shallow / 2
 
 
 def test_the_served_answers_agree_with_the_mart(spark, supplied, complete):

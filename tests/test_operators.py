@@ -168,15 +168,17 @@ def test_a_backdated_version_does_not_crowd_the_others_into_one_cell(spark, monk
     registered = frame(spark, CAMERA_VERSIONS, versions)
     found = timeline.with_version(facts, registered, "camera_id", {"found": "version_id"})
     assert rows_of(found, "found") == [(8,)]
-    (pieces,) = looked_up
-    assert max(rows_of(pieces.groupBy("piece_cell").count(), "count")) == (timeline.PIECES_PER_CELL,)
+    _, pieces = looked_up
+    sizes = rows_of(pieces.groupBy("piece_cell").count(), "count")
+    assert max(sizes) == (timeline.PIECES_PER_CELL,)
 
 
 def test_the_newest_minutes_are_found_behind_many_that_hold_only_duplicates(spark):
     passing = [detection(n, 60 * n) for n in range(1, 6)]
     faulty = [detection(n, 60 * n, speed=-1.0) for n in range(6, 30)]
     copies = [detection(100 + n, 60 * n, lag=2, object_id=n) for n in range(6, 30)]
-    newest = congestion.newest_checked_minutes(frame(spark, DETECTIONS, passing + faulty + copies), 2)
+    detections = frame(spark, DETECTIONS, passing + faulty + copies)
+    newest = congestion.newest_checked_minutes(detections, 2)
     assert rows_of(newest, "row_rank", "ts") == [(1, at(300)), (2, at(240))]
 
 

@@ -73,7 +73,8 @@ def test_an_exported_series_is_standard_csv(spark, tmp_path):
 
 
 def test_an_export_reads_back_unchanged_and_is_not_written_twice(spark, tmp_path, root):
-    texts = [' "ice", heavy ', '"', '""', "\\", '\\"', "#1", " ", "\t", "null", "снег ☃", "a\r\nb", ""]
+    texts = [' "ice", heavy ', '"', '""', "\\", '\\"', "#1", " ", "\t", "null", "снег ☃"]
+    texts += ["a\r\nb", ""]
     rows = [
         {"fact_id": n, "segment_id": n % 2 - 1, "ts": at(0.5 - n), "weather_type": text}
         | {"avg_speed": 0.1 + 0.2, "temperature": -1e-300}
