@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,11 @@ _STEP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Per session, the steps that threads are running, and the settings to go back to after the last.
+_RUNNING: Counter[SparkSession] = Counter()
+_USUAL: dict[SparkSession, dict[str, str | None]] = {}
+_SWITCHING = Lock()
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and keep them until the application ends."""
@@ -38,15 +45,31 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
+    with _step_settings(spark):
         rows.write.mode("append").parquet(folder.path)
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    with _SWITCHING:
+        _RUNNING[spark] += 1
+        if _RUNNING[spark] == 1:
+            _USUAL[spark] = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
+            _configure(spark, _STEP_SETTINGS)
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            _RUNNING[spark] -= 1
+            if not _RUNNING[spark]:
+                del _RUNNING[spark]
+                _configure(spark, _USUAL.pop(spark))
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
