@@ -20,17 +20,13 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text()).alias("text_hash")).alias("key")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Each document as a `key` and a struct `row`, inside which no column name can clash."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
-
-
 def joined_to(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """The keyed documents joined with findings by `key`.
+    """Each document as a struct `row`, where no name can clash, joined with findings by `key`.
 
     Findings grow with the corpus, so they are never broadcast, and the plan is one for all sizes.
     """
-    return keyed(docs).join(findings.hint("merge"), "key", how)
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(findings.hint("merge"), "key", how)
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

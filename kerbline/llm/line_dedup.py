@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.documents import document_key, keyed, text, unpacked
+from kerbline.llm.documents import document_key, joined_to, text, unpacked
 from kerbline.llm.steps import Store, stored, workspace
 
 _BLANKS = " \t\v\f\r"
@@ -68,6 +68,11 @@ def _hashed_lines() -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
 
 
+def _once(value: Column) -> Column:
+    """The value through a generator, which keeps Spark from computing it anew inside a lambda."""
+    return F.explode(F.array(value))
+
+
 def _long_enough(run: Column, min_lines: int, min_chars: int) -> Column:
     chars = F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"])
     return (F.size(run) >= min_lines) | (chars >= min_chars)
@@ -92,8 +97,7 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     def is_new(minimum: Column, index: Column) -> Column:
         return minimum.isNotNull() & ~minimum.eqNullSafe(F.get("minima", index - 1))
 
-    # Going through a generator keeps Spark from computing the minima anew for every element.
-    minima = F.explode(F.array(F.transform("lines", smallest))).alias("minima")
+    minima = _once(F.transform("lines", smallest)).alias("minima")
     return lines.select("key", minima).select("key", F.inline(F.filter("minima", is_new)))
 
 
@@ -152,11 +156,7 @@ def _lines_of_later_runs(runs: DataFrame, store: Store) -> DataFrame:
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     original = F.col("row.text").cast("string")
-    rows = (
-        keyed(docs)
-        .join(removals, "key", "left")
-        .withColumn("lines", F.explode(F.array(F.split(original, "\n"))))
-    )
+    rows = joined_to(docs, removals).withColumn("lines", _once(F.split(original, "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
     return rows.select(
