@@ -20,7 +20,8 @@ import regex
 import zstandard
 from xxhash import xxh3_64_intdigest
 
-from kerbline.llm.texts import Texts, WordCache
+from kerbline.llm.texts import Texts
+from kerbline.llm.word_cache import WordCache
 
 # A window's grade is its length under the toxic dictionary, if that beats the ordinary one by
 # `_MIN_SAVING` bytes and is below `GRADES`. Otherwise it is 0.

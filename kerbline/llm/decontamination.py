@@ -27,8 +27,6 @@ _WINDOWS = f"key {KEY_TYPE}, n_tokens int, position int, window bigint, tokens a
 _BITS_PER_WINDOW = 2048
 _MAX_BITS = 1 << 27
 
-_BLOCK_BYTES = 3 << 20
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -91,7 +89,8 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that hold no item of the benchmark, unchanged."""
-    return joined_to(docs, benchmark_matches(docs, benchmark, matching), "left_anti").select("row.*")
+    matches = benchmark_matches(docs, benchmark, matching)
+    return joined_to(docs, matches, "left_anti").select("row.*")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -126,7 +125,7 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
             found.append((starts, width, hashes[starts]))
         return _window_rows(block, template, found)
 
-    return map_blocks(docs.select(document_key(), text()), cut, _WINDOWS, _BLOCK_BYTES)
+    return map_blocks(docs.select(document_key(), text()), cut, _WINDOWS)
 
 
 def _bit_set(items: DataFrame, bits: int) -> np.ndarray:

@@ -47,10 +47,10 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
-def blocks_of(batch: pa.RecordBatch, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices with about `block_bytes` in their `text` column. No text is cut."""
+def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices with about `BLOCK_BYTES` in their `text` column. No text is cut."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
-    return (batch[rows] for rows in slices_by_size(sizes, block_bytes))
+    return (batch[rows] for rows in slices_by_size(sizes, BLOCK_BYTES))
 
 
 def map_batches(
@@ -69,15 +69,12 @@ def map_batches(
 
 
 def map_blocks(
-    rows: DataFrame,
-    work: Callable[[pa.RecordBatch], Columns],
-    columns: str,
-    block_bytes: int = BLOCK_BYTES,
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
     """Replace each block of rows with a `text` by the columns that `work` returns for it."""
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (work(block) for batch in batches for block in blocks_of(batch, block_bytes))
+        return (work(block) for batch in batches for block in blocks_of(batch))
 
     return map_batches(rows, each_block, columns)
 
@@ -95,18 +92,13 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(each_group, columns)
 
 
-def per_text(
-    spark: SparkSession,
-    work: Callable[[pa.Array], Columns],
-    fields: str,
-    block_bytes: int = BLOCK_BYTES,
-) -> Column:
+def per_text(spark: SparkSession, work: Callable[[pa.Array], Columns], fields: str) -> Column:
     """A struct of the fields that `work` computes from the `text` column, row for row."""
     ship_package(spark)
     schema = _arrow_schema(fields)
 
     def each_batch(texts: pa.Array) -> pa.Array:
-        blocks = blocks_of(pa.record_batch({"text": texts}), block_bytes)
+        blocks = blocks_of(pa.record_batch({"text": texts}))
         made = [pa.RecordBatch.from_pydict(work(block["text"]), schema) for block in blocks]
         structs = [batch.to_struct_array() for batch in made]
         return pa.chunked_array(structs, pa.struct(schema)).combine_chunks()

@@ -13,7 +13,8 @@ import regex
 from xxhash import xxh3_64_intdigest
 
 from kerbline.llm.arrays import mix, offsets_of, window_hashes
-from kerbline.llm.texts import Texts, WordCache
+from kerbline.llm.texts import Texts
+from kerbline.llm.word_cache import WordCache
 
 # A token is a hash of its folded text, with its type in the lowest two bits.
 LITERAL, NUMBER, NAME, UNIT = range(4)

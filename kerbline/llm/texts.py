@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from kerbline.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, true_runs
@@ -67,49 +64,3 @@ class Texts:
     @cached_property
     def word_hashes(self) -> np.ndarray:
         return self.hashes(*self.word_spans)
-
-
-class WordCache:
-    """Turns each word into a list of integers, calling `convert` only for words not met before.
-
-    It starts afresh when it holds more than `capacity` words and integers, which bounds its memory.
-    """
-
-    def __init__(
-        self,
-        convert: Callable[[list[str]], Sequence[Sequence[int]]],
-        dtype: type,
-        capacity: int = 8_000_000,
-    ):
-        self._convert, self._dtype, self._capacity = convert, dtype, capacity
-        self._clear()
-
-    def _clear(self) -> None:
-        self._known = pd.Index([], dtype=np.uint64)
-        self._offsets = np.zeros(1, np.int64)
-        self._values = np.zeros(0, self._dtype)
-
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The integers of all words in order, and each text's offset in them."""
-        if len(self._known) + len(self._values) > self._capacity:
-            self._clear()
-        entries = self._known.get_indexer(texts.word_hashes)
-        missed = np.flatnonzero(entries < 0)
-        if len(missed):
-            entries[missed] = self._learn(texts, missed)
-        starts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - starts
-        return self._values[ranges(starts, counts)], offsets_of(counts)[texts.word_offsets]
-
-    def _learn(self, texts: Texts, words: np.ndarray) -> np.ndarray:
-        hashes, first, entries = np.unique(
-            texts.word_hashes[words], return_index=True, return_inverse=True
-        )
-        starts, ends = (edge[words[first]] for edge in texts.word_spans)
-        lists = self._convert([word.decode(errors="replace") for word in texts.cut(starts, ends)])
-        entries += len(self._known)
-        self._known = self._known.append(pd.Index(hashes))
-        counts = np.fromiter(map(len, lists), np.int64)
-        self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(counts))
-        self._values = np.append(self._values, np.fromiter(chain.from_iterable(lists), self._dtype))
-        return entries

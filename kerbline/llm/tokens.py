@@ -17,13 +17,11 @@ from tokenizers import Tokenizer
 from kerbline.llm.arrays import offsets_of, owners_of, ranges
 from kerbline.llm.documents import text
 from kerbline.llm.tasks import Columns, map_blocks
-from kerbline.llm.texts import Texts, WordCache
+from kerbline.llm.texts import Texts
+from kerbline.llm.word_cache import WordCache
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
-# Larger than usual, since the word cache is indexed anew after each block.
-_BLOCK_BYTES = 3 << 20
-
 _TEXTS_PER_CALL = 2048
 
 
@@ -106,4 +104,4 @@ def token_pieces(
 
     columns = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
     texts = docs.select(F.col("doc_id").cast("bigint"), text())
-    return map_blocks(texts, cut, columns, _BLOCK_BYTES)
+    return map_blocks(texts, cut, columns)

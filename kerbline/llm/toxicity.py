@@ -19,7 +19,6 @@ from kerbline.llm.tasks import Columns, blocks_of, per_text
 from kerbline.session import literal_rows
 
 _FOLDS = 5
-_BLOCK_BYTES = 3 << 20
 
 
 class _Graded(NamedTuple):
@@ -62,8 +61,7 @@ class ToxicityClassifier:
         The whole text is read and its worst stretch decides, so a long text does not dilute a toxic
         passage. A text that is null or has no letter or digit scores 0.
         """
-        scores = per_text(docs.sparkSession, self._score_block, "score double", _BLOCK_BYTES)
-        return with_fields(docs, scores)
+        return with_fields(docs, per_text(docs.sparkSession, self._score_block, "score double"))
 
     def _score_block(self, column: pa.Array) -> Columns:
         graded = _Graded.of(column, self.dictionaries)
@@ -133,7 +131,8 @@ def _draw(
 def _holders(sample: pa.Table, label: int) -> Counter[bytes]:
     """How many of the texts with this label hold each window."""
     counts: Counter[bytes] = Counter()
-    for content in sample["text"].cast(pa.large_binary()).filter(sample["label"].to_numpy() == label):
+    texts = sample["text"].filter(sample["label"].to_numpy() == label)
+    for content in texts.cast(pa.large_binary()):
         words = " ".join(dict.fromkeys(content.as_py().decode(errors="replace").split()))
         counts.update(dict.fromkeys(windows_of(words)).keys())
     return counts

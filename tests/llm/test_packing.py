@@ -16,8 +16,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kerbline.llm.packing import best_fit, pack_documents, training_sequences
-from kerbline.llm.texts import Texts, WordCache
+from kerbline.llm.texts import Texts
 from kerbline.llm.tokens import Vocabulary, word_vocabulary
+from kerbline.llm.word_cache import WordCache
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TOKENIZER = Tokenizer.from_file(word_vocabulary().path)
