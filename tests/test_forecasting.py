@@ -20,7 +20,7 @@ from kerbline.forecasting.features import (
     is_held_out,
     with_features,
 )
-from kerbline.forecasting.model import ForestSettings, NoTrainingRows, SpeedModel
+from kerbline.forecasting.model import DEFAULT_FOREST, ForestSettings, NoTrainingRows, SpeedModel
 from kerbline.forecasting.per_segment import evaluate_segment_models
 from kerbline.forecasting.registry import ModelRegistry
 from kerbline.jobs.forecast import refresh_forecast_mart, retrain_and_promote, start_scoring
@@ -75,6 +75,23 @@ def complete(supplied) -> pd.DataFrame:
     return table(COMPLETE_ROWS, supplied)
 
 
+@pytest.fixture(scope="module")
+def full_model(spark, supplied) -> SpeedModel:
+    return SpeedModel.fit(complete_rows(FACTS.load(spark, supplied)))
+
+
+@pytest.fixture
+def fitted_once(spark, supplied, full_model, monkeypatch) -> None:
+    """Four queries fit the default forest on all complete rows, so their tests share that fit."""
+
+    def fit(rows, settings=DEFAULT_FOREST):
+        assert rows.sameSemantics(complete_rows(FACTS.load(spark, supplied)))
+        assert settings == DEFAULT_FOREST
+        return full_model
+
+    monkeypatch.setattr(SpeedModel, "fit", fit)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Twenty days of slots. The last complete one is at 07:00 in fog."""
@@ -216,7 +233,7 @@ def test_trained_model_and_its_metrics(spark, supplied, complete):
     )
 
 
-def test_volume_is_what_the_model_relies_on(spark, supplied):
+def test_volume_is_what_the_model_relies_on(spark, supplied, fitted_once):
     result = forecast.feature_importance(spark, supplied)
     ranked = rows_of(result, "importance", "feature", "row_rank")
     shares = {feature: share for share, feature, _ in ranked}
@@ -236,7 +253,7 @@ def test_the_analysis_job_forecasts_from_csv(spark, supplied):
     assert (rows.speed_change == rows.predicted_speed - rows.current_speed).all()
 
 
-def test_the_forecast_mart_covers_every_segment(spark, supplied, complete):
+def test_the_forecast_mart_covers_every_segment(spark, supplied, complete, fitted_once):
     mart = forecast.mart_forecast(spark, supplied)
     assert rows_of(mart, "segment_id", "horizon_min", "forecast_ts", "update_time") == [
         (segment, horizon, latest + timedelta(minutes=horizon), REPORT_TIME)
@@ -257,7 +274,7 @@ def test_the_default_depth_tells_horizons_apart(spark, supplied):
     assert share_with_one_forecast(ForestSettings(trees=20)) < shallow / 2
 
 
-def test_the_served_answers_agree_with_the_mart(spark, supplied, complete):
+def test_the_served_answers_agree_with_the_mart(spark, supplied, complete, fitted_once):
     requests = table("SELECT * FROM forecast_requests", supplied).set_index("request_id")
     answers = forecast.forecast_serving_job(spark, supplied).toPandas().set_index("request_id")
     answerable = requests[
@@ -276,7 +293,7 @@ def test_the_served_answers_agree_with_the_mart(spark, supplied, complete):
     assert answers.predicted_speed.corr(answers.intensity_30min) < 0
 
 
-def test_every_request_is_answered(spark, supplied, complete):
+def test_every_request_is_answered(spark, supplied, complete, fitted_once):
     requests = table("SELECT * FROM forecast_requests", supplied)
     answers = forecast.forecast_what_if(spark, supplied).toPandas().merge(requests, on="request_id")
     assert sorted(answers.request_id) == sorted(requests.request_id)
