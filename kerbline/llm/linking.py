@@ -18,8 +18,10 @@ from kerbline.llm.components import connected_components
 from kerbline.llm.part_enum import PartEnum
 from kerbline.llm.steps import Store
 
+_EVERYONE = 1 << 62
+
 # Besides its leader, about so many outsiders of a neighbourhood are pivots in each round.
-_PIVOTS = (0, 16, 1 << 62)
+_PIVOTS = (0, 16, _EVERYONE)
 
 # A task compares the pivots with about so many members.
 _BLOCK_MEMBERS = 256
@@ -41,12 +43,21 @@ def similar_components(sets: DataFrame, scheme: PartEnum, store: Store) -> DataF
         if undecided.isEmpty():
             break
         pairs = _candidates(undecided, profiles, scheme)
-        links = links.union(store(_verified(pairs, sets, scheme)))
+        links = links.union(store(_verified(pairs, sets, scheme).select("a", "b")))
         components = connected_components(links, store).toDF("set_id", "component")
         members = undecided.where(~F.col("is_pivot")).select("leader", "set_id", "slack")
     return components
 
 
+def similar_pairs(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
+    """Every two similar ones of such sets, once, as `a` and `b` with their `jaccard` similarity."""
+    profiles = store(_profiles(sets, scheme))
+    members = _neighbourhoods(sets, profiles, store)
+    unconnected = sets.select("set_id", F.col("set_id").alias("component")).limit(0)
+    undecided = store(_undecided(members, unconnected, _EVERYONE, store))
+    return store(_verified(_candidates(undecided, profiles, scheme), sets, scheme))
+
+
 def _profiles(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """For the sets that can have a partner, what bounds their differences from any other.
 
@@ -152,10 +163,10 @@ def _candidates(undecided: DataFrame, profiles: DataFrame, scheme: PartEnum) ->
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     features = sets.select("set_id", "features")
     sizes = F.size("of_a").cast("bigint") + F.size("of_b")
-    differences = sizes - 2 * F.size(F.array_intersect("of_a", "of_b"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(features.toDF("a", "of_a"), "a")
         .join(features.toDF("b", "of_b"), "b")
-        .where(scheme.allows(differences, sizes))
-        .select("a", "b")
+        .where(scheme.allows(sizes - 2 * common, sizes))
+        .select("a", "b", (common / (sizes - common)).alias("jaccard"))
     )

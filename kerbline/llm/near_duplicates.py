@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from kerbline.llm.arrays import window_hashes
 from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text
-from kerbline.llm.linking import similar_components
+from kerbline.llm.linking import similar_components, similar_pairs
 from kerbline.llm.part_enum import PartEnum
 from kerbline.llm.steps import Store, stored, workspace
 from kerbline.llm.tally import RowsAndHashes, Tally
@@ -45,14 +46,8 @@ def near_duplicate_groups(
     A null text or one without words links with nothing. Repeated rows are copies of each other. A
     null id counts as the lowest. Other columns are ignored.
     """
-    texts = docs.select(document_key(), text())
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    signer = _Signer(shingle_words, scheme, Tally(total_bytes // _BYTES_PER_SIGNATURE))
     with workspace(docs.sparkSession, "near-duplicates") as store:
-        with workspace(docs.sparkSession, "signature-counts") as keep:
-            recurring = keep(signer.tally.recurring(texts, signer.all_signatures))
-            counted = texts.join(first_per_key(recurring, ["key"], ["key"]), "key", "left")
-            signed = store(map_blocks(counted, signer.needed_signatures, _SIGNED))
+        signed = _signed(docs, shingle_words, scheme, store)
         groups = store(_groups_of_sets(signed, scheme, store))
         first = F.coalesce("first_key", "key")
         rows = signed.join(groups, "digest", "left").select(
@@ -74,9 +69,66 @@ def drop_near_duplicates(
     return first_per_key(joined_to(docs, later, "left_anti"), ["key"], ["key"]).select("row.*")
 
 
-def _groups_of_sets(signed: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
-    """For the `digest` of each set that may have company, its group's first key and size."""
-    sets = store(
+class SimilarityJoin(NamedTuple):
+    """Every link of a corpus. Documents with equal sets form a class, named by its lowest id.
+
+    `members` has the `doc_id`, `class_id` and `n_links` of every row, copies counted as links.
+    `pairs` has every two linked classes once: `class_a`, the higher `class_b` and their `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame, shingle_words: int = 5, scheme: PartEnum = PartEnum()
+) -> SimilarityJoin:
+    """The links behind `near_duplicate_groups`, with the same treatment of odd rows.
+
+    Equal texts make no pairs, but n different texts that are all similar make n(n - 1) / 2. Ask for
+    the groups unless the links themselves are wanted.
+    """
+    with workspace(docs.sparkSession, "similarity-join") as store:
+        signed = _signed(docs, shingle_words, scheme, store)
+        sets = _distinct_sets(signed, store)
+        classes = sets.select("set_id", "key.doc_id", "copies")
+        pairs = store(
+            similar_pairs(sets, scheme, store)
+            .join(classes.toDF("a", "id_a", "copies_a"), "a")
+            .join(classes.toDF("b", "id_b", "copies_b"), "b")
+        )
+        n_links = (
+            sets.select("set_id", (F.col("copies") - 1).alias("partners"))
+            .union(pairs.select("a", "copies_b"))
+            .union(pairs.select("b", "copies_a"))
+            .groupBy("set_id")
+            .agg(F.sum("partners").alias("n_links"))
+        )
+        firsts = sets.select("set_id", "digest", F.col("key").alias("first_key"))
+        members = signed.join(store(firsts.join(n_links, "set_id")), "digest", "left").select(
+            "key.doc_id",
+            F.coalesce("first_key", "key")["doc_id"].alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        ids = F.sort_array(F.array("id_a", "id_b"))
+        named = pairs.select(ids[0].alias("class_a"), ids[1].alias("class_b"), "jaccard")
+        return SimilarityJoin(stored(members, "class-members"), stored(named, "similar-classes"))
+
+
+def _signed(docs: DataFrame, shingle_words: int, scheme: PartEnum, store: Store) -> DataFrame:
+    """Each row's set with the signatures that it needs, chosen by their counts in the corpus."""
+    texts = docs.select(document_key(), text())
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    signer = _Signer(shingle_words, scheme, Tally(total_bytes // _BYTES_PER_SIGNATURE))
+    with workspace(docs.sparkSession, "signature-counts") as keep:
+        recurring = keep(signer.tally.recurring(texts, signer.all_signatures))
+        counted = texts.join(first_per_key(recurring, ["key"], ["key"]), "key", "left")
+        return store(map_blocks(counted, signer.needed_signatures, _SIGNED))
+
+
+def _distinct_sets(signed: DataFrame, store: Store) -> DataFrame:
+    """Each set that may have company, with a `set_id`, its first `key` and its `copies`."""
+    return store(
         signed.where(F.size("signatures") > 0)
         .groupBy("digest")
         .agg(
@@ -86,6 +138,11 @@ def _groups_of_sets(signed: DataFrame, scheme: PartEnum, store: Store) -> DataFr
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
+
+
+def _groups_of_sets(signed: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
+    """For the `digest` of each set that may have company, its group's first key and size."""
+    sets = _distinct_sets(signed, store)
     placed = sets.join(similar_components(sets, scheme, store), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     totals = F.min("key").alias("first_key"), F.sum("copies").alias("group_size")

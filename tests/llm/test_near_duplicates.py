@@ -13,7 +13,11 @@ from kerbline.llm import linking
 from kerbline.llm.arrays import mix
 from kerbline.llm.components import connected_components
 from kerbline.llm.documents import document_key
-from kerbline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from kerbline.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similarity_join,
+)
 from kerbline.llm.part_enum import PartEnum
 from kerbline.llm.steps import workspace
 from kerbline.llm.tally import Tally
@@ -38,18 +42,26 @@ def lowest_reachable(count: int, links) -> list[int]:
     return lowest
 
 
-def by_brute_force(texts: list, width: int = 5, percent: int = 75) -> list[tuple[int, int]]:
+def shingle_sets(texts: list, width: int = 5) -> list[set]:
     sets = []
     for text in texts:
         tokens = [word.encode().lower() for word in split_words(text)]
         starts = range(max(len(tokens) - width + 1, bool(tokens)))
         sets.append({tuple(tokens[at : at + width]) for at in starts})
-    links = (
-        (one, other)
+    return sets
+
+
+def all_links(sets: list[set], percent: int = 75) -> dict[tuple[int, int], float]:
+    return {
+        (one, other): common / (len(a) + len(b) - common)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common)
-    )
-    return list(zip(map(len, sets), lowest_reachable(len(sets), links)))
+    }
+
+
+def by_brute_force(texts: list, width: int = 5, percent: int = 75) -> list[tuple[int, int]]:
+    sets = shingle_sets(texts, width)
+    return list(zip(map(len, sets), lowest_reachable(len(sets), all_links(sets, percent))))
 
 
 def grouped(docs, *arguments) -> list[tuple[int, int]]:
@@ -106,6 +118,36 @@ def test_copies_chains_borderline_pairs_and_odd_texts(spark):
     assert grouped(with_clashing_columns(documents(spark, texts))) == by_brute_force(texts)
 
 
+def test_the_join_has_every_link_between_classes_and_counts_those_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_BLOCK_MEMBERS", 16)
+    draw, chain = random.Random(7), words(2, 400)
+    texts = [
+        *ODD_TEXTS * 2,
+        *(" ".join(chain[at : at + 100]) for at in range(0, 300, 6)),
+        *(" ".join(words(3, 104)[:count]) for count in (104, 104, 79, 79, 79, 78)),
+        *(edited(words(5, 120), draw.randint(0, 3), draw) for _ in range(120)),
+        *(" ".join(draw.choices("ab", k=draw.randint(4, 40))) for _ in range(150)),
+    ]
+    draw.shuffle(texts)
+    sets = shingle_sets(texts)
+    links = all_links(sets)
+    classes = [sets.index(each) if each else number for number, each in enumerate(sets)]
+    degrees = [sum(number in link for link in links) for number in range(len(sets))]
+    between = [(a, b, j) for (a, b), j in links.items() if (a, b) == (classes[a], classes[b])]
+    members, pairs = similarity_join(with_clashing_columns(documents(spark, texts)))
+    assert by_id(members, "class_id", "n_links") == list(zip(classes, degrees))
+    assert sorted(map(tuple, pairs.collect())) == between
+
+
+def test_the_join_takes_null_ids_repeated_rows_and_no_rows(spark):
+    text = prose(1, 104)
+    docs = documents(spark, [text, text, f"{text} more", None], [4, 4, None, 5])
+    members, pairs = similarity_join(docs)
+    assert by_id(members, "class_id", "n_links") == [(None, 2), (4, 2), (4, 2), (5, 0)]
+    assert pairs.collect() == [(None, 4, 100 / 101)]
+    assert [part.count() for part in similarity_join(docs.limit(0))] == [0, 0]
+
+
 def test_small_sets_over_few_features(spark):
     draw = random.Random(2)
     texts = [" ".join(draw.sample("abcdefghijklmnop", draw.randint(1, 9))) for _ in range(400)]
