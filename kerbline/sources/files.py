@@ -26,6 +26,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The escaped address with its file system, for libraries that lack Hadoop's settings."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def make(self) -> None:
         self._fs.mkdirs(self._at(""))
 
