@@ -57,7 +57,7 @@ def remove_repeated_substrings(
     spark = docs.sparkSession
     rounds = Folder(spark, round_folder or shared_folder(spark)).temporary("suffix-rounds")
     with rounds as folder, workspace(spark, "substring-dedup") as store:
-        finder = _RepeatFinder(min_bytes, shard_bytes, folder.path)
+        finder = _RepeatFinder(min_bytes, shard_bytes, folder.uri())
         texts = docs.select(document_key(), text().cast("binary").alias("text"))
         spans = finder.spans(texts, [(min_bytes + 1) // 2, min_bytes], store)
         removals = stored(_merged(spans), "repeated-spans")

@@ -121,3 +121,9 @@ def test_repeated_rows_are_copies_and_a_shared_or_null_id_is_not(spark):
 
 def test_an_empty_table(spark):
     assert removed(documents(spark, [])) == []
+
+
+def test_a_round_folder_without_a_scheme_is_where_spark_puts_it(spark, tmp_path):
+    docs = documents(spark, ["abcdefgh", "xabcdefghy"])
+    result = remove_repeated_substrings(docs, 8, round_folder=os.path.relpath(tmp_path / "5% é"))
+    assert by_id(result, "kept_bytes") == [b"", b"xy"]
