@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from importlib import resources
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -27,13 +28,20 @@ BLOCK_BYTES = 1 << 20
 _ROW_BYTES = 128
 
 _ARCHIVE = "kerbline-tasks.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable in this application's tasks, wherever they run."""
     context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, shared_folder(spark)).until_exit("code")
+            folder.write_bytes(_ARCHIVE, _zipped_package())
+            context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         pending = [("kerbline", resources.files("kerbline"))]
@@ -42,9 +50,7 @@ def ship_package(spark: SparkSession) -> None:
                 pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    folder = Folder(spark, shared_folder(spark)).until_exit("code")
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    return content.getvalue()
 
 
 def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

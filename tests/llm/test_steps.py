@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.llm import tasks
 from kerbline.llm.steps import workspace
 from kerbline.session import run_together
 from tests.support import files_in
@@ -22,3 +24,9 @@ def test_steps_are_stored_in_the_shared_folder_until_their_block_ends(spark):
         assert [step.count() for step in steps] == [0, 1, 2, 3]
         assert files_in(shared) > files
     assert (files_in(shared), spark.conf.getAll) == (files, settings)
+
+
+def test_operators_that_start_together_ship_the_package_once(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_ARCHIVE", "shipped-together.zip")
+    run_together(spark, *[partial(tasks.ship_package, spark)] * 4)
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).rglob(tasks._ARCHIVE))) == 1
