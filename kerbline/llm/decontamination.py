@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also with other numbers, names and units filled in.
 
 Both sides are reduced to templates and joined on the hashes of template windows. Windows that line
-up form an alignment, which counts only if its slots are filled consistently.
+up form an alignment, which counts if its slots are filled consistently or it quotes enough.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ class Matching:
     them. An item with fewer than `window` tokens must match whole, and one with fewer than
     `min_literals` is too short to be told from chance. An alignment must agree with the item in
     `min_literals` tokens and in half of its tokens, so that two tables of numbers do not match.
+    An unbroken quotation that is long enough by itself counts whatever stands around it.
     """
 
     window: int = 8
@@ -43,6 +44,11 @@ class Matching:
     enough_share: float = 0.8
     min_literals: int = 4
 
+    def tokens_needed(self) -> Column:
+        """How many of an item's `n_tokens` must be covered."""
+        share = F.ceil(F.round(F.col("n_tokens") * self.enough_share, 9)).cast("int")
+        return F.greatest(F.least(share, F.lit(self.enough_tokens)), F.lit(self.min_literals))
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -209,17 +215,23 @@ def _covered_items(alignments: DataFrame, matching: Matching) -> DataFrame:
     def is_unchanged(pair: Column) -> Column:
         return _value(pair, "asked") == _value(pair, "found")
 
-    unchanged = F.size(F.filter("pairs", is_unchanged))
+    def starts_quotation(place: Column, index: Column) -> Column:
+        return F.get("places", index + needed - 1) == place + needed - 1
+
+    needed, unchanged = matching.tokens_needed(), F.size("places")
     agrees = (unchanged >= matching.min_literals) & (2 * unchanged >= F.size("pairs"))
+    quotes = F.size(F.filter("places", starts_quotation)) > 0
+    verbatim = F.filter("pairs", is_unchanged)
+    counted = F.when(agrees & _slots_are_consistent(), F.col("pairs")).when(quotes, verbatim)
     matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("n_tokens")
     return (
-        alignments.where(agrees & _slots_are_consistent())
-        .withColumn("pair", F.explode("pairs"))
+        alignments.withColumn("places", F.sort_array(verbatim["place"]))
+        .withColumn("pair", F.explode(counted))
         .groupBy("key", "item_key", "n_tokens", "pair.place")
         .agg(F.bool_or(is_unchanged(F.col("pair"))).alias("unchanged"))
         .groupBy("key", "item_key", "n_tokens")
         .agg(F.count("*").alias("matched_tokens"), F.count_if(~F.col("unchanged")).alias("changed"))
-        .where((matched >= matching.enough_tokens) | (coverage >= matching.enough_share))
+        .where(matched >= needed)
         .select(
             "key",
             F.col("item_key.doc_id").alias("item_id"),

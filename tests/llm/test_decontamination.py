@@ -69,3 +69,11 @@ def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
 def test_either_table_may_be_empty(spark):
     assert remove_contaminated(documents(spark, []), benchmark(spark)).isEmpty()
     assert remove_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_a_long_quotation_counts_whatever_name_follows_it(spark):
+    long, short = f"Alice {prose(6, 20)}", f"Alice {prose(7, 11)}"
+    items = [f"{opening} Alice {prose(8, 20)}" for opening in (long, short)]
+    texts = [within(f"{opening} Ravi") for opening in (long, short)]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert by_id(flagged, "item_ids", "reparameterised") == [([0], False), ([], False)]
