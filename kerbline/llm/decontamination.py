@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import offsets_of, ranges
 from kerbline.llm.documents import KEY_TYPE, document_key, joined_to, text, unpacked
-from kerbline.llm.steps import stored, workspace
+from kerbline.llm.steps import Store, stored, workspace
 from kerbline.llm.tasks import Columns, map_blocks
 from kerbline.llm.templates import NAME, NUMBER, TYPE_BITS, UNIT, Template, template_of
 
@@ -62,7 +62,7 @@ def benchmark_matches(
     with workspace(docs.sparkSession, "decontamination") as store:
         items = store(_item_windows(benchmark, matching).distinct())
         windows = store(_document_windows(docs, items))
-        hits = windows.alias("doc").join(items.alias("item").hint("shuffle_hash"), "window")
+        hits = _hits(windows, store(_with_stock_marks(items, matching)), store)
         return stored(_covered_items(_alignments(hits), matching), "benchmark-matches")
 
 
@@ -167,6 +167,42 @@ def _window_rows(
     }
 
 
+def _with_stock_marks(items: DataFrame, matching: Matching) -> DataFrame:
+    """Mark as `is_stock` an item's most widely shared windows, while they cover too little of it.
+
+    A document that holds the item must then have one of its other windows too.
+    """
+    holders = items.groupBy("window").agg(F.count_distinct("key").alias("holders"))
+    counted = items.join(holders, "window")
+    places = F.sequence("position", F.col("position") + F.size("tokens") - 1)
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("most_holders"))
+    limits = (
+        counted.withColumn("place", F.explode(places))
+        .groupBy("key", "n_tokens", "place")
+        .agg(F.max("holders").alias("most_holders"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") == matching.tokens_needed())
+        .select("key", "most_holders")
+    )
+    is_stock = F.col("holders") > F.col("most_holders")
+    return counted.join(limits, "key").select(*items.columns, is_stock.alias("is_stock"))
+
+
+def _hits(windows: DataFrame, items: DataFrame, store: Store) -> DataFrame:
+    """The equal windows of each document and item that share more than stock phrases.
+
+    Those are looked up pair by pair, so that an instruction which opens many items does not join
+    them all with every document that uses its words.
+    """
+    found = windows.select("key", "window", F.struct("position", "tokens").alias("doc"))
+    item = F.struct("n_tokens", "position", "tokens").alias("item")
+    asked = items.select(F.col("key").alias("item_key"), "window", "is_stock", item)
+    telling = store(found.join(asked.where("NOT is_stock").hint("shuffle_hash"), "window"))
+    candidates = telling.select("key", "item_key").distinct()
+    stock = candidates.join(asked.where("is_stock"), "item_key").join(found, ["key", "window"])
+    return telling.unionByName(stock)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and shift between them, the `pairs` of tokens that face each other."""
 
@@ -179,8 +215,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
     return (
         hits.select(
-            "doc.key",
-            F.col("item.key").alias("item_key"),
+            "key",
+            "item_key",
             "item.n_tokens",
             (F.col("doc.position") - F.col("item.position")).alias("shift"),
             F.explode(F.transform("item.tokens", pair)).alias("pair"),

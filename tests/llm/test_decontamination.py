@@ -77,3 +77,20 @@ def test_a_long_quotation_counts_whatever_name_follows_it(spark):
     texts = [within(f"{opening} Ravi") for opening in (long, short)]
     flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items))
     assert by_id(flagged, "item_ids", "reparameterised") == [([0], False), ([], False)]
+
+
+def test_a_stock_phrase_pairs_no_document_with_every_item_but_still_counts(spark, monkeypatch):
+    phrase, hit_counts = "which of the following is the best answer to this", []
+    aligned = decontamination._alignments
+
+    def counted(hits):
+        hit_counts.append(hits.count())
+        return aligned(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counted)
+    items = [f"{phrase} {prose(100 + number, 20)}" for number in range(200)]
+    just_enough, too_few = (" ".join(items[5].split()[:count]) for count in (13, 12))
+    texts = [just_enough, too_few, *(f"{phrase} {number}" for number in range(200))]
+    flagged = flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(flagged.where("contaminated"), "doc_id", "coverage") == [(0, 13 / 30)]
+    assert hit_counts[0] < len(items)
