@@ -132,13 +132,18 @@ def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
 
 
 def _with_section(rows: DataFrame, time: Column, name: str, most_cuts: int) -> DataFrame:
-    """Add the number of `cuts` at or before `time`, found by bisection."""
+    """Add the number of `cuts` at or before `time`, found by bisection.
+
+    Each step uses the one before three times. When Spark traces a join key or a filter back to the
+    input, it writes such steps into one expression on the driver, which would triple with each. It
+    does not trace through a generator, so the result comes out of one.
+    """
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col(name) + 2**power
         is_reached = F.get("cuts", further - 1) <= time
         rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-    return rows
+    return rows.withColumn(name, F.explode_outer(F.array(name)))
 
 
 def _without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
