@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from kerbline.operators import timeline
-from kerbline.plans import batch, batch_sql, registry, registry_sql
+from kerbline.plans import batch, batch_sql, registry, registry_sql, warehouse, warehouse_sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
     registry.detections_with_segment: registry_sql.DETECTIONS_WITH_SEGMENT,
     registry.detections_with_weather: registry_sql.DETECTIONS_WITH_WEATHER,
     batch.enrich_with_station_weather: batch_sql.ENRICHED_WITH_STATION_WEATHER,
+    warehouse.silver_detections_job: warehouse_sql.SILVER_DETECTIONS,
 }
 
 
