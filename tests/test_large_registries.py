@@ -5,7 +5,16 @@ from __future__ import annotations
 import pytest
 
 from kerbline.operators import timeline
-from kerbline.plans import batch, batch_sql, registry, registry_sql, warehouse, warehouse_sql
+from kerbline.plans import (
+    batch,
+    batch_sql,
+    marts,
+    marts_sql,
+    registry,
+    registry_sql,
+    warehouse,
+    warehouse_sql,
+)
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -13,6 +22,7 @@ STATEMENTS = {
     registry.detections_with_weather: registry_sql.DETECTIONS_WITH_WEATHER,
     batch.enrich_with_station_weather: batch_sql.ENRICHED_WITH_STATION_WEATHER,
     warehouse.silver_detections_job: warehouse_sql.SILVER_DETECTIONS,
+    marts.speed_limit_compliance: marts_sql.SPEED_LIMIT_COMPLIANCE,
 }
 
 
