@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.time import HOUR, floor_time
+from kerbline.operators.keys import shuffled_if_many
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import Table
 
@@ -25,7 +26,8 @@ class SegmentHours:
         """The hours in which some rows lie."""
         hours = rows.select("segment_id", floor_time("ts", HOUR).alias("ts")).dropna().distinct()
         hours = materialize(hours, "touched-hours")
-        return cls(hours, frozenset(start for (start,) in hours.select("ts").distinct().collect()))
+        starts = frozenset(start for (start,) in hours.select("ts").distinct().collect())
+        return cls(shuffled_if_many(hours), starts)
 
     def with_shifts(self, *shifts: timedelta) -> SegmentHours:
         """These hours, and those that lie a whole number of hours before or after them."""

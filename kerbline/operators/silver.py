@@ -11,7 +11,7 @@ from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import OPEN_END, moment
 from kerbline.functions.traffic import normalised_type
 from kerbline.functions.values import nan_to_null
-from kerbline.operators.keys import matching
+from kerbline.operators.keys import matching, shuffled_if_many
 from kerbline.operators.registry import with_registered_segment
 from kerbline.operators.repeats import BOX_KEY, box_identity, latest_copies
 
@@ -53,7 +53,7 @@ def silver_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     A fresh row that is stored already, or is older than the stored copy, changes nothing. Both
     sides are deduplicated, so a box has two rows at most.
     """
-    fresh_boxes = fresh.select(*BOX_KEY).distinct()
+    fresh_boxes = shuffled_if_many(fresh).select(*BOX_KEY).distinct()
     rivals = matching(stored, fresh_boxes, BOX_KEY).withColumn("superseded", F.lit(True))
     box = Window.partitionBy(*box_identity())
     stored_id = F.max(F.when(F.col("superseded"), F.col("detection_id"))).over(box)

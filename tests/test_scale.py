@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.time import SECOND, moment
+from kerbline.functions.time import HOUR, SECOND, WEEK, moment
+from kerbline.jobs.periods import SegmentHours
 from kerbline.operators import keys
 from kerbline.operators.registry import with_registered_segment
 from kerbline.operators.repeats import flag_repeats
+from kerbline.operators.silver import silver_changes
 from kerbline.operators.weather import with_latest_reading
 from kerbline.plans import live, live_sql, marts, quality, series
+from kerbline.sources import tables
 from kerbline.sources.feeds import CAMERA_VERSIONS, WEATHER
+from kerbline.sources.scratch import materialize
 from tests.support import START, assert_matches_sql, at, frame
 
 ROWS = 60_000
@@ -97,3 +101,42 @@ def test_deduplication_reads_few_columns_and_drops_copies_before_the_shuffle(spa
 def test_limits_apply_in_every_task(spark, awkward):
     assert "row_number(), 500, Partial" in executed_plan(series.recent_speed(spark, awkward))
     assert "TakeOrderedAndProject" in executed_plan(quality.latest_detections(spark, awkward))
+
+
+@pytest.fixture(scope="module")
+def many_keys(spark) -> DataFrame:
+    """Rows with distinct keys, in files far smaller than what Spark is ready to broadcast."""
+    ids = [F.col("id").alias(name) for name in ("detection_id", "camera_id", "segment_id")]
+    ts = moment(START) + F.lit(HOUR) * (F.col("id") % 3)
+    rows = spark.range(2 * ROWS).select(*ids, F.lit(1).alias("object_id"), ts.alias("ts"))
+    return materialize(rows, "many-keys")
+
+
+def test_only_few_touched_hours_are_broadcast(many_keys):
+    inside = SegmentHours.touched_by(many_keys).with_shifts(WEEK).select(many_keys)
+    assert "Broadcast" not in executed_plan(inside)
+    assert inside.count() == 2 * ROWS
+    few = SegmentHours.touched_by(many_keys.where("segment_id < 10"))
+    assert "Broadcast" in executed_plan(few.select(many_keys))
+
+
+def test_many_fresh_boxes_are_not_broadcast(many_keys):
+    changes = silver_changes(many_keys.where("detection_id >= 10"), many_keys)
+    assert "Broadcast" not in executed_plan(changes)
+    assert changes.count() == 10
+
+
+def test_many_outgoing_keys_are_not_broadcast(spark, root, many_keys, monkeypatch):
+    table = tables.Layout("silver.keys", "detection_id bigint").create(spark, root)
+    table.append(many_keys)
+    plans = []
+
+    def matching(*arguments):
+        found = keys.matching(*arguments)
+        plans.append(executed_plan(found))
+        return found
+
+    monkeypatch.setattr(tables, "matching", matching)
+    table.exchange(many_keys, many_keys.where("detection_id < 10"), ["detection_id"])
+    assert ["Broadcast" in plan for plan in plans] == [False]
+    assert table.read().count() == 10
