@@ -8,6 +8,8 @@ from kerbline.operators import timeline
 from kerbline.plans import (
     batch,
     batch_sql,
+    live,
+    live_sql,
     marts,
     marts_sql,
     registry,
@@ -25,6 +27,7 @@ STATEMENTS = {
     marts.speed_limit_compliance: marts_sql.SPEED_LIMIT_COMPLIANCE,
     warehouse.warehouse_refresh_job: warehouse_sql.MART_CONTENTS,
     warehouse.registry_restatement_job: warehouse_sql.RESTATED_MINUTES,
+    live.congestion_stream: live_sql.CONGESTION_ON_REGISTERED_SEGMENTS,
     registry.registry_mismatch_audit: registry_sql.REGISTRY_MISMATCHES,
 }
 
