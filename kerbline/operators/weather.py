@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.time import HOUR, MICROSECOND, WEEK, epoch_micros, floor_time
 from kerbline.functions.traffic import measured_temperature
+from kerbline.operators.keys import shuffled_if_many
 from kerbline.operators.ordered import with_neighbours
 from kerbline.operators.timeline import with_version
 
@@ -59,7 +60,7 @@ def with_latest_reading(
     )
     return (
         rows.withColumn("row_time", epoch_micros("ts"))
-        .join(spans, applies, "left")
+        .join(shuffled_if_many(spans, made_from=readings), applies, "left")
         .select(
             *rows.columns,
             F.col("reading.ts").alias("reading_ts"),
