@@ -44,3 +44,13 @@ def test_many_readings_are_not_broadcast(readings):
     found = with_latest_reading(detections, readings)
     assert joins_on("station_id", executed_plan(found)) == ["SortMergeJoin"]
     assert found.where("temp_c = 4").count() == MANY
+
+
+def test_enrichment_does_not_broadcast_many_readings(spark, readings):
+    assumed = {"camera_id": "CAM_07", "temperature_c": 15.0, "weather_condition": "clear"}
+    enriched = spark.range(1).withColumns({name: F.lit(value) for name, value in assumed.items()})
+    cameras = frame(spark, feeds.CAMERA_VERSIONS, [version(camera_id=7, station_id=3)])
+    enriched = enriched.withColumn("detected_at", moment(START))
+    found = with_measured_weather(enriched, cameras, readings)
+    assert joins_on("station_id", executed_plan(found)) == ["SortMergeJoin"]
+    assert rows_of(found, "temperature_c", "weather_condition") == [(4.0, "fog")]
