@@ -54,3 +54,10 @@ def test_enrichment_does_not_broadcast_many_readings(spark, readings):
     found = with_measured_weather(enriched, cameras, readings)
     assert joins_on("station_id", executed_plan(found)) == ["SortMergeJoin"]
     assert rows_of(found, "temperature_c", "weather_condition") == [(4.0, "fog")]
+
+
+def test_a_long_lookup_table_is_not_broadcast(spark):
+    table = materialize(spark.range(2 * MANY).toDF("known"), "lookup")
+    found = keys.look_up(spark.range(-1, 2), table, F.col("id") == F.col("known"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found) == [(-1, None), (0, 0), (1, 1)]
