@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import HOUR, WEEK, floor_time
 from kerbline.functions.traffic import is_tracked, normalised_type
+from kerbline.operators.keys import shuffled_if_many
 from kerbline.operators.quantiles import exact_quantiles, value_counts
 from kerbline.operators.timeline import with_version
 
@@ -87,11 +88,12 @@ def speed_compliance(detections: DataFrame, segment_versions: DataFrame) -> Data
     ).where(F.col("speed_limit") > 0)
     speeds = value_counts(limited.withColumn("day", F.to_date("ts")), keys, "speed")
     over = F.when(F.col("value") > F.col("speed_limit"), F.col("count")).otherwise(0)
+    percentiles = exact_quantiles(speeds, keys, {"speed_p85": 0.85}).drop("n")
     return (
         speeds.groupBy(*keys)
         .agg(F.sum("count").alias("detections"), F.sum(over).alias("over_limit"))
         .withColumn("over_percent", 100 * F.col("over_limit") / F.col("detections"))
-        .join(exact_quantiles(speeds, keys, {"speed_p85": 0.85}).drop("n"), keys)
+        .join(shuffled_if_many(percentiles, made_from=speeds), keys)
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.values import any_of
+from kerbline.operators.keys import shuffled_if_many
 from kerbline.sources.scratch import materialize
 
 # A task sorts a band of up to this many distinct values. A larger one is divided into `_PARTS`.
@@ -38,6 +39,8 @@ def exact_quantiles(
     # A band is named by the rank of its first value. At first each group is one band.
     values = counts.withColumns({"band": F.lit(0), "n": F.lit(None).cast("bigint")})
     largest = counts.count()
+    if largest > BAND_VALUES:
+        largest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
     while largest > BAND_VALUES:
         values, largest = _narrowed(values, keys, wanted)
     ranked = _ranked(values, keys, "value")
@@ -53,13 +56,13 @@ def _narrowed(values: DataFrame, keys: Sequence[str], wanted: Column) -> tuple[D
     half = F.col("value") / 2
     ranges = values.groupBy(band).agg(F.min(half).alias("low"), F.max(half).alias("high"))
     share = F.try_divide(half - F.col("low"), F.col("high") - F.col("low"))
-    divided = values.join(materialize(ranges, "bands"), band)
+    divided = values.join(shuffled_if_many(materialize(ranges, "bands")), band)
     divided = divided.withColumn("part", F.coalesce(F.floor(share * _PARTS), F.lit(0)))
     parts = divided.groupBy(*band, "n", "part").agg(
         F.sum("count").alias("count"), F.count("*").alias("size")
     )
     chosen = materialize(_ranked(parts, keys, "part").where(wanted).drop("count"), "bands")
-    kept = divided.drop("n").join(chosen, [*band, "part"])
+    kept = divided.drop("n").join(shuffled_if_many(chosen), [*band, "part"])
     kept = kept.select(*keys, "value", "count", F.col("rank").alias("band"), "n")
     return materialize(kept, "banded-values"), chosen.agg(F.max("size")).first()[0]
 

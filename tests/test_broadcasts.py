@@ -61,3 +61,16 @@ def test_a_long_lookup_table_is_not_broadcast(spark):
     found = keys.look_up(spark.range(-1, 2), table, F.col("id") == F.col("known"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert rows_of(found) == [(-1, None), (0, 0), (1, 1)]
+
+
+def test_the_percentiles_of_many_segment_days_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.delattr("kerbline.operators.quantiles._narrowed")
+    detections = spark.range(MANY).select(
+        (F.col("id") % 100).alias("segment_id"),
+        (moment(START) + F.lit(DAY) * F.floor(F.col("id") / 100)).alias("ts"),
+        F.lit(70.0).alias("speed"),
+    )
+    limits = [version(version_id=n, segment_id=n, speed_limit=50) for n in range(100)]
+    days = speed_compliance(detections, frame(spark, feeds.SEGMENT_VERSIONS, limits))
+    assert "Broadcast" not in days._jdf.queryExecution().executedPlan().toString()
+    assert days.where("speed_p85 = 70 AND over_limit = 1").count() == MANY
