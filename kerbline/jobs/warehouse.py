@@ -14,6 +14,7 @@ from kerbline.jobs.periods import SegmentHours
 from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import marts
 from kerbline.operators.congestion import congestion, merge_partials
+from kerbline.operators.keys import shuffled_if_many
 from kerbline.operators.silver import placement_changes, silver_changes, silver_detections
 from kerbline.session import run_together
 from kerbline.sources import layouts
@@ -62,10 +63,12 @@ class Warehouse:
         """
         if interrupted := self.runs.unfinished():
             self.complete(interrupted)
-        unseen = camera_versions.join(self.restated.read(), "version_id", "left_anti")
+        seen = shuffled_if_many(self.restated.read())
+        unseen = camera_versions.join(seen, "version_id", "left_anti")
         start, end = unseen.agg(F.min("valid_from"), F.max("valid_to")).first()
         covered = self.silver.read_between(start, end) if start else self.silver.read([])
-        affected = covered.join(unseen.select("camera_id").distinct(), "camera_id", "left_semi")
+        cameras = shuffled_if_many(unseen.select("camera_id").distinct())
+        affected = covered.join(cameras, "camera_id", "left_semi")
         self.changes.overwrite(placement_changes(affected, camera_versions))
         run = self.complete(self.runs.start({"as_of": as_of.isoformat()}))
         self.restated.append(unseen)

@@ -74,3 +74,22 @@ def test_the_percentiles_of_many_segment_days_are_not_broadcast(spark, monkeypat
     days = speed_compliance(detections, frame(spark, feeds.SEGMENT_VERSIONS, limits))
     assert "Broadcast" not in days._jdf.queryExecution().executedPlan().toString()
     assert days.where("speed_p85 = 70 AND over_limit = 1").count() == MANY
+
+
+def test_a_restatement_does_not_broadcast_many_versions(spark, root, monkeypatch):
+    ids = [F.col("id").alias(name) for name in ("version_id", "camera_id")]
+    period = [moment(START).alias("valid_from"), moment(OPEN_END).alias("valid_to")]
+    versions = materialize(spark.range(MANY).select(*ids, *period), "versions")
+    stored, plans = warehouse.Warehouse(spark, root), []
+    stored.restated.append(versions.where("version_id % 2 = 0"))
+
+    def no_changes(affected, _):
+        plans.append(affected._jdf.queryExecution().sparkPlan().toString())
+        return affected.limit(0).withColumn("superseded", F.lit(False))
+
+    nulls = {name: F.lit(None) for name in stored.silver.read().columns}
+    stored.silver.append(spark.range(1).withColumns({**nulls, "ts": moment(START)}))
+    monkeypatch.setattr(warehouse, "placement_changes", no_changes)
+    stored.restate(versions, START)
+    assert joins_on("camera_id", *plans) == joins_on("version_id", *plans) == ["SortMergeJoin"]
+    assert stored.restated.read().count() == MANY
