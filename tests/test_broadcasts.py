@@ -93,3 +93,11 @@ def test_a_restatement_does_not_broadcast_many_versions(spark, root, monkeypatch
     stored.restate(versions, START)
     assert joins_on("camera_id", *plans) == joins_on("version_id", *plans) == ["SortMergeJoin"]
     assert stored.restated.read().count() == MANY
+
+
+def test_a_stream_does_not_broadcast_the_table_that_it_salts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 10)
+    table = materialize(spark.range(11).toDF("known"), "lookup")
+    stream = spark.readStream.format("rate").load()
+    keys.look_up(stream, table, F.col("value") == F.col("known")).explain()
+    assert joins_on("value", capsys.readouterr().out) == ["SortMergeJoin"]
