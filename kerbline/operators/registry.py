@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.time import HOUR, MINUTE, OPEN_END, WEEK, floor_time, moment, whole_steps
 from kerbline.functions.values import holds
-from kerbline.operators.keys import first_per_key
+from kerbline.operators.keys import first_per_key, shuffled_if_many
 from kerbline.operators.ordered import (
     HOT_KEY_ROWS,
     has_hot_key,
@@ -119,7 +119,7 @@ def registry_mismatches(detections: DataFrame, camera_versions: DataFrame) -> Da
     registered = camera_versions.select("camera_id", F.lit(True).alias("registered")).distinct()
     refined = F.when(F.col("registered"), F.col("problem")).otherwise("unknown_camera")
     return (
-        found.join(registered, "camera_id", "left")
+        found.join(shuffled_if_many(registered, made_from=camera_versions), "camera_id", "left")
         .withColumn("problem", refined)
         .drop("registered")
     )

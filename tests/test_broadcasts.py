@@ -101,3 +101,11 @@ def test_a_stream_does_not_broadcast_the_table_that_it_salts(spark, monkeypatch,
     stream = spark.readStream.format("rate").load()
     keys.look_up(stream, table, F.col("value") == F.col("known")).explain()
     assert joins_on("value", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_the_audit_does_not_broadcast_many_cameras(spark, awkward, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 1)
+    cameras = feeds.CAMERA_VERSIONS.load(spark, awkward)
+    audit = registry_mismatches(feeds.DETECTIONS.load(spark, awkward), cameras)
+    last_join, *_ = joins_on("camera_id", audit._jdf.queryExecution().sparkPlan().toString())
+    assert last_join == "SortMergeJoin"
