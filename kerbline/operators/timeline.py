@@ -52,12 +52,11 @@ def with_version(
     held = F.struct(*(F.col(source).alias(name) for name, source in attributes.items()))
     count = versions.count()
     cell_size = max(PIECES_PER_CELL, math.ceil(2 * count / _MOST_CUTS))
-    most_cuts = 2 * count // cell_size + 2 * _MOST_STRETCHES
     pieces = _timeline(versions.withColumn("held", held), key, count)
     cells = materialize(_in_cells(pieces, key, cell_size), "timeline")
     cuts = _cuts(cells.where(F.col("start") == F.col("cell")), key)
     time = F.col("fact_time")
-    timed = _with_cuts(facts.withColumn("fact_time", epoch_micros("ts")), cuts, key)
+    timed, most_cuts = _with_cuts(facts.withColumn("fact_time", epoch_micros("ts")), cuts, key)
     located = _with_section(timed, time, "section", most_cuts).select(
         *facts.columns,
         time,
@@ -107,9 +106,9 @@ def _in_stretches(intervals: DataFrame, key: str, length: int) -> DataFrame:
     Of the intervals that span a whole stretch, the best is enough.
     """
     cuts = _cuts(intervals.where(F.xxhash64("version.version_id") % length == 0), key)
-    placed = _with_cuts(intervals, cuts, key)
+    placed, most_cuts = _with_cuts(intervals, cuts, key)
     for name, time in {"first": F.col("start"), "last": F.col("end") - 1}.items():
-        placed = _with_section(placed, time, name, 2 * _MOST_STRETCHES)
+        placed = _with_section(placed, time, name, most_cuts)
     stretch = F.col("stretch")
     clipped = placed.withColumn("stretch", F.explode(F.sequence("first", "last"))).select(
         key,
@@ -127,8 +126,14 @@ def _cuts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(F.col(key).alias("cut_key")).agg(starts.alias("cuts"))
 
 
-def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
-    return look_up(rows, materialize(cuts, "cuts"), F.col(key) == F.col("cut_key"))
+def _with_cuts(rows: DataFrame, cuts: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The rows with their key's `cuts`, and the most that one key has.
+
+    That number sizes the search among them, so its plan does not grow with the number of keys.
+    """
+    stored = materialize(cuts, "cuts")
+    (most_cuts,) = stored.agg(F.max(F.size("cuts"))).first()
+    return look_up(rows, stored, F.col(key) == F.col("cut_key")), most_cuts or 0
 
 
 def _with_section(rows: DataFrame, time: Column, name: str, most_cuts: int) -> DataFrame:

@@ -56,6 +56,26 @@ def test_enrichment_does_not_broadcast_many_readings(spark, readings):
     assert rows_of(found, "temperature_c", "weather_condition") == [(4.0, "fog")]
 
 
+def test_the_plan_of_the_enrichment_does_not_grow_with_the_cameras(spark):
+    assumed = {"camera_id": "CAM_07", "temperature_c": 15.0, "weather_condition": "clear"}
+    enriched = spark.range(1).withColumns({name: F.lit(value) for name, value in assumed.items()})
+    enriched = enriched.withColumn("detected_at", moment(START + 9 * DAY))
+    reading = {"station_id": 79, "ts": START + 9 * DAY, "temp_c": 4.0, "weather_condition": "fog"}
+    steps = []
+    for cameras in (10, 1_900):
+        ten_each = spark.range(10 * cameras).select(
+            F.col("id").alias("version_id"),
+            F.floor(F.col("id") / 10).alias("camera_id"),
+            F.col("id").alias("station_id"),
+            (moment(START) + F.lit(DAY) * (F.col("id") % 10)).alias("valid_from"),
+            moment(OPEN_END).alias("valid_to"),
+        )
+        found = with_measured_weather(enriched, ten_each, frame(spark, feeds.WEATHER, [reading]))
+        assert rows_of(found, "temperature_c", "weather_condition") == [(4.0, "fog")]
+        steps.append(found._jdf.queryExecution().analyzed().toString().count("\n"))
+    assert steps[0] == steps[1]
+
+
 def test_a_long_lookup_table_is_not_broadcast(spark):
     table = materialize(spark.range(2 * MANY).toDF("known"), "lookup")
     found = keys.look_up(spark.range(-1, 2), table, F.col("id") == F.col("known"))
