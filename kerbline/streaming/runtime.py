weather_join_stream: stop state stores from reserving empty disk

Symptom: The join took 0.36 GB of disk on 20,000 detections and was stopped at a limit of 0.3 GB before it had finished.
Evidence: It opens six RocksDB stores per partition, and each preallocates its files; the disk use went away with that alone switched off.
Fix: Streams start their state stores without preallocation, unless the session says otherwise. Results and checkpoints are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2081 -> 1622 s, shuffle 4.60 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.86 GB, longest task 72 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12062 -> 8767 s, shuffle 27.60 -> 11.62 GB, spill 13.42 -> 10.95 GB, read 9.04 -> 11.14 GB, longest task 591 -> 233 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1909 -> 1533 s, shuffle 4.41 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.87 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -34,6 +34,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store, and a join has four per partition, reserves megabytes that stay empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Merges a hot key's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -260,6 +260,14 @@ def test_the_weather_join_spreads_a_hot_station_and_rows_without_one(spark):
     assert max(rows_of(shares, "count")) < (1.3 * 2000 / STATION_SALTS,)
 
 
+def test_state_stores_reserve_no_disk_in_advance(spark, root, tmp_path):
+    land(tmp_path / "inbox", CHECK_RESULTS, [{"log_id": 1, "logged_at": at(0)}])
+    query = live.start_fail_rates(follow(spark, CHECK_RESULTS, str(tmp_path / "inbox")), root)
+    finish(query)
+    settings = query._jsq.streamingQuery().lastExecution().sparkSession().conf()
+    assert settings.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "") == "false"
+
+
 def test_the_camera_job_checks_nothing_that_is_not_in_bronze(spark, root, tmp_path, monkeypatch):
     def counts_after(broken: str | None) -> list[int]:
         job = CameraJob(spark, root)
