weather_join_stream: send summaries only where a detection waits

Symptom: On 0.05 GB of input (2 million detections) the query wrote and read 461 MB of shuffle.
Evidence: Every station's 15-minute summary was copied to all eight salts, wanted or not: 8,520,936 rows and 244 MB. The summary aggregate, keyed by a window struct, added 89 MB.
Fix: Waiting detections enter their salts in the summary aggregate, now keyed by the block's end, and only those copies are made. Salts, waiting time and broadcast rules are as before. The state has a new shape, so a running weather join needs a new checkpoint and table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2081 -> 1622 s, shuffle 4.60 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.86 GB, longest task 72 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12062 -> 8767 s, shuffle 27.60 -> 11.62 GB, spill 13.42 -> 10.95 GB, read 9.04 -> 11.14 GB, longest task 591 -> 233 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1909 -> 1533 s, shuffle 4.41 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.87 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -42,8 +42,8 @@ def fill_in_weather(
 
     A join on a time range would pair a detection with every recent reading and keep a station's
     state in one task. Instead the readings are summarised per station and block of time, and each
-    detection meets the one summary of its block, once both feeds have moved past it. Summaries are
-    repeated `salts` times, so that as many tasks share the detections of a busy station.
+    detection meets the one summary of its block, once both feeds have moved past it. Up to `salts`
+    tasks share the detections of a busy station, and a summary goes only to those where one waits.
     """
     standing = standing_versions(camera_versions, "camera_id")
     stations = standing.select(F.col("camera_id").alias("registered_id"), "station_id")
@@ -59,8 +59,7 @@ def fill_in_weather(
     def usable(reading: Column) -> Column:
         return reading["ts"].between(F.col("ts") - F.lit(max_age), F.col("ts"))
 
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    summaries = _block_summaries(readings, max_age).withColumn("salt", every_salt)
+    summaries = _block_summaries(readings, waiting, max_age)
     return (
         waiting.join(summaries, ["station_id", "salt", "event_time"], "left")
         .withColumn("reading", F.array_max(F.filter("candidates", usable)))
@@ -75,19 +74,31 @@ def fill_in_weather(
     )
 
 
-def _block_summaries(readings: DataFrame, max_age: timedelta) -> DataFrame:
-    """Per station and block, the readings within the block and the last one before it."""
+def _block_summaries(readings: DataFrame, waiting: DataFrame, max_age: timedelta) -> DataFrame:
+    """The readings within a block and the last one before it, per station and salt that waits.
+
+    The waiting detections enter their salts in the same aggregate as the readings. They are
+    combined before the shuffle, so a busy station adds one row per block from each task.
+    """
     timed = on_event_time(readings, F.col("ts"), DISORDER)
     reading = F.struct(as_wall_clock("event_time").alias("ts"), "temp_c", "weather_condition")
     reach = F.window("event_time", interval_text(max_age + _BLOCK), interval_text(_BLOCK))
     in_block = F.col("event_time") >= F.col("reach.end") - F.lit(_BLOCK)
-    candidates = F.array_append(
-        F.collect_list(F.when(in_block, reading)), F.max(F.when(~in_block, reading))
-    )
-    return (
+    offered = (
         one_reading_per_time(timed, "event_time")
         .withColumn("reach", reach)
-        .groupBy("station_id", "reach")
-        .agg(candidates.alias("candidates"))
-        .select("station_id", F.window_time("reach").alias("event_time"), "candidates")
+        .select(
+            "station_id",
+            F.window_time("reach").alias("event_time"),
+            F.when(in_block, reading).alias("within"),
+            F.when(~in_block, reading).alias("before"),
+        )
+    )
+    asked = waiting.select("station_id", "event_time", "salt").where("station_id IS NOT NULL")
+    candidates = F.array_append(F.collect_list("within"), F.max("before"))
+    return (
+        offered.unionByName(asked, allowMissingColumns=True)
+        .groupBy("station_id", "event_time")
+        .agg(candidates.alias("candidates"), F.collect_set("salt").alias("salts"))
+        .select("station_id", "event_time", "candidates", F.explode("salts").alias("salt"))
     )

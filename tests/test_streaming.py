@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline.functions.rules import Rules
-from kerbline.functions.time import HOUR
+from kerbline.functions.time import HOUR, OPEN_END
 from kerbline.jobs import live
 from kerbline.jobs.camera import CameraJob, backfill_camera_job, run_camera_job
 from kerbline.jobs.congestion import start_congestion
@@ -260,6 +260,60 @@ def test_the_weather_join_spreads_a_hot_station_and_rows_without_one(spark):
     assert max(rows_of(shares, "count")) < (1.3 * 2000 / STATION_SALTS,)
 
 
+def join_weather(spark, root: str, folder: Path, detections: list[dict], readings: list[dict]):
+    """The finished weather join. Camera 1 has station 7, camera 2 a silent one, camera 3 none."""
+    always = {"valid_from": at(0), "valid_to": OPEN_END}
+    stations = {1: 7, 2: 8, 3: None}
+    versions = [{"version_id": n, "camera_id": n, "station_id": stations[n]} for n in stations]
+    streams = []
+    for feed, rows in ((DETECTIONS, detections), (WEATHER, readings)):
+        land(folder / feed.name, feed, rows)
+        close_feed(spark, feed, str(folder / feed.name))
+        streams.append(follow(spark, feed, str(folder / feed.name)))
+    cameras = frame(spark, CAMERA_VERSIONS, [version | always for version in versions])
+    query = live.start_weather_join(*streams, cameras, root)
+    finish(query)
+    return query
+
+
+def test_the_weather_join_gets_a_summary_only_where_a_detection_waits(spark, root, tmp_path):
+    readings = [{"station_id": 7, "ts": at(3600 * hour), "temp_c": 1.0} for hour in range(48)]
+    busy = [detection(number, 4000) for number in range(200)]
+    query = join_weather(spark, root, tmp_path, [*busy, detection(200, 9000)], readings)
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while node.nodeName() != "StreamingSymmetricHashJoin":
+        node = node.children().head()
+    assert node.right().metrics().apply("shuffleRecordsWritten").value() == STATION_SALTS + 1
+    stored = layouts.DETECTION_WEATHER.at(spark, root).read()
+    assert rows_of(stored.groupBy("reading_ts").count()) == [(at(3600), 200), (at(7200), 1)]
+
+
+def test_the_weather_join_keeps_repeated_detections_and_those_without_a_reading(
+    spark, root, tmp_path
+):
+    readings = [
+        {"station_id": 7, "ts": at(0), "temp_c": -999.0, "weather_condition": "rain"},
+        {"station_id": 7, "ts": at(0), "temp_c": 2.0},
+        {"station_id": 7, "ts": None, "temp_c": 9.0},
+        {"station_id": None, "ts": at(0), "temp_c": 9.0},
+    ]
+    elsewhere = [detection(n, camera_id=camera) for n, camera in enumerate([2, 3, 4, None], 4)]
+    in_reach = [detection(1), detection(1), detection(2, 10800)]
+    untimed = detection(8, None)
+    join_weather(
+        spark, root, tmp_path, [*in_reach, detection(3, 10801), *elsewhere, untimed], readings
+    )
+    stored = layouts.DETECTION_WEATHER.at(spark, root).read()
+    assert rows_of(stored, "detection_id", "station_id", "weather_temp", "weather_condition") == [
+        (1, 7, 2.0, "rain"),
+        (1, 7, 2.0, "rain"),
+        (2, 7, 2.0, "rain"),
+        (3, 7, None, None),
+        (4, 8, None, None),
+        *((number, None, None, None) for number in (5, 6, 7)),
+    ]
+
+
 def test_state_stores_reserve_no_disk_in_advance(spark, root, tmp_path):
     land(tmp_path / "inbox", CHECK_RESULTS, [{"log_id": 1, "logged_at": at(0)}])
     query = live.start_fail_rates(follow(spark, CHECK_RESULTS, str(tmp_path / "inbox")), root)
