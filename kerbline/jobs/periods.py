@@ -50,3 +50,19 @@ class SegmentHours:
     def replace(self, mart: Table, rows: DataFrame) -> None:
         """Make a mart hold just these rows in these hours, writing only what differs."""
         mart.revise(self.read(mart), rows)
+
+
+class AllHours:
+    """Every hour of every segment, which unlike `SegmentHours` takes no list and no join."""
+
+    def with_shifts(self, *shifts: timedelta) -> AllHours:
+        return self
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("segment_id").isNotNull() & F.col("ts").isNotNull())
+
+    def read(self, table: Table) -> DataFrame:
+        return self.select(table.read())
+
+    def replace(self, mart: Table, rows: DataFrame) -> None:
+        mart.revise(self.read(mart), rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.rules import DEFAULT_RULES, Rules
 from kerbline.functions.time import MINUTE, WEEK, floor_time, moment
-from kerbline.jobs.periods import SegmentHours
+from kerbline.jobs.periods import AllHours, SegmentHours
 from kerbline.jobs.runs import Run, RunLog
 from kerbline.operators import marts
 from kerbline.operators.congestion import congestion, merge_partials
@@ -23,6 +23,9 @@ from kerbline.sources.inbox import claim_rows
 from kerbline.sources.scratch import materialized
 from kerbline.sources.tables import Table
 
+# What the marts use of a silver detection.
+_MART_INPUTS = ("segment_id", "ts", "camera_id", "object_id", "vehicle_type", "speed")
+
 
 class Warehouse:
     """Silver detections and the marts built from them, under `root`.
@@ -70,7 +73,7 @@ class Warehouse:
         cameras = shuffled_if_many(unseen.select("camera_id").distinct())
         affected = covered.join(cameras, "camera_id", "left_semi")
         self.changes.overwrite(placement_changes(affected, camera_versions))
-        run = self.complete(self.runs.start({"as_of": as_of.isoformat()}))
+        run = self.complete(self.runs.start({"as_of": as_of.isoformat(), "moves_only": True}))
         self.restated.append(unseen)
         return run
 
@@ -93,15 +96,27 @@ class Warehouse:
         return self.runs.start({"as_of": as_of.isoformat()})
 
     def complete(self, run: Run) -> Run:
-        """Apply the staged changes to silver and the marts."""
-        changes = self.changes.read()
+        """Apply the staged changes to silver and the marts.
+
+        A first load touches every hour. Other runs pick their hours out of silver once, for all
+        the marts.
+        """
+        changes, as_of = self.changes.read(), datetime.fromisoformat(run.claim["as_of"])
+        tables = self.silver, self.congestion, self.trends, self.flow_structure, self.truck_hours
+        if all(table.is_new() for table in tables):
+            apply_silver_changes(self.silver, changes)
+            everything = AllHours()
+            self._refresh_marts(everything, everything.read(self.silver), as_of)
+            return self.runs.finish(run)
         _, touched = run_together(
             self._spark,
-            lambda: apply_silver_changes(self.silver, changes),
+            lambda: apply_silver_changes(self.silver, changes, run.claim.get("moves_only", False)),
             lambda: SegmentHours.touched_by(changes),
         )
         if touched.starts:
-            self._refresh_marts(touched, datetime.fromisoformat(run.claim["as_of"]))
+            inside = touched.read(self.silver).select(*_MART_INPUTS)
+            with materialized(inside, "touched-detections") as detections:
+                self._refresh_marts(touched, detections, as_of)
         return self.runs.finish(run)
 
     def changed_minutes(self) -> DataFrame:
@@ -137,9 +152,9 @@ class Warehouse:
             .agg(F.count("*").alias("mart_rows"), F.sum("boxes").alias("detections"))
         )
 
-    def _refresh_marts(self, touched: SegmentHours, as_of: datetime) -> None:
-        detections = touched.read(self.silver)
-
+    def _refresh_marts(
+        self, touched: SegmentHours | AllHours, detections: DataFrame, as_of: datetime
+    ) -> None:
         def refresh_congestion_and_trends() -> None:
             stamped = congestion(detections).withColumn("update_time", moment(as_of))
             touched.replace(self.congestion, stamped)
@@ -157,9 +172,16 @@ class Warehouse:
         )
 
 
-def apply_silver_changes(silver: Table, changes: DataFrame) -> None:
-    """Remove the superseded detections and add the new ones, in place of any earlier attempt's."""
-    silver.exchange(changes, changes.where(~F.col("superseded")), silver.layout.key)
+def apply_silver_changes(silver: Table, changes: DataFrame, moves_only: bool = False) -> None:
+    """Remove the superseded detections and add the new ones, in place of any earlier attempt's.
+
+    With `moves_only`, each new detection is a superseded one on another segment.
+    """
+    added = changes.where(~F.col("superseded"))
+    if moves_only:
+        silver.update(added)
+    else:
+        silver.exchange(changes, added, silver.layout.key)
 
 
 def load_silver(
