@@ -72,13 +72,15 @@ class CameraJob:
     def _process(self, boxes: DataFrame, batch_id: int) -> None:
         filed = boxes.withColumn("filed_at", F.greatest("ts", "ingested_at"))
         append_once(self.bronze, filed, batch_id)
-        (newest,) = boxes.agg(F.max("ingested_at")).first()
         with cached(self._recent.flag(boxes.drop("frame_path"), batch_id, self._rules)) as flagged:
             verdicts = with_verdicts(flagged, self._rules)
             entries = log_entries(verdicts, not self._log_passes, BOX_ARRIVAL, ["is_final"])
+            # Only the verdicts on the newest arrival are provisional.
+            newest = self._recent.newest
+            open_days = [newest.date()] if newest else []
             run_together(
                 self._spark,
-                lambda: store_batch(self.log, entries, batch_id),
+                lambda: store_batch(self.log, entries, batch_id, open_days),
                 lambda: self._store_minutes(verdicts.where("passed"), batch_id, newest),
             )
 
@@ -86,9 +88,14 @@ class CameraJob:
         was_open, is_open = (F.col("ts") >= moment(it) for it in self._advance(batch_id, newest))
         running = running_minutes(passing, batch_id, self._state.path, lambda it: it.where(is_open))
         with running as minutes:
+            open_day, closed_ts = F.when(is_open, F.to_date("ts")), F.when(~was_open, F.col("ts"))
+            open_days, first, last = minutes.agg(
+                F.collect_set(open_day), F.min(closed_ts), F.max(closed_ts)
+            ).first()
             current = minutes.where(was_open).withColumn("is_final", ~is_open)
-            store_batch(self.mart, current, batch_id)
-            self._recount(minutes.where(~was_open))
+            store_batch(self.mart, current, batch_id, open_days)
+            if first:
+                self._recount(minutes.where(~was_open), first, last)
 
     def _advance(self, batch_id: int, newest: datetime | None) -> tuple[datetime, datetime]:
         """The first open minute before and after a batch. No camera's clock can close a minute."""
@@ -101,15 +108,13 @@ class CameraJob:
         self._state.write_json(_PROGRESS, progress)
         return before, after
 
-    def _recount(self, closed: DataFrame) -> None:
+    def _recount(self, closed: DataFrame, first: datetime, last: datetime) -> None:
         """Frames that land out of order may belong to closed minutes. Bronze has all of those."""
-        first, last = closed.agg(F.min("ts"), F.max("ts")).first()
-        if first:
-            boxes = self._stored_boxes(first, last + MINUTE)
-            minutes = checked_congestion(boxes, self._rules, BOX_ARRIVAL)
-            recounted = matching(minutes, closed, self.mart.layout.key)
-            stored = matching(self.mart.read_between(first, None), closed, self.mart.layout.key)
-            self.mart.revise(stored, recounted.withColumn("is_final", F.lit(True)))
+        boxes = self._stored_boxes(first, last + MINUTE)
+        minutes = checked_congestion(boxes, self._rules, BOX_ARRIVAL)
+        recounted = matching(minutes, closed, self.mart.layout.key)
+        stored = matching(self.mart.read_between(first, None), closed, self.mart.layout.key)
+        self.mart.revise(stored, recounted.withColumn("is_final", F.lit(True)))
 
     def _stored_boxes(self, start: datetime, end: datetime) -> DataFrame:
         in_between = (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.sources.files import Folder
-from kerbline.sources.tables import Table
+from kerbline.sources.tables import DAY, MONTH, Table
 from kerbline.streaming.runtime import checkpoint_of
 
 _BEGUN = "batch_begun.json"
@@ -47,12 +50,21 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows)
 
 
-def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append the rows that are `is_final`; the others replace all provisional rows so far."""
+def store_batch(
+    table: Table, rows: DataFrame, batch_id: int, open_days: Sequence[date] | None = None
+) -> None:
+    """Append the rows that are `is_final`; the others replace all provisional rows so far.
+
+    A caller that knows the `open_days`, on which those others can lie, saves a pass over the rows.
+    """
     append_once(table, rows.where("is_final"), batch_id)
     notes = Folder(table.spark, checkpoint_of(table))
     provisional = rows.where(~F.col("is_final"))
-    outdated, current = notes.note(_PROVISIONAL, []), table.partitions_of(provisional)
+    outdated = notes.note(_PROVISIONAL, [])
+    if open_days is None:
+        current = table.partitions_of(provisional)
+    else:
+        current = [f"{MONTH}={day:%Y%m}/{DAY}={day:%Y%m%d}/is_final=false" for day in open_days]
     if outdated or current:
         table.replace(provisional, outdated)
         notes.write_json(_PROVISIONAL, current)

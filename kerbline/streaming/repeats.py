@@ -27,12 +27,14 @@ class RecentBoxes:
 
     A feed is ordered by time of arrival alone, so the next batch may bring a copy with the same
     time and a lower id. The rows of the newest arrival are therefore returned with `is_final`
-    false, and again with every later batch until one has a newer arrival.
+    false, and again with every later batch until one has a newer arrival. After a batch, `newest`
+    is the time of that arrival, if there has been any.
     """
 
     def __init__(self, folder: str, arrival: Sequence[str] = ARRIVAL):
         self._carried = Carried(f"{folder}/recent_boxes")
         self._arrival = tuple(arrival)
+        self.newest: datetime | None = None
 
     def flag(self, batch: DataFrame, batch_id: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Add `is_duplicate`. A stale or untimed row is never one, so a box is soon forgotten."""
@@ -53,7 +55,8 @@ class RecentBoxes:
 
     def _with_remembered(self, batch: DataFrame, batch_id: int, forget_after: Column) -> DataFrame:
         rows = self._carried.added_to(batch.withColumn("in_batch", F.lit(True)), batch_id)
-        now = moment(rows.agg(F.max("ingested_at")).first()[0] or datetime.min)
+        (self.newest,) = rows.agg(F.max("ingested_at")).first()
+        now = moment(self.newest or datetime.min)
         is_final = F.col("ingested_at") < now
         matchable = rows.where(is_final & is_tracked() & (forget_after >= now))
         last_copies = first_per_key(matchable, BOX_KEY, [F.desc(name) for name in self._arrival])

@@ -340,6 +340,43 @@ def test_the_camera_job_checks_nothing_that_is_not_in_bronze(spark, root, tmp_pa
     assert counts_after(broken=None) == [3, 1, 2]
 
 
+def test_the_camera_job_surveys_its_boxes_and_its_minutes_once(spark, root, tmp_path, monkeypatch):
+    kind, surveys = type(spark.range(0)), []
+    collect = kind.collect
+
+    def watched(rows):
+        surveys.append(rows.columns)
+        return collect(rows)
+
+    land(tmp_path / "inbox", FRAMES, [shot_at(1, 0), shot_at(2, 900), shot_at(3, 900, speed=-1.0)])
+    monkeypatch.setattr(kind, "collect", watched)
+    mart = run_camera_job(spark, str(tmp_path / "inbox"), root)
+    assert len(surveys) == 2
+    assert rows_of(mart.read(), "ts", "is_final") == [(at(0), True), (at(900), False)]
+
+
+def test_provisional_rows_around_midnight_outlast_odd_batches_and_then_go(spark, root, tmp_path):
+    def stored_after(*deliveries: list[dict]) -> tuple[list, list]:
+        for frames in deliveries:
+            land(tmp_path / "inbox", FRAMES, frames)
+        mart = run_camera_job(spark, str(tmp_path / "inbox"), root, files_per_batch=1).read()
+        log = layouts.QUALITY_LOG.at(spark, root).read()
+        return rows_of(mart, "ts", "intensity", "is_final"), rows_of(log, "logged_at", "is_final")
+
+    midnight = 16 * 3600
+    twice = [shot_at(2, midnight)] * 2
+    unplaced = [shot_at(3, 0) | {"segment_id": None}, shot_at(4, 0) | {"ts": None}]
+    odd = [*unplaced, shot_at(5, 0) | {"boxes": None}]
+    assert stored_after([shot_at(1, midnight - 30), *twice], [], odd) == (
+        [(at(midnight - 60), 1, False), (at(midnight), 1, False)],
+        [(at(midnight + 1), False)],
+    )
+    assert stored_after([shot_at(6, 3 * midnight)]) == (
+        [(at(midnight - 60), 1, True), (at(midnight), 1, True), (at(3 * midnight), 1, False)],
+        [(at(midnight + 1), True)],
+    )
+
+
 def test_a_frame_that_lands_out_of_order_corrects_its_closed_minute(spark, root, tmp_path):
     land(tmp_path / "inbox", FRAMES, [shot_at(1, 0), shot_at(2, 900)])
     land(tmp_path / "inbox", FRAMES, [shot_at(3, 5, speed=10.0)])
